@@ -1,0 +1,4 @@
+SELECT column_name, cell AS key_value, copies AS approx_rows
+FROM (${quality.raw_cells})
+WHERE column_name IN ('cust_id', 'item_id', 'zip') AND cell IS NOT NULL
+QUALIFY copies * 200 >= sum(copies) OVER (PARTITION BY column_name)
