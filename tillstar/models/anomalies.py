@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import is_positive
-from tillstar.operators.skew import lookup
+from tillstar.operators.skew import lookup, measured
 from tillstar.operators.versions import current_versions
 from tillstar.quality.star import median_prices
 from tillstar.registry import job
@@ -32,7 +32,7 @@ def usual_prices(facts: DataFrame, products: DataFrame) -> DataFrame:
     categories = current_versions(products, "item_id", ["category"])
     items = stage(median_prices(facts).join(categories, "item_id", "left"))
     typical = items.groupBy("category").agg(F.expr("exp(avg(ln(median_price))) AS typical"))
-    return lookup(items, stage(typical), ["category"], nulls_match=True).selectExpr(
+    return lookup(items, measured(typical), ["category"], nulls_match=True).selectExpr(
         "item_id", f"if(item_lines >= {MIN_PRICED_LINES}, median_price, typical) AS usual_price"
     )
 

@@ -1,6 +1,7 @@
 """Running totals, ranks, percentiles and runs, without sending a large group to one task."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,62 +30,58 @@ def scan_in_order(
     Ordinary groups get a plain window. Hot groups, and all rows if ``by`` is empty, are cut
     into sorted slices that are scanned in parallel. ``keys_from`` is as in ``lookup``.
     """
-    wanted = (running or {}, totals or {}, previous or {})
+    scan = _Scan(list(running or {}), list(totals or {}), list(previous or {}))
+    hot = find_hot_keys(rows if keys_from is None else keys_from, by) if by else None
+    rows = rows.withColumns({**(running or {}), **(totals or {}), **(previous or {})})
     if not by:
-        return _scan_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, *wanted).drop(
-            "_all"
-        )
-    hot = find_hot_keys(rows if keys_from is None else keys_from, by)
+        return scan.in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order).drop("_all")
     if not hot:
-        return _scan_groups(rows, by, order, *wanted)
-    ordinary = _scan_groups(rows.where(~is_hot(by, hot)), by, order, *wanted)
-    return ordinary.unionByName(_scan_slices(rows.where(is_hot(by, hot)), by, order, *wanted))
-
-
-def _scan_groups(rows, by, order, running, totals, previous) -> DataFrame:
-    window = Window.partitionBy(*by).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.select(
-        "*",
-        *(F.sum(value).over(so_far).alias(name) for name, value in running.items()),
-        *(F.sum(value).over(whole).alias(name) for name, value in totals.items()),
-        *(F.lag(value).over(window).alias(name) for name, value in previous.items()),
-    )
-
+        return scan.in_groups(rows, by, order)
+    ordinary = scan.in_groups(rows.where(~is_hot(by, hot)), by, order)
+    return ordinary.union(scan.in_slices(rows.where(is_hot(by, hot)), by, order))
+
+
+class _Scan(NamedTuple):
+    """The columns to be replaced by their running sum, group total or previous value."""
+
+    running: list[str]
+    totals: list[str]
+    previous: list[str]
+
+    def in_groups(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*by).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns(
+            {name: F.sum(name).over(so_far) for name in self.running}
+            | {name: F.sum(name).over(whole) for name in self.totals}
+            | {name: F.lag(name).over(window) for name in self.previous}
+        )
 
-def _scan_slices(rows, by, order, running, totals, previous) -> DataFrame:
-    """Scan each slice alone, then correct it by what the group's other slices hold."""
-    # Range bounds come from a sample, so the slices are fixed by a checkpoint before they are
-    # read twice. The source partition breaks ties, which lets equal rows span slices.
-    sliced = checkpoint(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(spread_width(rows), *by, *order, "_source")
-        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
-    )
-    summaries = sliced.groupBy(*by, "_slice").agg(
-        *(F.sum(value).alias(name) for name, value in {**running, **totals}.items()),
-        *(F.max_by(value, packed(order)).alias(name) for name, value in previous.items()),
-    )
-    slices = Window.partitionBy(*by).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(
-        *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in running),
-        *(F.sum(name).over(Window.partitionBy(*by)).alias(name) for name in totals),
-        *(F.lag(name).over(slices).alias(name) for name in previous),
-    )
-    place = packed([*by, "_slice"])
-    carries = summaries.select(place.alias("_place"), carry.alias("_carry"))
-
-    local = _scan_groups(sliced, [*by, "_slice"], order, {**running, "_n": F.lit(1)}, {}, previous)
-    corrections = {
-        **{name: F.expr(f"{name} + _carry.{name}") for name in running},
-        **{name: F.col(f"_carry.{name}") for name in totals},
-        **{name: F.expr(f"if(_n = 1, _carry.{name}, {name})") for name in previous},
-    }
-    # There are at most two carries per shuffle partition: one per slice and one per hot group.
-    corrected = local.join(F.broadcast(carries), place == F.col("_place")).withColumns(corrections)
-    return corrected.select(*rows.columns, *corrections)
+    def in_slices(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Scan each slice alone, led by one carry row that stands for the group's other slices."""
+        # Range bounds come from a sample, so the slices are fixed by a checkpoint before they
+        # are read twice. The source partition breaks ties, which lets equal rows span slices.
+        sliced = checkpoint(
+            rows.withColumn("_source", F.spark_partition_id())
+            .repartitionByRange(spread_width(rows), *by, *order, "_source")
+            .select(*rows.columns, F.spark_partition_id().alias("_slice"))
+        )
+        summaries = sliced.groupBy(*by, "_slice").agg(
+            *(F.sum(name).alias(name) for name in self.running + self.totals),
+            *(F.max_by(name, packed(order)).alias(name) for name in self.previous),
+        )
+        slices = Window.partitionBy(*by).orderBy("_slice")
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        carries = summaries.withColumns(
+            {name: F.sum(name).over(earlier) for name in self.running}
+            | {name: F.sum(name).over(Window.partitionBy(*by)) for name in self.totals}
+            | {name: F.lag(name).over(slices) for name in self.previous}
+        )
+        real = sliced.drop(*self.totals).withColumn("_real", F.lit(True))
+        led = real.unionByName(carries, allowMissingColumns=True)
+        scanned = self.in_groups(led, [*by, "_slice"], ["_real", *order])
+        return scanned.where("_real").selectExpr(*rows.columns)
 
 
 def rank_histogram(histogram: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.dedupe import packed
-from tillstar.operators.skew import lookup
+from tillstar.operators.skew import lookup, measured
 from tillstar.schema import VALIDITY
 from tillstar.sources.scratch import stage
 
@@ -25,7 +25,7 @@ def merge_snapshot(
     changes = stage(snapshot.withColumns({"valid_from": at, "valid_to": open_end()}))
     if scope is None:
         return _apply(history, _open(history), changes, key, at)
-    delivered = stage(changes.select(scope, F.lit(True).alias("_in_scope")).distinct())
+    delivered = measured(changes.select(scope, F.lit(True).alias("_in_scope")).distinct())
     scoped = lookup(_open(history), delivered, [scope])
     return _apply(history, scoped, changes, key, F.when(F.col("_in_scope"), at))
 

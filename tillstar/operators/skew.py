@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.sources.scratch import stage
+
 # Hot keys are spotted in a sample. It only steers how work is spread, never what comes out.
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 10
@@ -24,6 +26,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows that are probably few, staged if that is what it takes to prove it.
+
+    Spark estimates an aggregate as large as its input, which would rule out a broadcast.
+    """
+    return rows if fits_broadcast(rows) else stage(rows)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that alone outweigh an average task; at most one per task.
 

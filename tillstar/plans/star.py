@@ -40,8 +40,7 @@ class Star:
             f"{path}/dim_customers",
             schema.CUSTOMER_SCHEMA,
             "customer_since_month",
-            sort_by=["customer_id", "valid_from"],
-            clustered=True,
+            cluster_by=["customer_id", "valid_from"],
         )
         self.products = Table(spark, f"{path}/dim_products", schema.PRODUCT_SCHEMA, "category")
         self.locations = Table(spark, f"{path}/dim_location", schema.LOCATION_SCHEMA, "region")
@@ -127,7 +126,7 @@ class Star:
 
 def fact_table(spark: SparkSession, path: str, **layout: int) -> Table:
     """A fact table partitioned by month text and sorted so that order ranges can be skipped."""
-    return Table(spark, path, schema.FACT_SCHEMA, "month", sort_by=["order_id"], **layout)
+    return Table(spark, path, schema.FACT_SCHEMA, "month", cluster_by=["order_id"], **layout)
 
 
 def merged_customers(history: DataFrame, load: DataFrame, at: Column) -> DataFrame:

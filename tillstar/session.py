@@ -1,36 +1,56 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session, and the few settings that the library adjusts while it works."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
-from threading import RLock
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
-_SETTINGS_LOCK = RLock()
+_LOCK = Lock()
+_OPEN_BLOCKS: Counter = Counter()
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. Master, memory and shuffle width are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        # Recording a call site for every column operation makes wide plans slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
-@contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the length of a block, unless the user has chosen one."""
-    with _SETTINGS_LOCK:
-        unset = spark.conf.get(key, None) is None
-        if unset:
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if unset:
-                spark.conf.unset(key)
-
-
 def lean_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, list files with one task per core instead of one per folder."""
     cores = str(spark.sparkContext.defaultParallelism)
     return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
+def every_core_writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, keep small shuffles parallel: many small files are slow to write."""
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the user has chosen one.
+
+    Blocks may overlap across threads; the last one to end takes the value away.
+    """
+    slot = (spark._jsparkSession.hashCode(), key)
+    with _LOCK:
+        ours = _OPEN_BLOCKS[slot] > 0 or spark.conf.get(key, None) is None
+        if ours:
+            _OPEN_BLOCKS[slot] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _LOCK:
+            if ours:
+                _OPEN_BLOCKS[slot] -= 1
+                if _OPEN_BLOCKS[slot] == 0:
+                    del _OPEN_BLOCKS[slot]
+                    spark.conf.unset(key)

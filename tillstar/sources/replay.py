@@ -12,7 +12,9 @@ from tillstar.operators.skew import spread_width
 from tillstar.sources.exports import LOST_HEADER
 from tillstar.sources.files import Folder
 
-LINES_PER_PART = 250_000
+# Tasks take turns at writing the lines of a long export, this many at a time.
+LINES_PER_TURN = 20_000
+
 INBOX = "inbox"
 
 
@@ -21,24 +23,25 @@ def restore_exports(export_lines: DataFrame, path: str, waves: int = 1) -> str:
 
     A long export is cut into parts that each repeat its header, so no task writes all of it.
     """
+    tasks = spread_width(export_lines)
     lines = export_lines.selectExpr(
-        f"pmod(hash(file_name), {waves}) AS wave",
+        f"pmod(xxhash64(file_name), {waves}) AS wave",
         "file_name",
-        f"line_no div {LINES_PER_PART} AS part",
+        f"int(pmod(hash(file_name) + line_no div {LINES_PER_TURN}, {tasks})) AS task",
         "nullif(line_no, 1) AS line_no",
         "line_text",
     )
-    place = ["wave", "file_name", "part"]
     headers = export_lines.where("line_no = 1").select("file_name", "line_text")
-    part_headers = lines.select(*place).distinct().join(headers, "file_name", "left")
+    parts = lines.select("wave", "file_name", "task").distinct()
+    part_headers = parts.join(headers, "file_name", "left").fillna({"line_text": LOST_HEADER})
     (
         lines.where("line_no IS NOT NULL")
-        .unionByName(part_headers.fillna({"line_text": LOST_HEADER}), allowMissingColumns=True)
-        .repartition(spread_width(lines), *place)
-        .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
-        .drop("line_no")
+        .unionByName(part_headers, allowMissingColumns=True)
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions("wave", "file_name", F.asc_nulls_first("line_no"))
+        .drop("task", "line_no")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*place)
+        .partitionBy("wave", "file_name")
         .text(path)
     )
     return path

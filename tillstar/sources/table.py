@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillstar.session import lean_listing
+from tillstar.session import every_core_writing, lean_listing
 from tillstar.sources.files import Folder
 
 PartitionValue = str | int | date | None
@@ -56,8 +56,8 @@ class _Commit(NamedTuple):
 class Table:
     """A Parquet table whose writes appear whole or not at all.
 
-    ``partition_by`` names the column that gets one folder per value. Within a partition, files
-    are sorted by ``sort_by``; with ``clustered`` they also hold disjoint ranges of it.
+    ``partition_by`` names the column that gets one folder per value. The files of a partition
+    are sorted by ``cluster_by``, so that a filter on those columns skips most row groups.
     """
 
     def __init__(
@@ -66,17 +66,16 @@ class Table:
         path: str,
         schema: StructType | str,
         partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-        clustered: bool = False,
+        cluster_by: Sequence[str] = (),
         max_rows_per_file: int = 5_000_000,
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
-        self.sort_by = list(sort_by)
-        self.clustered = clustered
+        self.cluster_by = list(cluster_by)
         self.max_rows_per_file = max_rows_per_file
         self._root = Folder(spark, path)
+        self._last_scan: tuple[list[str], DataFrame] | None = None
         self._text_partitions = bool(partition_by) and (
             self.schema[partition_by].dataType == StringType()
         )
@@ -86,17 +85,9 @@ class Table:
         folders = self._latest().folders
         if partitions is not None:
             folders = _holding(folders, partitions)
-        reader = self.spark.read.schema(self.schema)
-        if not folders:
-            return reader.parquet().limit(0)
-        root = self._root.path
-        with lean_listing(self.spark):
-            paths = [f"{root}/{name}" for name in folders]
-            rows = reader.option("basePath", f"{root}/data").parquet(*paths)
-        if self._text_partitions:
-            unmarked = F.regexp_replace(self.partition_by, f"^{_MARKER}", "")
-            rows = rows.withColumn(self.partition_by, unmarked)
-        return rows.selectExpr(*self.schema.names)
+        if self._last_scan is None or self._last_scan[0] != folders:
+            self._last_scan = (folders, self._scan(folders))
+        return self._last_scan[1]
 
     def has(self, step: Step | None) -> bool:
         """Whether this step, or a later one of its writer, is already in the table."""
@@ -129,6 +120,19 @@ class Table:
         names = [name for name in self._root.names("data") if name not in live]
         return [f"{self._root.path}/data/{name}" for name in names]
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if not folders:
+            return reader.parquet().limit(0)
+        root = self._root.path
+        with lean_listing(self.spark):
+            paths = [f"{root}/{name}" for name in folders]
+            rows = reader.option("basePath", f"{root}/data").parquet(*paths)
+        if self._text_partitions:
+            unmarked = F.regexp_replace(self.partition_by, f"^{_MARKER}", "")
+            rows = rows.withColumn(self.partition_by, unmarked)
+        return rows.selectExpr(*self.schema.names)
+
     def _latest(self) -> _Commit:
         version = self._root.count("commits")
         if version == 0:
@@ -147,13 +151,15 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write rows under a new folder and return the folders that hold their files."""
         writer = self._lay_out(rows).write.option("maxRecordsPerFile", self.max_rows_per_file)
-        writer.parquet(f"{self._root.path}/{folder}", partitionBy=self.partition_by)
         if not self.partition_by:
+            writer.parquet(f"{self._root.path}/{folder}")
             return [folder]
+        with every_core_writing(rows.sparkSession):
+            writer.partitionBy(self.partition_by).parquet(f"{self._root.path}/{folder}")
         return [f"{folder}/{name}" for name in self._root.names(folder) if "=" in name]
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together. Both shuffles split oversized partitions."""
+        """Bring each partition's rows together; Spark splits an oversized one over tasks."""
         rows = rows.to(self.schema)
         if not self.partition_by:
             return rows
@@ -161,11 +167,8 @@ class Table:
             ambiguous = rf"^(?={_MARKER}|\z|{_NULL_FOLDER}\z)"
             marked = F.regexp_replace(self.partition_by, ambiguous, _MARKER)
             rows = rows.withColumn(self.partition_by, marked)
-        order = [self.partition_by, *self.sort_by]
-        if self.clustered:
-            width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            return rows.repartitionByRange(width, *order).sortWithinPartitions(*order)
-        return rows.hint("rebalance", self.partition_by).sortWithinPartitions(*order)
+        balanced = rows.hint("rebalance", self.partition_by)
+        return balanced.sortWithinPartitions(self.partition_by, *self.cluster_by)
 
 
 def _holding(folders: list[str], partitions: Iterable[PartitionValue]) -> list[str]:
