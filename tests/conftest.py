@@ -1,10 +1,8 @@
 import pytest
 
-from tillstar.operators import skew
+from tests.support import large_data_paths
 from tillstar.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,23 +11,29 @@ def spark(tmp_path_factory):
         "tillstar-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # Plans over a handful of rows never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.checkpoint.dir": str(root / "shared"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(params=["small", "large"])
+def any_size(request, spark):
+    """Run a test twice: on the paths that small data takes, and on those of large data."""
+    with large_data_paths(spark, enabled=request.param == "large"):
+        yield
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small data take the paths of large data: nothing is broadcast, hot keys are split."""
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_PROBE_HITS", 2)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield

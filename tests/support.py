@@ -2,15 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstar.operators import skew
 from tillstar.schema import STRING
 from tillstar.sources.inputs import INPUT_SCHEMAS
 
@@ -34,6 +37,20 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession, enabled: bool = True) -> Iterator[None]:
+    """Make small data take the paths of large data: nothing is broadcast, hot keys are split."""
+    with pytest.MonkeyPatch.context() as patch:
+        if enabled:
+            patch.setattr(skew, "PROBE_FRACTION", 1.0)
+            patch.setattr(skew, "MIN_PROBE_HITS", 2)
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def day(number: int, month: int = 7) -> date:
     return date(2020, month, number)
 
@@ -66,17 +83,14 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows in a fixed order, with instants as zone-less UTC."""
-    table = (result.select(*columns) if columns else result).toArrow()
-    plain = [
-        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    ]
-    return _in_order(list(zip(*(column.to_pylist() for column in plain))))
+    chosen = result.select(list(columns)) if columns else result
+    table = chosen.toArrow() if isinstance(chosen, DataFrame) else chosen
+    return _in_order(list(zip(*(_zoneless(column).to_pylist() for column in table.columns))))
 
 
-def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """Compare as multisets; doubles may differ by the error of summing in another order."""
     actual, expected = rows_of(result), _in_order([tuple(row) for row in expected])
     assert len(actual) == len(expected)
@@ -84,13 +98,20 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    expected = duck(folder).sql(sql)
-    spelling = {"varchar": "string", "integer": "int"}
-    types = [spelling.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-    found = [(name, kind.removesuffix("_ntz")) for name, kind in result.dtypes]
-    assert found == list(zip(expected.columns, types))
-    assert_rows(result, expected.fetchall())
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
+    """Compare names, types and rows with those of DuckDB SQL over a folder's tables."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = duck(folder).sql(sql).to_arrow_table()
+    assert _columns(table) == _columns(expected)
+    assert_rows(table, rows_of(expected))
+
+
+def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    return [(name, _zoneless(table[name]).type) for name in table.column_names]
+
+
+def _zoneless(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
 
 
 def _same(left, right) -> bool:
