@@ -35,11 +35,14 @@ def parse_bigint(column: str) -> Column:
     """
     mantissa = f"regexp_extract(`{column}`, '[0-9.]+', 0)"
     exponent = f"coalesce(try_cast(regexp_extract(`{column}`, '[eE](.+)', 1) AS DOUBLE), 0)"
-    point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
+    point = f"length(substring_index(_digits, '.', 1)) + {exponent}"
     # Twenty added zeros overflow any non-zero number, so a larger exponent need not be spelt out.
-    width = f"int(least(greatest({point}, 0), length(`{column}`) + 20))"
+    width = f"int(least(greatest({point}, 0), length(_digits) + 20))"
     sign = f"if(startswith(ltrim(`{column}`), '-'), '-0', '0')"
-    whole_part = f"{sign} || rpad(replace({mantissa}, '.'), {width}, '0')"
+    cut = f"{sign} || rpad(replace(_digits, '.'), {width}, '0')"
+    # A lambda keeps this rare case out of the generated code. Inlined for a whole row, it makes
+    # a method too long for the JVM to compile, and conversion takes nearly twice as long.
+    whole_part = f"transform(array({mantissa}), _digits -> {cut})[0]"
     return F.expr(
         f"""try_cast(CASE
             WHEN `{column}` RLIKE r'{INTEGER_PATTERN}' THEN `{column}`

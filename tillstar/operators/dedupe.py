@@ -1,8 +1,8 @@
 """Deduplication with a defined survivor.
 
-``dropDuplicates`` keeps whichever row it meets first, so two runs can disagree. These are
-ordinary aggregations instead: the survivor is fixed by the data, and every task reduces its
-own rows before the shuffle, so a hot key costs one row per task.
+``dropDuplicates`` keeps whichever row it meets first, so two runs can disagree. Here the data
+fixes the survivor. Spark applies a filter on the first rank before the shuffle as well as after
+it, so a hot key costs one row per task.
 """
 
 from collections.abc import Sequence
@@ -22,23 +22,20 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 
 def least_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key the least row, comparing the other columns from left to right."""
-    others = [column for column in rows.columns if column not in keys]
-    return _survivors(rows, keys, F.min(packed(others)))
+    """Per key the least row, comparing the other columns from left to right, nulls first."""
+    return _leading(rows, keys, ", ".join(name for name in rows.columns if name not in keys))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key the row with the smallest ``order``, which must identify a row within its key."""
-    others = [column for column in rows.columns if column not in keys]
-    return _survivors(rows, keys, F.min_by(packed(others), order))
+    return _leading(rows, keys, order)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key the row with the greatest ``order``, which must identify a row within its key."""
-    others = [column for column in rows.columns if column not in keys]
-    return _survivors(rows, keys, F.max_by(packed(others), order))
+    return _leading(rows, keys, f"{order} DESC")
 
 
-def _survivors(rows: DataFrame, keys: Sequence[str], survivor: Column) -> DataFrame:
-    chosen = rows.groupBy(*keys).agg(survivor.alias("_row"))
-    return chosen.selectExpr(*(c if c in keys else f"_row.{c}" for c in rows.columns))
+def _leading(rows: DataFrame, keys: Sequence[str], ordering: str) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {ordering}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.skew import lookup
-from tillstar.sources.scratch import stage
+from tillstar.sources.scratch import stage, staging_area
 from tillstar.sources.table import Step, Table
 
 
@@ -36,31 +36,30 @@ def append_missing(
     """Append the batch rows, unique by key, that the table lacks in all of its partitions."""
     if table.has(step):
         return
-    batch = stage(batch)
-    table.append(not_stored(batch, within_range(table.read(), batch, keys[0]), keys), step)
+    if table.is_new():
+        table.append(batch, step)
+        return
+    with staging_area(table.spark):
+        batch = stage(batch)
+        table.append(not_stored(batch, within_range(table.read(), batch, keys[0]), keys), step)
 
 
-def upsert(
-    table: Table,
-    batch: DataFrame,
-    keys: Sequence[str],
-    step: Step | None = None,
-    *,
-    clear_partitions: bool = False,
-) -> None:
+def upsert(table: Table, batch: DataFrame, keys: Sequence[str], step: Step | None = None) -> None:
     """Replace the stored rows of the batch's keys, wherever they lie, with the batch.
 
-    The batch is unique by key. Only partitions that gain or lose rows are rewritten. With
-    ``clear_partitions``, those that gain rows lose all their earlier rows as well.
+    The batch is unique by key. Only partitions that gain or lose rows are rewritten.
     """
     if table.has(step):
         return
-    batch = stage(batch)
-    batch_keys = batch.select(*keys)
-    placed = list(dict.fromkeys([*keys, table.partition_by]))
-    candidates = within_range(table.read(), batch, keys[0]).select(*placed)
-    replaced = lookup(candidates, batch_keys, keys, "semi", nulls_match=True)
-    touched = table.partitions_of(replaced.unionByName(batch.select(*placed)))
-    carried = touched - table.partitions_of(batch) if clear_partitions else touched
-    kept = lookup(table.read(carried), batch_keys, keys, "anti", nulls_match=True)
-    table.replace_partitions(touched, kept.unionByName(batch), step)
+    if table.is_new():
+        table.append(batch, step)
+        return
+    with staging_area(table.spark):
+        batch = stage(batch)
+        batch_keys = batch.select(*keys)
+        placed = list(dict.fromkeys([*keys, table.partition_by]))
+        candidates = within_range(table.read(), batch, keys[0]).select(*placed)
+        replaced = lookup(candidates, batch_keys, keys, "semi", nulls_match=True)
+        touched = table.partitions_of(replaced, batch)
+        kept = lookup(table.read(touched), batch_keys, keys, "anti", nulls_match=True)
+        table.replace_partitions(touched, kept.unionByName(batch), step)

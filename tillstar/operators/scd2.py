@@ -3,8 +3,15 @@
 A version is in force from ``valid_from`` until just before ``valid_to``, and open while that
 is null. Attributes are compared exactly, with nulls equal. A key may have several open versions;
 each is judged alone. Closed versions pass through without being joined.
+
+What a key's absence means depends on the delivery. A full snapshot retires every key that it
+lacks, and a partial load none. A delivery with a ``scope`` lies between the two: it is complete
+for the values that it holds in that column, and retires the absent keys that have one of them.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,72 +19,118 @@ from tillstar.operators.dedupe import packed
 from tillstar.operators.skew import lookup, measured
 from tillstar.schema import VALIDITY
 from tillstar.sources.scratch import stage
+from tillstar.sources.table import Step, Table
 
+# Adds ``_retired_at`` to stored versions: when they end unless their key has come by then.
+_Retirement = Callable[[DataFrame], DataFrame]
 
-def merge_snapshot(
-    history: DataFrame, snapshot: DataFrame, key: str, at: Column, scope: str | None = None
-) -> DataFrame:
-    """Merge one row per key, seen at time ``at``, and retire the keys that are absent.
 
-    With ``scope``, the snapshot counts as complete only for the values it holds in that column:
-    an absent key is retired if its own non-null value is one of them, and otherwise stays open.
-    """
-    changes = stage(snapshot.withColumns({"valid_from": at, "valid_to": open_end()}))
-    if scope is None:
-        return _apply(history, _open(history), changes, key, at)
-    delivered = measured(changes.select(scope, F.lit(True).alias("_in_scope")).distinct())
-    scoped = lookup(_open(history), delivered, [scope])
-    return _apply(history, scoped, changes, key, F.when(F.col("_in_scope"), at))
+def open_end() -> Column:
+    """The ``valid_to`` of an open version."""
+    return F.expr("CAST(NULL AS TIMESTAMP_NTZ)")
 
 
-def replay_changes(history: DataFrame, states: DataFrame, key: str) -> DataFrame:
-    """Apply any number of partial loads in one pass, retiring nothing for absence.
+@dataclass(frozen=True)
+class Changes:
+    """What deliveries say about a dimension, worked out without reading the dimension.
 
-    ``states`` has one row per key and ``valid_from``, so the number of loads bounds each window.
-    The result equals merging the loads one by one, oldest first.
+    Get one from ``snapshot_changes`` or ``load_changes``.
     """
-    timeline = Window.partitionBy(key).orderBy("valid_from")
-    state = _attributes(history, key)
-    changes = stage(
-        states.withColumn("_before", F.lag(state).over(timeline))
-        .where(~state.eqNullSafe(F.col("_before")))
-        .withColumn("valid_to", F.lead("valid_from").over(timeline))
-        .selectExpr(*history.columns, "_before IS NULL AS _first")
-    )
-    # Only a key's first change meets stored versions; later ones follow on from each other.
-    merged = _apply(history, _open(history), changes.where("_first"), key, open_end())
-    return merged.unionByName(changes.where("NOT _first").drop("_first"))
 
+    key: str
+    versions: DataFrame
+    retire: _Retirement
+
+    def merged_into(self, history: DataFrame) -> DataFrame:
+        """All versions of the dimension after the deliveries."""
+        judged = self._judge(history)
+        continued = judged.where("_continues").select(self.key).distinct()
+        # Only a key's first new version can continue a stored one; the rest follow on from it.
+        added = self.versions.join(
+            continued.toDF("_continued"), F.expr(f"_first AND {self.key} = _continued"), "anti"
+        )
+        return (
+            history.where("valid_to IS NOT NULL")
+            .union(judged.selectExpr(*history.columns))
+            .union(added.selectExpr(*history.columns))
+        )
+
+    def write_to(self, table: Table, step: Step | None = None) -> None:
+        """Merge into a table, rewriting only the partitions of delivered or retired keys."""
+        if table.is_new():
+            table.append(self.versions, step)
+            return
+        judged = self._judge(table.read())
+        concerned = judged.where("_change IS NOT NULL OR _retired_at IS NOT NULL")
+        touched = table.partitions_of(self.versions, concerned)
+        table.replace_partitions(touched, self.merged_into(table.read(touched)), step)
+
+    def _judge(self, history: DataFrame) -> DataFrame:
+        """The open versions, each with its new ``valid_to``."""
+        state = _state(history, self.key)
+        incoming = self.versions.where("_first").select(
+            self.key, state.alias("_state"), packed(VALIDITY).alias("_change")
+        )
+        still_open = history.where("valid_to IS NULL")
+        met = lookup(self.retire(still_open), incoming, [self.key], keys_from=still_open)
+        decided_at = F.least("_retired_at", "_change.valid_from")
+        continues = (decided_at == F.col("_change.valid_from")) & (state == F.col("_state"))
+        valid_to = F.when(continues, F.col("_change.valid_to")).otherwise(decided_at)
+        return met.withColumns({"_continues": continues, "valid_to": valid_to})
+
+
+def snapshot_changes(
+    snapshot: DataFrame, key: str, at: Column, scope: str | None = None
+) -> Changes:
+    """The changes of one row per key seen at time ``at``, complete overall or within ``scope``."""
+    opened = {"valid_from": at, "valid_to": open_end(), "_first": F.lit(True)}
+    versions = stage(snapshot.withColumns(opened))
+    return Changes(key, versions, _retire_within(versions, scope) if scope else _retire_all(at))
+
+
+def load_changes(states: DataFrame, key: str, scope: str | None = None) -> Changes:
+    """The changes of any number of loads, each partial or complete within ``scope``.
+
+    ``states`` has one row per key and load, with the load's time as ``valid_from``, so the
+    number of loads bounds each window. Merging them gives what merging the loads one by one
+    would, but the dimension is rewritten only once.
+    """
+    columns, state = states.columns, _state(states, key)
+    if scope:
+        states = stage(states)
+        retire = _retire_within(states, scope)
+        next_load = f"lead(valid_from) OVER (PARTITION BY {scope} ORDER BY valid_from) _retired_at"
+        covered = states.select(scope, "valid_from").distinct().selectExpr("*", next_load)
+        states = lookup(states, measured(covered), [scope, "valid_from"])
+    else:
+        retire = _retire_all(open_end())
+        states = retire(states)
 
-def open_end() -> Column:
-    """The ``valid_to`` of an open version."""
-    return F.expr("CAST(NULL AS TIMESTAMP_NTZ)")
+    timeline = Window.partitionBy(key).orderBy("valid_from")
+    unbroken = F.lag("valid_to").over(timeline).eqNullSafe(F.col("valid_from"))
+    runs = (
+        states.withColumn("valid_to", F.least("_retired_at", F.lead("valid_from").over(timeline)))
+        .withColumn("_begins", ~(unbroken & state.eqNullSafe(F.lag(state).over(timeline))))
+        .withColumns(
+            {
+                "_ends": F.lead("_begins", default=True).over(timeline),
+                "_first": F.count_if("_begins").over(timeline) == 1,
+                "valid_from": F.max(F.expr("if(_begins, valid_from, NULL)")).over(timeline),
+            }
+        )
+    )
+    versions = runs.where("_ends").selectExpr(*columns, "valid_to", "_first")
+    return Changes(key, stage(versions), retire)
 
 
-def _open(history: DataFrame) -> DataFrame:
-    return history.where("valid_to IS NULL")
+def _state(rows: DataFrame, key: str) -> Column:
+    return packed([column for column in rows.columns if column not in (key, *VALIDITY)])
 
 
-def _attributes(history: DataFrame, key: str) -> Column:
-    return packed([column for column in history.columns if column not in (key, *VALIDITY)])
+def _retire_all(at: Column) -> _Retirement:
+    return lambda rows: rows.withColumn("_retired_at", at)
 
 
-def _apply(
-    history: DataFrame, open_versions: DataFrame, changes: DataFrame, key: str, absent_end: Column
-) -> DataFrame:
-    """Merge one change per key. Open versions of keys without a change get ``absent_end``."""
-    state = _attributes(history, key)
-    incoming = changes.select(key, state.alias("_state"), packed(VALIDITY).alias("_change"))
-    judged = lookup(open_versions, incoming, [key], keys_from=_open(history))
-    unchanged = state == F.col("_state")
-    valid_to = (
-        F.when(F.col("_change").isNull(), absent_end)
-        .when(unchanged, F.col("_change.valid_to"))
-        .otherwise(F.col("_change.valid_from"))
-    )
-    added = changes.join(judged.where(unchanged).select(key).distinct(), key, "anti")
-    return (
-        history.where("valid_to IS NOT NULL")
-        .union(judged.withColumn("valid_to", valid_to).selectExpr(*history.columns))
-        .union(added.selectExpr(*history.columns))
-    )
+def _retire_within(states: DataFrame, scope: str) -> _Retirement:
+    first_loads = measured(states.groupBy(scope).agg(F.min("valid_from").alias("_retired_at")))
+    return lambda rows: lookup(rows, first_loads, [scope])

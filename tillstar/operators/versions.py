@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import next_midnight
-from tillstar.operators.dedupe import last_per_key, packed
+from tillstar.operators.dedupe import last_per_key
 from tillstar.operators.skew import lookup
 from tillstar.sources.scratch import stage
 
 # A history of more spans than this is searched in pages of as many days.
 PAGE_DAYS = 32
 
+# A date later than any timestamp, which stands for an open end.
+_NEVER = "date_from_unix_date(1000000000)"
+
 
 def current_versions(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per key, columns of its open version; of several, the one that began last."""
@@ -33,25 +36,33 @@ def effective_spans(
     snapped = history.select(
         key,
         snap("valid_from").alias("_from"),
-        snap("valid_to").alias("_to"),
-        packed(["valid_from", *columns]).alias("_version"),
-    ).where("_to IS NULL OR _from < _to")
-    versions = snapped.groupBy(key, "_from", "_to").agg(F.max("_version").alias("_version"))
-
-    pieces = (
-        snapped.selectExpr(key, "explode(array(_from, _to)) AS span_from")
-        .dropna()
-        .distinct()
-        .withColumn(
-            "span_to", F.lead("span_from").over(Window.partitionBy(key).orderBy("span_from"))
-        )
-    )
+        F.coalesce(snap("valid_to"), F.expr(_NEVER)).alias("_to"),
+        "valid_from",
+        *columns,
+    ).where("_from < _to")
+    versions = last_per_key(snapped, [key, "_from", "_to"], "valid_from")
+    in_force = _spans_by_start(snapped, key).join(versions, [key, "_from"]).where("span_from < _to")
+    winners = last_per_key(in_force, [key, "_from", "span_from"], "valid_from")
+    return winners.select(key, "span_from", "span_to", "valid_from", *columns)
+
+
+def _spans_by_start(snapped: DataFrame, key: str) -> DataFrame:
+    """Cut each key's time wherever a version begins or ends.
+
+    A span's ``_from`` is the last date on which a version began that is still in force.
+    """
+    spans = """inline(transform(cuts, (cut, at) -> named_struct(
+        'span_from', cut.day,
+        'span_to', get(cuts, at + 1).day,
+        '_from', array_max(filter(slice(cuts, 1, at + 1), past -> past.reach > cut.day).day))))"""
     return (
-        pieces.join(versions, key)
-        .where("_from <= span_from AND (_to IS NULL OR span_from < _to)")
-        .groupBy(key, "span_from", "span_to")
-        .agg(F.max("_version").alias("_version"))
-        .select(key, "span_from", "span_to", "_version.*")
+        snapped.selectExpr(key, "explode(array(_from, _to)) AS day", "_to")
+        .where(f"day < {_NEVER}")
+        .groupBy(key, "day")
+        .agg(F.max("_to").alias("reach"))
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(struct(day, reach))) AS cuts"))
+        .selectExpr(key, spans)
     )
 
 

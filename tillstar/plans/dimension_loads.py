@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from tillstar.operators.dedupe import last_per_key
 from tillstar.operators.merge import upsert
 from tillstar.operators.ordered import collapse_runs
-from tillstar.operators.scd2 import merge_snapshot, replay_changes
-from tillstar.plans.dimensions import customer_rows, date_rows, location_rows, states_per_load
+from tillstar.operators.scd2 import load_changes, snapshot_changes
+from tillstar.plans.dimensions import (
+    customer_rows,
+    date_rows,
+    location_rows,
+    product_rows,
+    states_per_load,
+)
 from tillstar.plans.star import (
+    CUSTOMER_SCOPE,
+    PRODUCT_SCOPE,
     load_time,
-    merged_customers,
-    merged_products,
     replace_months,
     scratch_star,
 )
@@ -49,9 +55,9 @@ def contact_history(feed: DataFrame) -> DataFrame:
 def load_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version changed customers, and retire absent ones whose sign-up date was delivered."""
     feed = read_input(spark, data_dir, "cleaned_feed")
-    history = read_input(spark, data_dir, "stored_customers")
+    changes = snapshot_changes(customer_rows(feed), "customer_id", load_time(feed), CUSTOMER_SCOPE)
     table = scratch_star(spark).customers
-    table.overwrite(merged_customers(history, feed, load_time(feed)))
+    table.overwrite(changes.merged_into(read_input(spark, data_dir, "stored_customers")))
     return table.read()
 
 
@@ -59,9 +65,9 @@ def load_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_customers_full_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the feed as a complete list of customers, retiring every one that it lacks."""
     feed = read_input(spark, data_dir, "cleaned_feed")
-    history = read_input(spark, data_dir, "stored_customers")
+    changes = snapshot_changes(customer_rows(feed), "customer_id", load_time(feed))
     table = scratch_star(spark).customers
-    table.overwrite(merge_snapshot(history, customer_rows(feed), "customer_id", load_time(feed)))
+    table.overwrite(changes.merged_into(read_input(spark, data_dir, "stored_customers")))
     return table.read()
 
 
@@ -69,9 +75,9 @@ def scd2_customers_full_snapshot(spark: SparkSession, data_dir: str) -> DataFram
 def load_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version changed items, and retire absent ones whose category was delivered."""
     feed = read_input(spark, data_dir, "cleaned_feed")
-    history = read_input(spark, data_dir, "stored_products")
+    changes = snapshot_changes(product_rows(feed), "item_id", load_time(feed), PRODUCT_SCOPE)
     table = scratch_star(spark).products
-    table.overwrite(merged_products(history, feed, load_time(feed)))
+    table.overwrite(changes.merged_into(read_input(spark, data_dir, "stored_products")))
     return table.read()
 
 
@@ -81,7 +87,7 @@ def scd2_products_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     states = states_per_load(read_input(spark, data_dir, "cleaned_feed"), PRODUCT_COLUMNS)
     history = read_input(spark, data_dir, "stored_products")
     table = scratch_star(spark).products
-    table.overwrite(replay_changes(history, states, "item_id"))
+    table.overwrite(load_changes(states, "item_id").merged_into(history))
     return table.read()
 
 
@@ -103,9 +109,10 @@ def load_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's days into the date dimension, replacing the months that they name."""
+    feed = read_input(spark, data_dir, "cleaned_feed")
     table = scratch_star(spark).dates
     table.overwrite(read_input(spark, data_dir, "stored_dates"))
-    replace_months(table, read_input(spark, data_dir, "cleaned_feed"))
+    replace_months(table, feed.withColumn("loaded_at", load_time(feed)))
     return table.read()
 
 

@@ -37,11 +37,11 @@ def location_rows(cleaned: DataFrame) -> DataFrame:
     return _most_recent(cleaned, LOCATION_COLUMNS)
 
 
-def date_rows(cleaned: DataFrame) -> DataFrame:
-    """One calendar row per day on which something was ordered."""
-    days = cleaned.selectExpr("order_date AS date").dropna().distinct()
+def date_rows(cleaned: DataFrame, *per: str) -> DataFrame:
+    """One calendar row per day on which something was ordered, and per value of ``per``."""
+    days = cleaned.selectExpr("order_date AS date", *per).where("date IS NOT NULL").distinct()
     return days.selectExpr(
-        "date",
+        "*",
         "year(date) * 10000L + month(date) * 100 + day(date) AS date_key",
         "bigint(year(date)) AS year",
         "'Q' || quarter(date) AS quarter",
@@ -51,25 +51,38 @@ def date_rows(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def date_lifetimes(stored: DataFrame, loads: DataFrame) -> DataFrame:
+    """Stored and delivered calendar rows, each with the time in which it is in the dimension.
+
+    ``valid_from`` is a row's load, null for a stored one. ``valid_to`` is the next load that
+    holds its date key or its month name. The calendar and the loads bound both windows.
+    """
+    delivered = date_rows(loads, "loaded_at AS valid_from")
+    next_loads = [
+        f"""min(valid_from) OVER (PARTITION BY {column} ORDER BY valid_from DESC NULLS LAST
+            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
+        for column in ("date_key", "month")
+    ]
+    rows = stored.unionByName(delivered, allowMissingColumns=True)
+    return rows.selectExpr("*", f"least({', '.join(next_loads)}) AS valid_to")
+
+
 def fact_rows(cleaned: DataFrame) -> DataFrame:
     """Every order line, cut down to its measures and keys."""
     return cleaned.selectExpr(*FACT_COLUMNS)
 
 
-def states_per_load(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per key and load, the last row's columns and ``row_id``, valid from the load's time."""
-    key = columns[0]
-    keyed = feed.where(f"{key} IS NOT NULL")
-    states = keyed.selectExpr(*columns, "loaded_at AS valid_from", "row_id")
-    return last_per_key(states, [key, "valid_from"], "row_id")
+def states_per_load(loads: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per load and key, which leads ``columns``, the most recent row, valid from that load."""
+    return _most_recent(loads.withColumnRenamed("loaded_at", "valid_from"), columns, "valid_from")
 
 
-def _most_recent(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _most_recent(cleaned: DataFrame, columns: Sequence[str], *per: str) -> DataFrame:
     key = columns[0]
     in_feed = "row_id" in cleaned.columns
     recency = F.col("row_id") if in_feed else packed(["order_date", "order_id", *columns[1:]])
-    keyed = cleaned.where(f"{key} IS NOT NULL").select(*columns, recency.alias("_recency"))
-    return last_per_key(keyed, [key], "_recency").drop("_recency")
+    keyed = cleaned.where(f"{key} IS NOT NULL").select(*columns, *per, recency.alias("_recency"))
+    return last_per_key(keyed, [key, *per], "_recency").drop("_recency")
 
 
 @job

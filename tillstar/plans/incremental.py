@@ -1,8 +1,10 @@
-"""Catching the star up on a feed, load by load, with a lasting record of what was applied.
+"""Catching the star up on a feed, with a lasting record of the loads that were applied.
 
-A load is all feed rows of one ``loaded_at``. Each table remembers the last load it took, and
-the ledger is written after all five. A run that stops anywhere therefore repeats at most one
-load, and only on the tables that lack it.
+A load is all feed rows of one ``loaded_at``. Loads take effect one after the other, oldest
+first, but a backlog of them is worked out in one pass, so that each table is written once.
+
+Each table remembers the last load it took, and the ledger is written after all five. A run that
+stops anywhere is therefore finished by the next one, and only on the tables that lag behind.
 """
 
 from datetime import datetime, timedelta
@@ -12,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import time_literal
-from tillstar.plans.star import Star, scratch_star
+from tillstar.operators.dedupe import first_per_key
+from tillstar.operators.scd2 import open_end
+from tillstar.plans.dimensions import date_lifetimes
+from tillstar.plans.star import Star, stored_star
 from tillstar.registry import job
-from tillstar.sources.inputs import read_input, read_stored
+from tillstar.sources.inputs import read_input
 from tillstar.sources.table import Step, Table
 
 _LEDGER_SCHEMA = "loaded_at timestamp_ntz, table_name string, row_count bigint, open_rows bigint"
@@ -25,44 +30,92 @@ def load_ledger(star: Star) -> Table:
     return Table(star.spark, f"{star.path}/applied_loads", _LEDGER_SCHEMA)
 
 
-def catch_up(star: Star, feed: DataFrame) -> list[datetime]:
-    """Apply the feed's loads that the ledger lacks, oldest first, and return their times."""
+def catch_up(star: Star, feed: DataFrame, loads_per_pass: int = 100) -> list[datetime]:
+    """Apply the feed's loads that the ledger lacks, and return their times.
+
+    ``loads_per_pass`` does not change the outcome, only how often readers see a new state.
+    """
     ledger = load_ledger(star)
-    applied = _load_times(ledger.read())
-    pending = sorted(_load_times(feed) - applied)
+    pending = _pending_loads(feed, ledger.read())
+    tables = star.tables.values()
+    begun = [time for time in pending if any(table.has(_step(time)) for table in tables)]
+    starts = range(len(begun), len(pending), loads_per_pass)
+    for times in filter(None, [begun, *(pending[at : at + loads_per_pass] for at in starts)]):
+        loads = feed.where(F.col("loaded_at").isin([time_literal(time) for time in times]))
+        star.merge(loads, _step(times[-1]))
+        ledger.append(_sizes_after_each(star, loads, times), _step(times[-1]))
+    return pending
+
+
+def _step(loaded_at: datetime) -> Step:
+    return Step("feed", (loaded_at - datetime.min) // timedelta(microseconds=1))
+
+
+def _pending_loads(feed: DataFrame, ledger: DataFrame) -> list[datetime]:
+    delivered, applied = (
+        {row.loaded_at for row in rows.select("loaded_at").distinct().collect()}
+        for rows in (feed, ledger)
+    )
+    pending = sorted(delivered - applied)
     if pending and applied and pending[0] < max(applied):
         raise ValueError(
             f"the load of {pending[0]} arrived after that of {max(applied)} was applied; "
             "deliver its rows again under a newer loaded_at"
         )
-    for loaded_at in pending:
-        at = time_literal(loaded_at)
-        step = Step("feed", (loaded_at - datetime.min) // timedelta(microseconds=1))
-        star.merge(feed.where(F.col("loaded_at") == at), at, step)
-        ledger.append(_table_sizes(star).withColumn("loaded_at", at), step)
     return pending
 
 
-def _load_times(rows: DataFrame) -> set[datetime]:
-    return {row.loaded_at for row in rows.select("loaded_at").distinct().collect()}
-
-
-def _table_sizes(star: Star) -> DataFrame:
-    def size(name: str, table: Table) -> DataFrame:
-        versioned = "valid_to" in table.schema.names
-        open_rows = "count_if(valid_to IS NULL)" if versioned else "bigint(NULL)"
-        return table.read().selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count", f"{open_rows} AS open_rows"
+def _lifetimes(star: Star, loads: DataFrame, first: Step) -> dict[str, DataFrame]:
+    """Per table, when each row came and went. Rows from before the loads may lack a start."""
+
+    def arrivals(table: Table, column: str) -> DataFrame:
+        delivered = loads.selectExpr(column, "loaded_at AS valid_from")
+        stored = table.read_before(first).select(column)
+        rows = delivered.unionByName(stored, allowMissingColumns=True)
+        return rows.withColumn("valid_to", open_end())
+
+    return {
+        "dim_customers": star.customers.read(),
+        "dim_products": star.products.read(),
+        "dim_location": first_per_key(arrivals(star.locations, "zip"), ["zip"], "valid_from"),
+        "dim_date": date_lifetimes(star.dates.read_before(first), loads),
+        "fact_orders": arrivals(star.facts, "order_id"),
+    }
+
+
+def _sizes_after_each(star: Star, loads: DataFrame, times: list[datetime]) -> DataFrame:
+    """The ledger rows of loads that were just merged, as running totals of what came and went."""
+    moments = [time_literal(time) for time in times]
+    came_and_went = "stack(2, valid_from, 1, 0, valid_to, 0, int(valid_to IS NOT NULL))"
+    moves = [
+        rows.selectExpr(f"'{name}'", came_and_went)
+        for name, rows in _lifetimes(star, loads, _step(times[0])).items()
+    ]
+    every_entry = (
+        star.spark.range(1)
+        .select(F.explode(F.lit(list(star.tables))).alias("table_name"))
+        .select("table_name", F.explode(F.array(*moments)).alias("time"))
+        .selectExpr("*", "0 AS came", "0 AS went")
+    )
+    so_far = "OVER (PARTITION BY table_name ORDER BY loaded_at NULLS FIRST)"
+    versioned = "table_name IN ('dim_customers', 'dim_products')"
+    return (
+        reduce(DataFrame.union, moves, every_entry)
+        .groupBy(F.when(F.col("time").isin(moments), F.col("time")).alias("loaded_at"), "table_name")
+        .agg(F.expr("sum(came) AS came"), F.expr("sum(came - went) AS stayed"))
+        .selectExpr(
+            "loaded_at",
+            "table_name",
+            f"sum(if({versioned}, came, stayed)) {so_far} AS row_count",
+            f"sum(if({versioned}, stayed, NULL)) {so_far} AS open_rows",
         )
-
-    return reduce(DataFrame.union, (size(*entry) for entry in star.tables.items()))
+        .where("loaded_at IS NOT NULL")
+    )
 
 
 @job
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed to the stored star load by load and give each table's size after each."""
-    star = scratch_star(spark)
-    stored = ["customers", "products", "locations", "dates", "orders"]
-    star.overwrite(*read_stored(spark, data_dir, *stored))
+    """Apply the feed's loads to the stored star and give each table's size after each load."""
+    star = stored_star(spark, data_dir)
     catch_up(star, read_input(spark, data_dir, "cleaned_feed"))
     return load_ledger(star).read()

@@ -1,6 +1,6 @@
 """The star schema: its five tables, their layouts, and the rule by which each takes a load."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -10,20 +10,29 @@ from pyspark.sql import functions as F
 
 from tillstar import schema
 from tillstar.functions.dates import time_literal
+from tillstar.operators.dedupe import last_per_key
 from tillstar.operators.merge import upsert
-from tillstar.operators.scd2 import merge_snapshot, open_end
+from tillstar.operators.scd2 import load_changes, open_end
 from tillstar.plans.dimensions import (
     customer_rows,
+    date_lifetimes,
     date_rows,
     fact_rows,
     location_rows,
     product_rows,
+    states_per_load,
+    with_signup_month,
 )
 from tillstar.registry import job
-from tillstar.sources.inputs import read_input
-from tillstar.sources.scratch import scratch_path
+from tillstar.sources.inputs import read_input, read_stored
+from tillstar.sources.scratch import scratch_path, stage, staging_area
+from tillstar.sources.sinks import Warehouse
 from tillstar.sources.table import Step, Table
 
+# A load counts as complete for the sign-up dates and for the categories that it holds.
+CUSTOMER_SCOPE = "customer_since"
+PRODUCT_SCOPE = "category"
+
 
 class Star:
     """Four dimensions and a fact table below one folder.
@@ -85,31 +94,57 @@ class Star:
             fact_rows(cleaned),
         )
 
-    def merge(self, load: DataFrame, at: Column, step: Step | None = None) -> None:
-        """Take in one load. With a ``step``, tables that already have it are left alone."""
+    def merge(self, loads: DataFrame, step: Step | None = None) -> None:
+        """Take in cleaned rows, one ``loaded_at`` after the other, each table by its own rule.
+
+        With a ``step``, tables that already have it are left alone.
+        """
+        loads = with_signup_month(loads)
 
-        def version(table: Table, rule: Callable[..., DataFrame]) -> None:
+        def version(table: Table, columns: Sequence[str], scope: str) -> None:
             if not table.has(step):
-                table.overwrite(rule(table.read(), load, at), step)
+                changes = load_changes(states_per_load(loads, columns), columns[0], scope)
+                changes.write_to(table, step)
+
+        def relocate() -> None:
+            places = states_per_load(loads, schema.LOCATION_COLUMNS)
+            newest = last_per_key(places, ["zip"], "valid_from").drop("valid_from")
+            upsert(self.locations, newest, ["zip"], step)
 
         self.write_in_order(
-            lambda: version(self.customers, merged_customers),
-            lambda: version(self.products, merged_products),
-            lambda: upsert(self.locations, location_rows(load), ["zip"], step),
-            lambda: replace_months(self.dates, load, step),
-            then=lambda: self.facts.append(fact_rows(load), step),
+            lambda: version(self.customers, schema.CUSTOMER_COLUMNS, CUSTOMER_SCOPE),
+            lambda: version(self.products, schema.PRODUCT_COLUMNS, PRODUCT_SCOPE),
+            relocate,
+            lambda: replace_months(self.dates, loads, step),
+            then=lambda: self.facts.append(fact_rows(loads), step),
         )
 
     def write_in_order(self, *dimensions: Callable[[], None], then: Callable[[], None]) -> None:
         """Run the dimension writes concurrently, and the fact write once all have succeeded."""
+
+        def run(write: Callable[[], None]) -> None:
+            with staging_area(self.spark):
+                write()
+
         with ThreadPoolExecutor(len(dimensions)) as pool:
             writes = [
-                pool.submit(inheritable_thread_target(self.spark)(write)) for write in dimensions
+                pool.submit(inheritable_thread_target(self.spark)(run), write)
+                for write in dimensions
             ]
         for write in writes:
             write.result()
         then()
 
+    def create_views(self) -> None:
+        """Offer the five tables to SQL under their names, as they are now."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
+
+    def publish(self, warehouse: Warehouse, database: str) -> None:
+        """Copy the five tables into a warehouse's database, the fact last."""
+        for name, table in self.tables.items():
+            warehouse.overwrite(table.read(), f"{database}.{name}")
+
     def live_rows_per_partition(self) -> DataFrame:
         """For each table and partition, the number of rows that are not closed versions."""
 
@@ -129,22 +164,17 @@ def fact_table(spark: SparkSession, path: str, **layout: int) -> Table:
     return Table(spark, path, schema.FACT_SCHEMA, "month", cluster_by=["order_id"], **layout)
 
 
-def merged_customers(history: DataFrame, load: DataFrame, at: Column) -> DataFrame:
-    """The customer versions after a load, which is complete for the sign-up dates it holds."""
-    return merge_snapshot(history, customer_rows(load), "customer_id", at, "customer_since")
-
-
-def merged_products(history: DataFrame, load: DataFrame, at: Column) -> DataFrame:
-    """The product versions after a load, which is complete for the categories it holds."""
-    return merge_snapshot(history, product_rows(load), "item_id", at, "category")
-
-
-def replace_months(dates: Table, load: DataFrame, step: Step | None = None) -> None:
-    """Merge a load's days into the date dimension, replacing every month that it names.
+def replace_months(dates: Table, loads: DataFrame, step: Step | None = None) -> None:
+    """Merge each load's days into the date dimension, replacing every month that it names.
 
     Month names carry no year, so one July day replaces the stored Julys of all years.
     """
-    upsert(dates, date_rows(load), ["date_key"], step, clear_partitions=True)
+    if dates.has(step):
+        return
+    days = stage(date_lifetimes(dates.read(), loads))
+    months = dates.partitions_of(days.where("coalesce(valid_from, valid_to) IS NOT NULL"))
+    remaining = days.where("valid_to IS NULL").where(F.col("month").isin(months))
+    dates.replace_partitions(months, remaining, step)
 
 
 def load_time(feed: DataFrame) -> Column:
@@ -157,6 +187,14 @@ def scratch_star(spark: SparkSession) -> Star:
     return Star(spark, scratch_path(spark, "star"))
 
 
+def stored_star(spark: SparkSession, data_dir: str) -> Star:
+    """A working copy of the stored star in the shared scratch folder."""
+    star = scratch_star(spark)
+    stored = ["customers", "products", "locations", "dates", "orders"]
+    star.overwrite(*read_stored(spark, data_dir, *stored))
+    return star
+
+
 @job
 def star_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star from the feed alone and count the rows in each partition."""

@@ -1,6 +1,8 @@
 """Small file operations on whatever file system the cluster is configured for."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +48,13 @@ class Folder:
         self._file_system.mkdirs(target.getParent())
         if self._file_system.exists(target) or not self._file_system.rename(source, target):
             raise FileExistsError(f"{self.path}/{name} was taken by another writer")
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a new name, give its path, and remove it after the block."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._resolve(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._file_system.delete(self._resolve(name), True)

@@ -21,6 +21,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def watch_input(
+    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 2**40
+) -> DataFrame:
+    """An input table as a stream of its own files, in whatever order they were written."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    # A stream takes a single file only if its path is written as a pattern.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
 def read_stored(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of the stored star, named without their ``stored_`` prefix."""
     return [read_input(spark, data_dir, f"stored_{name}") for name in names]

@@ -3,11 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.sources.files import Folder
 
-def _shared_root(spark: SparkSession) -> str:
+_STAGING_FOLDER: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
+
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -16,22 +23,37 @@ def _shared_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="tillstar-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
-    return root.rstrip("/")
+    return f"{root.rstrip('/')}/tillstar"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing has used before."""
-    return f"{_shared_root(spark)}/tillstar/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, so that several readers see the same rows."""
-    _shared_root(rows.sparkSession)
+    _scratch_root(rows.sparkSession)
     return rows.checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: Spark then knows the true size and prunes columns."""
-    path = scratch_path(rows.sparkSession, "stage")
+    folder = _STAGING_FOLDER.get() or _scratch_root(rows.sparkSession)
+    path = f"{folder}/stage-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[None]:
+    """Give back the space of everything that is staged within the block when the block ends.
+
+    DataFrames made in the block must not be used after it.
+    """
+    with Folder(spark, _scratch_root(spark)).temporary_subfolder() as path:
+        outer = _STAGING_FOLDER.set(path)
+        try:
+            yield
+        finally:
+            _STAGING_FOLDER.reset(outer)

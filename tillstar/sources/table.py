@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -89,13 +90,25 @@ class Table:
             self._last_scan = (folders, self._scan(folders))
         return self._last_scan[1]
 
+    def read_before(self, step: Step) -> DataFrame:
+        """The rows as they were before the table took a step."""
+        commit = self._latest()
+        while commit.covers(step):
+            commit = self._version(commit.version - 1)
+        return self._scan(commit.folders)
+
+    def is_new(self) -> bool:
+        """Whether nothing was ever written."""
+        return self._latest().version == 0
+
     def has(self, step: Step | None) -> bool:
         """Whether this step, or a later one of its writer, is already in the table."""
         return self._latest().covers(step)
 
-    def partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
+    def partitions_of(self, *frames: DataFrame) -> set[PartitionValue]:
         """The partitions that rows belong to: one value per folder, however many rows."""
-        return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
+        values = reduce(DataFrame.union, (rows.select(self.partition_by) for rows in frames))
+        return {row[0] for row in values.distinct().collect()}
 
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace all rows."""
@@ -134,7 +147,9 @@ class Table:
         return rows.selectExpr(*self.schema.names)
 
     def _latest(self) -> _Commit:
-        version = self._root.count("commits")
+        return self._version(self._root.count("commits"))
+
+    def _version(self, version: int) -> _Commit:
         if version == 0:
             return _Commit(0, [], {})
         return _Commit(**json.loads(self._root.read_text(f"commits/{version:08d}.json")))

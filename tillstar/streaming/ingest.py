@@ -1,7 +1,5 @@
 """Streams into the raw and the cleaned table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +10,11 @@ from tillstar.plans.cleaning import clean_valid_first, defect
 from tillstar.registry import job
 from tillstar.schema import CLEANED_SCHEMA, LINE_KEY, RAW_SCHEMA, STRING
 from tillstar.sources.exports import open_exports, watch_lines
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import read_input, watch_input
 from tillstar.sources.replay import replay_exports
 from tillstar.sources.scratch import scratch_path
 from tillstar.sources.table import Step, Table
-from tillstar.streaming.runner import StreamRun, backfill, drain_each
+from tillstar.streaming.runner import StreamRun, drain
 
 RAW_KEY = [f"raw_{column}" for column in LINE_KEY]
 
@@ -71,8 +69,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> Dat
     """Ingest exports as they land in a watched folder and count the rows of each file."""
     root = scratch_path(spark, "ingest")
     ingest = ExportIngest(spark, root)
-    inboxes = replay_exports(read_input(spark, data_dir, "export_lines"), root, waves)
-    drain_each(map(partial(watch_lines, spark), inboxes), ingest.start, root)
+    for inbox in replay_exports(read_input(spark, data_dir, "export_lines"), root, waves):
+        drain(watch_lines(spark, inbox), ingest.start, root)
     return (
         ingest.raw.read()
         .groupBy("file_name")
@@ -87,8 +85,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> Dat
 @job
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, type and deduplicate raw order lines as they arrive, quarantining bad ones."""
-    cleaner = Cleaner(spark, scratch_path(spark, "cleaner"))
-    backfill(read_input(spark, data_dir, "raw_sales"), "hash(order_date)", cleaner.start)
+    root = scratch_path(spark, "cleaner")
+    cleaner = Cleaner(spark, root)
+    drain(watch_input(spark, data_dir, "raw_sales"), cleaner.start, root)
     return cleaner.cleaned.read().select(
         *RAW_KEY,
         *LINE_KEY,

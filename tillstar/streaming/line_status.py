@@ -26,12 +26,13 @@ class LineTracker:
     lines, so a batch rewrites few partitions while the table grows without limit.
     """
 
+    COLUMNS = [*LINE_KEY, "row_id", "loaded_at", "status", "total_amount"]
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.states = Table(spark, f"{path}/line_states", _STATE_SCHEMA, "first_seen", LINE_KEY)
 
     def start(self, feed: DataFrame, run: StreamRun) -> StreamingQuery:
-        columns = [*LINE_KEY, "row_id", "loaded_at", "status", "total_amount"]
-        return run.start(feed.where("item_id IS NOT NULL").select(*columns), self.apply)
+        return run.start(feed.where("item_id IS NOT NULL").select(self.COLUMNS), self.apply)
 
     def apply(self, deliveries: DataFrame, step: Step) -> None:
         if self.states.has(step):
@@ -72,5 +73,6 @@ def summarise(deliveries: DataFrame) -> DataFrame:
 def stream_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every order line's current status and how often it changed."""
     tracker = LineTracker(spark, scratch_path(spark, "line_status"))
-    backfill(read_input(spark, data_dir, "cleaned_feed"), "row_id", tracker.start)
+    feed = read_input(spark, data_dir, "cleaned_feed").select(LineTracker.COLUMNS)
+    backfill(feed, "row_id", tracker.start)
     return tracker.states.read().drop("first_seen")

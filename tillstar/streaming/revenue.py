@@ -19,10 +19,10 @@ from tillstar.registry import job
 from tillstar.reports.joins import with_place
 from tillstar.reports.measures import line_count, revenue
 from tillstar.schema import FEED_SCHEMA
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import read_input, watch_input
 from tillstar.sources.scratch import scratch_path, stage
 from tillstar.sources.table import Step, Table
-from tillstar.streaming.runner import StreamRun, backfill
+from tillstar.streaming.runner import StreamRun, backfill, drain
 
 
 class LiveMart:
@@ -148,8 +148,9 @@ class RegionRevenue:
 @job
 def stream_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the monthly mart continuously, with exact distinct orders and late rows."""
-    mart = LiveMart(spark, scratch_path(spark, "live_mart"))
-    backfill(read_input(spark, data_dir, "cleaned_feed"), "row_id", mart.start)
+    root = scratch_path(spark, "live_mart")
+    mart = LiveMart(spark, root)
+    drain(watch_input(spark, data_dir, "cleaned_feed"), mart.start, root)
     return mart.result()
 
 
@@ -164,7 +165,7 @@ def stream_daily_revenue_late(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich streaming lines from the location dimension and keep weekly revenue by state."""
-    locations = read_input(spark, data_dir, "stored_locations")
-    weekly = RegionRevenue(scratch_path(spark, "region_revenue"), locations)
-    backfill(read_input(spark, data_dir, "cleaned_feed"), "row_id", weekly.start)
+    root = scratch_path(spark, "region_revenue")
+    weekly = RegionRevenue(root, read_input(spark, data_dir, "stored_locations"))
+    drain(watch_input(spark, data_dir, "cleaned_feed"), weekly.start, root)
     return weekly.weeks.read()

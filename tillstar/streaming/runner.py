@@ -4,7 +4,7 @@ Spark hands a batch to its handler again after a stop. Each handler therefore ge
 to pass to its table writes, and tables ignore a step that they already have.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.session import lean_listing
 from tillstar.sources.replay import replay_rows
-from tillstar.sources.scratch import scratch_path
+from tillstar.sources.scratch import scratch_path, staging_area
 from tillstar.sources.table import Step
 
 # The number of deliveries in which a stored table is fed to a stream.
@@ -36,7 +36,8 @@ class StreamRun:
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             # The id lasts as long as the checkpoint, and so do the batch numbers.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, Step(query_id, batch_id))
+            with staging_area(batch.sparkSession):
+                handle(batch, Step(query_id, batch_id))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(handle_batch).outputMode(mode).trigger(**trigger)
@@ -44,6 +45,9 @@ class StreamRun:
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
+Start = Callable[[DataFrame, StreamRun], StreamingQuery]
+
+
 def watch_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files below a folder.
 
@@ -52,22 +56,14 @@ def watch_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def drain_each(
-    streams: Iterable[DataFrame], start: Callable[[DataFrame, StreamRun], StreamingQuery], root: str
-) -> None:
-    """Run a stream to the end after each delivery, resuming from one checkpoint every time."""
-    for stream in streams:
-        start(stream, StreamRun(f"{root}/checkpoint")).awaitTermination()
+def drain(stream: DataFrame, start: Start, root: str) -> None:
+    """Work off what has arrived since the last call with the same ``root``, then stop."""
+    start(stream, StreamRun(f"{root}/checkpoint")).awaitTermination()
 
 
-def backfill(
-    rows: DataFrame,
-    order: str,
-    start: Callable[[DataFrame, StreamRun], StreamingQuery],
-    waves: int = BACKFILL_WAVES,
-) -> None:
+def backfill(rows: DataFrame, order: str, start: Start, waves: int = BACKFILL_WAVES) -> None:
     """Feed stored rows through a stream in ``order``, as if they were arriving now."""
     spark = rows.sparkSession
     root = scratch_path(spark, "backfill")
-    inboxes = replay_rows(rows, order, root, waves)
-    drain_each((watch_rows(spark, inbox, rows.schema) for inbox in inboxes), start, root)
+    for inbox in replay_rows(rows, order, root, waves):
+        drain(watch_rows(spark, inbox, rows.schema), start, root)

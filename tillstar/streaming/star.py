@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.dedupe import last_per_key
 from tillstar.operators.merge import upsert
-from tillstar.operators.scd2 import replay_changes
+from tillstar.operators.scd2 import load_changes
 from tillstar.plans.dimensions import (
     date_rows,
     fact_rows,
@@ -18,7 +18,7 @@ from tillstar.plans.dimensions import (
 )
 from tillstar.plans.star import Star, scratch_star
 from tillstar.registry import job
-from tillstar.schema import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
+from tillstar.schema import CLEANED_COLUMNS, CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from tillstar.sources.inputs import read_input
 from tillstar.sources.table import Step, Table
 from tillstar.streaming.runner import StreamRun, backfill
@@ -27,17 +27,18 @@ from tillstar.streaming.runner import StreamRun, backfill
 class CustomerVersioner:
     """Keeps the customer dimension current from loads that arrive whole and oldest first."""
 
+    COLUMNS = ["row_id", "loaded_at", *(c for c in CUSTOMER_COLUMNS if c in CLEANED_COLUMNS)]
+
     def __init__(self, customers: Table) -> None:
         self.customers = customers
 
     def start(self, feed: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.start(feed, self.apply)
+        return run.start(feed.select(self.COLUMNS), self.apply)
 
     def apply(self, feed: DataFrame, step: Step) -> None:
         if not self.customers.has(step):
             states = states_per_load(with_signup_month(feed), CUSTOMER_COLUMNS)
-            versions = replay_changes(self.customers.read(), states, "customer_id")
-            self.customers.overwrite(versions, step)
+            load_changes(states, "customer_id").write_to(self.customers, step)
 
 
 class StarLoader:
@@ -77,12 +78,12 @@ def _version(table: Table, feed: DataFrame, columns: Sequence[str], step: Step)
     after_stored = history.selectExpr("max(valid_from) + INTERVAL 1 MICROSECOND").scalar()
     latest_so_far = F.max("valid_from").over(Window.partitionBy(key).orderBy("row_id"))
     states = (
-        states_per_load(feed, columns)
+        states_per_load(feed, [*columns, "row_id"])
         .withColumn("valid_from", latest_so_far)
         .withColumn("valid_from", F.greatest("valid_from", after_stored))
     )
-    states = last_per_key(states, [key, "valid_from"], "row_id")
-    table.overwrite(replay_changes(history, states, key), step)
+    states = last_per_key(states, [key, "valid_from"], "row_id").drop("row_id")
+    load_changes(states, key).write_to(table, step)
 
 
 @job
@@ -90,7 +91,7 @@ def stream_scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the versioned customer dimension up to date from a stream of loads."""
     customers = scratch_star(spark).customers
     customers.overwrite(read_input(spark, data_dir, "stored_customers"))
-    feed = read_input(spark, data_dir, "cleaned_feed")
+    feed = read_input(spark, data_dir, "cleaned_feed").select(CustomerVersioner.COLUMNS)
     backfill(feed, "loaded_at", CustomerVersioner(customers).start)
     return customers.read()
 
