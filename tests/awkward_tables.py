@@ -22,6 +22,7 @@ LABELS += ["__HIVE_DEFAULT_PARTITION__", "007", "a+b\t\\", "📦", "￮"]
 ZIPS = ["01234", "1234", "", "99999", "12345\n", "55555"]
 MEASURES = [2.0, 1.0, 0.0, -1.0, 0.004, 1.005, 50.0, 100.0, None, math.nan, math.inf]
 AMOUNTS = [10.0, 0.0, -10.0, 0.005, 19.99, 1e-8, 1234567.89, 0.1, 0.2]
+LOADS = [datetime(2020, 8, 1), datetime(2020, 8, 1, microsecond=1), datetime(2021, 3, 14, 2)]
 
 ID_TEXTS = ["12.7", "12.0", " 12 ", "-12.7", "+3", "1.25E1", "12-1", "", " ", "\t4", None]
 ID_TEXTS += [str(BIG_ID), f"{BIG_ID}.9", "9223372036854775808", "NaN", "٣", "5\n", ".5", "5."]
@@ -132,9 +133,8 @@ class _Maker:
         }
 
     def feed_row(self) -> dict:
-        loads = [datetime(2020, 8, 1), datetime(2020, 8, 1, microsecond=1), datetime(2021, 3, 14, 2)]
         attributes = self.customer() | self.product() | self.place()
-        return attributes | self.fact_row() | {"loaded_at": self.pick(*loads)}
+        return attributes | self.fact_row() | {"loaded_at": self.pick(*LOADS)}
 
     def customer(self) -> dict:
         since = self.pick(date(2018, 1, 15), date(2018, 1, 1), date(1500, 3, 3), None)

@@ -1,5 +1,6 @@
 import pytest
 
+from tests.awkward_tables import write_awkward_tables
 from tests.support import large_data_paths
 from tillstar.session import build_session
 
@@ -12,8 +13,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Plans over a handful of rows never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # The suite compiles thousands of plans, which would fill the default code cache.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(root / "shared"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(root / "warehouse"),
@@ -26,6 +27,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=2)
+
+
 @pytest.fixture(params=["small", "large"])
 def any_size(request, spark):
     """Run a test twice: on the paths that small data takes, and on those of large data."""

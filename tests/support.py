@@ -1,20 +1,23 @@
 """Helpers that the tests share: data folders, row builders and result comparison."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.operators import skew
 from tillstar.schema import STRING
+from tillstar.sources.files import Folder
 from tillstar.sources.inputs import INPUT_SCHEMAS
 
 # Values for the columns that a hand-built row leaves out and that are never null.
@@ -51,6 +54,45 @@ def large_data_paths(spark: SparkSession, enabled: bool = True) -> Iterator[None
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def run_with_stops(action: Callable[[], object]) -> int:
+    """Kill an action after its first write to each table, and restart it until it ends.
+
+    Writes that are under way at a stop are lost. Returns the number of stops.
+    """
+    publish, written = Folder.publish, set()
+    for stops in range(20):
+        killed = []
+
+        def publish_then_stop(folder: Folder, draft: str, name: str) -> None:
+            if not killed:
+                publish(folder, draft, name)
+                if folder.path not in written:
+                    written.add(folder.path)
+                    killed.append(folder.path)
+            if killed:
+                raise Stopped
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Folder, "publish", publish_then_stop)
+            try:
+                action()
+                return stops
+            except (Stopped, StreamingQueryException):
+                if not killed:
+                    raise
+    raise AssertionError("the action makes no progress")
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def day(number: int, month: int = 7) -> date:
     return date(2020, month, number)
 
@@ -75,11 +117,18 @@ def frame(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
+def literal(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """Tuples as a DataFrame that lives in the JVM, so reading it needs no Python workers."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a folder's input tables as views."""
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillstar.operators.dedupe import first_per_key, last_per_key
 from tillstar.operators.merge import append_missing, upsert
 from tillstar.plans.dimensions import fact_rows
-from tillstar.plans.star import fact_table
 from tillstar.registry import job
 from tillstar.schema import FACT_COLUMNS, LINE_KEY
 from tillstar.sources.inputs import read_input
 from tillstar.sources.scratch import scratch_path
-from tillstar.sources.table import Table
+from tillstar.sources.star_tables import star_table
+from tillstar.sources.table import MAX_ROWS_PER_FILE, Table
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def compact(stored: DataFrame, target: Table) -> DataFrame:
 
 
 def _stored_facts(spark: SparkSession, data_dir: str) -> Table:
-    table = fact_table(spark, scratch_path(spark, "fact_orders"))
+    table = star_table(spark, scratch_path(spark, "star"), "fact_orders")
     table.overwrite(read_input(spark, data_dir, "stored_orders"))
     return table
 
@@ -94,9 +94,8 @@ def upsert_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def compact_fact(
-    spark: SparkSession, data_dir: str, max_rows_per_file: int = 5_000_000
+    spark: SparkSession, data_dir: str, max_rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> DataFrame:
     """Rewrite the fact table without exact repeats and report what changed in each month."""
-    path = scratch_path(spark, "fact_orders")
-    target = fact_table(spark, path, max_rows_per_file=max_rows_per_file)
+    target = star_table(spark, scratch_path(spark, "star"), "fact_orders", max_rows_per_file)
     return compact(read_input(spark, data_dir, "stored_orders"), target)

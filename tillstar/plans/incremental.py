@@ -7,7 +7,7 @@ Each table remembers the last load it took, and the ledger is written after all
 stops anywhere is therefore finished by the next one, and only on the tables that lag behind.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tillstar.functions.dates import time_literal
 from tillstar.operators.dedupe import first_per_key
 from tillstar.operators.scd2 import open_end
 from tillstar.plans.dimensions import date_lifetimes
-from tillstar.plans.star import Star, stored_star
+from tillstar.plans.star import Star, load_step, stored_star
 from tillstar.registry import job
 from tillstar.sources.inputs import read_input
 from tillstar.sources.table import Step, Table
@@ -38,19 +38,15 @@ def catch_up(star: Star, feed: DataFrame, loads_per_pass: int = 100) -> list[dat
     ledger = load_ledger(star)
     pending = _pending_loads(feed, ledger.read())
     tables = star.tables.values()
-    begun = [time for time in pending if any(table.has(_step(time)) for table in tables)]
+    begun = [time for time in pending if any(table.has(load_step(time)) for table in tables)]
     starts = range(len(begun), len(pending), loads_per_pass)
     for times in filter(None, [begun, *(pending[at : at + loads_per_pass] for at in starts)]):
         loads = feed.where(F.col("loaded_at").isin([time_literal(time) for time in times]))
-        star.merge(loads, _step(times[-1]))
-        ledger.append(_sizes_after_each(star, loads, times), _step(times[-1]))
+        star.merge(loads, load_step(times[-1]))
+        ledger.append(_sizes_after_each(star, loads, times), load_step(times[-1]))
     return pending
 
 
-def _step(loaded_at: datetime) -> Step:
-    return Step("feed", (loaded_at - datetime.min) // timedelta(microseconds=1))
-
-
 def _pending_loads(feed: DataFrame, ledger: DataFrame) -> list[datetime]:
     delivered, applied = (
         {row.loaded_at for row in rows.select("loaded_at").distinct().collect()}
@@ -89,7 +85,7 @@ def _sizes_after_each(star: Star, loads: DataFrame, times: list[datetime]) -> Da
     came_and_went = "stack(2, valid_from, 1, 0, valid_to, 0, int(valid_to IS NOT NULL))"
     moves = [
         rows.selectExpr(f"'{name}'", came_and_went)
-        for name, rows in _lifetimes(star, loads, _step(times[0])).items()
+        for name, rows in _lifetimes(star, loads, load_step(times[0])).items()
     ]
     every_entry = (
         star.spark.range(1)

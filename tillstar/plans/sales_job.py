@@ -1,11 +1,11 @@
 """The whole batch job: CSV exports to raw table, cleaned data, monthly mart and star.
 
 Each layer is computed once and the next one reads what was written, so all outputs agree and
-a lost executor never sends the job back to the CSV files. Every output is overwritten, so a
-stopped run is repaired by running it again.
+a lost executor never sends the job back to the CSV files. A stopped run is repaired by running
+it again: outputs are overwritten, and a merge into the star happens once per ``loaded_at``.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -15,19 +15,24 @@ from tillstar.functions.dates import time_literal
 from tillstar.plans.cleaning import publish_cleaned
 from tillstar.plans.ingest import ingest_standard, restored_uploads
 from tillstar.plans.mart import CLEANED_VIEW, publish_mart
-from tillstar.plans.star import Star
+from tillstar.plans.star import Star, load_step, stored_star
 from tillstar.registry import job
 from tillstar.sources.scratch import scratch_path
 from tillstar.sources.sinks import Warehouse, scratch_database
 
 
-def _utc_now() -> datetime:
+def utc_now() -> datetime:
+    """The present moment as the zone-less UTC time that the tables store."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
 @dataclass(frozen=True)
 class SalesJobConfig:
-    """Where a run reads and writes. The star goes beside the cleaned folder unless placed."""
+    """Where a run reads and writes.
+
+    The star goes beside the cleaned folder unless placed, and with a ``star_database`` into the
+    warehouse as well. Without ``full_refresh`` it keeps its history and takes the run as a load.
+    """
 
     input_path: str
     raw_table: str
@@ -36,8 +41,10 @@ class SalesJobConfig:
     mart_folder: str
     mart_table: str
     star_folder: str | None = None
+    star_database: str | None = None
+    full_refresh: bool = True
     warehouse: Warehouse = Warehouse()
-    loaded_at: datetime = field(default_factory=_utc_now)
+    loaded_at: datetime = field(default_factory=utc_now)
 
     @property
     def star_path(self) -> str:
@@ -52,7 +59,13 @@ def run_sales_job(spark: SparkSession, config: SalesJobConfig) -> DataFrame:
     cleaned.createOrReplaceTempView(CLEANED_VIEW)
     mart = publish_mart(cleaned, config.mart_folder, config.mart_table, warehouse)
     star = Star(spark, config.star_path)
-    star.rebuild(cleaned, time_literal(config.loaded_at))
+    loaded_at = time_literal(config.loaded_at)
+    if config.full_refresh:
+        star.rebuild(cleaned, loaded_at)
+    else:
+        star.merge(cleaned.withColumn("loaded_at", loaded_at), load_step(config.loaded_at))
+    if config.star_database:
+        star.publish(warehouse, config.star_database)
 
     outputs = {
         "raw_table": raw,
@@ -73,11 +86,10 @@ def _summary(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-@job
-def sales_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole batch job on the archived exports and summarise its ten outputs."""
+def _trial_config(spark: SparkSession, data_dir: str) -> SalesJobConfig:
+    """A run that reads the archived exports and writes to the shared scratch folder."""
     database, root = scratch_database(spark), scratch_path(spark, "sales")
-    config = SalesJobConfig(
+    return SalesJobConfig(
         input_path=restored_uploads(spark, data_dir),
         raw_table=f"{database}.raw_sales",
         cleaned_folder=f"{root}/cleaned",
@@ -85,4 +97,17 @@ def sales_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         mart_folder=f"{root}/mart",
         mart_table=f"{database}.monthly_mart",
     )
+
+
+@job
+def sales_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole batch job on the archived exports and summarise its ten outputs."""
+    return run_sales_job(spark, _trial_config(spark, data_dir))
+
+
+@job
+def sales_job_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole batch job as one more load of the stored star, keeping its history."""
+    star = stored_star(spark, data_dir)
+    config = replace(_trial_config(spark, data_dir), star_folder=star.path, full_refresh=False)
     return run_sales_job(spark, config)

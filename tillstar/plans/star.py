@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,7 @@ from tillstar.registry import job
 from tillstar.sources.inputs import read_input, read_stored
 from tillstar.sources.scratch import scratch_path, stage, staging_area
 from tillstar.sources.sinks import Warehouse
+from tillstar.sources.star_tables import STAR_LAYOUTS, star_table
 from tillstar.sources.table import Step, Table
 
 # A load counts as complete for the sign-up dates and for the categories that it holds.
@@ -44,27 +46,12 @@ class Star:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.customers = Table(
-            spark,
-            f"{path}/dim_customers",
-            schema.CUSTOMER_SCHEMA,
-            "customer_since_month",
-            cluster_by=["customer_id", "valid_from"],
-        )
-        self.products = Table(spark, f"{path}/dim_products", schema.PRODUCT_SCHEMA, "category")
-        self.locations = Table(spark, f"{path}/dim_location", schema.LOCATION_SCHEMA, "region")
-        self.dates = Table(spark, f"{path}/dim_date", schema.DATE_SCHEMA, "month")
-        self.facts = fact_table(spark, f"{path}/fact_orders")
-
-    @property
-    def tables(self) -> dict[str, Table]:
-        return {
-            "dim_customers": self.customers,
-            "dim_products": self.products,
-            "dim_location": self.locations,
-            "dim_date": self.dates,
-            "fact_orders": self.facts,
-        }
+        self.tables = {name: star_table(spark, path, name) for name in STAR_LAYOUTS}
+        self.customers = self.tables["dim_customers"]
+        self.products = self.tables["dim_products"]
+        self.locations = self.tables["dim_location"]
+        self.dates = self.tables["dim_date"]
+        self.facts = self.tables["fact_orders"]
 
     def overwrite(
         self,
@@ -159,11 +146,6 @@ class Star:
         return rows.groupBy("table_name", "partition_value").agg(F.count("*").alias("row_count"))
 
 
-def fact_table(spark: SparkSession, path: str, **layout: int) -> Table:
-    """A fact table partitioned by month text and sorted so that order ranges can be skipped."""
-    return Table(spark, path, schema.FACT_SCHEMA, "month", cluster_by=["order_id"], **layout)
-
-
 def replace_months(dates: Table, loads: DataFrame, step: Step | None = None) -> None:
     """Merge each load's days into the date dimension, replacing every month that it names.
 
@@ -177,6 +159,11 @@ def replace_months(dates: Table, loads: DataFrame, step: Step | None = None) ->
     dates.replace_partitions(months, remaining, step)
 
 
+def load_step(loaded_at: datetime) -> Step:
+    """The step by which the tables remember that they took the load of this time."""
+    return Step("loads", (loaded_at - datetime.min) // timedelta(microseconds=1))
+
+
 def load_time(feed: DataFrame) -> Column:
     """The time of the newest load in a feed, as a constant."""
     return time_literal(feed.agg(F.max("loaded_at")).first()[0])

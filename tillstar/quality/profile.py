@@ -1,14 +1,19 @@
 """What the raw columns hold, before any cleaning."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN
+from tillstar.operators.skew import spread_width
 from tillstar.registry import job
 from tillstar.sources.inputs import read_input
 
+# A frequent-items sketch errs by at most this many times the rows over the values it tracks.
+_SKETCH_ERROR_FACTOR = 3.5
+
 
 def _cells(raw: DataFrame) -> DataFrame:
     return raw.unpivot([], None, "column_name", "cell")
@@ -44,8 +49,10 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 
 def infer_types(raw: DataFrame) -> DataFrame:
     """Per text column, how many values need each type, and the narrowest type that fits all."""
+    # Whatever can begin a number sorts before the colon, so most text needs no pattern.
     kind = F.expr(
         f"""CASE
+            WHEN cell >= ':' THEN 'text'
             WHEN cell RLIKE r'{INTEGER_PATTERN}' THEN CASE
                 WHEN try_cast(cell AS BIGINT) BETWEEN -2147483648 AND 2147483647 THEN 'int'
                 WHEN try_cast(cell AS BIGINT) IS NOT NULL THEN 'bigint'
@@ -69,26 +76,27 @@ def infer_types(raw: DataFrame) -> DataFrame:
 
 
 def heavy_values(raw: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
-    """The values that make up at least ``share`` of their column's non-null cells.
+    """The values that make up about ``share`` or more of their column's non-null cells.
 
-    A frequent-items sketch of fixed size names the candidates and misses none. A second scan
-    counts only those, so the shuffle does not grow with the number of distinct values.
+    One scan fills frequent-items sketches of fixed size, whose counts are off by at most a
+    tenth of ``share``. So no value that reaches the share is missed, and none is listed that
+    has under four fifths of it. The sketches are merged in two steps, never all by one task.
     """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    tallies = []
-    for column in columns:
-        present = raw.select(F.col(column).alias("cell")).dropna()
-        # One sketch per core rather than per file split, since a single task merges them.
-        candidates = present.coalesce(cores).freqItems(["cell"], share / 2).first()[0]
-        value = F.when(F.col(column).isin(candidates), F.col(column))
-        cell = F.struct(F.lit(column).alias("column_name"), value.alias("key_value"))
-        tallies.append(F.when(F.col(column).isNotNull(), cell))
+    tracked, least = math.ceil(_SKETCH_ERROR_FACTOR / (share / 10)), share * 0.9
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
-        raw.select(F.inline(F.array(*tallies)))
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("approx_rows"))
-        .selectExpr("*", "sum(approx_rows) OVER (PARTITION BY column_name) AS cells")
-        .where(f"key_value IS NOT NULL AND approx_rows >= {share} * cells")
+        _cells(raw.select(*columns))
+        .where("cell IS NOT NULL")
+        .withColumn("shard", F.spark_partition_id() % spread_width(raw))
+        .groupBy("column_name", "shard")
+        .agg(F.expr(f"approx_top_k_accumulate(cell, {tracked}) sketch"), F.expr("count(*) cells"))
+        .groupBy("column_name")
+        .agg(
+            F.expr(f"approx_top_k_estimate({merged}, {tracked}) AS heaviest"),
+            F.expr("sum(cells) AS cells"),
+        )
+        .selectExpr("column_name", "cells", "inline(heaviest) AS (key_value, approx_rows)")
+        .where(f"approx_rows >= {least} * cells")
         .drop("cells")
     )
 

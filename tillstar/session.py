@@ -17,6 +17,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         "spark.sql.session.timeZone": "UTC",
         # Recording a call site for every column operation makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()

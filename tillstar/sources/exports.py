@@ -18,6 +18,7 @@ from tillstar.functions.text import is_blank
 from tillstar.operators.skew import lookup
 from tillstar.schema import RAW_COLUMNS, STANDARD_HEADER
 from tillstar.session import lean_listing
+from tillstar.sources.inputs import MAX_BYTES_PER_BATCH
 from tillstar.sources.scratch import stage
 
 # The first line of a restored export whose own header was lost.
@@ -32,7 +33,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         return _with_origin(spark.read.text(path, recursiveFileLookup=True))
 
 
-def watch_lines(spark: SparkSession, path: str, max_bytes_per_batch: int = 2**40) -> DataFrame:
+def watch_lines(
+    spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
     """``read_lines`` as a stream; every file arrives whole in one micro-batch."""
     reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
     with lean_listing(spark):
@@ -117,7 +120,9 @@ def open_exports(lines: DataFrame) -> Iterator[Exports]:
         first_lines = (
             numbered.where("at_start")
             .groupBy("file_path")
-            .agg(F.expr("min(line_id) AS header_id"), F.expr("min_by(line_text, line_id) AS header"))
+            .agg(
+                F.expr("min(line_id) AS header_id"), F.expr("min_by(line_text, line_id) AS header")
+            )
             .withColumn("file_name", _file_name())
         )
         yield Exports(numbered, stage(describe_headers(first_lines)))

@@ -1,36 +1,52 @@
-"""The input tables of a data folder, one Parquet file or folder each."""
+"""The input tables of a data folder, one Parquet file or folder ``<name>.parquet`` each.
+
+The folder of a star that this library wrote is a data folder too: its five tables are read
+where a job asks for the stored ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import schema
+from tillstar.sources.star_tables import STAR_LAYOUTS, star_table
+
+STORED_TABLES = {
+    "stored_customers": "dim_customers",
+    "stored_products": "dim_products",
+    "stored_locations": "dim_location",
+    "stored_dates": "dim_date",
+    "stored_orders": "fact_orders",
+}
 
 INPUT_SCHEMAS = {
     "export_lines": schema.EXPORT_LINES_SCHEMA,
     "raw_sales": schema.RAW_SCHEMA,
     "cleaned_feed": schema.FEED_SCHEMA,
-    "stored_orders": schema.FACT_SCHEMA,
-    "stored_customers": schema.CUSTOMER_SCHEMA,
-    "stored_products": schema.PRODUCT_SCHEMA,
-    "stored_locations": schema.LOCATION_SCHEMA,
-    "stored_dates": schema.DATE_SCHEMA,
+    **{name: STAR_LAYOUTS[table].schema for name, table in STORED_TABLES.items()},
 }
 
+# A stream cuts a backlog into micro-batches of about this size, so a stop costs only one.
+MAX_BYTES_PER_BATCH = 2**40
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet`` under its declared schema, so no job is spent on inference."""
+    """An input table under its declared schema, so that no job is spent on inference."""
+    if name in STORED_TABLES:
+        table = star_table(spark, data_dir, STORED_TABLES[name])
+        if not table.is_new():
+            return table.read()
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_stored(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of the stored star, named without their ``stored_`` prefix."""
+    return [read_input(spark, data_dir, f"stored_{name}") for name in names]
+
+
 def watch_input(
-    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 2**40
+    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of its own files, in whatever order they were written."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # A stream takes a single file only if its path is written as a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def read_stored(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables of the stored star, named without their ``stored_`` prefix."""
-    return [read_input(spark, data_dir, f"stored_{name}") for name in names]

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 _STAGING_FOLDER: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
@@ -27,8 +30,10 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path under ``spark.checkpoint.dir`` that nothing has used before."""
-    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new path under ``spark.checkpoint.dir``, for an output that was given no place."""
+    path = f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    log.info("writing %s to %s", label, path)
+    return path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

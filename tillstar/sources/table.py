@@ -28,6 +28,8 @@ from tillstar.sources.files import Folder
 
 PartitionValue = str | int | date | None
 
+MAX_ROWS_PER_FILE = 5_000_000
+
 # Spark files both null and '' under this folder name. To keep them apart, a text that could be
 # mistaken for either is stored behind a marker.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -68,7 +70,7 @@ class Table:
         schema: StructType | str,
         partition_by: str | None = None,
         cluster_by: Sequence[str] = (),
-        max_rows_per_file: int = 5_000_000,
+        max_rows_per_file: int = MAX_ROWS_PER_FILE,
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
