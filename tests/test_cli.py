@@ -50,13 +50,15 @@ def test_tables_can_go_to_another_data_source(spark, tmp_path):
     assert rows_of(spark.read.orc(f"{tmp_path}/orc/mart"), "total_revenue") == [(15.0,)]
 
 
-def test_a_feed_is_loaded_and_the_fact_compacted_in_place(spark, tmp_path):
+def test_a_feed_is_loaded_and_the_fact_compacted_in_place(spark, tmp_path, capsys):
     frame(spark, "cleaned_feed", {}, {}).write.parquet(f"{tmp_path}/feed")
     star = Star(spark, f"{tmp_path}/star")
     main(["load-star", f"--feed={tmp_path}/feed", f"--star={star.path}"])
     assert star.facts.read().count() == 2
     main(["compact", f"--star={star.path}"])
     assert star.facts.read().count() == 1
+    main(["superseded", f"--star={star.path}"])
+    assert capsys.readouterr().out.count(f"{star.path}/fact_orders/data/") == 1
 
 
 @pytest.mark.parametrize("name", STREAMS)

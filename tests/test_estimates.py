@@ -36,7 +36,8 @@ def test_sketched_orders_are_close(spark, folder):
         """SELECT category, payment_method, date_trunc('month', order_date)::TIMESTAMP, count(*),
            count(DISTINCT order_id) FROM cleaned_feed GROUP BY ALL"""
     )
-    assert_counts_close(rows_of(approx_mart_orders(spark, folder).drop("revenue")), exact.fetchall())
+    estimated = approx_mart_orders(spark, folder).drop("revenue")
+    assert_counts_close(rows_of(estimated), exact.fetchall())
 
 
 def test_merged_daily_sketches_count_each_customer_once(spark, folder):

@@ -19,6 +19,11 @@ def table(spark):
     return f"{scratch_database(spark)}.raw_sales"
 
 
+def archived(spark, name: str, texts: list[str]):
+    lines = ({"file_name": name, "line_no": n, "line_text": t} for n, t in enumerate(texts, 1))
+    return frame(spark, "export_lines", *lines)
+
+
 def test_files_with_another_header_are_set_aside_and_reported(spark, tmp_path, table, caplog):
     (tmp_path / "upper.csv").write_text(f'{HEADER.upper()}\n007,,"a, ""b"""\n\n  \n')
     (tmp_path / "turned.csv").write_text("status,order_id\nlost,2\n")
@@ -29,7 +34,7 @@ def test_files_with_another_header_are_set_aside_and_reported(spark, tmp_path, t
 
 
 def test_windows_line_ends_byte_order_marks_and_gzip_are_understood(spark, tmp_path, table):
-    (tmp_path / "windows.csv").write_bytes(f"﻿{HEADER}\r\n1\r\n".encode())
+    (tmp_path / "windows.csv").write_bytes(f"\ufeff{HEADER}\r\n1\r\n".encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n2\n".encode()))
     assert rows_of(ingest_standard(spark, str(tmp_path), table), "order_id") == [("1",), ("2",)]
 
@@ -56,8 +61,7 @@ def test_each_file_is_mapped_by_its_own_header(spark, tmp_path, table):
 def test_a_long_archived_export_is_restored_in_parts(spark, tmp_path, table, monkeypatch):
     monkeypatch.setattr(replay, "LINES_PER_TURN", 10)
     texts = [HEADER, *map(str, range(100))]
-    lines = [{"file_name": "a b.csv", "line_no": n + 1, "line_text": t} for n, t in enumerate(texts)]
-    uploads = replay.restore_exports(frame(spark, "export_lines", *lines), str(tmp_path / "up"))
+    uploads = replay.restore_exports(archived(spark, "a b.csv", texts), str(tmp_path / "up"))
     assert len(list(tmp_path.rglob("part-*"))) > 4
     raw = ingest_any_layout(spark, uploads, table)
     assert rows_of(raw, "file_name", "order_id") == sorted(("a b.csv", t) for t in texts[1:])
@@ -65,8 +69,7 @@ def test_a_long_archived_export_is_restored_in_parts(spark, tmp_path, table, mon
 
 def test_lines_of_the_wrong_length_are_quarantined(spark, tmp_path):
     texts = ["a,b", "1", '"1,2",3', "1,2,", " "]
-    lines = [{"file_name": "x.csv", "line_no": n + 1, "line_text": t} for n, t in enumerate(texts)]
-    report = check_files(frame(spark, "export_lines", *lines), str(tmp_path / "bad"))
+    report = check_files(archived(spark, "x.csv", texts), str(tmp_path / "bad"))
     assert rows_of(report) == [("x.csv", False, 36, 2, 1, 3, 1, 1)]
     quarantined = spark.read.parquet(str(tmp_path / "bad"))
     assert rows_of(quarantined, "file_name", "line_text") == [("x.csv", "1"), ("x.csv", "1,2,")]

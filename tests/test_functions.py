@@ -28,7 +28,8 @@ def number_texts() -> set[str]:
     chance = random.Random(0)
     parts = ["0", "1", "9", "25", "9223372036854775807", "-", "+", ".", "e", "E", " ", "\t", "d"]
     texts = {"".join(chance.choices(parts, k=chance.randint(0, 5))) for _ in range(6000)}
-    texts |= {"9223372036854775808", "-9223372036854775808.9", "0." + "9" * 40, "NaN", "0x1p3", "٣"}
+    texts |= {"9223372036854775808", "-9223372036854775808.9", "0." + "9" * 40}
+    texts |= {"NaN", "Infinity", "0x1p3", "٣"}
     return {text for text in texts if not re.search("[eE][+-]?[0-9]{5}", text)}
 
 
@@ -62,7 +63,7 @@ def test_dates_before_the_calendar_reform_do_not_stop_the_job(spark):
 
 
 def test_only_plain_spaces_are_padding(spark):
-    tidied = {None: "", "  ": "", " a b ": "a b", "\ta": "\ta", " ": " "}
+    tidied = {None: "", "  ": "", " a b ": "a b", "\ta": "\ta", "\xa0": "\xa0"}
     assert evaluate(spark, tidy("x"), tidied) == tidied
     assert evaluate(spark, is_blank("x"), tidied) == {x: not left for x, left in tidied.items()}
 

@@ -22,8 +22,9 @@ def random_state(chance: random.Random, key: int) -> tuple:
 def random_history(chance: random.Random) -> list[tuple]:
     """Key 0 holds a third of the versions, many of them open at once."""
     keys = [0] * 20 + chance.choices(range(1, 20), k=40)
+    ends = [None, moment(9)]
     return [
-        (*random_state(chance, key), moment(1) + timedelta(hours=n), chance.choice([None, moment(9)]))
+        (*random_state(chance, key), moment(1) + timedelta(hours=n), chance.choice(ends))
         for n, key in enumerate(keys)
     ]
 
@@ -84,7 +85,8 @@ def test_each_day_gets_the_latest_version_in_force(spark, any_size):
     def some_time(start: datetime, days: int) -> datetime:
         return start + timedelta(chance.randrange(-1, days), hours=chance.choice([0, 0, 5, 9]))
 
-    starts = {(chance.choice([0, chance.randrange(30)]), some_time(moment(1), 150)) for _ in range(250)}
+    keys = [0] * 125 + chance.choices(range(30), k=125)
+    starts = {(key, some_time(moment(1), 150)) for key in keys}
     history = [
         (key, str(start), "", start, some_time(start, 20) if chance.random() < 0.9 else None)
         for key, start in sorted(starts)

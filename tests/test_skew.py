@@ -77,7 +77,8 @@ def test_subtotals_equal_a_plain_cube(skewed):
 
 
 def test_survivors_are_fixed_by_the_data(spark):
-    rows = literal(spark, [(None, 2, "b"), (None, 1, "z"), (None, 3, None)], "k int, n int, t string")
+    values = [(None, 2, "b"), (None, 1, "z"), (None, 3, None)]
+    rows = literal(spark, values, "k int, n int, t string")
     assert rows_of(first_per_key(rows, ["k"], "n")) == [(None, 1, "z")]
     assert rows_of(last_per_key(rows, ["k"], "n")) == [(None, 3, None)]
     assert rows_of(least_per_key(rows.select("k", "t", "n"), ["k"])) == [(None, None, 3)]

@@ -2,13 +2,21 @@
 
 import pytest
 
-from tests.support import assert_rows, data_dir, duck, frame, moment, rows_of, run_with_stops
+from tests.support import (
+    assert_rows,
+    data_dir,
+    day,
+    duck,
+    frame,
+    moment,
+    rows_of,
+    run_with_stops,
+)
 from tillstar.functions.dates import time_literal
-from tillstar.plans.incremental import catch_up, load_ledger
+from tillstar.plans.incremental import catch_up, load_ledger, star_incremental_load
 from tillstar.plans.star import Star, stored_star
 from tillstar.registry import all_jobs, expected_sql
 from tillstar.sources.inputs import STORED_TABLES, read_input
-from tillstar.sources.table import Table
 
 
 def assert_loaded_one_by_one(star: Star, folder: str) -> None:
@@ -17,7 +25,8 @@ def assert_loaded_one_by_one(star: Star, folder: str) -> None:
     database.execute("CREATE TABLE feed AS FROM cleaned_feed")
     ledger, tables = [], {}
     for (at,) in database.sql("SELECT DISTINCT loaded_at FROM feed ORDER BY 1").fetchall():
-        database.execute(f"CREATE OR REPLACE VIEW cleaned_feed AS FROM feed WHERE loaded_at = '{at}'")
+        load = f"FROM feed WHERE loaded_at = '{at}'"
+        database.execute(f"CREATE OR REPLACE VIEW cleaned_feed AS {load}")
         for stored, name in STORED_TABLES.items():
             state = f"state_{len(ledger)}"
             database.execute(f"CREATE TABLE {state} AS {expected_sql(all_jobs()[f'load_{name}'])}")
@@ -30,15 +39,16 @@ def assert_loaded_one_by_one(star: Star, folder: str) -> None:
         assert_rows(table.read(), rows_of(tables[name]))
 
 
-def test_a_backlog_in_one_pass_equals_one_load_at_a_time(spark):
+def test_a_backlog_in_one_pass_equals_one_load_at_a_time_and_is_applied_once(spark, tmp_path):
     folder = data_dir("sf0.001")
-    star, feed = stored_star(spark, folder), read_input(spark, folder, "cleaned_feed")
-    assert len(catch_up(star, feed)) > 1
-    assert catch_up(star, feed) == []
-    assert_loaded_one_by_one(star, folder)
+    star_incremental_load(spark, folder, str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+    star_incremental_load(spark, folder, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == files
+    assert_loaded_one_by_one(Star(spark, str(tmp_path)), folder)
 
 
-def test_stops_after_every_table_change_nothing_even_if_a_load_arrives_meanwhile(spark, awkward_dir):
+def test_stops_between_tables_do_no_harm_even_if_a_load_arrives_meanwhile(spark, awkward_dir):
     star, feed = stored_star(spark, awkward_dir), read_input(spark, awkward_dir, "cleaned_feed")
     feeds = iter([feed.where("year(loaded_at) = 2020")])
     assert run_with_stops(lambda: catch_up(Star(spark, star.path), next(feeds, feed))) >= 3
@@ -57,7 +67,7 @@ def test_a_load_older_than_an_applied_one_is_refused(spark, tmp_path):
 def test_a_rebuild_discards_what_was_there(spark, tmp_path):
     star = Star(spark, str(tmp_path))
     for key in (1, 2):
-        row = {"customer_id": key, "item_id": key, "zip": str(key), "order_date": moment(key).date()}
+        row = {"customer_id": key, "item_id": key, "zip": str(key), "order_date": day(key)}
         star.rebuild(frame(spark, "cleaned_feed", row), time_literal(moment(key)))
     assert [table.read().count() for table in star.tables.values()] == [1] * 5
     assert rows_of(star.products.read()) == [(2, "", "", moment(2), None)]
@@ -68,7 +78,7 @@ def test_the_fact_is_not_written_if_a_dimension_fails(spark, tmp_path, monkeypat
         raise OSError("disk full")
 
     star = Star(spark, str(tmp_path))
-    monkeypatch.setattr(star.dates, Table.overwrite.__name__, fail)
+    monkeypatch.setattr(star.dates, "overwrite", fail)
     with pytest.raises(OSError):
         star.rebuild(frame(spark, "cleaned_feed", {}), time_literal(moment(1)))
     assert star.facts.is_new()

@@ -36,6 +36,13 @@ def test_awkward_partition_values_come_back_unchanged(table, rows):
         assert rows_of(table.read([label])) == [(number, label)]
 
 
+def test_texts_that_cannot_name_a_folder_survive_an_upsert(table, rows):
+    values = list(enumerate(["📦" * 55, "📦" * 56, "/" * 500, "a\x00b", "x._COPYING_"]))
+    table.overwrite(rows(*values))
+    upsert(table, rows((2, "?" * 500)), ["id"])
+    assert rows_of(table.read()) == [*values[:2], (2, "?" * 500), *values[3:]]
+
+
 def test_a_failed_write_leaves_the_earlier_rows_readable(spark, table, rows):
     table.overwrite(rows((1, "a")))
     with pytest.raises(SparkRuntimeException):

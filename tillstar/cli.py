@@ -82,6 +82,13 @@ def _compact(options: argparse.Namespace) -> None:
     _deliver(compact(facts.read(), facts))
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """List the star's folders that hold no live rows any more, for a retention job to expire."""
+    for table in Star(_session(options), options.star).tables.values():
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Follow a folder of exports, raw rows or feed rows, resuming where the last run stopped."""
     spark = _session(options)
@@ -121,7 +128,7 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    return build_session(f"tillstar {options.command}")
+    return build_session(f"tillstar {options.command}", dict(options.conf))
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
@@ -133,13 +140,13 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 
 def _job_parameters(function: Job, texts: dict[str, str]) -> dict:
     """Read each text as the type of the parameter's default; lists are separated by ``|``."""
-    readers = {int: int, str: str, date: date.fromisoformat, tuple: lambda text: text.split("|")}
+    readers = {int: int, date: date.fromisoformat, tuple: lambda text: text.split("|")}
     optional = list(inspect.signature(function).parameters.values())[2:]
     types = {parameter.name: type(parameter.default) for parameter in optional}
     if unknown := texts.keys() - types.keys():
         known = ", ".join(types) or "none"
         raise SystemExit(f"unknown parameter {min(unknown)}; {function.__name__} has: {known}")
-    return {name: readers[types[name]](text) for name, text in texts.items()}
+    return {name: readers.get(types[name], str)(text) for name, text in texts.items()}
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -158,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable[[argparse.Namespace], None]) -> Callable:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
+        subparser.add_argument("--conf", **assignments, help="Spark setting; may be repeated")
         return subparser.add_argument
 
     add = command("sales", _sales)
@@ -183,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--star", required=True, help="folder of the star")
     add("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
 
+    add = command("superseded", _superseded)
+    add("--star", required=True, help="folder of the star")
+
     add = command("stream", _stream)
     add("name", choices=STREAMS)
     add("--input", required=True, help="folder to watch")

@@ -49,5 +49,5 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 
 @job
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts that are linked, directly or not, by email, phone or social security number."""
+    """Group accounts linked, directly or not, by email, phone or social security number."""
     return identity_clusters(read_input(spark, data_dir, "stored_customers"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.skew import lookup
+from tillstar.operators.skew import fits_broadcast, lookup
 from tillstar.sources.scratch import stage, staging_area
 from tillstar.sources.table import Step, Table
 
@@ -22,10 +22,12 @@ def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a staged batch, unique by key, whose key is not stored yet.
 
-    The stored keys are first cut down to those of the batch, so a small batch never makes
-    the stored table shuffle.
+    A batch whose keys can be broadcast first cuts the stored keys down to its own, so that it
+    never makes the stored table shuffle.
     """
-    known = lookup(stored.select(*keys), batch.select(*keys), keys, "semi", nulls_match=True)
+    known, batch_keys = stored.select(*keys), batch.select(*keys)
+    if fits_broadcast(batch_keys):
+        known = lookup(known, batch_keys, keys, "semi", nulls_match=True)
     known = known.distinct().toDF(*(f"_known_{key}" for key in keys))
     return batch.join(known, [F.expr(f"{key} <=> _known_{key}") for key in keys], "anti")
 

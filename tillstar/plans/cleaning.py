@@ -21,7 +21,7 @@ from tillstar.operators.dedupe import count_copies, least_per_key
 from tillstar.registry import job
 from tillstar.schema import CLEANED_COLUMNS, EXPORT_FIELDS, LINE_KEY, RAW_COLUMNS, STRING
 from tillstar.sources.inputs import read_input
-from tillstar.sources.scratch import scratch_path
+from tillstar.sources.scratch import output_folder
 from tillstar.sources.sinks import Warehouse, overwrite_folder, scratch_database
 
 log = logging.getLogger(__name__)
@@ -157,10 +157,13 @@ def convert_and_flag(raw: DataFrame) -> DataFrame:
 
 
 @job
-def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Turn raw order lines into the cleaned folder and table."""
-    table = f"{scratch_database(spark)}.cleaned_sales"
-    publish_cleaned(read_input(spark, data_dir, "raw_sales"), scratch_path(spark, "cleaned"), table)
+    folder = f"{output_folder(spark, output_dir)}/cleaned_sales"
+    table = f"{database or scratch_database(spark)}.cleaned_sales"
+    publish_cleaned(read_input(spark, data_dir, "raw_sales"), folder, table)
     return spark.table(table)
 
 

@@ -1,6 +1,6 @@
 """Loading the feed into one stored dimension at a time.
 
-Input tables are never changed. Each job writes the new dimension to the shared scratch folder
+Input tables are never changed. Each job writes the new dimension to the star in ``output_dir``
 and returns it as read back.
 """
 
@@ -22,8 +22,9 @@ from tillstar.plans.star import (
     CUSTOMER_SCOPE,
     PRODUCT_SCOPE,
     load_time,
+    output_star,
     replace_months,
-    scratch_star,
+    take_over,
 )
 from tillstar.registry import job
 from tillstar.schema import PRODUCT_COLUMNS
@@ -52,41 +53,49 @@ def contact_history(feed: DataFrame) -> DataFrame:
 
 
 @job
-def load_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Version changed customers, and retire absent ones whose sign-up date was delivered."""
     feed = read_input(spark, data_dir, "cleaned_feed")
     changes = snapshot_changes(customer_rows(feed), "customer_id", load_time(feed), CUSTOMER_SCOPE)
-    table = scratch_star(spark).customers
+    table = output_star(spark, output_dir).customers
     table.overwrite(changes.merged_into(read_input(spark, data_dir, "stored_customers")))
     return table.read()
 
 
 @job
-def scd2_customers_full_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_customers_full_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Take the feed as a complete list of customers, retiring every one that it lacks."""
     feed = read_input(spark, data_dir, "cleaned_feed")
     changes = snapshot_changes(customer_rows(feed), "customer_id", load_time(feed))
-    table = scratch_star(spark).customers
+    table = output_star(spark, output_dir).customers
     table.overwrite(changes.merged_into(read_input(spark, data_dir, "stored_customers")))
     return table.read()
 
 
 @job
-def load_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Version changed items, and retire absent ones whose category was delivered."""
     feed = read_input(spark, data_dir, "cleaned_feed")
     changes = snapshot_changes(product_rows(feed), "item_id", load_time(feed), PRODUCT_SCOPE)
-    table = scratch_star(spark).products
+    table = output_star(spark, output_dir).products
     table.overwrite(changes.merged_into(read_input(spark, data_dir, "stored_products")))
     return table.read()
 
 
 @job
-def scd2_products_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_products_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Work a backlog of partial loads into the product dimension, keeping every version."""
     states = states_per_load(read_input(spark, data_dir, "cleaned_feed"), PRODUCT_COLUMNS)
     history = read_input(spark, data_dir, "stored_products")
-    table = scratch_star(spark).products
+    table = output_star(spark, output_dir).products
     table.overwrite(load_changes(states, "item_id").merged_into(history))
     return table.read()
 
@@ -98,28 +107,29 @@ def rebuild_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def load_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_location(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the feed's addresses into the location dimension by zip."""
-    table = scratch_star(spark).locations
-    table.overwrite(read_input(spark, data_dir, "stored_locations"))
+    table = take_over(output_star(spark, output_dir), data_dir, "stored_locations")
     upsert(table, location_rows(read_input(spark, data_dir, "cleaned_feed")), ["zip"])
     return table.read()
 
 
 @job
-def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's days into the date dimension, replacing the months that they name."""
     feed = read_input(spark, data_dir, "cleaned_feed")
-    table = scratch_star(spark).dates
-    table.overwrite(read_input(spark, data_dir, "stored_dates"))
+    table = take_over(output_star(spark, output_dir), data_dir, "stored_dates")
     replace_months(table, feed.withColumn("loaded_at", load_time(feed)))
     return table.read()
 
 
 @job
-def upsert_date_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_date_by_key(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Extend the date dimension with the feed's days, losing no stored day."""
-    table = scratch_star(spark).dates
-    table.overwrite(read_input(spark, data_dir, "stored_dates"))
+    table = take_over(output_star(spark, output_dir), data_dir, "stored_dates")
     upsert(table, date_rows(read_input(spark, data_dir, "cleaned_feed")), ["date_key"])
     return table.read()

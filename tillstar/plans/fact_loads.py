@@ -1,7 +1,7 @@
 """Three ways to load the fact table, and its compaction.
 
-Input tables are never changed. Each job works on a copy of the stored fact table in the shared
-scratch folder.
+Input tables are never changed. Each job works on the fact table of the star in ``output_dir``,
+which starts as a copy of the stored one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tillstar.operators.dedupe import first_per_key, last_per_key
 from tillstar.operators.merge import append_missing, upsert
 from tillstar.plans.dimensions import fact_rows
+from tillstar.plans.star import output_star, take_over
 from tillstar.registry import job
 from tillstar.schema import FACT_COLUMNS, LINE_KEY
 from tillstar.sources.inputs import read_input
-from tillstar.sources.scratch import scratch_path
+from tillstar.sources.scratch import output_folder
 from tillstar.sources.star_tables import star_table
 from tillstar.sources.table import MAX_ROWS_PER_FILE, Table
 
@@ -62,40 +63,43 @@ def compact(stored: DataFrame, target: Table) -> DataFrame:
     return before.join(after, "month")
 
 
-def _stored_facts(spark: SparkSession, data_dir: str) -> Table:
-    table = star_table(spark, scratch_path(spark, "star"), "fact_orders")
-    table.overwrite(read_input(spark, data_dir, "stored_orders"))
-    return table
-
-
 @job
-def load_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fact_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append every feed row to the fact table, enforcing no key."""
-    facts = _stored_facts(spark, data_dir)
+    facts = take_over(output_star(spark, output_dir), data_dir, "stored_orders")
     facts.append(fact_rows(read_input(spark, data_dir, "cleaned_feed")))
     return facts.read()
 
 
 @job
-def append_fact_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_fact_idempotent(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append only the order lines that the fact table lacks."""
-    facts = _stored_facts(spark, data_dir)
+    facts = take_over(output_star(spark, output_dir), data_dir, "stored_orders")
     append_new_lines(facts, read_input(spark, data_dir, "cleaned_feed"))
     return facts.read()
 
 
 @job
-def upsert_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_fact_partitions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply new and corrected order lines, replacing only the months that they touch."""
-    facts = _stored_facts(spark, data_dir)
+    facts = take_over(output_star(spark, output_dir), data_dir, "stored_orders")
     apply_corrections(facts, read_input(spark, data_dir, "cleaned_feed"))
     return facts.read()
 
 
 @job
 def compact_fact(
-    spark: SparkSession, data_dir: str, max_rows_per_file: int = MAX_ROWS_PER_FILE
+    spark: SparkSession,
+    data_dir: str,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rewrite the fact table without exact repeats and report what changed in each month."""
-    target = star_table(spark, scratch_path(spark, "star"), "fact_orders", max_rows_per_file)
+    target = star_table(spark, output_folder(spark, output_dir), "fact_orders", max_rows_per_file)
     return compact(read_input(spark, data_dir, "stored_orders"), target)

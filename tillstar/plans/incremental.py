@@ -19,6 +19,7 @@ from tillstar.operators.scd2 import open_end
 from tillstar.plans.dimensions import date_lifetimes
 from tillstar.plans.star import Star, load_step, stored_star
 from tillstar.registry import job
+from tillstar.schema import VALIDITY
 from tillstar.sources.inputs import read_input
 from tillstar.sources.table import Step, Table
 
@@ -82,9 +83,9 @@ def _lifetimes(star: Star, loads: DataFrame, first: Step) -> dict[str, DataFrame
 def _sizes_after_each(star: Star, loads: DataFrame, times: list[datetime]) -> DataFrame:
     """The ledger rows of loads that were just merged, as running totals of what came and went."""
     moments = [time_literal(time) for time in times]
-    came_and_went = "stack(2, valid_from, 1, 0, valid_to, 0, int(valid_to IS NOT NULL))"
+    came_and_went = "stack(2, valid_from, count, 0L, valid_to, 0L, if(valid_to IS NULL, 0, count))"
     moves = [
-        rows.selectExpr(f"'{name}'", came_and_went)
+        rows.groupBy(*VALIDITY).count().selectExpr(f"'{name}'", came_and_went)
         for name, rows in _lifetimes(star, loads, load_step(times[0])).items()
     ]
     every_entry = (
@@ -97,7 +98,8 @@ def _sizes_after_each(star: Star, loads: DataFrame, times: list[datetime]) -> Da
     versioned = "table_name IN ('dim_customers', 'dim_products')"
     return (
         reduce(DataFrame.union, moves, every_entry)
-        .groupBy(F.when(F.col("time").isin(moments), F.col("time")).alias("loaded_at"), "table_name")
+        .withColumn("loaded_at", F.when(F.col("time").isin(moments), F.col("time")))
+        .groupBy("loaded_at", "table_name")
         .agg(F.expr("sum(came) AS came"), F.expr("sum(came - went) AS stayed"))
         .selectExpr(
             "loaded_at",
@@ -110,8 +112,10 @@ def _sizes_after_each(star: Star, loads: DataFrame, times: list[datetime]) -> Da
 
 
 @job
-def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_incremental_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the feed's loads to the stored star and give each table's size after each load."""
-    star = stored_star(spark, data_dir)
+    star = stored_star(spark, data_dir, output_dir)
     catch_up(star, read_input(spark, data_dir, "cleaned_feed"))
     return load_ledger(star).read()

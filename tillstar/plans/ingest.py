@@ -44,14 +44,16 @@ def restored_uploads(spark: SparkSession, data_dir: str) -> str:
 
 
 @job
-def ingest_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_raw_csv(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load the exports that have the standard header into the raw table."""
-    table = f"{scratch_database(spark)}.raw_sales"
+    table = f"{database or scratch_database(spark)}.raw_sales"
     return ingest_standard(spark, restored_uploads(spark, data_dir), table)
 
 
 @job
-def ingest_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_by_header(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """Load exports with reordered, missing or extra columns into one raw table."""
-    table = f"{scratch_database(spark)}.raw_sales"
+    table = f"{database or scratch_database(spark)}.raw_sales"
     return ingest_any_layout(spark, restored_uploads(spark, data_dir), table)

@@ -12,7 +12,7 @@ from tillstar.functions.numbers import exact, mean_to_cents, to_cents
 from tillstar.plans.cleaning import clean, leading_columns
 from tillstar.registry import job
 from tillstar.sources.inputs import read_input
-from tillstar.sources.scratch import scratch_path
+from tillstar.sources.scratch import output_folder
 from tillstar.sources.sinks import Warehouse, overwrite_folder, scratch_database
 from tillstar.sources.table import PartitionValue, Table
 
@@ -116,24 +116,29 @@ def _among(month: Column, months: set[PartitionValue]) -> Column:
 
 
 @job
-def monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Clean raw order lines and publish their monthly mart as a folder and a table.
 
     The cleaned rows stay available to SQL as the view ``cleaned_sales``.
     """
     raw = read_input(spark, data_dir, "raw_sales")
     clean(raw).createOrReplaceTempView(CLEANED_VIEW)
-    table = f"{scratch_database(spark)}.monthly_mart"
-    publish_mart(clean(leading_columns(raw, "payment_method")), scratch_path(spark, "mart"), table)
+    folder = f"{output_folder(spark, output_dir)}/monthly_mart"
+    table = f"{database or scratch_database(spark)}.monthly_mart"
+    publish_mart(clean(leading_columns(raw, "payment_method")), folder, table)
     return spark.table(table)
 
 
 @job
-def monthly_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_mart_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the mart of the earlier loads up to the newest one, replacing only its months."""
     feed = read_input(spark, data_dir, "cleaned_feed")
     newest = time_literal(feed.agg(F.max("loaded_at")).first()[0])
-    mart = mart_table(spark, scratch_path(spark, "mart"))
+    mart = mart_table(spark, f"{output_folder(spark, output_dir)}/mart_by_month")
     mart.overwrite(mart_groups(feed.where(F.col("loaded_at") < newest)))
     months = refresh_months(mart, feed, feed.where(F.col("loaded_at") == newest))
     return present(mart.read(), _among(F.col("order_month"), months).alias("refreshed"))

@@ -5,6 +5,7 @@ a lost executor never sends the job back to the CSV files. A stopped run is repa
 it again: outputs are overwritten, and a merge into the star happens once per ``loaded_at``.
 """
 
+import logging
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from functools import reduce
@@ -17,9 +18,11 @@ from tillstar.plans.ingest import ingest_standard, restored_uploads
 from tillstar.plans.mart import CLEANED_VIEW, publish_mart
 from tillstar.plans.star import Star, load_step, stored_star
 from tillstar.registry import job
-from tillstar.sources.scratch import scratch_path
+from tillstar.sources.scratch import output_folder
 from tillstar.sources.sinks import Warehouse, scratch_database
 
+log = logging.getLogger(__name__)
+
 
 def utc_now() -> datetime:
     """The present moment as the zone-less UTC time that the tables store."""
@@ -59,11 +62,14 @@ def run_sales_job(spark: SparkSession, config: SalesJobConfig) -> DataFrame:
     cleaned.createOrReplaceTempView(CLEANED_VIEW)
     mart = publish_mart(cleaned, config.mart_folder, config.mart_table, warehouse)
     star = Star(spark, config.star_path)
-    loaded_at = time_literal(config.loaded_at)
+    loaded_at, step = time_literal(config.loaded_at), load_step(config.loaded_at, "exports")
     if config.full_refresh:
         star.rebuild(cleaned, loaded_at)
+    elif star.facts.has(step):
+        log.warning("the star is left alone: it has a load of %s or later", config.loaded_at)
     else:
-        star.merge(cleaned.withColumn("loaded_at", loaded_at), load_step(config.loaded_at))
+        log.info("merging the load of %s; give a repeated run the same time", config.loaded_at)
+        star.merge(cleaned.withColumn("loaded_at", loaded_at), step)
     if config.star_database:
         star.publish(warehouse, config.star_database)
 
@@ -86,28 +92,35 @@ def _summary(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _trial_config(spark: SparkSession, data_dir: str) -> SalesJobConfig:
-    """A run that reads the archived exports and writes to the shared scratch folder."""
-    database, root = scratch_database(spark), scratch_path(spark, "sales")
+def _archive_config(
+    spark: SparkSession, data_dir: str, output_dir: str | None, database: str | None
+) -> SalesJobConfig:
+    """A run on the archived exports that keeps its outputs in one folder and one database."""
+    root, database = output_folder(spark, output_dir), database or scratch_database(spark)
     return SalesJobConfig(
         input_path=restored_uploads(spark, data_dir),
         raw_table=f"{database}.raw_sales",
-        cleaned_folder=f"{root}/cleaned",
+        cleaned_folder=f"{root}/cleaned_sales",
         cleaned_table=f"{database}.cleaned_sales",
-        mart_folder=f"{root}/mart",
+        mart_folder=f"{root}/monthly_mart",
         mart_table=f"{database}.monthly_mart",
+        star_folder=root,
     )
 
 
 @job
-def sales_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_job_end_to_end(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Run the whole batch job on the archived exports and summarise its ten outputs."""
-    return run_sales_job(spark, _trial_config(spark, data_dir))
+    return run_sales_job(spark, _archive_config(spark, data_dir, output_dir, database))
 
 
 @job
-def sales_job_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_job_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Run the whole batch job as one more load of the stored star, keeping its history."""
-    star = stored_star(spark, data_dir)
-    config = replace(_trial_config(spark, data_dir), star_folder=star.path, full_refresh=False)
-    return run_sales_job(spark, config)
+    star = stored_star(spark, data_dir, output_dir)
+    config = _archive_config(spark, data_dir, star.path, database)
+    return run_sales_job(spark, replace(config, full_refresh=False))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +25,8 @@ from tillstar.plans.dimensions import (
     with_signup_month,
 )
 from tillstar.registry import job
-from tillstar.sources.inputs import read_input, read_stored
-from tillstar.sources.scratch import scratch_path, stage, staging_area
+from tillstar.sources.inputs import STORED_TABLES, read_input
+from tillstar.sources.scratch import output_folder, stage, staging_area
 from tillstar.sources.sinks import Warehouse
 from tillstar.sources.star_tables import STAR_LAYOUTS, star_table
 from tillstar.sources.table import Step, Table
@@ -53,32 +53,15 @@ class Star:
         self.dates = self.tables["dim_date"]
         self.facts = self.tables["fact_orders"]
 
-    def overwrite(
-        self,
-        customers: DataFrame,
-        products: DataFrame,
-        locations: DataFrame,
-        dates: DataFrame,
-        facts: DataFrame,
-    ) -> None:
-        """Replace the contents of all five tables."""
-        self.write_in_order(
-            lambda: self.customers.overwrite(customers),
-            lambda: self.products.overwrite(products),
-            lambda: self.locations.overwrite(locations),
-            lambda: self.dates.overwrite(dates),
-            then=lambda: self.facts.overwrite(facts),
-        )
-
     def rebuild(self, cleaned: DataFrame, at: Column) -> None:
         """Discard all history and build the star from cleaned rows, with versions from ``at``."""
         opened = {"valid_from": at, "valid_to": open_end()}
-        self.overwrite(
-            customer_rows(cleaned).withColumns(opened),
-            product_rows(cleaned).withColumns(opened),
-            location_rows(cleaned),
-            date_rows(cleaned),
-            fact_rows(cleaned),
+        self.write_in_order(
+            lambda: self.customers.overwrite(customer_rows(cleaned).withColumns(opened)),
+            lambda: self.products.overwrite(product_rows(cleaned).withColumns(opened)),
+            lambda: self.locations.overwrite(location_rows(cleaned)),
+            lambda: self.dates.overwrite(date_rows(cleaned)),
+            then=lambda: self.facts.overwrite(fact_rows(cleaned)),
         )
 
     def merge(self, loads: DataFrame, step: Step | None = None) -> None:
@@ -154,14 +137,16 @@ def replace_months(dates: Table, loads: DataFrame, step: Step | None = None) ->
     if dates.has(step):
         return
     days = stage(date_lifetimes(dates.read(), loads))
-    months = dates.partitions_of(days.where("coalesce(valid_from, valid_to) IS NOT NULL"))
-    remaining = days.where("valid_to IS NULL").where(F.col("month").isin(months))
-    dates.replace_partitions(months, remaining, step)
+    ended, added = days.where("valid_to IS NOT NULL"), days.where("valid_from IS NOT NULL")
+    months = dates.partitions_of(ended, added)
+    kept = dates.read(months).join(ended, "date_key", "anti")
+    added = added.where("valid_to IS NULL").drop(*schema.VALIDITY)
+    dates.replace_partitions(months, kept.unionByName(added), step)
 
 
-def load_step(loaded_at: datetime) -> Step:
-    """The step by which the tables remember that they took the load of this time."""
-    return Step("loads", (loaded_at - datetime.min) // timedelta(microseconds=1))
+def load_step(loaded_at: datetime, source: str = "feed") -> Step:
+    """The step by which the tables remember that they took a source's load of this time."""
+    return Step(source, (loaded_at - datetime.min) // timedelta(microseconds=1))
 
 
 def load_time(feed: DataFrame) -> Column:
@@ -169,23 +154,33 @@ def load_time(feed: DataFrame) -> Column:
     return time_literal(feed.agg(F.max("loaded_at")).first()[0])
 
 
-def scratch_star(spark: SparkSession) -> Star:
-    """An empty star in the shared scratch folder."""
-    return Star(spark, scratch_path(spark, "star"))
+def output_star(spark: SparkSession, output_dir: str | None = None) -> Star:
+    """The star in a job's output folder."""
+    return Star(spark, output_folder(spark, output_dir))
+
+
+def take_over(star: Star, data_dir: str, stored: str) -> Table:
+    """The star's counterpart of a stored input table, filled from that table if it is new."""
+    table = star.tables[STORED_TABLES[stored]]
+    if table.is_new():
+        table.overwrite(read_input(star.spark, data_dir, stored))
+    return table
 
 
-def stored_star(spark: SparkSession, data_dir: str) -> Star:
-    """A working copy of the stored star in the shared scratch folder."""
-    star = scratch_star(spark)
-    stored = ["customers", "products", "locations", "dates", "orders"]
-    star.overwrite(*read_stored(spark, data_dir, *stored))
+def stored_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Star:
+    """The star in a job's output folder, which starts as a copy of the stored one."""
+    star = output_star(spark, output_dir)
+    *dimensions, facts = (partial(take_over, star, data_dir, name) for name in STORED_TABLES)
+    star.write_in_order(*dimensions, then=facts)
     return star
 
 
 @job
-def star_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_full_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the star from the feed alone and count the rows in each partition."""
     feed = read_input(spark, data_dir, "cleaned_feed")
-    star = scratch_star(spark)
+    star = output_star(spark, output_dir)
     star.rebuild(feed, load_time(feed))
     return star.live_rows_per_partition()

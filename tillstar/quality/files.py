@@ -10,15 +10,15 @@ from tillstar.registry import job
 from tillstar.schema import STANDARD_HEADER
 from tillstar.sources.exports import STANDARD_NAMES, describe_headers
 from tillstar.sources.inputs import read_input
-from tillstar.sources.scratch import scratch_path, stage
+from tillstar.sources.scratch import output_folder, stage
 from tillstar.sources.sinks import overwrite_folder
 
 
 def check_files(export_lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Per file, how its header drifts from the standard and how many lines are malformed.
 
-    Lines with fewer or more fields than their own header go to the quarantine. They are
-    counted from there, so fields are split only once.
+    Lines with fewer or more fields than their own header go to the quarantine. One scan finds
+    them and counts the rest, so sound lines are never shuffled.
     """
     first_lines = export_lines.where("line_no = 1").selectExpr("file_name", "line_text AS header")
     headers = stage(
@@ -30,43 +30,45 @@ def check_files(export_lines: DataFrame, quarantine_path: str) -> DataFrame:
             f"size(filter(names, name -> NOT array_contains({STANDARD_NAMES}, name))) AS extra",
         )
     )
-    is_data = F.expr("line_no != 1") & ~is_blank("line_text")
-    lines = export_lines.where(is_data).select("file_name", "line_no", "line_text")
-    malformed = (
-        lookup(lines, headers.select("file_name", "header_fields"), ["file_name"])
-        .fillna({"header_fields": 0})
-        .withColumn("fields", count_fields("line_text"))
-        .where("fields != header_fields")
+    surplus = F.signum(count_fields("line_text") - F.expr("coalesce(header_fields, 0)"))
+    kind = (
+        F.when(F.col("line_no") == 1, "header")
+        .when(is_blank("line_text"), "blank")
+        .otherwise(F.lit(["short", "sound", "long"])[surplus.cast("int") + 1])
     )
-    faults = (
-        overwrite_folder(malformed, quarantine_path)
-        .groupBy("file_name")
-        .agg(
-            F.expr("count_if(fields < header_fields) AS too_short"),
-            F.expr("count_if(fields > header_fields) AS too_long"),
-        )
-    )
-    sizes = export_lines.groupBy("file_name").agg(
-        F.expr("count_if(line_no != 1) AS body_lines"), F.count_if(is_data).alias("data_lines")
+    malformed = F.expr("if(kind IN ('short', 'long'), struct(line_no, line_text), NULL) AS line")
+    tallies = stage(
+        lookup(export_lines, headers.select("file_name", "header_fields"), ["file_name"])
+        .withColumn("kind", kind)
+        .groupBy("file_name", "kind", malformed)
+        .count()
     )
+    quarantined = tallies.where("line IS NOT NULL").select("file_name", "line.*", "kind")
+    overwrite_folder(quarantined, quarantine_path)
     return (
-        sizes.join(headers, "file_name", "left")
-        .join(faults, "file_name", "left")
+        tallies.groupBy("file_name")
+        .agg(
+            F.expr("sum(if(kind = 'blank', count, 0)) AS blank_lines"),
+            F.expr("sum(if(kind IN ('header', 'blank'), 0, count)) AS data_lines"),
+            F.expr("sum(if(kind = 'short', count, 0)) AS short_lines"),
+            F.expr("sum(if(kind = 'long', count, 0)) AS long_lines"),
+        )
+        .join(headers, "file_name", "left")
         .selectExpr(
             "file_name",
             "coalesce(header_ok, false) AS header_ok",
             f"coalesce(missing, {len(STANDARD_HEADER)}L) AS missing_columns",
             "coalesce(extra, 0L) AS extra_columns",
-            "body_lines - data_lines AS blank_lines",
+            "blank_lines",
             "data_lines",
-            "coalesce(too_short, 0) AS short_lines",
-            "coalesce(too_long, 0) AS long_lines",
+            "short_lines",
+            "long_lines",
         )
     )
 
 
 @job
-def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_file_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every uploaded file for header drift and lines with the wrong number of fields."""
     lines = read_input(spark, data_dir, "export_lines")
-    return check_files(lines, scratch_path(spark, "malformed_lines"))
+    return check_files(lines, f"{output_folder(spark, output_dir)}/malformed_lines")

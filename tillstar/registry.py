@@ -1,4 +1,9 @@
-"""The catalogue of jobs that run on a folder of input tables."""
+"""The catalogue of jobs that run on a folder of input tables.
+
+A job takes ``(spark, data_dir)`` and returns a DataFrame. One that writes folders takes their
+place as ``output_dir``, and one that writes catalog tables takes a ``database``. Without these
+it writes to a new place in the shared scratch folder, so a trial run can damage nothing.
+"""
 
 import importlib
 import inspect

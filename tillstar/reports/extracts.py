@@ -10,7 +10,7 @@ from tillstar.registry import job
 from tillstar.reports.joins import with_calendar, with_customer, with_place, with_product
 from tillstar.reports.measures import first_order_month, line_count
 from tillstar.sources.inputs import read_input, read_stored
-from tillstar.sources.scratch import scratch_path, stage
+from tillstar.sources.scratch import output_folder, stage
 from tillstar.sources.sinks import Warehouse, overwrite_folder, scratch_database
 
 _LINE_COLUMNS = ["order_id", "order_date", "item_id", "customer_id"]
@@ -102,11 +102,11 @@ def write_order_sample(facts: DataFrame, path: str, one_in: int = 10, seed: int
 
 
 @job
-def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_dataset(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publish the flat table that the dashboard reads: the fact with all four dimensions."""
     stored = ["orders", "customers", "products", "locations", "dates"]
     flat = flatten_star(*read_stored(spark, data_dir, *stored))
-    return Warehouse().overwrite(flat, f"{scratch_database(spark)}.dashboard")
+    return Warehouse().overwrite(flat, f"{database or scratch_database(spark)}.dashboard")
 
 
 @job
@@ -117,15 +117,17 @@ def star_join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def masked_customer_export(
-    spark: SparkSession, data_dir: str, salt: str = "demo-salt:"
+    spark: SparkSession, data_dir: str, salt: str = "demo-salt:", output_dir: str | None = None
 ) -> DataFrame:
     """Publish current customers with their personal identifiers replaced by stable tokens."""
     masked = mask_customers(read_input(spark, data_dir, "stored_customers"), salt)
-    return overwrite_folder(masked, scratch_path(spark, "masked_customers"))
+    return overwrite_folder(masked, f"{output_folder(spark, output_dir)}/masked_customers")
 
 
 @job
-def sample_orders_by_month(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def sample_orders_by_month(
+    spark: SparkSession, data_dir: str, seed: int = 0, output_dir: str | None = None
+) -> DataFrame:
     """Extract a repeatable tenth of every month's orders, whole and with weights."""
     facts = read_input(spark, data_dir, "stored_orders")
-    return write_order_sample(facts, scratch_path(spark, "order_sample"), seed=seed)
+    return write_order_sample(facts, f"{output_folder(spark, output_dir)}/order_sample", seed=seed)

@@ -83,8 +83,9 @@ class Exports:
         layouts = self.headers.where(F.col("header") != LOST_HEADER).selectExpr(
             "*",
             f"transform({STANDARD_NAMES}, name -> int(array_position(names, name)) - 1) AS places",
-            f"""filter(transform(spelling, (name, place) -> named_struct('name', name, 'at', place)),
-                       extra -> NOT array_contains({STANDARD_NAMES}, names[extra.at])) AS extras""",
+            f"""filter(
+                transform(spelling, (name, place) -> named_struct('name', name, 'at', place)),
+                extra -> NOT array_contains({STANDARD_NAMES}, names[extra.at])) AS extras""",
         )
         widest = self.headers.agg(F.max(F.size("names"))).first()[0] or 1
         slots = [f"field_{place}" for place in range(widest)]

@@ -1,7 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import logging
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -21,7 +20,7 @@ def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tillstar-")
     if context.getCheckpointDir() is None:
@@ -30,10 +29,15 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, for an output that was given no place."""
-    path = f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
-    log.info("writing %s to %s", label, path)
-    return path
+    """A path under ``spark.checkpoint.dir`` that nothing has used before."""
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
+    """The folder for a job's outputs: the one that was given, or else a new scratch path."""
+    folder = output_dir or scratch_path(spark, "output")
+    log.info("outputs go to %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

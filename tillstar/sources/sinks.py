@@ -29,12 +29,13 @@ class Warehouse:
 
     def overwrite(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace a table and read it back."""
+        spark = rows.sparkSession
         writer = rows.write.format(self.format).options(**self.options).mode("overwrite")
         if self.name_option:
             writer.option(self.name_option, name).save()
         else:
-            writer.saveAsTable(name)
-        return self.read(rows.sparkSession, name)
+            writer.saveAsTable(name, **_placement(spark, name))
+        return self.read(spark, name)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         if not self.name_option:
@@ -42,6 +43,21 @@ class Warehouse:
         return spark.read.load(format=self.format, **self.options, **{self.name_option: name})
 
 
+def _placement(spark: SparkSession, name: str) -> dict[str, str]:
+    """Options that let a table be overwritten from one session to the next.
+
+    Without a metastore Spark forgets its tables but keeps their files, and then refuses to
+    write over them unless the table's usual path is spelt out.
+    """
+    database, _, table = name.rpartition(".")
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        return {}
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+    if home.catalog != "spark_catalog":
+        return {}
+    return {"path": f"{home.locationUri}/{table.lower()}"}
+
+
 def scratch_database(spark: SparkSession) -> str:
     """A new catalog database in the shared scratch folder, so runs never share table names."""
     name = f"tillstar_{uuid.uuid4().hex}"

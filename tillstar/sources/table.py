@@ -12,6 +12,7 @@ at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -35,6 +36,11 @@ MAX_ROWS_PER_FILE = 5_000_000
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MARKER = "~"
 
+# Texts that cannot name a folder, mostly for their length, share this one and are kept in a
+# column of its files.
+_OVERFLOW = "~overflow"
+_UNFIT_FOR_FOLDER = r"(?s)^.{56}|\x00|\._COPYING_"
+
 
 class Step(NamedTuple):
     """One of a writer's increasing steps, such as a load or a micro-batch.
@@ -59,8 +65,9 @@ class _Commit(NamedTuple):
 class Table:
     """A Parquet table whose writes appear whole or not at all.
 
-    ``partition_by`` names the column that gets one folder per value. The files of a partition
-    are sorted by ``cluster_by``, so that a filter on those columns skips most row groups.
+    ``partition_by`` names the column that gets one folder per value; texts too long for a
+    folder name form one partition together. The files of a partition are sorted by
+    ``cluster_by``, so that a filter on those columns skips most row groups.
     """
 
     def __init__(
@@ -136,18 +143,25 @@ class Table:
         return [f"{self._root.path}/data/{name}" for name in names]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if not folders:
-            return reader.parquet().limit(0)
-        root = self._root.path
-        with lean_listing(self.spark):
-            paths = [f"{root}/{name}" for name in folders]
-            rows = reader.option("basePath", f"{root}/data").parquet(*paths)
+        overflow = [name for name in folders if name.endswith(f"={_OVERFLOW}")]
+        rows = self._files([name for name in folders if name not in overflow], self.schema)
         if self._text_partitions:
             unmarked = F.regexp_replace(self.partition_by, f"^{_MARKER}", "")
             rows = rows.withColumn(self.partition_by, unmarked)
+        if overflow:
+            with_text = StructType([*self.schema, StructField("_text", StringType())])
+            unfit = self._files(overflow, with_text).withColumn(self.partition_by, F.col("_text"))
+            rows = rows.unionByName(unfit, allowMissingColumns=True)
         return rows.selectExpr(*self.schema.names)
 
+    def _files(self, folders: list[str], schema: StructType) -> DataFrame:
+        reader, root = self.spark.read.schema(schema), self._root.path
+        if not folders:
+            return reader.parquet().limit(0)
+        with lean_listing(self.spark):
+            paths = [f"{root}/{name}" for name in folders]
+            return reader.option("basePath", f"{root}/data").parquet(*paths)
+
     def _latest(self) -> _Commit:
         return self._version(self._root.count("commits"))
 
@@ -181,19 +195,30 @@ class Table:
         if not self.partition_by:
             return rows
         if self._text_partitions:
-            ambiguous = rf"^(?={_MARKER}|\z|{_NULL_FOLDER}\z)"
-            marked = F.regexp_replace(self.partition_by, ambiguous, _MARKER)
-            rows = rows.withColumn(self.partition_by, marked)
+            rows = _with_folder_text(rows, self.partition_by)
         balanced = rows.hint("rebalance", self.partition_by)
         return balanced.sortWithinPartitions(self.partition_by, *self.cluster_by)
 
 
-def _holding(folders: list[str], partitions: Iterable[PartitionValue]) -> list[str]:
-    """The folders that belong to any of the partitions."""
-    wanted = {None if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if _partition_text(folder) in wanted]
+def _with_folder_text(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a text column by the text that names its folder; ``_folder_text`` must agree."""
+    unfit = F.col(column).rlike(_UNFIT_FOR_FOLDER)
+    marked = F.regexp_replace(column, rf"^(?={_MARKER}|\z|{_NULL_FOLDER}\z)", _MARKER)
+    return rows.withColumns(
+        {column: F.when(unfit, _OVERFLOW).otherwise(marked), "_text": F.when(unfit, F.col(column))}
+    )
 
 
-def _partition_text(folder: str) -> str | None:
-    stored = folder.rpartition("=")[2]
-    return None if stored == _NULL_FOLDER else unquote(stored).removeprefix(_MARKER)
+def _folder_text(value: PartitionValue) -> str:
+    if value is None:
+        return _NULL_FOLDER
+    text = str(value)
+    if re.search(_UNFIT_FOR_FOLDER, text):
+        return _OVERFLOW
+    return _MARKER + text if text in ("", _NULL_FOLDER) or text.startswith(_MARKER) else text
+
+
+def _holding(folders: list[str], partitions: Iterable[PartitionValue]) -> list[str]:
+    """The folders that belong to any of the partitions."""
+    wanted = set(map(_folder_text, partitions))
+    return [folder for folder in folders if unquote(folder.rpartition("=")[2]) in wanted]

@@ -12,7 +12,7 @@ from tillstar.schema import CLEANED_SCHEMA, LINE_KEY, RAW_SCHEMA, STRING
 from tillstar.sources.exports import open_exports, watch_lines
 from tillstar.sources.inputs import read_input, watch_input
 from tillstar.sources.replay import replay_exports
-from tillstar.sources.scratch import scratch_path
+from tillstar.sources.scratch import output_folder
 from tillstar.sources.table import Step, Table
 from tillstar.streaming.runner import StreamRun, drain
 
@@ -67,7 +67,7 @@ class Cleaner:
 @job
 def stream_csv_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Ingest exports as they land in a watched folder and count the rows of each file."""
-    root = scratch_path(spark, "ingest")
+    root = output_folder(spark)
     ingest = ExportIngest(spark, root)
     for inbox in replay_exports(read_input(spark, data_dir, "export_lines"), root, waves):
         drain(watch_lines(spark, inbox), ingest.start, root)
@@ -85,7 +85,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> Dat
 @job
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, type and deduplicate raw order lines as they arrive, quarantining bad ones."""
-    root = scratch_path(spark, "cleaner")
+    root = output_folder(spark)
     cleaner = Cleaner(spark, root)
     drain(watch_input(spark, data_dir, "raw_sales"), cleaner.start, root)
     return cleaner.cleaned.read().select(

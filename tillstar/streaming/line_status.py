@@ -9,7 +9,7 @@ from tillstar.operators.ordered import scan_in_order
 from tillstar.registry import job
 from tillstar.schema import LINE_KEY
 from tillstar.sources.inputs import read_input
-from tillstar.sources.scratch import scratch_path, stage
+from tillstar.sources.scratch import output_folder, stage
 from tillstar.sources.table import Step, Table
 from tillstar.streaming.runner import StreamRun, backfill
 
@@ -72,7 +72,7 @@ def summarise(deliveries: DataFrame) -> DataFrame:
 @job
 def stream_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every order line's current status and how often it changed."""
-    tracker = LineTracker(spark, scratch_path(spark, "line_status"))
+    tracker = LineTracker(spark, output_folder(spark))
     feed = read_input(spark, data_dir, "cleaned_feed").select(LineTracker.COLUMNS)
     backfill(feed, "row_id", tracker.start)
     return tracker.states.read().drop("first_seen")

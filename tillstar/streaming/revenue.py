@@ -20,7 +20,7 @@ from tillstar.reports.joins import with_place
 from tillstar.reports.measures import line_count, revenue
 from tillstar.schema import FEED_SCHEMA
 from tillstar.sources.inputs import read_input, watch_input
-from tillstar.sources.scratch import scratch_path, stage
+from tillstar.sources.scratch import output_folder, stage
 from tillstar.sources.table import Step, Table
 from tillstar.streaming.runner import StreamRun, backfill, drain
 
@@ -91,26 +91,28 @@ class DailyRevenue:
         if self.days.has(step):
             return
         stored = self.days.read()
-        behind = F.datediff(self._newest_before_load(feed, stored), "order_date")
-        judged = feed.withColumn("late", F.coalesce(behind > self.allowance_days, F.lit(False)))
-        additions = judged.selectExpr(
+        loads = stage(feed.groupBy("loaded_at", "order_date").agg(line_count(), revenue()))
+        behind = F.datediff(self._newest_before_load(loads, stored), "order_date")
+        late = F.coalesce(behind > self.allowance_days, F.lit(False))
+        additions = loads.withColumn("late", late).selectExpr(
             "order_date",
-            "int(NOT late) AS line_count",
-            "if(late, 0, total_amount) AS revenue",
-            "int(late) AS late_lines",
-            "if(late, total_amount, 0) AS late_revenue",
+            "if(late, 0, line_count) AS line_count",
+            "if(late, 0, revenue) AS revenue",
+            "if(late, line_count, 0) AS late_lines",
+            "if(late, revenue, 0) AS late_revenue",
         )
         sums = [F.expr(f"sum({name}) AS {name}") for name in stored.columns[1:]]
         # The totals go last, since they are what a retry judges lateness by.
-        self.late_rows.append(judged.where("late"), step)
+        self.late_rows.append(feed.where(late), step)
         self.days.overwrite(stored.unionByName(additions).groupBy("order_date").agg(*sums), step)
 
     @staticmethod
-    def _newest_before_load(feed: DataFrame, stored: DataFrame) -> Column:
+    def _newest_before_load(loads: DataFrame, stored: DataFrame) -> Column:
         """For each row, the newest order day among the loads before its own."""
         newest = stored.agg(F.max("order_date")).first()[0]
+        newest_per_load = loads.groupBy("loaded_at").agg(F.max("order_date")).collect()
         entries = []
-        for loaded_at, day in sorted(feed.groupBy("loaded_at").agg(F.max("order_date")).collect()):
+        for loaded_at, day in sorted(newest_per_load):
             entries += [time_literal(loaded_at), F.lit(newest)]
             newest = max(day, newest or day)
         return F.create_map(*entries).cast("map<timestamp_ntz, date>")[F.col("loaded_at")]
@@ -148,7 +150,7 @@ class RegionRevenue:
 @job
 def stream_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the monthly mart continuously, with exact distinct orders and late rows."""
-    root = scratch_path(spark, "live_mart")
+    root = output_folder(spark)
     mart = LiveMart(spark, root)
     drain(watch_input(spark, data_dir, "cleaned_feed"), mart.start, root)
     return mart.result()
@@ -157,7 +159,7 @@ def stream_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_daily_revenue_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream daily revenue with 14 days' allowance for lateness, accounting for later rows."""
-    daily = DailyRevenue(spark, scratch_path(spark, "daily_revenue"))
+    daily = DailyRevenue(spark, output_folder(spark))
     backfill(read_input(spark, data_dir, "cleaned_feed"), "loaded_at", daily.start)
     return daily.days.read()
 
@@ -165,7 +167,7 @@ def stream_daily_revenue_late(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich streaming lines from the location dimension and keep weekly revenue by state."""
-    root = scratch_path(spark, "region_revenue")
+    root = output_folder(spark)
     weekly = RegionRevenue(root, read_input(spark, data_dir, "stored_locations"))
     drain(watch_input(spark, data_dir, "cleaned_feed"), weekly.start, root)
     return weekly.weeks.read()

@@ -16,7 +16,7 @@ from tillstar.plans.dimensions import (
     states_per_load,
     with_signup_month,
 )
-from tillstar.plans.star import Star, scratch_star
+from tillstar.plans.star import Star, output_star, take_over
 from tillstar.registry import job
 from tillstar.schema import CLEANED_COLUMNS, CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from tillstar.sources.inputs import read_input
@@ -89,8 +89,7 @@ def _version(table: Table, feed: DataFrame, columns: Sequence[str], step: Step)
 @job
 def stream_scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the versioned customer dimension up to date from a stream of loads."""
-    customers = scratch_star(spark).customers
-    customers.overwrite(read_input(spark, data_dir, "stored_customers"))
+    customers = take_over(output_star(spark), data_dir, "stored_customers")
     feed = read_input(spark, data_dir, "cleaned_feed").select(CustomerVersioner.COLUMNS)
     backfill(feed, "loaded_at", CustomerVersioner(customers).start)
     return customers.read()
@@ -99,6 +98,6 @@ def stream_scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty star continuously from the feed and count each partition's live rows."""
-    star = scratch_star(spark)
+    star = output_star(spark)
     backfill(read_input(spark, data_dir, "cleaned_feed"), "row_id", StarLoader(star).start)
     return star.live_rows_per_partition()
