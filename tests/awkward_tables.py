@@ -18,7 +18,7 @@ from tillstar.sources.inputs import INPUT_SCHEMAS
 
 BIG_ID = 2**62 + 1
 LABELS = ["Audio/Video", "audio/video", "", "~", "~x", " a=b%20 ", "Café Supplies", "{x}[*?]"]
-LABELS += ["__HIVE_DEFAULT_PARTITION__", "007", "a+b\t\\", "📦", "￮", "~overflow", "long/" * 99]
+LABELS += ["__HIVE_DEFAULT_PARTITION__", "007", "a+b\t\\", "📦", "￮", "~long", "long/" * 99]
 ZIPS = ["01234", "1234", "", "99999", "12345\n", "55555"]
 MEASURES = [2.0, 1.0, 0.0, -1.0, 0.004, 1.005, 50.0, 100.0, None, math.nan, math.inf]
 AMOUNTS = [10.0, 0.0, -10.0, 0.005, 19.99, 1e-8, 1234567.89, 0.1, 0.2]

@@ -28,16 +28,17 @@ def rows(spark):
     return lambda *values: literal(spark, values, SCHEMA)
 
 
-def test_awkward_partition_values_come_back_unchanged(table, rows):
+def test_awkward_partition_values_come_back_unchanged(tmp_path, table, rows):
     values = list(enumerate([*LABELS, None]))
     table.overwrite(rows(*values))
     assert rows_of(table.read()) == values
+    assert all(path.name.isascii() for path in tmp_path.rglob("*"))
     for number, label in values:
         assert rows_of(table.read([label])) == [(number, label)]
 
 
 def test_texts_that_cannot_name_a_folder_survive_an_upsert(table, rows):
-    values = list(enumerate(["📦" * 55, "📦" * 56, "/" * 500, "a\x00b", "x._COPYING_"]))
+    values = list(enumerate(["📦" * 11, "📦" * 12, "/" * 500, "a\x00b", "x._COPYING_"]))
     table.overwrite(rows(*values))
     upsert(table, rows((2, "?" * 500)), ["id"])
     assert rows_of(table.read()) == [*values[:2], (2, "?" * 500), *values[3:]]

@@ -12,9 +12,10 @@ from tillstar.functions.numbers import exact, mean_to_cents, to_cents
 from tillstar.plans.cleaning import clean, leading_columns
 from tillstar.registry import job
 from tillstar.sources.inputs import read_input
+from tillstar.sources.partition_names import PartitionValue
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.sinks import Warehouse, overwrite_folder, scratch_database
-from tillstar.sources.table import PartitionValue, Table
+from tillstar.sources.table import Table
 
 CLEANED_VIEW = "cleaned_sales"
 MART_GROUP = ["category", "payment_method", "order_month"]

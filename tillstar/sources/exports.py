@@ -19,7 +19,7 @@ from tillstar.operators.skew import lookup
 from tillstar.schema import RAW_COLUMNS, STANDARD_HEADER
 from tillstar.session import lean_listing
 from tillstar.sources.inputs import MAX_BYTES_PER_BATCH
-from tillstar.sources.scratch import stage
+from tillstar.sources.scratch import stage, staging_area
 
 # The first line of a restored export whose own header was lost.
 LOST_HEADER = "<header lost>"
@@ -126,7 +126,8 @@ def open_exports(lines: DataFrame) -> Iterator[Exports]:
             )
             .withColumn("file_name", _file_name())
         )
-        yield Exports(numbered, stage(describe_headers(first_lines)))
+        with staging_area(lines.sparkSession):
+            yield Exports(numbered, stage(describe_headers(first_lines)))
     finally:
         numbered.unpersist()
 

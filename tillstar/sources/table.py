@@ -12,35 +12,22 @@ at a time.
 """
 
 import json
-import re
 import uuid
 from collections.abc import Iterable, Sequence
-from datetime import date
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstar.session import every_core_writing, lean_listing
+from tillstar.sources import partition_names
 from tillstar.sources.files import Folder
-
-PartitionValue = str | int | date | None
+from tillstar.sources.partition_names import LONG_TEXT, PartitionValue, holding, is_shared
 
 MAX_ROWS_PER_FILE = 5_000_000
 
-# Spark files both null and '' under this folder name. To keep them apart, a text that could be
-# mistaken for either is stored behind a marker.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_MARKER = "~"
-
-# Texts that cannot name a folder, mostly for their length, share this one and are kept in a
-# column of its files.
-_OVERFLOW = "~overflow"
-_UNFIT_FOR_FOLDER = r"(?s)^.{56}|\x00|\._COPYING_"
-
 
 class Step(NamedTuple):
     """One of a writer's increasing steps, such as a load or a micro-batch.
@@ -94,7 +81,7 @@ class Table:
         """The rows of the latest write, or only those of some partitions; none at first."""
         folders = self._latest().folders
         if partitions is not None:
-            folders = _holding(folders, partitions)
+            folders = holding(folders, partitions)
         if self._last_scan is None or self._last_scan[0] != folders:
             self._last_scan = (folders, self._scan(folders))
         return self._last_scan[1]
@@ -133,7 +120,7 @@ class Table:
     ) -> None:
         """Empty the given partitions and add rows; files of other partitions stay as they are."""
         latest = self._latest()
-        replaced = set(_holding(latest.folders, partitions))
+        replaced = set(holding(latest.folders, partitions))
         self._commit(latest, [name for name in latest.folders if name not in replaced], rows, step)
 
     def superseded_folders(self) -> list[str]:
@@ -143,15 +130,13 @@ class Table:
         return [f"{self._root.path}/data/{name}" for name in names]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        overflow = [name for name in folders if name.endswith(f"={_OVERFLOW}")]
-        rows = self._files([name for name in folders if name not in overflow], self.schema)
+        rows = self._files([name for name in folders if not is_shared(name)], self.schema)
         if self._text_partitions:
-            unmarked = F.regexp_replace(self.partition_by, f"^{_MARKER}", "")
-            rows = rows.withColumn(self.partition_by, unmarked)
-        if overflow:
-            with_text = StructType([*self.schema, StructField("_text", StringType())])
-            unfit = self._files(overflow, with_text).withColumn(self.partition_by, F.col("_text"))
-            rows = rows.unionByName(unfit, allowMissingColumns=True)
+            rows = rows.withColumn(self.partition_by, partition_names.decode(self.partition_by))
+        if shared := list(filter(is_shared, folders)):
+            wider = StructType([*self.schema, StructField(LONG_TEXT, StringType())])
+            long = self._files(shared, wider).withColumn(self.partition_by, F.col(LONG_TEXT))
+            rows = rows.unionByName(long, allowMissingColumns=True)
         return rows.selectExpr(*self.schema.names)
 
     def _files(self, folders: list[str], schema: StructType) -> DataFrame:
@@ -195,30 +180,6 @@ class Table:
         if not self.partition_by:
             return rows
         if self._text_partitions:
-            rows = _with_folder_text(rows, self.partition_by)
+            rows = partition_names.encode(rows, self.partition_by)
         balanced = rows.hint("rebalance", self.partition_by)
         return balanced.sortWithinPartitions(self.partition_by, *self.cluster_by)
-
-
-def _with_folder_text(rows: DataFrame, column: str) -> DataFrame:
-    """Replace a text column by the text that names its folder; ``_folder_text`` must agree."""
-    unfit = F.col(column).rlike(_UNFIT_FOR_FOLDER)
-    marked = F.regexp_replace(column, rf"^(?={_MARKER}|\z|{_NULL_FOLDER}\z)", _MARKER)
-    return rows.withColumns(
-        {column: F.when(unfit, _OVERFLOW).otherwise(marked), "_text": F.when(unfit, F.col(column))}
-    )
-
-
-def _folder_text(value: PartitionValue) -> str:
-    if value is None:
-        return _NULL_FOLDER
-    text = str(value)
-    if re.search(_UNFIT_FOR_FOLDER, text):
-        return _OVERFLOW
-    return _MARKER + text if text in ("", _NULL_FOLDER) or text.startswith(_MARKER) else text
-
-
-def _holding(folders: list[str], partitions: Iterable[PartitionValue]) -> list[str]:
-    """The folders that belong to any of the partitions."""
-    wanted = set(map(_folder_text, partitions))
-    return [folder for folder in folders if unquote(folder.rpartition("=")[2]) in wanted]
