@@ -55,6 +55,7 @@ class _Maker:
     def tables(self) -> dict[str, list[dict]]:
         raw = [self.raw_row() for _ in range(400)]
         facts = [self.fact_row() for _ in range(300)]
+        facts += [self.lone_line(number) for number in range(0, 425, 10)]
         feed = [self.feed_row() for _ in range(150)]
         feed += [self.feed_row() | row for row in facts[:20]]
         places = self.random.sample(range(-(10**12), 10**12), len(feed))
@@ -132,6 +133,11 @@ class _Maker:
             "total_amount": self.pick(*AMOUNTS),
         }
 
+    def lone_line(self, number: int) -> dict:
+        """An order of one line, so that every period has orders that begin in it."""
+        day = date(2019, 5, 1) + timedelta(number)
+        return self.fact_row() | {"order_id": 100 + number, "order_date": day}
+
     def feed_row(self) -> dict:
         attributes = self.customer() | self.product() | self.place()
         return attributes | self.fact_row() | {"loaded_at": self.pick(*LOADS)}

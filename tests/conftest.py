@@ -4,6 +4,14 @@ from tests.awkward_tables import write_awkward_tables
 from tests.support import large_data_paths
 from tillstar.session import build_session
 
+# Plan descriptions, checksum files and a class loader per stream outweigh the work on few rows.
+_LESS_OVERHEAD = {
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,13 +21,15 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The suite compiles thousands of plans, which would fill the default code cache.
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(root / "shared"),
+            # Any join that loses its condition fails the test that made it.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            **_LESS_OVERHEAD,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -9,6 +9,7 @@ from tillstar.plans.ingest import ingest_any_layout, ingest_standard
 from tillstar.quality.files import check_files
 from tillstar.schema import STANDARD_HEADER
 from tillstar.sources import replay
+from tillstar.sources.exports import open_exports, read_lines
 from tillstar.sources.sinks import scratch_database
 
 HEADER = ",".join(STANDARD_HEADER)
@@ -48,6 +49,14 @@ def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, tmp_path, t
     assert rows_of(raw, "order_id") == sorted((line.split(",")[0],) for line in lines)
 
 
+def test_headers_are_still_left_out_after_the_cached_lines_are_lost(spark, tmp_path):
+    for order in range(20):
+        (tmp_path / f"{order}.csv").write_text(f"{HEADER}\n\n{order:02d}\n")
+    with open_exports(read_lines(spark, str(tmp_path))) as exports:
+        exports.lines.unpersist(blocking=True)
+        assert rows_of(exports.standard_rows(), "order_id") == [(f"{n:02d}",) for n in range(20)]
+
+
 def test_each_file_is_mapped_by_its_own_header(spark, tmp_path, table):
     (tmp_path / "a.csv").write_text("Note,STATUS,order_id,status\nhi,first,1,second,surplus\n")
     (tmp_path / "b.csv").write_text("order_id,Phone No. \n2,000-555-0100\n")

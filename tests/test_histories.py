@@ -9,6 +9,8 @@ from tests.support import assert_rows, literal, moment
 from tillstar.functions.dates import time_literal
 from tillstar.operators.scd2 import load_changes, snapshot_changes
 from tillstar.operators.versions import lookup_as_of
+from tillstar.plans.repairs import without_overlaps
+from tillstar.quality.star import audit_history
 from tillstar.sources.table import Table
 
 STATE = "id bigint, name string, kind string"
@@ -79,6 +81,12 @@ def test_a_merge_into_a_table_rewrites_only_the_partitions_concerned(spark, tmp_
     assert set(untouched) < set(table.read().inputFiles())
 
 
+def test_a_repaired_history_passes_the_audit(spark):
+    history = literal(spark, random_history(random.Random(4)), HISTORY)
+    assert not audit_history(history, "id").isEmpty()
+    assert audit_history(without_overlaps(history, "id"), "id").isEmpty()
+
+
 def test_each_day_gets_the_latest_version_in_force(spark, any_size):
     chance = random.Random(3)
 

@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from, and must not peek at it."""
+"""Models are measured on data that they did not learn from, and must not peek at it."""
 
 from datetime import date
 

@@ -1,5 +1,7 @@
 """Streams over several batches, killed after their table writes and started again."""
 
+import os
+
 import pytest
 
 from tests.support import (
@@ -17,14 +19,15 @@ from tillstar.plans.dimensions import fact_rows, location_rows, product_rows
 from tillstar.plans.star import Star
 from tillstar.quality.star import audit_history
 from tillstar.registry import all_jobs, expected_sql
-from tillstar.schema import PRODUCT_COLUMNS
+from tillstar.schema import PRODUCT_COLUMNS, STANDARD_HEADER
 from tillstar.sources.exports import watch_lines
 from tillstar.sources.inputs import read_input, watch_input
 from tillstar.sources.replay import replay_exports, replay_rows
+from tillstar.sources.watch import watch_rows
 from tillstar.streaming.ingest import Cleaner, ExportIngest, stream_clean_sales
 from tillstar.streaming.line_status import LineTracker
 from tillstar.streaming.revenue import DailyRevenue, LiveMart, RegionRevenue
-from tillstar.streaming.runner import drain, watch_rows
+from tillstar.streaming.runner import drain
 from tillstar.streaming.star import CustomerVersioner, StarLoader
 
 
@@ -67,6 +70,16 @@ def test_each_export_is_ingested_once(spark, awkward_dir, root):
     assert names == ["blank_header", "headless", "narrow", "turned", "wide"]
 
 
+def test_an_export_with_an_old_file_date_is_still_ingested(spark, tmp_path, root):
+    ingest, uploads = ExportIngest(spark, root), tmp_path / "uploads"
+    uploads.mkdir()
+    for order, written in enumerate([1_600_000_000, 1_500_000_000]):
+        (uploads / f"{order}.csv").write_text(f"{','.join(STANDARD_HEADER)}\n{order}")
+        os.utime(uploads / f"{order}.csv", (written, written))
+        drain(watch_lines(spark, str(uploads)), ingest.start, root)
+    assert rows_of(ingest.raw.read(), "file_name") == [("0.csv",), ("1.csv",)]
+
+
 def test_the_first_valid_delivery_of_a_line_wins(spark, root):
     raw = frame(
         spark,

@@ -21,10 +21,11 @@ from tillstar.sources.scratch import staging_area
 from tillstar.sources.sinks import Warehouse
 from tillstar.sources.star_tables import star_table
 from tillstar.sources.table import MAX_ROWS_PER_FILE
+from tillstar.sources.watch import watch_rows
 from tillstar.streaming.ingest import Cleaner, ExportIngest
 from tillstar.streaming.line_status import LineTracker
 from tillstar.streaming.revenue import DailyRevenue, LiveMart, RegionRevenue
-from tillstar.streaming.runner import StreamRun, watch_rows
+from tillstar.streaming.runner import StreamRun
 from tillstar.streaming.star import CustomerVersioner, StarLoader
 
 PREVIEW_ROWS = 50

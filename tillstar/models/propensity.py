@@ -1,7 +1,7 @@
 """Logistic models of what happens next: an order's cancellation and a customer's return.
 
 Both learn only from what was known before their cutoff, and show the real outcome beside the
-prediction so that they can be judged.
+prediction so that their accuracy can be measured.
 """
 
 from collections.abc import Sequence

@@ -2,7 +2,7 @@
 
 A version is in force from ``valid_from`` until just before ``valid_to``, and open while that
 is null. Attributes are compared exactly, with nulls equal. A key may have several open versions;
-each is judged alone. Closed versions pass through without being joined.
+each is compared alone. Closed versions pass through without being joined.
 
 What a key's absence means depends on the delivery. A full snapshot retires every key that it
 lacks, and a partial load none. A delivery with a ``scope`` lies between the two: it is complete
@@ -43,15 +43,15 @@ class Changes:
 
     def merged_into(self, history: DataFrame) -> DataFrame:
         """All versions of the dimension after the deliveries."""
-        judged = self._judge(history)
-        continued = judged.where("_continues").select(self.key).distinct()
+        decided = self._decide(history)
+        continued = decided.where("_continues").select(self.key).distinct()
         # Only a key's first new version can continue a stored one; the rest follow on from it.
         added = self.versions.join(
             continued.toDF("_continued"), F.expr(f"_first AND {self.key} = _continued"), "anti"
         )
         return (
             history.where("valid_to IS NOT NULL")
-            .union(judged.selectExpr(*history.columns))
+            .union(decided.selectExpr(*history.columns))
             .union(added.selectExpr(*history.columns))
         )
 
@@ -60,12 +60,12 @@ class Changes:
         if table.is_new():
             table.append(self.versions, step)
             return
-        judged = self._judge(table.read())
-        concerned = judged.where("_change IS NOT NULL OR _retired_at IS NOT NULL")
+        decided = self._decide(table.read())
+        concerned = decided.where("_change IS NOT NULL OR _retired_at IS NOT NULL")
         touched = table.partitions_of(self.versions, concerned)
         table.replace_partitions(touched, self.merged_into(table.read(touched)), step)
 
-    def _judge(self, history: DataFrame) -> DataFrame:
+    def _decide(self, history: DataFrame) -> DataFrame:
         """The open versions, each with its new ``valid_to``."""
         state = _state(history, self.key)
         incoming = self.versions.where("_first").select(

@@ -1,3 +1,3 @@
 SELECT ${plans.cleaned_columns}
-FROM (${plans.judged_rows})
+FROM (${plans.checked_rows})
 WHERE variant = 1 AND defect IS NULL

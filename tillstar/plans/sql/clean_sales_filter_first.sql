@@ -1,6 +1,6 @@
 SELECT ${plans.cleaned_columns}
 FROM (
-    SELECT * FROM (${plans.judged_rows})
+    SELECT * FROM (${plans.checked_rows})
     WHERE defect IS NULL
     QUALIFY variant = min(variant) OVER (PARTITION BY order_id, item_id)
 )

@@ -1,4 +1,4 @@
--- A select list: the cleaned columns of a judged row.
+-- A select list: the cleaned columns of a checked row.
 parsed_order_id AS order_id,
 parsed_order_date AS order_date,
 coalesce(trim(status, ' '), '') AS status,

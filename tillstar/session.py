@@ -18,6 +18,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         "spark.sql.session.timeZone": "UTC",
         # Recording a call site for every column operation makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One load of the star needs more generated classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName(app_name)

@@ -18,8 +18,8 @@ from tillstar.functions.text import is_blank
 from tillstar.operators.skew import lookup
 from tillstar.schema import RAW_COLUMNS, STANDARD_HEADER
 from tillstar.session import lean_listing
-from tillstar.sources.inputs import MAX_BYTES_PER_BATCH
 from tillstar.sources.scratch import stage, staging_area
+from tillstar.sources.watch import MAX_BYTES_PER_BATCH, arriving_files
 
 # The first line of a restored export whose own header was lost.
 LOST_HEADER = "<header lost>"
@@ -37,9 +37,8 @@ def watch_lines(
     spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """``read_lines`` as a stream; every file arrives whole in one micro-batch."""
-    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
     with lean_listing(spark):
-        return _with_origin(reader.text(path, recursiveFileLookup=True))
+        return _with_origin(arriving_files(spark, max_bytes_per_batch).text(path))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import schema
 from tillstar.sources.star_tables import STAR_LAYOUTS, star_table
+from tillstar.sources.watch import MAX_BYTES_PER_BATCH, watch_rows
 
 STORED_TABLES = {
     "stored_customers": "dim_customers",
@@ -24,9 +25,6 @@ INPUT_SCHEMAS = {
     **{name: STAR_LAYOUTS[table].schema for name, table in STORED_TABLES.items()},
 }
 
-# A stream cuts a backlog into micro-batches of about this size, so a stop costs only one.
-MAX_BYTES_PER_BATCH = 2**40
-
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, so that no job is spent on inference."""
@@ -46,7 +44,6 @@ def watch_input(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of its own files, in whatever order they were written."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # A stream takes a single file only if its path is written as a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return watch_rows(spark, pattern, INPUT_SCHEMAS[name], max_bytes_per_batch)

@@ -49,6 +49,10 @@ class _Commit(NamedTuple):
         return last is not None and last >= step.number
 
 
+def _commit_file(version: int) -> str:
+    return f"commits/{version:08d}.json"
+
+
 class Table:
     """A Parquet table whose writes appear whole or not at all.
 
@@ -72,6 +76,7 @@ class Table:
         self.cluster_by = list(cluster_by)
         self.max_rows_per_file = max_rows_per_file
         self._root = Folder(spark, path)
+        self._known = self._version(0)
         self._last_scan: tuple[list[str], DataFrame] | None = None
         self._text_partitions = bool(partition_by) and (
             self.schema[partition_by].dataType == StringType()
@@ -148,12 +153,17 @@ class Table:
             return reader.option("basePath", f"{root}/data").parquet(*paths)
 
     def _latest(self) -> _Commit:
-        return self._version(self._root.count("commits"))
+        version = self._known.version or self._root.count("commits")
+        while self._root.exists(_commit_file(version + 1)):
+            version += 1
+        if version != self._known.version:
+            self._known = self._version(version)
+        return self._known
 
     def _version(self, version: int) -> _Commit:
         if version == 0:
             return _Commit(0, [], {})
-        return _Commit(**json.loads(self._root.read_text(f"commits/{version:08d}.json")))
+        return _Commit(**json.loads(self._root.read_text(_commit_file(version))))
 
     def _commit(self, base: _Commit, kept: list[str], rows: DataFrame, step: Step | None) -> None:
         if base.covers(step):
@@ -162,7 +172,7 @@ class Table:
         steps = base.steps | dict([step] if step else [])
         commit = _Commit(base.version + 1, kept + self._write(rows, folder), steps)
         self._root.create_text(f"{folder}/_commit", json.dumps(commit._asdict()))
-        self._root.publish(f"{folder}/_commit", f"commits/{commit.version:08d}.json")
+        self._root.publish(f"{folder}/_commit", _commit_file(commit.version))
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write rows under a new folder and return the folders that hold their files."""

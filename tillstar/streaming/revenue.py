@@ -102,7 +102,7 @@ class DailyRevenue:
             "if(late, revenue, 0) AS late_revenue",
         )
         sums = [F.expr(f"sum({name}) AS {name}") for name in stored.columns[1:]]
-        # The totals go last, since they are what a retry judges lateness by.
+        # The totals go last, since they are what a retry measures lateness against.
         self.late_rows.append(feed.where(late), step)
         self.days.overwrite(stored.unionByName(additions).groupBy("order_date").agg(*sums), step)
 

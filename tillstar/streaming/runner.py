@@ -7,14 +7,14 @@ to pass to its table writes, and tables ignore a step that they already have.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillstar.session import lean_listing
 from tillstar.sources.replay import replay_rows
 from tillstar.sources.scratch import scratch_path, staging_area
 from tillstar.sources.table import Step
+from tillstar.sources.watch import watch_rows
 
 # The number of deliveries in which a stored table is fed to a stream.
 BACKFILL_WAVES = 2
@@ -48,14 +48,6 @@ class StreamRun:
 Start = Callable[[DataFrame, StreamRun], StreamingQuery]
 
 
-def watch_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files below a folder.
-
-    A batch takes all new files, so a delivery that appears in one rename is never split.
-    """
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
-
-
 def drain(stream: DataFrame, start: Start, root: str) -> None:
     """Work off what has arrived since the last call with the same ``root``, then stop."""
     start(stream, StreamRun(f"{root}/checkpoint")).awaitTermination()
