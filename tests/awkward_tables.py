@@ -97,6 +97,8 @@ class _Maker:
         layouts = {
             "plain.csv": standard,
             "_a b+c%41é#?.csv": [(header.upper(), raw) for header, raw in standard],
+            "": standard,
+            "half._COPYING_": standard,
             "turned.csv": standard[::-1],
             "wide.csv": standard + [("Note, free", "sku"), ("ZIP", "state"), ("Note, free", "zip")],
             "narrow.csv": standard[:5] + [("Phone No.", "status")],

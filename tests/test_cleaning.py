@@ -12,6 +12,7 @@ from tillstar.plans.cleaning import (
     publish_cleaned,
 )
 from tillstar.plans.mart import build_mart, mart_groups, mart_table, monthly_mart, refresh_months
+from tillstar.quality.profile import with_inferred_types
 from tillstar.quality.rejects import rejected_rows, stage_counts
 from tillstar.schema import CLEANED_SCHEMA
 from tillstar.sources.inputs import read_input
@@ -43,6 +44,19 @@ def test_each_stage_drops_its_own_rows(spark):
     ]
 
 
+def test_a_wider_tolerance_keeps_more_totals(spark):
+    raw = frame(spark, "raw_sales", *ONE_OF_EACH_FATE)
+    assert rows_of(clean(raw, tolerance=0.01), "order_id") == [(1,), (5,), (6,)]
+
+
+def test_each_raw_column_gets_the_narrowest_type_that_fits_all_its_values(spark):
+    first = {"year": " 2020 ", "ref_num": "1", "age": "1", "zip": "1"}
+    second = {"year": " ", "ref_num": "3000000000", "age": ".5", "zip": "NaN"}
+    typed = with_inferred_types(frame(spark, "raw_sales", first, second).select(*first))
+    assert [kind for _, kind in typed.dtypes] == ["int", "bigint", "double", "string"]
+    assert rows_of(typed) == [(None, 3000000000, 0.5, "NaN"), (2020, 1, 1.0, "1")]
+
+
 def test_cleaned_rows_are_typed_derived_and_tidied(spark):
     raw = frame(
         spark,

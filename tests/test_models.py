@@ -97,6 +97,16 @@ def test_segments_are_tight_and_customers_lie_nearest_their_own(facts):
     assert (nearest == customers.segment).mean() >= 0.95
 
 
+@pytest.mark.parametrize("spends", [[5.0], [5.0, 5.0], [5.0, 9.0], [5.0, 5.0, 9.0, 70.0]])
+def test_fewer_kinds_of_customer_than_segments_get_one_each(spark, spends):
+    lines = (
+        {"customer_id": buyer, "order_date": day(1), "total_amount": spend}
+        for buyer, spend in enumerate(spends)
+    )
+    segments = segment_customers(frame(spark, "stored_orders", *lines))
+    assert rows_of(segments, "segment") == [(sorted(set(spends)).index(x),) for x in spends]
+
+
 def test_recommendations_hit_about_as_often_as_bestsellers_but_vary(spark):
     folder = data_dir("sf0.1")
     purchases = duck(folder).sql("SELECT customer_id, item_id, order_date FROM stored_orders")

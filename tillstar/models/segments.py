@@ -19,10 +19,8 @@ def segment_customers(facts: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     """
     habits = customer_habits(facts).withColumn("revenue", F.col("revenue").cast("double"))
     measures = [F.col("recency_days"), log_size(F.col("orders_count")), log_size(F.col("revenue"))]
-    count, *scales = habits.agg(
-        F.count("*"), *(F.struct(F.avg(value), F.stddev_pop(value)) for value in measures)
-    ).first()
-    if count == 0:
+    scales = habits.agg(*(F.struct(F.avg(size), F.stddev_pop(size)) for size in measures)).first()
+    if not any(spread for _, spread in scales):
         return habits.withColumn("segment", F.lit(0))
 
     scaled = [(value - mean) / (spread or 1) for value, (mean, spread) in zip(measures, scales)]

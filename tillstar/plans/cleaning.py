@@ -59,9 +59,11 @@ def is_incomplete() -> Column:
     return reduce(or_, map(is_blank, REQUIRED_COLUMNS))
 
 
-def totals_agree(total: Column, value: Column, discount: Column) -> Column:
+def totals_agree(
+    total: Column, value: Column, discount: Column, tolerance: float = TOTAL_TOLERANCE
+) -> Column:
     """Whether a stated total is the value less the discount; null if an operand is."""
-    return F.abs(total - (value - discount)) < TOTAL_TOLERANCE
+    return F.abs(total - (value - discount)) < tolerance
 
 
 def defect() -> Column:
@@ -101,7 +103,9 @@ def normalise_text(typed: DataFrame) -> DataFrame:
     return typed.withColumns(texts)
 
 
-def clean(raw: DataFrame, counts: Observation | None = None) -> DataFrame:
+def clean(
+    raw: DataFrame, counts: Observation | None = None, tolerance: float = TOTAL_TOLERANCE
+) -> DataFrame:
     """Run all cleaning steps. ``counts`` receives the fields of ``CleaningCounts``.
 
     Duplicates go first, so a line is lost if its least variant is invalid;
@@ -109,7 +113,7 @@ def clean(raw: DataFrame, counts: Observation | None = None) -> DataFrame:
     """
     typed = convert(least_per_key(raw, LINE_KEY).where(~is_incomplete()))
     amounts = map(F.col, ["total_amount", "line_value", "discount_amount"])
-    sound = F.col("order_id").isNotNull() & totals_agree(*amounts)
+    sound = F.col("order_id").isNotNull() & totals_agree(*amounts, tolerance)
     # Counting rides along with the write. It also keeps the filter from being pushed below the
     # conversion, where it would parse its columns a second time.
     counted = typed.observe(

@@ -10,5 +10,5 @@ WITH history AS (
         FROM cleaned_feed
     )
     WHERE customer_id IS NOT NULL ORDER BY row_id DESC
-)
+), covered AS (SELECT scope FROM batch)
 ${plans.merged_versions}

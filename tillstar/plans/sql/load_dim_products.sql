@@ -6,5 +6,5 @@ WITH history AS (
     SELECT DISTINCT ON (item_id) item_id AS id, category AS scope,
         struct_pack(item_id, sku, category) AS state
     FROM cleaned_feed WHERE item_id IS NOT NULL ORDER BY row_id DESC
-)
+), covered AS (SELECT scope FROM batch)
 ${plans.merged_versions}

@@ -75,6 +75,12 @@ def infer_types(raw: DataFrame) -> DataFrame:
     return per_column.selectExpr("*", inferred)
 
 
+def with_inferred_types(raw: DataFrame) -> DataFrame:
+    """Text columns cast to the types that ``infer_types`` finds; zips may lose leading zeros."""
+    types = dict(infer_types(raw).select("column_name", "inferred_type").collect())
+    return raw.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
+
+
 def heavy_values(raw: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
     """The values that make up about ``share`` or more of their column's non-null cells.
 

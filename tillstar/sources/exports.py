@@ -24,6 +24,9 @@ from tillstar.sources.watch import MAX_BYTES_PER_BATCH, arriving_files
 # The first line of a restored export whose own header was lost.
 LOST_HEADER = "<header lost>"
 
+# An export may be stored as a folder ``file_name=<name>.parts`` of files that each have its header.
+PARTS_SUFFIX = ".parts"
+
 STANDARD_NAMES = "array(" + ", ".join(f"'{name.lower()}'" for name in STANDARD_HEADER) + ")"
 
 
@@ -132,11 +135,11 @@ def open_exports(lines: DataFrame) -> Iterator[Exports]:
 
 
 def _file_name() -> Column:
-    """A file's own name or, for an export stored in parts, that of its ``file_name=`` folder."""
+    """A file's own name or, for an export stored in parts, the name that its folder gives."""
 
     def decoded(text: str) -> str:
         return f"url_decode(replace({text}, '+', '%2B'))"
 
     path = decoded("file_path")
-    folder = decoded(f"nullif(regexp_extract({path}, '/file_name=([^/]+)/', 1), '')")
+    folder = decoded(f"get(regexp_extract_all({path}, '/file_name=([^/]*){PARTS_SUFFIX}/'), 0)")
     return F.expr(f"coalesce({folder}, substring_index({path}, '/', -1))")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.skew import spread_width
-from tillstar.sources.exports import LOST_HEADER
+from tillstar.sources.exports import LOST_HEADER, PARTS_SUFFIX
 from tillstar.sources.files import Folder
 
 # Tasks take turns at writing the lines of a long export, this many at a time.
@@ -37,6 +37,7 @@ def restore_exports(export_lines: DataFrame, path: str, waves: int = 1) -> str:
     (
         lines.where("line_no IS NOT NULL")
         .unionByName(part_headers, allowMissingColumns=True)
+        .withColumn("file_name", F.concat("file_name", F.lit(PARTS_SUFFIX)))
         .repartitionById(tasks, "task")
         .sortWithinPartitions("wave", "file_name", F.asc_nulls_first("line_no"))
         .drop("task", "line_no")
