@@ -55,7 +55,7 @@ def test_a_snapshot_retires_what_it_lacks_and_a_repeat_changes_nothing(spark, an
 
 
 @pytest.mark.parametrize("scope", [None, "kind"])
-def test_many_loads_in_one_pass_equal_one_merge_per_load(spark, any_size, scope):
+def test_many_loads_in_one_pass_equal_one_merge_per_load(spark, tmp_path, any_size, scope):
     chance = random.Random(2)
     history = expected = random_history(chance)
     states = []
@@ -66,15 +66,19 @@ def test_many_loads_in_one_pass_equal_one_merge_per_load(spark, any_size, scope)
         expected = merge_by_hand(expected, batch, at, scope or "none")
     delivered = literal(spark, states, f"{STATE}, valid_from timestamp_ntz")
     changes = load_changes(delivered, "id", scope)
-    assert_rows(changes.merged_into(literal(spark, history, HISTORY)), expected)
+    table = Table(spark, str(tmp_path), HISTORY, "kind")
+    table.overwrite(literal(spark, history, HISTORY))
+    assert_rows(changes.merged_into(table.read()), expected)
+    changes.write_to(table)
+    assert_rows(table.read(), expected)
 
 
-def test_a_merge_into_a_table_rewrites_only_the_partitions_concerned(spark, tmp_path):
+def test_a_merge_into_a_table_rewrites_only_the_partitions_that_change(spark, tmp_path):
     history = [(key, "a", kind, moment(1), None) for key, kind in enumerate("xyz")]
     table = Table(spark, str(tmp_path), HISTORY, "kind")
     table.overwrite(literal(spark, history, HISTORY))
     untouched = table.read(["z"]).inputFiles()
-    batch = [(0, "a", "y")]
+    batch = [(0, "a", "y"), (2, "a", "z")]
     snapshot = literal(spark, batch, STATE)
     snapshot_changes(snapshot, "id", time_literal(moment(2)), "kind").write_to(table)
     assert_rows(table.read(), merge_by_hand(history, batch, moment(2), "kind"))

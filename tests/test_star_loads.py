@@ -13,8 +13,8 @@ from tests.support import (
     run_with_stops,
 )
 from tillstar.functions.dates import time_literal
-from tillstar.plans.incremental import catch_up, load_ledger, star_incremental_load
-from tillstar.plans.star import Star, stored_star
+from tillstar.plans.incremental import catch_up, star_incremental_load
+from tillstar.plans.star import Star, star_full_refresh, stored_star
 from tillstar.registry import all_jobs, expected_sql
 from tillstar.sources.inputs import STORED_TABLES, read_input
 
@@ -34,7 +34,7 @@ def assert_loaded_one_by_one(star: Star, folder: str) -> None:
             rows = tables[name] = database.table(state).to_arrow_table()
             still_open = rows["valid_to"].null_count if "valid_to" in rows.column_names else None
             ledger.append((at, name, len(rows), still_open))
-    assert_rows(load_ledger(star).read(), ledger)
+    assert_rows(star.ledger.read(), ledger)
     for name, table in star.tables.items():
         assert_rows(table.read(), rows_of(tables[name]))
 
@@ -64,6 +64,15 @@ def test_a_load_older_than_an_applied_one_is_refused(spark, tmp_path):
     assert star.facts.read().count() == 2
 
 
+def test_after_a_full_refresh_only_newer_loads_are_applied(spark, tmp_path):
+    star = Star(spark, str(tmp_path / "star"))
+    feed = frame(spark, "cleaned_feed", *({"loaded_at": moment(day)} for day in (1, 2, 3)))
+    feed.where("row_id < 2").write.parquet(str(tmp_path / "cleaned_feed.parquet"))
+    star_full_refresh(spark, str(tmp_path), star.path)
+    assert catch_up(star, feed) == [moment(3)]
+    assert star.facts.read().count() == 3
+
+
 def test_a_rebuild_discards_what_was_there(spark, tmp_path):
     star = Star(spark, str(tmp_path))
     for key in (1, 2):

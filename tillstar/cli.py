@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.fact_loads import compact
-from tillstar.plans.incremental import catch_up, load_ledger
+from tillstar.plans.incremental import catch_up
 from tillstar.plans.mart import CLEANED_VIEW
 from tillstar.plans.sales_job import SalesJobConfig, run_sales_job, utc_now
 from tillstar.plans.star import Star
@@ -74,7 +74,7 @@ def _load_star(options: argparse.Namespace) -> None:
     spark = _session(options)
     star = Star(spark, options.star)
     catch_up(star, spark.read.schema(FEED_SCHEMA).parquet(options.feed))
-    _deliver(load_ledger(star).read().orderBy("loaded_at", "table_name", ascending=[False, True]))
+    _deliver(star.ledger.read().orderBy("loaded_at", "table_name", ascending=[False, True]))
 
 
 def _compact(options: argparse.Namespace) -> None:

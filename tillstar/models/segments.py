@@ -25,7 +25,8 @@ def segment_customers(facts: DataFrame, segments: int = 5, seed: int = 0) -> Dat
 
     scaled = [(value - mean) / (spread or 1) for value, (mean, spread) in zip(measures, scales)]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # The block solver fails if there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
     spends = [centre[-1] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1

@@ -44,26 +44,38 @@ class Changes:
     def merged_into(self, history: DataFrame) -> DataFrame:
         """All versions of the dimension after the deliveries."""
         decided = self._decide(history)
-        continued = decided.where("_continues").select(self.key).distinct()
-        # Only a key's first new version can continue a stored one; the rest follow on from it.
-        added = self.versions.join(
-            continued.toDF("_continued"), F.expr(f"_first AND {self.key} = _continued"), "anti"
-        )
         return (
             history.where("valid_to IS NOT NULL")
             .union(decided.selectExpr(*history.columns))
-            .union(added.selectExpr(*history.columns))
+            .unionByName(self._added(decided))
         )
 
     def write_to(self, table: Table, step: Step | None = None) -> None:
-        """Merge into a table, rewriting only the partitions of delivered or retired keys."""
+        """Merge into a table, rewriting only the partitions in which a version ends or begins."""
         if table.is_new():
             table.append(self.versions, step)
             return
-        decided = self._decide(table.read())
-        concerned = decided.where("_change IS NOT NULL OR _retired_at IS NOT NULL")
-        touched = table.partitions_of(self.versions, concerned)
-        table.replace_partitions(touched, self.merged_into(table.read(touched)), step)
+        version = [self.key, "valid_from"]
+        decided = stage(
+            self._decide(table.read())
+            .where("_continues OR valid_to IS NOT NULL")
+            .selectExpr(*version, table.partition_by, "_continues", "valid_to AS _ended_at")
+        )
+        ended, added = decided.where("_ended_at IS NOT NULL"), self._added(decided)
+        touched = table.partitions_of(ended, added)
+        stored = (
+            table.read(touched)
+            .join(ended.select(*version, "_ended_at"), version, "left")
+            .withColumn("valid_to", F.coalesce("valid_to", "_ended_at"))
+            .drop("_ended_at")
+        )
+        table.replace_partitions(touched, stored.unionByName(added), step)
+
+    def _added(self, decided: DataFrame) -> DataFrame:
+        """The new versions, less each key's first one if a stored version continues as it."""
+        continued = decided.where("_continues").selectExpr(f"{self.key} AS _continued").distinct()
+        is_stored = F.expr(f"_first AND {self.key} = _continued")
+        return self.versions.join(continued, is_stored, "anti").drop("_first")
 
     def _decide(self, history: DataFrame) -> DataFrame:
         """The open versions, each with its new ``valid_to``."""

@@ -23,28 +23,20 @@ from tillstar.schema import VALIDITY
 from tillstar.sources.inputs import read_input
 from tillstar.sources.table import Step, Table
 
-_LEDGER_SCHEMA = "loaded_at timestamp_ntz, table_name string, row_count bigint, open_rows bigint"
-
-
-def load_ledger(star: Star) -> Table:
-    """The applied loads, each with the size of every table after it."""
-    return Table(star.spark, f"{star.path}/applied_loads", _LEDGER_SCHEMA)
-
 
 def catch_up(star: Star, feed: DataFrame, loads_per_pass: int = 100) -> list[datetime]:
     """Apply the feed's loads that the ledger lacks, and return their times.
 
     ``loads_per_pass`` does not change the outcome, only how often readers see a new state.
     """
-    ledger = load_ledger(star)
-    pending = _pending_loads(feed, ledger.read())
+    pending = _pending_loads(feed, star.ledger.read())
     tables = star.tables.values()
     begun = [time for time in pending if any(table.has(load_step(time)) for table in tables)]
     starts = range(len(begun), len(pending), loads_per_pass)
     for times in filter(None, [begun, *(pending[at : at + loads_per_pass] for at in starts)]):
         loads = feed.where(F.col("loaded_at").isin([time_literal(time) for time in times]))
         star.merge(loads, load_step(times[-1]))
-        ledger.append(_sizes_after_each(star, loads, times), load_step(times[-1]))
+        star.ledger.append(_sizes_after_each(star, loads, times), load_step(times[-1]))
     return pending
 
 
@@ -118,4 +110,4 @@ def star_incremental_load(
     """Apply the feed's loads to the stored star and give each table's size after each load."""
     star = stored_star(spark, data_dir, output_dir)
     catch_up(star, read_input(spark, data_dir, "cleaned_feed"))
-    return load_ledger(star).read()
+    return star.ledger.read()

@@ -35,12 +35,14 @@ from tillstar.sources.table import Step, Table
 CUSTOMER_SCOPE = "customer_since"
 PRODUCT_SCOPE = "category"
 
+_LEDGER_SCHEMA = "loaded_at timestamp_ntz, table_name string, row_count bigint, open_rows bigint"
+
 
 class Star:
     """Four dimensions and a fact table below one folder.
 
     Dimensions are written side by side and the fact last, so a reader never meets a fact row
-    whose keys are still to come.
+    whose keys are still to come. The ``ledger`` lists the feed's loads that the star holds.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -52,6 +54,7 @@ class Star:
         self.locations = self.tables["dim_location"]
         self.dates = self.tables["dim_date"]
         self.facts = self.tables["fact_orders"]
+        self.ledger = Table(spark, f"{path}/applied_loads", _LEDGER_SCHEMA)
 
     def rebuild(self, cleaned: DataFrame, at: Column) -> None:
         """Discard all history and build the star from cleaned rows, with versions from ``at``."""
@@ -179,8 +182,12 @@ def stored_star(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def star_full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the star from the feed alone and count the rows in each partition."""
+    """Rebuild the star from the feed alone and count the rows in each partition.
+
+    The feed's loads enter the ledger, without sizes, so that incremental loads can follow.
+    """
     feed = read_input(spark, data_dir, "cleaned_feed")
     star = output_star(spark, output_dir)
     star.rebuild(feed, load_time(feed))
+    star.ledger.overwrite(feed.select("loaded_at").distinct())
     return star.live_rows_per_partition()

@@ -129,10 +129,11 @@ class Table:
         self._commit(latest, [name for name in latest.folders if name not in replaced], rows, step)
 
     def superseded_folders(self) -> list[str]:
-        """Paths of the writes that hold no live rows, for a retention policy to expire."""
-        live = {folder.split("/")[1] for folder in self._latest().folders}
-        names = [name for name in self._root.names("data") if name not in live]
-        return [f"{self._root.path}/data/{name}" for name in names]
+        """Folders that were once live, for a retention policy to expire; never a running write."""
+        latest = self._latest()
+        once_live = {name for old in range(latest.version) for name in self._version(old).folders}
+        left_over = filter(self._root.exists, sorted(once_live - set(latest.folders)))
+        return [f"{self._root.path}/{name}" for name in left_over]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         rows = self._files([name for name in folders if not is_shared(name)], self.schema)

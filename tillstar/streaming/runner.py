@@ -45,6 +45,7 @@ class StreamRun:
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
+# The ``start`` method of one of the library's streams.
 Start = Callable[[DataFrame, StreamRun], StreamingQuery]
 
 
