@@ -33,7 +33,7 @@ def test_a_table_is_broadcast_only_if_its_size_allows(spark, skewed):
 
 
 def test_a_hot_key_is_joined_by_many_tasks(spark, skewed, as_if_large):
-    assert len(find_hot_keys(skewed, ["key"])) == 2
+    assert list(find_hot_keys(skewed, ["key"]).values()) == [8 / 3] * 2
     joined = lookup(skewed, spark.range(200).selectExpr("id AS key", "id AS t"), ["key"])
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -16,7 +18,7 @@ MIN_SPREAD = 8
 
 
 def spread_width(rows: DataFrame) -> int:
-    """The number of tasks that a hot key is spread over."""
+    """The number of tasks that a shuffle spreads its rows over."""
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SPREAD)
 
 
@@ -34,24 +36,35 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else stage(rows)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that alone outweigh an average task; at most one per task.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """For each key that alone fills an average task, its hash and how many tasks it fills.
 
-    A stream cannot be probed and has none.
+    There can be no more such keys than tasks. A stream cannot be probed and has none.
     """
     if rows.isStreaming:
-        return []
-    width = spread_width(rows)
+        return {}
     probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    heaviest = probe.rollup("key").count().orderBy(F.desc("count")).take(width + 1)
-    hits = dict(heaviest)
-    least = max(hits.pop(None, 0) / width, MIN_PROBE_HITS)
-    return [key for key, count in hits.items() if count >= least]
+    hits = probe.groupBy("key").count()
+    tasks = F.col("count") * spread_width(rows) / hits.agg(F.sum("count")).scalar()
+    hot = hits.where((F.col("count") >= MIN_PROBE_HITS) & (tasks >= 1))
+    return dict(hot.select("key", tasks).collect())
 
 
-def is_hot(keys: Sequence[str], hot: list[int]) -> Column:
+def is_hot(keys: Sequence[str], hot: Iterable[int]) -> Column:
     """True for rows whose key is among those that ``find_hot_keys`` gave; never null."""
-    return F.xxhash64(*keys).isin(hot)
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
+
+
+def _salt_count(keys: Sequence[str], hot: Mapping[int, float]) -> Column:
+    """Into how many pieces a row's key is cut, so that each fills at most a quarter of a task.
+
+    Counts are powers of four, which keeps the expression down to a few set lookups.
+    """
+    by_count = defaultdict(list)
+    for key, tasks in hot.items():
+        by_count[4 ** (1 + math.ceil(math.log(tasks, 4)))].append(key)
+    counts = (F.when(is_hot(keys, hashes), count) for count, hashes in by_count.items())
+    return F.coalesce(*counts, F.lit(1))
 
 
 def lookup(
@@ -67,7 +80,7 @@ def lookup(
     """Join rows, however skewed, to a table that has few rows per key.
 
     A table that passes the size check is broadcast. Otherwise the rows of hot keys are salted
-    over many tasks, and only those keys' table rows are copied to each of them.
+    in proportion to their share, and only those keys' table rows are copied for each salt.
 
     ``how`` is left, inner, semi or anti, and ``where`` is a further join condition. If ``rows``
     is costly to compute, name a cheaper frame with the same keys in ``keys_from``.
@@ -90,11 +103,10 @@ def lookup(
     if fits_broadcast(table):
         table = F.broadcast(table)
     elif hot := find_hot_keys(rows if keys_from is None else keys_from, keys):
-        width = spread_width(rows)
         # The input partition is part of the salt so that exact copies of a row spread as well.
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), width)
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), _salt_count(keys, hot))
         rows = rows.withColumn("_salt", F.when(is_hot(keys, hot), salt).otherwise(0))
-        last_salt = F.when(is_hot(twins, hot), width - 1).otherwise(0)
-        table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        every_salt = F.sequence(F.lit(0), _salt_count(twins, hot) - 1)
+        table = table.withColumn("_table_salt", F.explode(every_salt))
         conditions.append(F.expr("_salt = _table_salt"))
     return rows.join(table, reduce(and_, conditions), how).drop(*twins, "_salt", "_table_salt")

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN
-from tillstar.operators.skew import spread_width
 from tillstar.registry import job
 from tillstar.sources.inputs import read_input
 
 # A frequent-items sketch errs by at most this many times the rows over the values it tracks.
 _SKETCH_ERROR_FACTOR = 3.5
 
+# With this many tasks in the first step, neither step merges over a thousand sketches per task
+# until a scan has a million splits.
+_MERGE_SHARDS = 1000
+
 
 def _cells(raw: DataFrame) -> DataFrame:
     return raw.unpivot([], None, "column_name", "cell")
@@ -93,7 +96,7 @@ def heavy_values(raw: DataFrame, columns: Sequence[str], share: float = 0.005) -
     return (
         _cells(raw.select(*columns))
         .where("cell IS NOT NULL")
-        .withColumn("shard", F.spark_partition_id() % spread_width(raw))
+        .withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS)
         .groupBy("column_name", "shard")
         .agg(F.expr(f"approx_top_k_accumulate(cell, {tracked}) sketch"), F.expr("count(*) cells"))
         .groupBy("column_name")
