@@ -34,6 +34,7 @@ def assert_loaded_one_by_one(star: Star, folder: str) -> None:
             rows = tables[name] = database.table(state).to_arrow_table()
             still_open = rows["valid_to"].null_count if "valid_to" in rows.column_names else None
             ledger.append((at, name, len(rows), still_open))
+    database.close()
     assert_rows(star.ledger.read(), ledger)
     for name, table in star.tables.items():
         assert_rows(table.read(), rows_of(tables[name]))

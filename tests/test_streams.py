@@ -25,7 +25,7 @@ from tillstar.sources.inputs import read_input, watch_input
 from tillstar.sources.replay import replay_exports, replay_rows
 from tillstar.sources.watch import watch_rows
 from tillstar.streaming.ingest import Cleaner, ExportIngest, stream_clean_sales
-from tillstar.streaming.line_status import LineTracker
+from tillstar.streaming.line_status import LineTracker, stream_line_status
 from tillstar.streaming.revenue import DailyRevenue, LiveMart, RegionRevenue
 from tillstar.streaming.runner import drain
 from tillstar.streaming.star import CustomerVersioner, StarLoader
@@ -132,6 +132,12 @@ def test_status_changes_are_counted_across_batches(spark, awkward_dir, feed, roo
     assert_matches_sql(states, sql_of("stream_line_status"), awkward_dir)
 
 
+def test_a_stopped_backfill_is_finished_by_running_its_job_again(spark, awkward_dir, root):
+    assert run_with_stops(lambda: stream_line_status(spark, awkward_dir, root)) == 2
+    states = stream_line_status(spark, awkward_dir, root)
+    assert_matches_sql(states, sql_of("stream_line_status"), awkward_dir)
+
+
 def test_region_totals_survive_a_restart(spark, awkward_dir, feed, root):
     weekly = RegionRevenue(root, read_input(spark, awkward_dir, "stored_locations"))
     stream_roughly(feed, "row_id", weekly.start, root, waves=3)

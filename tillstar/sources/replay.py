@@ -1,9 +1,11 @@
 """Backfills: turn archived tables back into the files that the jobs expect to arrive.
 
-Rows are laid out anew but never changed.
+Rows are laid out anew but never changed. A replay that is started again below the same root
+goes on where it stopped.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,6 @@ from tillstar.sources.files import Folder
 # Tasks take turns at writing the lines of a long export, this many at a time.
 LINES_PER_TURN = 20_000
 
-INBOX = "inbox"
-
 
 def restore_exports(export_lines: DataFrame, path: str, waves: int = 1) -> str:
     """Write archived lines as CSV files below ``path``, dealt over ``wave=<n>`` folders.
@@ -50,8 +50,8 @@ def restore_exports(export_lines: DataFrame, path: str, waves: int = 1) -> str:
 
 def replay_exports(export_lines: DataFrame, root: str, waves: int) -> Iterator[str]:
     """Deliver whole exports to an inbox below ``root``, yielding its path after each wave."""
-    restore_exports(export_lines, f"{root}/outbox", waves)
-    return _deliver(Folder(export_lines.sparkSession, root))
+    folder = Folder(export_lines.sparkSession, root)
+    return _deliver(folder, lambda path: restore_exports(export_lines, path, waves))
 
 
 def replay_rows(rows: DataFrame, order: str, root: str, waves: int) -> Iterator[str]:
@@ -63,12 +63,17 @@ def replay_rows(rows: DataFrame, order: str, root: str, waves: int) -> Iterator[
     ends = rows.agg(F.percentile_approx(F.expr(order), fractions, 1000)).scalar()
     passed = " + ".join(["0", *(f"int({order} > _ends[{wave}])" for wave in range(waves - 1))])
     dealt = rows.withColumn("_ends", ends).withColumn("wave", F.expr(passed)).drop("_ends")
-    dealt.write.partitionBy("wave").parquet(f"{root}/outbox")
-    return _deliver(Folder(rows.sparkSession, root))
+    return _deliver(Folder(rows.sparkSession, root), dealt.write.partitionBy("wave").parquet)
 
 
-def _deliver(root: Folder) -> Iterator[str]:
+def _deliver(root: Folder, write_waves: Callable[[str], object]) -> Iterator[str]:
+    if not root.exists("outbox"):
+        draft = f"draft-{uuid.uuid4().hex}"
+        write_waves(f"{root.path}/{draft}")
+        root.publish(draft, "outbox")
+    if root.exists("inbox"):
+        yield f"{root.path}/inbox"
     waves = [name for name in root.names("outbox") if name.startswith("wave=")]
     for wave in sorted(waves, key=lambda name: int(name.removeprefix("wave="))):
-        root.publish(f"outbox/{wave}", f"{INBOX}/{wave}")
-        yield f"{root.path}/{INBOX}"
+        root.publish(f"outbox/{wave}", f"inbox/{wave}")
+        yield f"{root.path}/inbox"

@@ -65,12 +65,14 @@ class Cleaner:
 
 
 @job
-def stream_csv_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, waves: int = 3, output_dir: str | None = None
+) -> DataFrame:
     """Ingest exports as they land in a watched folder and count the rows of each file."""
-    root = output_folder(spark)
-    ingest = ExportIngest(spark, root)
-    for inbox in replay_exports(read_input(spark, data_dir, "export_lines"), root, waves):
-        drain(watch_lines(spark, inbox), ingest.start, root)
+    root = output_folder(spark, output_dir)
+    ingest, progress = ExportIngest(spark, root), f"{root}/backfills/ingest"
+    for inbox in replay_exports(read_input(spark, data_dir, "export_lines"), progress, waves):
+        drain(watch_lines(spark, inbox), ingest.start, progress)
     return (
         ingest.raw.read()
         .groupBy("file_name")
@@ -83,11 +85,13 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> Dat
 
 
 @job
-def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate, type and deduplicate raw order lines as they arrive, quarantining bad ones."""
-    root = output_folder(spark)
+    root = output_folder(spark, output_dir)
     cleaner = Cleaner(spark, root)
-    drain(watch_input(spark, data_dir, "raw_sales"), cleaner.start, root)
+    drain(watch_input(spark, data_dir, "raw_sales"), cleaner.start, f"{root}/backfills/clean")
     return cleaner.cleaned.read().select(
         *RAW_KEY,
         *LINE_KEY,

@@ -70,9 +70,12 @@ def summarise(deliveries: DataFrame) -> DataFrame:
 
 
 @job
-def stream_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_line_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Track every order line's current status and how often it changed."""
-    tracker = LineTracker(spark, output_folder(spark))
+    root = output_folder(spark, output_dir)
+    tracker = LineTracker(spark, root)
     feed = read_input(spark, data_dir, "cleaned_feed").select(LineTracker.COLUMNS)
-    backfill(feed, "row_id", tracker.start)
+    backfill(feed, "row_id", tracker.start, f"{root}/backfills/lines")
     return tracker.states.read().drop("first_seen")

@@ -148,26 +148,33 @@ class RegionRevenue:
 
 
 @job
-def stream_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain the monthly mart continuously, with exact distinct orders and late rows."""
-    root = output_folder(spark)
+    root = output_folder(spark, output_dir)
     mart = LiveMart(spark, root)
-    drain(watch_input(spark, data_dir, "cleaned_feed"), mart.start, root)
+    drain(watch_input(spark, data_dir, "cleaned_feed"), mart.start, f"{root}/backfills/mart")
     return mart.result()
 
 
 @job
-def stream_daily_revenue_late(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue_late(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream daily revenue with 14 days' allowance for lateness, accounting for later rows."""
-    daily = DailyRevenue(spark, output_folder(spark))
-    backfill(read_input(spark, data_dir, "cleaned_feed"), "loaded_at", daily.start)
+    root = output_folder(spark, output_dir)
+    daily, feed = DailyRevenue(spark, root), read_input(spark, data_dir, "cleaned_feed")
+    backfill(feed, "loaded_at", daily.start, f"{root}/backfills/days")
     return daily.days.read()
 
 
 @job
-def stream_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_region_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Enrich streaming lines from the location dimension and keep weekly revenue by state."""
-    root = output_folder(spark)
+    root = output_folder(spark, output_dir)
     weekly = RegionRevenue(root, read_input(spark, data_dir, "stored_locations"))
-    drain(watch_input(spark, data_dir, "cleaned_feed"), weekly.start, root)
+    drain(watch_input(spark, data_dir, "cleaned_feed"), weekly.start, f"{root}/backfills/regions")
     return weekly.weeks.read()

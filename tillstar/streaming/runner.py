@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.session import lean_listing
 from tillstar.sources.replay import replay_rows
-from tillstar.sources.scratch import scratch_path, staging_area
+from tillstar.sources.scratch import staging_area
 from tillstar.sources.table import Step
 from tillstar.sources.watch import watch_rows
 
@@ -54,9 +54,12 @@ def drain(stream: DataFrame, start: Start, root: str) -> None:
     start(stream, StreamRun(f"{root}/checkpoint")).awaitTermination()
 
 
-def backfill(rows: DataFrame, order: str, start: Start, waves: int = BACKFILL_WAVES) -> None:
-    """Feed stored rows through a stream in ``order``, as if they were arriving now."""
-    spark = rows.sparkSession
-    root = scratch_path(spark, "backfill")
+def backfill(
+    rows: DataFrame, order: str, start: Start, root: str, waves: int = BACKFILL_WAVES
+) -> None:
+    """Feed stored rows through a stream in ``order``, as if they were arriving now.
+
+    Progress is kept below ``root``, so a second call only finishes what the first one left.
+    """
     for inbox in replay_rows(rows, order, root, waves):
-        drain(watch_rows(spark, inbox, rows.schema), start, root)
+        drain(watch_rows(rows.sparkSession, inbox, rows.schema), start, root)

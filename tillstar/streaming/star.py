@@ -87,17 +87,23 @@ def _version(table: Table, feed: DataFrame, columns: Sequence[str], step: Step)
 
 
 @job
-def stream_scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scd2_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the versioned customer dimension up to date from a stream of loads."""
-    customers = take_over(output_star(spark), data_dir, "stored_customers")
+    star = output_star(spark, output_dir)
+    versioner = CustomerVersioner(take_over(star, data_dir, "stored_customers"))
     feed = read_input(spark, data_dir, "cleaned_feed").select(CustomerVersioner.COLUMNS)
-    backfill(feed, "loaded_at", CustomerVersioner(customers).start)
-    return customers.read()
+    backfill(feed, "loaded_at", versioner.start, f"{star.path}/backfills/customers")
+    return star.customers.read()
 
 
 @job
-def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load an empty star continuously from the feed and count each partition's live rows."""
-    star = output_star(spark)
-    backfill(read_input(spark, data_dir, "cleaned_feed"), "row_id", StarLoader(star).start)
+    star = output_star(spark, output_dir)
+    feed = read_input(spark, data_dir, "cleaned_feed")
+    backfill(feed, "row_id", StarLoader(star).start, f"{star.path}/backfills/star")
     return star.live_rows_per_partition()
