@@ -50,6 +50,19 @@ def test_tables_can_go_to_another_data_source(spark, tmp_path):
     assert rows_of(spark.read.orc(f"{tmp_path}/orc/mart"), "total_revenue") == [(15.0,)]
 
 
+def test_a_file_of_another_layout_is_reported_and_can_be_loaded(spark, tmp_path):
+    row = VALID_RAW | {"Note": "gift"}
+    (tmp_path / "export.csv").write_text(f"{','.join(row)}\n{','.join(row.values())}\ncut,short")
+    places = [f"--quarantine={tmp_path}/bad", f"--output={tmp_path}/report"]
+    main(["check-files", f"--input-path={tmp_path}/export.csv", *places])
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert rows_of(report) == [("export.csv", False, 28, 1, 0, 2, 1, 0)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad"), "line_no") == [(3,)]
+
+    main(sales_command(tmp_path, f"{scratch_database(spark)}.", "--any-layout"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/mart"), "total_revenue") == [(15.0,)]
+
+
 def test_a_feed_is_loaded_and_the_fact_compacted_in_place(spark, tmp_path, capsys):
     frame(spark, "cleaned_feed", {}, {}).write.parquet(f"{tmp_path}/feed")
     star = Star(spark, f"{tmp_path}/star")

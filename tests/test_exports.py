@@ -49,6 +49,15 @@ def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, tmp_path, t
     assert rows_of(raw, "order_id") == sorted((line.split(",")[0],) for line in lines)
 
 
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("\n".join(map(str, range(1, 3000))))
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    with open_exports(read_lines(splitting, str(tmp_path))) as exports:
+        numbered = rows_of(exports.numbered_lines())
+    assert numbered == [("long.csv", number, str(number)) for number in range(1, 3000)]
+
+
 def test_headers_are_still_left_out_after_the_cached_lines_are_lost(spark, tmp_path):
     for order in range(20):
         (tmp_path / f"{order}.csv").write_text(f"{HEADER}\n\n{order:02d}\n")

@@ -13,6 +13,7 @@ from tillstar.plans.incremental import catch_up
 from tillstar.plans.mart import CLEANED_VIEW
 from tillstar.plans.sales_job import SalesJobConfig, run_sales_job, utc_now
 from tillstar.plans.star import Star
+from tillstar.quality.files import check_uploads
 from tillstar.registry import Job, all_jobs, summary
 from tillstar.schema import CLEANED_SCHEMA, FEED_SCHEMA, RAW_SCHEMA
 from tillstar.session import build_session
@@ -63,12 +64,19 @@ def _sales(options: argparse.Namespace) -> None:
         star_folder=options.star,
         star_database=options.star_database,
         full_refresh=not options.merge,
+        any_layout=options.any_layout,
         loaded_at=options.loaded_at or utc_now(),
         warehouse=Warehouse(options.table_format, dict(options.table_option), options.name_option),
     )
     _deliver(run_sales_job(_session(options), config))
 
 
+def _check_files(options: argparse.Namespace) -> None:
+    """Check CSV exports for header drift and lines with the wrong number of fields."""
+    report = check_uploads(_session(options), options.input_path, options.quarantine)
+    _deliver(report, options.output)
+
+
 def _load_star(options: argparse.Namespace) -> None:
     """Apply the loads of a feed that the star has not taken yet."""
     spark = _session(options)
@@ -178,12 +186,18 @@ def _parser() -> argparse.ArgumentParser:
     add("--mart-table", required=True, help="table for the monthly mart")
     add("--star", help="folder of the star (default: beside the cleaned folder)")
     add("--star-database", help="also copy the star's five tables into this database")
+    add("--any-layout", action="store_true", help="also load files with other columns or order")
     add("--merge", action="store_true", help="merge into the star instead of rebuilding it")
     add("--loaded-at", type=datetime.fromisoformat, help="UTC time of the load (default: now)")
     add("--table-format", default="parquet", help="data source of the tables")
     add("--table-option", **assignments, help="option of that data source; may be repeated")
     add("--name-option", help="option by which the data source takes a table's name")
 
+    add = command("check-files", _check_files)
+    add("--input-path", required=True, help="a CSV export, or a folder of them")
+    add("--quarantine", required=True, help="Parquet folder for the malformed lines")
+    add("--output", help=output_help)
+
     add = command("load-star", _load_star)
     add("--feed", required=True, help="Parquet path of cleaned rows with row_id and loaded_at")
     add("--star", required=True, help="folder of the star")

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import time_literal
 from tillstar.plans.cleaning import publish_cleaned
-from tillstar.plans.ingest import ingest_standard, restored_uploads
+from tillstar.plans.ingest import ingest_any_layout, ingest_standard, restored_uploads
 from tillstar.plans.mart import CLEANED_VIEW, publish_mart
 from tillstar.plans.star import Star, load_step, stored_star
 from tillstar.registry import job
+from tillstar.schema import RAW_COLUMNS
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.sinks import Warehouse, scratch_database
 
@@ -35,6 +36,7 @@ class SalesJobConfig:
 
     The star goes beside the cleaned folder unless placed, and with a ``star_database`` into the
     warehouse as well. Without ``full_refresh`` it keeps its history and takes the run as a load.
+    With ``any_layout``, files are read by their own headers instead of being set aside.
     """
 
     input_path: str
@@ -46,6 +48,7 @@ class SalesJobConfig:
     star_folder: str | None = None
     star_database: str | None = None
     full_refresh: bool = True
+    any_layout: bool = False
     warehouse: Warehouse = Warehouse()
     loaded_at: datetime = field(default_factory=utc_now)
 
@@ -57,7 +60,8 @@ class SalesJobConfig:
 def run_sales_job(spark: SparkSession, config: SalesJobConfig) -> DataFrame:
     """Write all ten outputs and return each one's row count and revenue, as read back."""
     warehouse = config.warehouse
-    raw = ingest_standard(spark, config.input_path, config.raw_table, warehouse)
+    ingest = ingest_any_layout if config.any_layout else ingest_standard
+    raw = ingest(spark, config.input_path, config.raw_table, warehouse).selectExpr(*RAW_COLUMNS)
     cleaned, _ = publish_cleaned(raw, config.cleaned_folder, config.cleaned_table, warehouse)
     cleaned.createOrReplaceTempView(CLEANED_VIEW)
     mart = publish_mart(cleaned, config.mart_folder, config.mart_table, warehouse)

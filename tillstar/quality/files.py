@@ -8,9 +8,9 @@ from tillstar.functions.text import is_blank
 from tillstar.operators.skew import lookup
 from tillstar.registry import job
 from tillstar.schema import STANDARD_HEADER
-from tillstar.sources.exports import STANDARD_NAMES, describe_headers
+from tillstar.sources.exports import STANDARD_NAMES, describe_headers, open_exports, read_lines
 from tillstar.sources.inputs import read_input
-from tillstar.sources.scratch import output_folder, stage
+from tillstar.sources.scratch import checkpoint, output_folder, stage
 from tillstar.sources.sinks import overwrite_folder
 
 
@@ -67,6 +67,12 @@ def check_files(export_lines: DataFrame, quarantine_path: str) -> DataFrame:
     )
 
 
+def check_uploads(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
+    """``check_files`` for the CSV files below a folder, whose names must differ."""
+    with open_exports(read_lines(spark, input_path)) as exports:
+        return checkpoint(check_files(exports.numbered_lines(), quarantine_path))
+
+
 @job
 def csv_file_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every uploaded file for header drift and lines with the wrong number of fields."""

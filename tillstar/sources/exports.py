@@ -46,7 +46,7 @@ def watch_lines(
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start = 0 AS at_start", "value AS line_text"
+        "_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
 
 
@@ -70,6 +70,19 @@ class Exports:
         """Name and header of the files that ``standard_rows`` leaves out."""
         return self.headers.where("NOT header_ok").select("file_name", "header").distinct()
 
+    def numbered_lines(self) -> DataFrame:
+        """Every line as ``file_name``, ``line_no`` from 1 and ``line_text``, headers included."""
+        split = ["file_path", "split_start"]
+        lines_before = "sum(size) OVER (PARTITION BY file_path ORDER BY split_start) - size"
+        shifts = stage(
+            self.lines.groupBy(*split)
+            .agg(F.expr("min(line_id) AS first_id"), F.expr("count(*) AS size"))
+            .selectExpr(*split, f"{lines_before} + 1 - first_id AS shift")
+            .withColumn("file_name", _file_name())
+        )
+        located = lookup(self.lines, shifts, split)
+        return located.selectExpr("file_name", "line_id + shift AS line_no", "line_text")
+
     def standard_rows(self) -> DataFrame:
         """``file_name`` and the raw columns, from the files with the standard header."""
         lines = self._data_lines(self.headers.where("header_ok"))
@@ -121,7 +134,7 @@ def open_exports(lines: DataFrame) -> Iterator[Exports]:
     numbered.persist(StorageLevel.DISK_ONLY)
     try:
         first_lines = (
-            numbered.where("at_start")
+            numbered.where("split_start = 0")
             .groupBy("file_path")
             .agg(
                 F.expr("min(line_id) AS header_id"), F.expr("min_by(line_text, line_id) AS header")
