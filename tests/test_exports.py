@@ -25,7 +25,9 @@ def archived(spark, name: str, texts: list[str]):
     return frame(spark, "export_lines", *lines)
 
 
-def test_files_with_another_header_are_set_aside_and_reported(spark, tmp_path, table, caplog):
+def test_files_with_another_header_are_set_aside_and_reported(
+    spark, tmp_path, table, caplog, any_size
+):
     (tmp_path / "upper.csv").write_text(f'{HEADER.upper()}\n007,,"a, ""b"""\n\n  \n')
     (tmp_path / "turned.csv").write_text("status,order_id\nlost,2\n")
     for _ in range(2):
@@ -66,12 +68,12 @@ def test_headers_are_still_left_out_after_the_cached_lines_are_lost(spark, tmp_p
         assert rows_of(exports.standard_rows(), "order_id") == [(f"{n:02d}",) for n in range(20)]
 
 
-def test_each_file_is_mapped_by_its_own_header(spark, tmp_path, table):
-    (tmp_path / "a.csv").write_text("Note,STATUS,order_id,status\nhi,first,1,second,surplus\n")
+def test_each_file_is_mapped_by_its_own_header(spark, tmp_path, table, any_size):
+    (tmp_path / "a +%41.csv").write_text("Note,STATUS,order_id,status\nhi,first,1,second,surplus\n")
     (tmp_path / "b.csv").write_text("order_id,Phone No. \n2,000-555-0100\n")
     raw = ingest_any_layout(spark, str(tmp_path), table)
     assert rows_of(raw, "file_name", "order_id", "status", "phone", "extra_fields") == [
-        ("a.csv", "1", "first", None, "Note=hi"),
+        ("a +%41.csv", "1", "first", None, "Note=hi"),
         ("b.csv", "2", None, "000-555-0100", None),
     ]
 

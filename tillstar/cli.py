@@ -26,7 +26,7 @@ from tillstar.sources.watch import watch_rows
 from tillstar.streaming.ingest import Cleaner, ExportIngest
 from tillstar.streaming.line_status import LineTracker
 from tillstar.streaming.revenue import DailyRevenue, LiveMart, RegionRevenue
-from tillstar.streaming.runner import StreamRun
+from tillstar.streaming.runner import StreamRun, follow
 from tillstar.streaming.star import CustomerVersioner, StarLoader
 
 PREVIEW_ROWS = 50
@@ -107,7 +107,7 @@ def _stream(options: argparse.Namespace) -> None:
         schema = RAW_SCHEMA if options.name == "clean" else FEED_SCHEMA
         source = watch_rows(spark, options.input, schema)
     run = StreamRun(f"{options.output}/checkpoints/{options.name}", options.interval)
-    STREAMS[options.name](spark, options.output).start(source, run).awaitTermination()
+    follow(source, STREAMS[options.name](spark, options.output).start, run)
 
 
 def _sql(options: argparse.Namespace) -> None:

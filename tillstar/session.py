@@ -32,6 +32,14 @@ def lean_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
+def tasks_by_size(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, deal files to tasks by their bytes, even if most files are tiny.
+
+    Spark adds 4 MB to each file, which among many small ones leaves all large ones to one task.
+    """
+    return default_setting(spark, "spark.sql.files.openCostInBytes", "64k")
+
+
 def every_core_writing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, keep small shuffles parallel: many small files are slow to write."""
     return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")

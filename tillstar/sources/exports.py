@@ -3,6 +3,9 @@
 Spark's CSV source applies one layout to a whole folder and silently shifts the columns of a
 file that differs. So the files are read as splittable text, each file's first line is looked
 up, and only then are the lines parsed under the declared schema.
+
+Lines are joined only to one id per file and to the files that deviate from the standard. Both
+stay small enough to broadcast far longer than a list of all files, so the text is not shuffled.
 """
 
 from collections.abc import Iterator
@@ -15,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import parse_line, split_line
 from tillstar.functions.text import is_blank
-from tillstar.operators.skew import lookup
+from tillstar.operators.skew import lookup, measured
 from tillstar.schema import RAW_COLUMNS, STANDARD_HEADER
-from tillstar.session import lean_listing
+from tillstar.session import lean_listing, tasks_by_size
 from tillstar.sources.scratch import stage, staging_area
 from tillstar.sources.watch import MAX_BYTES_PER_BATCH, arriving_files
 
@@ -85,7 +88,8 @@ class Exports:
 
     def standard_rows(self) -> DataFrame:
         """``file_name`` and the raw columns, from the files with the standard header."""
-        lines = self._data_lines(self.headers.where("header_ok"))
+        deviating = measured(self.headers.where("NOT header_ok").select("file_path"))
+        lines = lookup(self._data_lines(), deviating, ["file_path"], "anti")
         parsed = lines.select("file_name", parse_line("line_text", RAW_COLUMNS).alias("fields"))
         return parsed.select("file_name", "fields.*")
 
@@ -95,8 +99,9 @@ class Exports:
         Columns that a file lacks are null. Non-empty fields under other names are kept in
         ``extra_fields`` as ``name=value``, joined by ``|``.
         """
-        layouts = self.headers.where(F.col("header") != LOST_HEADER).selectExpr(
-            "*",
+        deviating = self.headers.where("NOT header_ok").selectExpr(
+            "file_path",
+            f"header = '{LOST_HEADER}' AS lost",
             f"transform({STANDARD_NAMES}, name -> int(array_position(names, name)) - 1) AS places",
             f"""filter(
                 transform(spelling, (name, place) -> named_struct('name', name, 'at', place)),
@@ -104,10 +109,12 @@ class Exports:
         )
         widest = self.headers.agg(F.max(F.size("names"))).first()[0] or 1
         slots = [f"field_{place}" for place in range(widest)]
+        places = f"coalesce(places, sequence(0, {len(RAW_COLUMNS) - 1})) AS places"
         return (
-            self._data_lines(layouts, "places", "extras")
+            lookup(self._data_lines(), measured(deviating), ["file_path"])
+            .where("lost IS NOT TRUE")
             .withColumn("parsed", parse_line("line_text", slots))
-            .selectExpr("file_name", "places", "extras", "array(parsed.*) AS fields")
+            .selectExpr("file_name", places, "extras", "array(parsed.*) AS fields")
             .selectExpr(
                 "file_name",
                 *(f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(RAW_COLUMNS)),
@@ -117,10 +124,10 @@ class Exports:
             )
         )
 
-    def _data_lines(self, headers: DataFrame, *columns: str) -> DataFrame:
-        chosen = headers.select("file_path", "file_name", "header_id", *columns)
-        lines = lookup(self.lines, chosen, ["file_path"], "inner")
-        return lines.where("line_id != header_id").where(~is_blank("line_text"))
+    def _data_lines(self) -> DataFrame:
+        header_ids = measured(self.headers.selectExpr("header_id AS line_id"))
+        lines = lookup(self.lines, header_ids, ["line_id"], "anti").where(~is_blank("line_text"))
+        return lines.withColumn("file_name", _file_name())
 
 
 @contextmanager
@@ -141,7 +148,7 @@ def open_exports(lines: DataFrame) -> Iterator[Exports]:
             )
             .withColumn("file_name", _file_name())
         )
-        with staging_area(lines.sparkSession):
+        with staging_area(lines.sparkSession), tasks_by_size(lines.sparkSession):
             yield Exports(numbered, stage(describe_headers(first_lines)))
     finally:
         numbered.unpersist()
@@ -153,6 +160,5 @@ def _file_name() -> Column:
     def decoded(text: str) -> str:
         return f"url_decode(replace({text}, '+', '%2B'))"
 
-    path = decoded("file_path")
-    folder = decoded(f"get(regexp_extract_all({path}, '/file_name=([^/]*){PARTS_SUFFIX}/'), 0)")
-    return F.expr(f"coalesce({folder}, substring_index({path}, '/', -1))")
+    folder = f"get(regexp_extract_all(file_path, '/file_name=([^/]*){PARTS_SUFFIX}/'), 0)"
+    return F.expr(decoded(f"coalesce({decoded(folder)}, substring_index(file_path, '/', -1))"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.session import lean_listing
+from tillstar.session import lean_listing, tasks_by_size
 from tillstar.sources.replay import replay_rows
 from tillstar.sources.scratch import staging_area
 from tillstar.sources.table import Step
@@ -41,17 +41,22 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(handle_batch).outputMode(mode).trigger(**trigger)
-        with lean_listing(rows.sparkSession):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
 
 # The ``start`` method of one of the library's streams.
 Start = Callable[[DataFrame, StreamRun], StreamingQuery]
 
 
+def follow(stream: DataFrame, start: Start, run: StreamRun) -> None:
+    """Start a stream of files and wait until it ends."""
+    with lean_listing(stream.sparkSession), tasks_by_size(stream.sparkSession):
+        start(stream, run).awaitTermination()
+
+
 def drain(stream: DataFrame, start: Start, root: str) -> None:
     """Work off what has arrived since the last call with the same ``root``, then stop."""
-    start(stream, StreamRun(f"{root}/checkpoint")).awaitTermination()
+    follow(stream, start, StreamRun(f"{root}/checkpoint"))
 
 
 def backfill(
