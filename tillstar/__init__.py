@@ -1,3 +1,10 @@
 """Tillstar: retail order exports to cleaned tables, marts and a star schema on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the functions that they call, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -59,6 +59,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def stars(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For edges held in memory: all nodes but the smallest of each component, and that smallest."""
+    ids, ends = np.unique(pairs, return_inverse=True)
+    ends = ends.reshape(-1, 2)
+    root = np.arange(len(ids))
+    while len(ends):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    linked = ids != ids[root]
+    return ids[linked], ids[root][linked]
+
+
 def _contract_partitions(edges: DataFrame) -> DataFrame:
     """Replace each partition's edges by stars that connect the same nodes.
 
@@ -66,19 +81,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["node"], batch["parent"]]) for batch in batches]
-        if not pairs:
-            return
-        ids, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(ids))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        linked = ids != ids[root]
-        yield pa.record_batch({"node": ids[linked], "parent": ids[root][linked]})
+        if pairs := [np.column_stack([batch["node"], batch["parent"]]) for batch in batches]:
+            yield pa.record_batch(list(stars(np.concatenate(pairs))), names=["node", "parent"])
 
     return edges.mapInArrow(contract, "node bigint, parent bigint")

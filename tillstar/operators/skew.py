@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -104,7 +105,8 @@ def lookup(
         table = F.broadcast(table)
     elif hot := find_hot_keys(rows if keys_from is None else keys_from, keys):
         # The input partition is part of the salt so that exact copies of a row spread as well.
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), _salt_count(keys, hot))
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+        salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), _salt_count(keys, hot))
         rows = rows.withColumn("_salt", F.when(is_hot(keys, hot), salt).otherwise(0))
         every_salt = F.sequence(F.lit(0), _salt_count(twins, hot) - 1)
         table = table.withColumn("_table_salt", F.explode(every_salt))
