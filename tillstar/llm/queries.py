@@ -8,6 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import bpe, packing, secrets
+from tillstar.llm.corpus import whole_text
+from tillstar.llm.extraction import extract_main_text
+from tillstar.llm.jaccard_join import duplicate_classes
+from tillstar.llm.language import fit_languages, predict_language
+from tillstar.llm.repeats import find_repeats, kept_bytes
+from tillstar.llm.top_k import quantised, top_k
+from tillstar.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 END_OF_DOCUMENT = 1
 
@@ -16,9 +23,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _fold(folds: int) -> Column:
-    """A stable fold of each document; null if it has no id."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document lies in one of some stable folds. One without an id lies in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +72,53 @@ def packed_pieces(
 ) -> DataFrame:
     """The ``sequence_layout`` of all documents."""
     return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_path)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned without the third of them that is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, 3))
+    languages = fit_languages(docs.where("NOT held_out"))
+    return predict_language(docs, languages).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding among all others."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 256).alias("vector"))
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes, and a digest of what is left."""
+    removed = F.expr("aggregate(repeats, 0L, (total, span) -> total + span.end - span.start)")
+    return find_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(kept_bytes(whole_text(), F.col("repeats")), 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, at a similarity of 0.8 between shingles of five words."""
+    docs = read_table(spark, data_dir, "documents")
+    return duplicate_classes(docs).select("doc_id", "class_id", "n_links")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of the folder's ``labels``, less the fifth of them that is held out."""
+    return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_in_fold(0, 5)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was ``held_out`` from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
