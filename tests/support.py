@@ -6,9 +6,11 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +119,14 @@ def frame(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """A data folder with these rows in some input tables and none in the others."""
+    folder.mkdir(exist_ok=True)
+    for name in INPUT_SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def literal(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Tuples as a DataFrame that lives in the JVM, so reading it needs no Python workers."""
     schema = StructType.fromDDL(ddl)

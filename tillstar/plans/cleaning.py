@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.parsing import parse_as, parse_bigint, parse_double
 from tillstar.functions.text import is_blank, tidy
 from tillstar.operators.dedupe import count_copies, least_per_key
-from tillstar.registry import job
+from tillstar.registry import job, writing_job
 from tillstar.schema import CLEANED_COLUMNS, EXPORT_FIELDS, LINE_KEY, RAW_COLUMNS, STRING
 from tillstar.sources.inputs import read_input
 from tillstar.sources.scratch import output_folder
@@ -160,7 +160,7 @@ def convert_and_flag(raw: DataFrame) -> DataFrame:
     return flagged.selectExpr("*", f"concat_ws(',', {failed}) AS failed_columns").drop(*blanks)
 
 
-@job
+@writing_job
 def clean_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:

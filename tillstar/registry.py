@@ -10,10 +10,13 @@ import inspect
 import pkgutil
 import re
 from collections.abc import Callable
+from functools import wraps
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.sources.scratch import staging_area
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 _JOB_PACKAGES = ("plans", "quality", "reports", "models", "streaming")
@@ -26,6 +29,17 @@ def job(function: Job) -> Job:
     return function
 
 
+def writing_job(function: Job) -> Job:
+    """List a job that returns only what it wrote. All that it stages is removed when it ends."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with staging_area(spark):
+            return function(spark, *arguments, **options)
+
+    return job(run)
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job of the library, by name."""
     for name in _JOB_PACKAGES:

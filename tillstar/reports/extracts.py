@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import token
 from tillstar.operators.skew import lookup
 from tillstar.operators.versions import current_versions, lookup_as_of
-from tillstar.registry import job
+from tillstar.registry import job, writing_job
 from tillstar.reports.joins import with_calendar, with_customer, with_place, with_product
 from tillstar.reports.measures import first_order_month, line_count
 from tillstar.sources.inputs import read_input, read_stored
@@ -101,7 +101,7 @@ def write_order_sample(facts: DataFrame, path: str, one_in: int = 10, seed: int
     return drawn
 
 
-@job
+@writing_job
 def dashboard_dataset(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publish the flat table that the dashboard reads: the fact with all four dimensions."""
     stored = ["orders", "customers", "products", "locations", "dates"]
@@ -115,7 +115,7 @@ def star_join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_star_as_of(*read_stored(spark, data_dir, "orders", "customers", "products"))
 
 
-@job
+@writing_job
 def masked_customer_export(
     spark: SparkSession, data_dir: str, salt: str = "demo-salt:", output_dir: str | None = None
 ) -> DataFrame:

@@ -33,6 +33,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def staging_path(spark: SparkSession, label: str) -> str:
+    """A new scratch path that is given back with the current ``staging_area``, if there is one."""
+    return f"{_STAGING_FOLDER.get() or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """The folder for a job's outputs: the one that was given, or else a new scratch path."""
     folder = output_dir or scratch_path(spark, "output")
@@ -48,12 +53,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: Spark then knows the true size and prunes columns."""
-    folder = _STAGING_FOLDER.get() or _scratch_root(rows.sparkSession)
-    path = f"{folder}/stage-{uuid.uuid4().hex}"
+    path = staging_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``stage``, for rows just grouped by a key: later joins on it do not shuffle them.
+
+    Only the catalog can tell Spark of buckets, so the files pass through it as an external table.
+    """
+    spark, name = rows.sparkSession, f"tillstar_stage_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=staging_path(spark, "stage"))
+    staged = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return staged
+
+
 @contextmanager
 def staging_area(spark: SparkSession) -> Iterator[None]:
     """Give back the space of everything that is staged within the block when the block ends.
