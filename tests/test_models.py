@@ -1,16 +1,16 @@
 """Models are measured on data that they did not learn from, and must not peek at it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, day, duck, frame, moment, rows_of
-from tillstar.models.anomalies import score_orders
+from tests.support import assert_rows, data_dir, day, duck, frame, moment, rows_of
+from tillstar.models.anomalies import score_orders, usual_prices
 from tillstar.models.categories import predict_categories
-from tillstar.models.forecast import FORECAST_START, forecast_categories
+from tillstar.models.forecast import FORECAST_START, forecast_categories, project_total
 from tillstar.models.propensity import (
     CANCELLATION_CUTOFF,
     REPEAT_CUTOFF,
@@ -53,6 +53,18 @@ def test_cancellations_are_foreseen_without_their_status(facts):
     assert np.allclose(again.cancel_probability, orders.cancel_probability)
 
 
+def test_the_twentieth_payment_method_has_its_own_risk(spark):
+    past = [(f"m{n}", "complete") for n in range(19) for _ in range(30)] + [("m19", "canceled")] * 20
+    orders = [(*order, day(1)) for order in past] + [(m, "", day(9)) for m in ("m0", "new", "m19")]
+    lines = (
+        {"order_id": number, "payment_method": method, "status": status, "order_date": sold}
+        for number, (method, status, sold) in enumerate(orders)
+    )
+    risks = table_of(cancellation_risk(frame(spark, "stored_orders", *lines), day(5)), "order_id")
+    safe, unknown, risky = risks.cancel_probability
+    assert safe < unknown < 0.8 < risky
+
+
 def test_returning_customers_are_foreseen_from_earlier_rows_alone(facts):
     buyers = table_of(repeat_chance(facts, REPEAT_CUTOFF), "customer_id")
     assert area_under_curve(buyers.ordered_again, buyers.repeat_probability) >= 0.70
@@ -76,6 +88,23 @@ def test_the_forecast_beats_last_months_mean_from_earlier_days_alone(facts, prod
     assert np.allclose(again.forecast_revenue, days.forecast_revenue)
 
 
+def test_a_day_two_years_back_moves_the_forecast(spark):
+    def forecast(*ages: int) -> float:
+        sold = ({"item_id": 1, "order_date": day(1) - timedelta(age)} for age in ages)
+        facts = frame(spark, "stored_orders", *(line | {"total_amount": 100.0} for line in sold))
+        return forecast_categories(facts, products, day(1)).agg(F.sum("forecast_revenue")).first()[0]
+
+    products = frame(spark, "stored_products", {"item_id": 1, "valid_from": moment(1)})
+    assert forecast(730) > 0
+    assert forecast(900, 730, 5) != pytest.approx(forecast(900, 5))
+
+
+def test_a_growing_series_is_followed_without_a_jump_at_any_length():
+    series = 100 + np.arange(-150, 0) / 2
+    tomorrows = [project_total(series[-length:], 1)[0] for length in range(1, 151)]
+    assert np.abs(np.diff(tomorrows)).max() < 1.5 and tomorrows[-1] == pytest.approx(100, rel=0.06)
+
+
 def test_held_out_categories_are_read_from_the_sku_alone(products):
     items = table_of(predict_categories(products), "item_id")
     held_out = items[items.held_out]
@@ -137,6 +166,20 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     assert offers == [(1, 30), *((2, item) for item in range(10))]
 
 
+@pytest.mark.parametrize("min_baskets, min_confidence, best", [(3, 0, 2), (1, 0.5, 2), (1, 0, 3)])
+def test_the_limits_decide_which_companions_count(spark, min_baskets, min_confidence, best):
+    bought = [(1, 1), (2, 1), (2, 3), (3, 2)]
+    lines = [{"order_id": buyer, "customer_id": buyer, "item_id": item} for buyer, item in bought]
+    offers = recommend(frame(spark, "stored_orders", *lines), 1, min_baskets, min_confidence)
+    assert rows_of(offers.where("customer_id = 1"), "item_id") == [(best,)]
+
+
+def test_a_usual_price_leans_on_the_category_less_with_every_sale(spark):
+    lines = [{"item_id": 1, "unit_price": 1.0}] + [{"item_id": 2, "unit_price": 256.0}] * 3
+    products = frame(spark, "stored_products", *({"item_id": item} for item in (1, 2)))
+    assert_rows(usual_prices(frame(spark, "stored_orders", *lines), products), [(1, 4), (2, 128)])
+
+
 def test_planted_oddities_get_the_highest_scores_and_their_reasons(spark):
     usual = {"item_id": 1, "order_date": day(1), "quantity": 1.0, "unit_price": 10.0}
     oddities = {

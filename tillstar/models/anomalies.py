@@ -20,20 +20,21 @@ from tillstar.sources.scratch import stage
 # The traits of an order, each the more suspicious the greater it is.
 TRAITS = ["line_count", "units", "order_value", "price_factor", "discount_percent", "free_units"]
 
-# An item sold less often than this has no usual price of its own and takes its category's.
-MIN_PRICED_LINES = 3
+# In an item's usual price, the typical price of its category counts like this many of its lines.
+CATEGORY_LINES = 1
 
 # Traits are learned in logarithmic bins, so the model's size is independent of the data's.
 BINS_PER_E_FOLD = 20
 
 
 def usual_prices(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Per item, its median price or, if it is rarely sold, that of a typical item of its kind."""
+    """Per item, its median price, drawn towards that of its kind the more rarely it is sold."""
     categories = current_versions(products, "item_id", ["category"])
     items = stage(median_prices(facts).join(categories, "item_id", "left"))
     typical = items.groupBy("category").agg(F.expr("exp(avg(ln(median_price))) AS typical"))
+    own_share = f"item_lines / (item_lines + {CATEGORY_LINES})"
     return lookup(items, measured(typical), ["category"], nulls_match=True).selectExpr(
-        "item_id", f"if(item_lines >= {MIN_PRICED_LINES}, median_price, typical) AS usual_price"
+        "item_id", f"typical * pow(median_price / typical, {own_share}) AS usual_price"
     )
 
 

@@ -2,7 +2,7 @@
 
 A single category's days are too noisy to show a trend or a weekly rhythm, so both are learned
 from the shop's total and each category gets its recent share of it. Spark reduces the fact to
-those totals, one year of numbers, and to the shares.
+those totals, one number a day, and to the shares. Every earlier day counts, recent ones most.
 """
 
 from datetime import date, timedelta
@@ -19,32 +19,39 @@ from tillstar.sources.scratch import checkpoint
 
 FORECAST_START = date(2020, 6, 3)
 
-HISTORY_DAYS = 364
-MIN_DAYS_FOR_TREND = 56
+TOTAL_HALF_LIFE_DAYS = 180
 SHARE_HALF_LIFE_DAYS = 90
 
+# The trend is damped as if a flat series of this many days had been seen as well.
+TREND_DAMPING_DAYS = 60
+
 
 def project_total(history: np.ndarray, days: int) -> np.ndarray:
-    """Continue a daily series as a straight trend times a factor for each weekday.
+    """Continue a daily series as a trend times a factor for each weekday.
 
-    Sale days would tilt the trend, so values far above the usual are clipped before fitting.
+    A rising trend is straight, and a falling one flattens before it reaches zero. Trend and factors
+    shrink smoothly towards a flat mean as the series gets shorter. Sale days would tilt the trend,
+    so what a day has beyond two standard deviations above the mean is left out of it.
     """
-    if len(history) < MIN_DAYS_FOR_TREND or history.sum() <= 0:
-        return np.full(days, max(history.sum(), 0) / max(len(history), 1))
     past, future = np.arange(-len(history), 0), np.arange(days)
+    weights = 2 ** (past / TOTAL_HALF_LIFE_DAYS)
+    if history @ weights <= 0:
+        return np.zeros(days)
+
+    def mean(values: np.ndarray) -> float:
+        return np.average(values, weights=weights)
 
-    clipped = history.copy()
-    for weekday in range(7):
-        same_day = past % 7 == weekday
-        low, high = np.percentile(history[same_day], [10, 90])
-        clipped[same_day] = np.minimum(history[same_day], high + (high - low) / 2)
-    rhythm = np.array([max(clipped[past % 7 == weekday].mean(), 0) for weekday in range(7)])
+    spread = np.sqrt(mean((history - mean(history)) ** 2))
+    usual = np.clip(history, 0, mean(history) + 2 * spread)
+    relative, lever = usual / mean(usual), past - mean(past)
+    slope = weights @ (lever * relative) / (weights @ lever**2 + TREND_DAMPING_DAYS**3 / 12)
 
-    def terms(offsets: np.ndarray) -> np.ndarray:
-        return np.column_stack([rhythm[offsets % 7], rhythm[offsets % 7] * offsets])
+    def trend(offsets: np.ndarray) -> np.ndarray:
+        change = slope * (offsets - mean(past))
+        return np.where(change > 0, 1 + change, 1 / (1 + np.abs(change)))
 
-    weights = np.linalg.lstsq(terms(past), clipped, rcond=None)[0]
-    return np.maximum(terms(future) @ weights, 0)
+    seen, expected = (np.bincount(past % 7, weights * each, 7) for each in (relative, trend(past)))
+    return mean(usual) * trend(future) * ((seen + 1) / (expected + 1))[future % 7]
 
 
 def forecast_categories(
@@ -57,17 +64,16 @@ def forecast_categories(
     sold = with_product(lines, products, "category", how="inner")
     daily = checkpoint(sold.groupBy("category", "offset").agg(revenue()))
 
-    recent = f"offset BETWEEN {-HISTORY_DAYS} AND -1"
-    totals = dict(daily.where(recent).groupBy("offset").sum("revenue").collect())
+    earlier = daily.where("offset < 0")
+    totals = dict(earlier.groupBy("offset").sum("revenue").collect())
     offsets = np.arange(min(totals, default=0), 0)
     history = np.array([totals.get(offset, 0.0) for offset in offsets])
     weighted_total = history @ 2 ** (offsets / SHARE_HALF_LIFE_DAYS)
     per_unit = project_total(history, days) / (weighted_total if weighted_total > 0 else np.inf)
 
-    weighted = f"sum(if({recent}, revenue * pow(2, offset / {SHARE_HALF_LIFE_DAYS}), 0))"
+    weighted = f"sum(revenue * pow(2, offset / {SHARE_HALF_LIFE_DAYS}))"
     return (
-        daily.where("offset < 0")
-        .groupBy("category")
+        earlier.groupBy("category")
         .agg(F.expr(f"greatest({weighted}, 0) AS weight"))
         .select("*", F.posexplode(F.lit(per_unit.tolist())).alias("offset", "per_unit"))
         .join(daily, ["category", "offset"], "left")

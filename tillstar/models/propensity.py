@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import log_size
+from tillstar.operators.skew import lookup
 from tillstar.registry import job
 from tillstar.reports.customers import purchases
 from tillstar.sources.inputs import read_input
@@ -21,8 +22,8 @@ from tillstar.sources.scratch import stage
 CANCELLATION_CUTOFF = date(2020, 3, 1)
 REPEAT_CUTOFF = date(2020, 4, 1)
 
-# The commonest payment methods get a weight each; rarer spellings share the intercept.
-WEIGHTED_METHODS = 16
+# A payment method's cancel rate is smoothed with this many orders at the rate of all methods.
+SMOOTHING_ORDERS = 10
 
 
 def fit_probability(examples: DataFrame, label: str, features: Sequence[Column]) -> Column:
@@ -58,15 +59,19 @@ def cancellation_risk(facts: DataFrame, cutoff: date) -> DataFrame:
         .where("order_date IS NOT NULL")
     )
     past = orders.where(F.col("order_date") < cutoff)
-    methods = past.groupBy("method").count().orderBy(F.desc("count"), "method")
+    overall = past.selectExpr("(count_if(was_canceled) + 1) / (count(*) + 2)").first()[0]
+    canceled = F.count_if("was_canceled") + SMOOTHING_ORDERS * overall
+    smoothed = canceled / (F.count("*") + SMOOTHING_ORDERS)
+    rates = stage(past.groupBy("method").agg(smoothed.alias("rate")))
+    rate = F.coalesce("rate", F.lit(overall))
     features = [
         log_size(F.col("value")),
         log_size(F.col("lines")),
         F.expr("least(greatest(try_divide(discount, value), 0), 1)"),
-        *((F.col("method") == row.method).cast("double") for row in methods.take(WEIGHTED_METHODS)),
+        F.log(rate / (1 - rate)),
     ]
-    probability = fit_probability(past, "was_canceled", features)
-    return orders.where(F.col("order_date") >= cutoff).select(
+    probability = fit_probability(lookup(past, rates, ["method"]), "was_canceled", features)
+    return lookup(orders.where(F.col("order_date") >= cutoff), rates, ["method"]).select(
         "order_id", "order_date", "was_canceled", probability.alias("cancel_probability")
     )
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.models.baskets import Baskets
+from tillstar.models.baskets import MIN_BASKETS, Baskets
 from tillstar.operators.ordered import scan_in_order
 from tillstar.operators.skew import lookup, spread_width
 from tillstar.registry import job
@@ -30,11 +30,11 @@ MIN_CONFIDENCE = 0.05
 _RANKS_PER_CHUNK = 1000
 
 
-def companions(purchases: DataFrame) -> DataFrame:
+def companions(purchases: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """Per item, each ``companion`` that often shares its orders, with the damped confidence."""
     both_ways = (
         Baskets.of(purchases)
-        .pairs()
+        .pairs(min_baskets)
         .selectExpr(
             "stack(2, item_a, item_b, orders_a, item_b, item_a, orders_b)"
             " AS (item_id, companion, orders)",
@@ -43,16 +43,27 @@ def companions(purchases: DataFrame) -> DataFrame:
     )
     confidence = f"pair_orders / (orders + {DAMPING_ORDERS}) AS confidence"
     rules = both_ways.selectExpr("item_id", "companion", confidence)
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return rules.where(F.col("confidence") >= min_confidence)
 
 
-def recommend(purchases: DataFrame, top: int = 10) -> DataFrame:
-    """For every customer in ``purchases``, the best items among them that they have not bought."""
+def recommend(
+    purchases: DataFrame,
+    top: int = 10,
+    min_baskets: int = MIN_BASKETS,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """For every customer in ``purchases``, the best items among them that they have not bought.
+
+    Two items are companions if they share ``min_baskets`` orders at ``min_confidence``. Lower
+    values trust rarer pairs, and 1 and 0 use every pair. An item has at most its mean basket size
+    over ``min_confidence`` companions, so this is also what bounds the candidates per purchase.
+    """
     owned = stage(purchases.select("customer_id", "item_id").distinct())
     sizes = stage(owned.groupBy("customer_id").agg(F.count("*").alias("owned_items")))
     popularity = stage(_popularity(owned))
 
-    related = lookup(owned, stage(companions(purchases)), ["item_id"], "inner")
+    rules = stage(companions(purchases, min_baskets, min_confidence))
+    related = lookup(owned, rules, ["item_id"], "inner")
     evidence = (
         _popular_candidates(sizes, popularity, top)
         .selectExpr("customer_id", "item_id", "0D AS confidence", "false AS bought")
@@ -108,8 +119,13 @@ def _popular_candidates(sizes: DataFrame, popularity: DataFrame, top: int) -> Da
 
 @job
 def product_recommendations(
-    spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: date = TRAINING_END,
+    min_baskets: int = MIN_BASKETS,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Learn from past orders ten new items to recommend to each customer."""
     facts = read_input(spark, data_dir, "stored_orders").dropna(subset=["customer_id", "item_id"])
-    return recommend(facts.where(F.col("order_date") < training_end))
+    training = facts.where(F.col("order_date") < training_end)
+    return recommend(training, min_baskets=min_baskets, min_confidence=min_confidence)
