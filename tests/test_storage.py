@@ -1,5 +1,6 @@
 """Tables that survive failed and repeated writes, and the shared scratch folder."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import LABELS
 from tests.support import literal, plan_of, rows_of
 from tillstar.operators.merge import append_missing, upsert
+from tillstar.sources import table as tables
 from tillstar.sources.files import Folder
 from tillstar.sources.scratch import scratch_path, stage, staging_area
+from tillstar.sources.sinks import Warehouse, scratch_database
 from tillstar.sources.table import Step, Table
 
 SCHEMA = "id bigint, part string"
@@ -44,6 +47,66 @@ def test_texts_that_cannot_name_a_folder_survive_an_upsert(table, rows):
     assert rows_of(table.read()) == [*values[:2], (2, "?" * 500), *values[3:]]
 
 
+def test_each_long_text_has_a_folder_of_its_own(table, rows):
+    table.overwrite(rows((1, "x" * 300), (2, "y" * 300)))
+    assert rows_of(table.read(["x" * 300]), "id") == [(1,)]
+    untouched = table.read(["y" * 300]).inputFiles()
+    upsert(table, rows((3, "x" * 300)), ["id"])
+    assert set(untouched) < set(table.read().inputFiles())
+
+
+def test_stray_files_among_the_commits_do_no_harm(spark, tmp_path, table, rows):
+    table.overwrite(rows((1, "a")))
+    for name in ("_SUCCESS", "00000007.json.tmp"):
+        (tmp_path / "commits" / name).touch()
+    assert rows_of(Table(spark, str(tmp_path), SCHEMA, "part").read()) == [(1, "a")]
+
+
+def test_many_appends_leave_few_folders_and_all_their_steps(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_AT_ONCE", 3)
+    for number in [*range(10), 9, 0]:
+        table.append(rows((number, "a")), Step("x", number))
+    assert rows_of(table.read(), "id") == [(number,) for number in range(10)]
+    assert len(table.live_folders()) == 2
+
+
+def test_the_catalog_shows_the_live_rows_whatever_their_partition_text(spark, table, rows):
+    name = f"{scratch_database(spark)}.parts"
+    values = list(enumerate([*LABELS, None, "x" * 300, "\\'${x}"]))
+    for live in ([], values, values[:3]):
+        table.overwrite(rows(*live))
+        Warehouse().publish(table, name)
+        assert rows_of(spark.table(name)) == live
+    assert len(table.superseded_folders()) == len(values)
+
+
+def test_a_filter_on_the_catalog_opens_no_other_partition(spark, tmp_path, table, rows):
+    name = f"{scratch_database(spark)}.parts"
+    for number in (1, 2):
+        table.append(rows((number, "a"), (number, "b")))
+        Warehouse().publish(table, name)
+    for path in tmp_path.rglob("part=b/*.parquet"):
+        path.write_text("unreadable on purpose")
+    chosen = spark.table(name).where("part = 'a'")
+    assert re.search(r"PartitionFilters: \[.*= a\)", plan_of(chosen))
+    assert rows_of(chosen) == [(1, "a"), (2, "a")]
+
+
+def test_another_warehouse_gets_only_the_rows_that_were_appended(spark, tmp_path, table, rows):
+    warehouse, name = Warehouse("orc", name_option="path"), str(tmp_path / "copy")
+    table.append(rows((1, "a")))
+    warehouse.publish(table, name)
+    first = warehouse.read(spark, name).inputFiles()
+    table.append(rows((2, "a")))
+    for _ in range(2):
+        warehouse.publish(table, name)
+    assert rows_of(warehouse.read(spark, name)) == [(1, "a"), (2, "a")]
+    assert set(first) < set(warehouse.read(spark, name).inputFiles())
+    upsert(table, rows((1, "b")), ["id"])
+    warehouse.publish(table, name)
+    assert rows_of(warehouse.read(spark, name)) == [(1, "b"), (2, "a")]
+
+
 def test_a_failed_write_leaves_the_earlier_rows_readable(spark, table, rows):
     table.overwrite(rows((1, "a")))
     with pytest.raises(SparkRuntimeException):

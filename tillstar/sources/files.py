@@ -1,5 +1,6 @@
 """Small file operations on whatever file system the cluster is configured for."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -19,19 +20,18 @@ class Folder:
     def _resolve(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
-    def _entries(self, name: str):
-        return self._file_system.listStatus(self._resolve(name)) if self.exists(name) else []
-
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._resolve(name))
 
-    def count(self, name: str) -> int:
-        """The number of entries in a subfolder; zero if it is missing."""
-        return len(self._entries(name))
-
     def names(self, name: str) -> list[str]:
         """The sorted names of the entries in a subfolder; none if it is missing."""
-        return sorted(entry.getPath().getName() for entry in self._entries(name))
+        entries = self._file_system.listStatus(self._resolve(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def greatest_number(self, name: str, suffix: str = "") -> int:
+        """The greatest eight-digit number that names a file in a subfolder; zero if none does."""
+        numbered = re.compile(rf"(\d{{8}}){re.escape(suffix)}").fullmatch
+        return max((int(found[1]) for found in map(numbered, self.names(name)) if found), default=0)
 
     def read_text(self, name: str) -> str:
         with closing(self._file_system.open(self._resolve(name))) as stream:

@@ -2,23 +2,32 @@
 
 Spark files null and empty text under one name, non-ASCII names depend on the JVM's locale, and
 no name may exceed 255 bytes. So ordinary texts name their folder as they are, awkward ones are
-percent-encoded and end in a marker, and long ones share one folder and are kept in its files.
+percent-encoded and end in a marker, and long ones are named by a hash and kept in the files.
 """
 
 from collections.abc import Iterable
 from datetime import date
+from hashlib import sha256
+from typing import NamedTuple
 from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PartitionValue = str | int | date | None
 
-# The column that holds the partition text of the rows in the shared folder.
+class HashedText(NamedTuple):
+    """Stands for a text that is too long to name its folder."""
+
+    sha256: str
+
+
+PartitionValue = str | int | date | HashedText | None
+
+# The column that holds the partition text of the rows in a folder named by a hash.
 LONG_TEXT = "_long_text"
 
 _NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
-_SHARED_NAME = "~long"
+_HASH_PREFIX = "~long-"
 _MARKER = "~"
 _AWKWARD = r"^\z|[^ -}]|_\z"
 
@@ -30,33 +39,50 @@ def encode(rows: DataFrame, column: str) -> DataFrame:
     """Replace a text column by the names of its folders, and add ``LONG_TEXT``."""
     too_long = f"octet_length({column}) > {_MAX_BYTES}"
     name = f"""CASE
-        WHEN {too_long} THEN '{_SHARED_NAME}'
+        WHEN {too_long} THEN '{_HASH_PREFIX}' || sha2({column}, 256)
         WHEN {column} RLIKE r'{_AWKWARD}' THEN url_encode({column}) || '{_MARKER}'
         ELSE {column} END"""
     long_text = F.expr(f"if({too_long}, {column}, NULL)")
     return rows.withColumns({column: F.expr(name), LONG_TEXT: long_text})
 
 
-def decode(column: str) -> Column:
-    """The text that a folder's name stands for. Spark can still prune folders by it."""
+def decode_sql(column: str) -> str:
+    """The text that a name without a hash stands for. Spark can still prune folders by it."""
     plain = f"url_decode(replace({column}, '{_MARKER}'))"
-    return F.expr(f"if(endswith({column}, '{_MARKER}'), {plain}, {column})")
+    return f"if(endswith({column}, '{_MARKER}'), {plain}, {column})"
+
+
+def is_hashed_sql(column: str) -> str:
+    """Whether a name is a hash; never null."""
+    return f"(startswith({column}, '{_HASH_PREFIX}') IS TRUE)"
 
 
-def is_shared(folder: str) -> bool:
-    """Whether a folder is the one for long texts."""
-    return folder.endswith(f"={_SHARED_NAME}")
+def name_of(folder: str) -> str | None:
+    """The value that Spark reads from the path of a partition folder."""
+    name = unquote(folder.rpartition("=")[2])
+    return None if name == _NULL_NAME else name
+
+
+def value_of(name: str | None) -> str | HashedText | None:
+    """What a name stands for."""
+    if name and name.startswith(_HASH_PREFIX):
+        return HashedText(name.removeprefix(_HASH_PREFIX))
+    return unquote_plus(name.removesuffix(_MARKER)) if name and name.endswith(_MARKER) else name
+
+
+def is_hashed(folder: str) -> bool:
+    """Whether a folder is that of a long text."""
+    return isinstance(value_of(name_of(folder)), HashedText)
 
 
 def holding(folders: list[str], values: Iterable[PartitionValue]) -> list[str]:
     """The folders in which rows with any of the values lie."""
-    texts = {None if value is None else str(value) for value in values}
-    any_long = any(len(text.encode()) > _MAX_BYTES for text in texts - {None})
-    return [name for name in folders if (any_long if is_shared(name) else _text(name) in texts)]
+    wanted = set(map(_as_read_back, values))
+    return [folder for folder in folders if value_of(name_of(folder)) in wanted]
 
 
-def _text(folder: str) -> str | None:
-    name = unquote(folder.rpartition("=")[2])
-    if name == _NULL_NAME:
-        return None
-    return unquote_plus(name.removesuffix(_MARKER)) if name.endswith(_MARKER) else name
+def _as_read_back(value: PartitionValue) -> str | HashedText | None:
+    if value is None or isinstance(value, HashedText):
+        return value
+    encoded = str(value).encode()
+    return HashedText(sha256(encoded).hexdigest()) if len(encoded) > _MAX_BYTES else str(value)

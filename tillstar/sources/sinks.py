@@ -2,11 +2,16 @@
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from hashlib import sha256
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.sources.catalog import register
+from tillstar.sources.files import Folder
 from tillstar.sources.scratch import scratch_path
+from tillstar.sources.table import Table
 
 
 def overwrite_folder(rows: DataFrame, path: str) -> DataFrame:
@@ -21,21 +26,60 @@ class Warehouse:
 
     Connectors that take the table's name as an option need ``name_option``, for example
     ``Warehouse("bigquery", {...}, "table")`` or ``Warehouse("jdbc", {...}, "dbtable")``.
+    ``partition_option`` and ``cluster_option`` likewise name the options by which a connector
+    takes a table's layout, such as ``partitionField`` and ``clusteredFields``.
     """
 
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     name_option: str | None = None
+    partition_option: str | None = None
+    cluster_option: str | None = None
 
     def overwrite(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace a table and read it back."""
-        spark = rows.sparkSession
-        writer = rows.write.format(self.format).options(**self.options).mode("overwrite")
+        self._save(rows, name, "overwrite")
+        return self.read(rows.sparkSession, name)
+
+    def publish(self, table: Table, name: str) -> None:
+        """Bring the warehouse up to date with a partitioned table, moving as little as possible.
+
+        Spark's catalog is pointed at the Parquet files where they lie. Any other destination gets
+        only the new rows if the table has just grown since the last call, and else a new copy.
+        """
+        if self == Warehouse():
+            register(table, name)
+            return
+        layout = {
+            self.partition_option: table.partition_by,
+            self.cluster_option: ",".join(table.cluster_by),
+        }
+        options = {option: value for option, value in layout.items() if option and value}
+        target = replace(self, options={**options, **self.options})
+        records = Folder(table.spark, f"{table.path}/published")
+        destination, version = sha256(f"{self.format} {name}".encode()).hexdigest(), table.version()
+        published = records.greatest_number(destination)
+        added = table.read_added(published) if published else None
+        if added is None or not self._lacks_just(added, table, name):
+            target._save(table.read(), name, "overwrite")
+        elif not added.isEmpty():
+            target._save(added, name, "append")
+        if version > published:
+            records.create_text(f"{destination}/{version:08d}", "")
+
+    def _lacks_just(self, added: DataFrame, table: Table, name: str) -> bool:
+        """False if the copy was dropped, or a stopped run has already appended to it."""
+        try:
+            return self.read(table.spark, name).count() + added.count() == table.read().count()
+        except AnalysisException:
+            return False
+
+    def _save(self, rows: DataFrame, name: str, mode: str) -> None:
+        writer = rows.write.format(self.format).options(**self.options).mode(mode)
         if self.name_option:
             writer.option(self.name_option, name).save()
         else:
-            writer.saveAsTable(name, **_placement(spark, name))
-        return self.read(spark, name)
+            writer.saveAsTable(name, **_placement(rows.sparkSession, name))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         if not self.name_option:

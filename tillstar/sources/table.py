@@ -13,6 +13,7 @@ at a time.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -24,10 +25,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillstar.session import every_core_writing, lean_listing
 from tillstar.sources import partition_names
 from tillstar.sources.files import Folder
-from tillstar.sources.partition_names import LONG_TEXT, PartitionValue, holding, is_shared
+from tillstar.sources.partition_names import LONG_TEXT, PartitionValue, holding, is_hashed
 
 MAX_ROWS_PER_FILE = 5_000_000
 
+# When appends have left this many folders of like size in a partition, they are written as one.
+MERGED_AT_ONCE = 16
+
 
 class Step(NamedTuple):
     """One of a writer's increasing steps, such as a load or a micro-batch.
@@ -53,6 +57,11 @@ def _commit_file(version: int) -> str:
     return f"commits/{version:08d}.json"
 
 
+def _merges_of(folder: str) -> int:
+    """How often a folder's rows were merged: its write id has an ``m`` for each time."""
+    return folder.split("/")[1].count("m")
+
+
 class Table:
     """A Parquet table whose writes appear whole or not at all.
 
@@ -76,15 +85,16 @@ class Table:
         self.cluster_by = list(cluster_by)
         self.max_rows_per_file = max_rows_per_file
         self._root = Folder(spark, path)
+        self.path = self._root.path
         self._known = self._version(0)
         self._last_scan: tuple[list[str], DataFrame] | None = None
-        self._text_partitions = bool(partition_by) and (
+        self.text_partitions = bool(partition_by) and (
             self.schema[partition_by].dataType == StringType()
         )
 
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """The rows of the latest write, or only those of some partitions; none at first."""
-        folders = self._latest().folders
+        folders = self.live_folders()
         if partitions is not None:
             folders = holding(folders, partitions)
         if self._last_scan is None or self._last_scan[0] != folders:
@@ -98,9 +108,22 @@ class Table:
             commit = self._version(commit.version - 1)
         return self._scan(commit.folders)
 
+    def read_added(self, version: int) -> DataFrame | None:
+        """The rows appended after a version; None if any of that version's files were replaced."""
+        before, now = set(self._version(version).folders), set(self.live_folders())
+        return self._scan(sorted(now - before)) if before <= now else None
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._latest().version
+
+    def live_folders(self) -> list[str]:
+        """The folders of the latest write, relative to the table's path."""
+        return self._latest().folders
+
     def is_new(self) -> bool:
         """Whether nothing was ever written."""
-        return self._latest().version == 0
+        return self.version() == 0
 
     def has(self, step: Step | None) -> bool:
         """Whether this step, or a later one of its writer, is already in the table."""
@@ -109,16 +132,26 @@ class Table:
     def partitions_of(self, *frames: DataFrame) -> set[PartitionValue]:
         """The partitions that rows belong to: one value per folder, however many rows."""
         values = reduce(DataFrame.union, (rows.select(self.partition_by) for rows in frames))
-        return {row[0] for row in values.distinct().collect()}
+        if not self.text_partitions:
+            return {row[0] for row in values.distinct().collect()}
+        names = partition_names.encode(values, self.partition_by).drop(LONG_TEXT)
+        return {partition_names.value_of(row[0]) for row in names.distinct().collect()}
 
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Replace all rows."""
+        """Replace all rows. The steps taken so far still count, as after a compaction."""
         self._commit(self._latest(), [], rows, step)
 
+    def restart(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Replace all rows and forget all steps, so that earlier loads can be taken again."""
+        self._commit(self._latest()._replace(steps={}), [], rows, step)
+
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows and leave the existing files alone."""
+        """Add rows. Live folders grow only with the logarithm of the number of appends."""
         latest = self._latest()
         self._commit(latest, latest.folders, rows, step)
+        while crowded := self._crowded_folders():
+            kept = sorted(set(self.live_folders()) - set(crowded))
+            self._commit(self._latest(), kept, self._scan(crowded), None, _merges_of(crowded[0]) + 1)
 
     def replace_partitions(
         self, partitions: Iterable[PartitionValue], rows: DataFrame, step: Step | None = None
@@ -135,13 +168,22 @@ class Table:
         left_over = filter(self._root.exists, sorted(once_live - set(latest.folders)))
         return [f"{self._root.path}/{name}" for name in left_over]
 
+    def _crowded_folders(self) -> list[str]:
+        """The folders that are due to be merged, all of them merged equally often before."""
+        alike = defaultdict(list)
+        for folder in self.live_folders():
+            alike[(_merges_of(folder), *folder.split("/")[2:])].append(folder)
+        due = [folder for full in alike.values() if len(full) >= MERGED_AT_ONCE for folder in full]
+        return [folder for folder in due if _merges_of(folder) == _merges_of(due[0])]
+
     def _scan(self, folders: list[str]) -> DataFrame:
-        rows = self._files([name for name in folders if not is_shared(name)], self.schema)
-        if self._text_partitions:
-            rows = rows.withColumn(self.partition_by, partition_names.decode(self.partition_by))
-        if shared := list(filter(is_shared, folders)):
+        rows = self._files([name for name in folders if not is_hashed(name)], self.schema)
+        if self.text_partitions:
+            text = F.expr(partition_names.decode_sql(self.partition_by))
+            rows = rows.withColumn(self.partition_by, text)
+        if hashed := list(filter(is_hashed, folders)):
             wider = StructType([*self.schema, StructField(LONG_TEXT, StringType())])
-            long = self._files(shared, wider).withColumn(self.partition_by, F.col(LONG_TEXT))
+            long = self._files(hashed, wider).withColumn(self.partition_by, F.col(LONG_TEXT))
             rows = rows.unionByName(long, allowMissingColumns=True)
         return rows.selectExpr(*self.schema.names)
 
@@ -154,7 +196,7 @@ class Table:
             return reader.option("basePath", f"{root}/data").parquet(*paths)
 
     def _latest(self) -> _Commit:
-        version = self._known.version or self._root.count("commits")
+        version = self._known.version or self._root.greatest_number("commits", ".json")
         while self._root.exists(_commit_file(version + 1)):
             version += 1
         if version != self._known.version:
@@ -166,10 +208,12 @@ class Table:
             return _Commit(0, [], {})
         return _Commit(**json.loads(self._root.read_text(_commit_file(version))))
 
-    def _commit(self, base: _Commit, kept: list[str], rows: DataFrame, step: Step | None) -> None:
+    def _commit(
+        self, base: _Commit, kept: list[str], rows: DataFrame, step: Step | None, merges: int = 0
+    ) -> None:
         if base.covers(step):
             return
-        folder = f"data/write_id=w{uuid.uuid4().hex}"
+        folder = f"data/write_id=w{'m' * merges}{uuid.uuid4().hex}"
         steps = base.steps | dict([step] if step else [])
         commit = _Commit(base.version + 1, kept + self._write(rows, folder), steps)
         self._root.create_text(f"{folder}/_commit", json.dumps(commit._asdict()))
@@ -190,7 +234,7 @@ class Table:
         rows = rows.to(self.schema)
         if not self.partition_by:
             return rows
-        if self._text_partitions:
+        if self.text_partitions:
             rows = partition_names.encode(rows, self.partition_by)
         balanced = rows.hint("rebalance", self.partition_by)
         return balanced.sortWithinPartitions(self.partition_by, *self.cluster_by)
