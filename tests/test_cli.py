@@ -70,6 +70,9 @@ def test_a_feed_is_loaded_and_the_fact_compacted_in_place(spark, tmp_path, capsy
     assert star.facts.read().count() == 2
     main(["compact", f"--star={star.path}"])
     assert star.facts.read().count() == 1
+    database = scratch_database(spark)
+    main(["publish", f"--star={star.path}", f"--database={database}"])
+    assert [spark.table(f"{database}.{name}").count() for name in star.tables] == [0, 0, 1, 0, 1]
     main(["superseded", f"--star={star.path}"])
     assert capsys.readouterr().out.count(f"{star.path}/fact_orders/data/") == 1
 
@@ -96,7 +99,11 @@ def test_the_list_describes_every_job(capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["sales", "--input-path=x"], ["run", "clean_sales", "--data-dir=x", "--set=colour=red"]],
+    [
+        ["sales", "--input-path=x"],
+        sales_command("x", "x", "--merge"),
+        ["run", "clean_sales", "--data-dir=x", "--set=colour=red"],
+    ],
 )
 def test_missing_and_unknown_parameters_are_refused(arguments):
     with pytest.raises(SystemExit) as stop:

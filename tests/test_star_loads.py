@@ -1,5 +1,7 @@
 """Loading the whole star: backlogs, stops and repeats."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import (
@@ -11,9 +13,12 @@ from tests.support import (
     moment,
     rows_of,
     run_with_stops,
+    write_tables,
 )
 from tillstar.functions.dates import time_literal
+from tillstar.plans.fact_loads import compact_fact, load_fact_orders
 from tillstar.plans.incremental import catch_up, star_incremental_load
+from tillstar.plans.sales_job import sales_job_merge
 from tillstar.plans.star import Star, star_full_refresh, stored_star
 from tillstar.registry import all_jobs, expected_sql
 from tillstar.sources.inputs import STORED_TABLES, read_input
@@ -88,7 +93,64 @@ def test_the_fact_is_not_written_if_a_dimension_fails(spark, tmp_path, monkeypat
         raise OSError("disk full")
 
     star = Star(spark, str(tmp_path))
-    monkeypatch.setattr(star.dates, "overwrite", fail)
+    monkeypatch.setattr(star.dates, "restart", fail)
     with pytest.raises(OSError):
         star.rebuild(frame(spark, "cleaned_feed", {}), time_literal(moment(1)))
     assert star.facts.is_new()
+
+
+def test_loads_that_a_refresh_discards_are_taken_again_but_not_after_compaction(spark, tmp_path):
+    loads = [{"loaded_at": moment(day), "order_id": day} for day in (1, 2, 3, 3)]
+    everything = write_tables(tmp_path / "all", cleaned_feed=loads)
+    star = Star(spark, str(tmp_path / "star"))
+    star_incremental_load(spark, everything, star.path)
+    star_full_refresh(spark, write_tables(tmp_path / "first", cleaned_feed=loads[:1]), star.path)
+    sizes = star_incremental_load(spark, everything, star.path)
+    assert rows_of(sizes, "loaded_at", "table_name") == [
+        (moment(day), name) for day in (2, 3) for name in sorted(star.tables)
+    ]
+    assert rows_of(star.facts.read(), "order_id") == [(1,), (2,), (3,), (3,)]
+    compact_fact(spark, everything, output_dir=star.path)
+    star_incremental_load(spark, everything, star.path)
+    assert rows_of(star.facts.read(), "order_id") == [(1,), (2,), (3,)]
+
+
+def test_merging_the_same_exports_twice_equals_once(spark, tmp_path):
+    once = rows_of(sales_job_merge(spark, data_dir("sf0.001"), str(tmp_path)))
+    assert_rows(sales_job_merge(spark, data_dir("sf0.001"), str(tmp_path)), once)
+
+
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        ("load_dim_customers", "email"),
+        ("scd2_customers_full_snapshot", "email"),
+        ("load_dim_products", "sku"),
+        ("scd2_products_replay", "sku"),
+    ],
+)
+def test_two_feeds_keep_both_versions_and_leave_nothing_staged(spark, tmp_path, name, column):
+    def feed(number: int) -> str:
+        changing = {"customer_id": 1, "item_id": 1, column: str(number)}
+        steady = {"customer_id": 2, "item_id": 2, "customer_since": day(1), "category": "other"}
+        rows = [row | {"loaded_at": moment(number)} for row in (changing, steady)]
+        return write_tables(tmp_path / str(number), cleaned_feed=rows)
+
+    scratch, load = Path(spark.conf.get("spark.checkpoint.dir")), all_jobs()[name]
+    staged = set(scratch.glob("*/stage-*")) | set(scratch.glob("*/temporary-*"))
+    first = load(spark, feed(1), str(tmp_path / "star"))
+    for _ in range(2):
+        both = load(spark, feed(2), str(tmp_path / "star"))
+    assert rows_of(both, column, "valid_from", "valid_to") == [
+        ("", moment(1), None),
+        ("1", moment(1), moment(2)),
+        ("2", moment(2), None),
+    ]
+    assert len(set(first.inputFiles()) & set(both.inputFiles())) == 1
+    assert set(scratch.glob("*/stage-*")) | set(scratch.glob("*/temporary-*")) == staged
+
+
+def test_compaction_keeps_what_a_load_added(spark, tmp_path):
+    loaded = load_fact_orders(spark, data_dir("sf0.001"), str(tmp_path))
+    compact_fact(spark, data_dir("sf0.001"), output_dir=str(tmp_path))
+    assert_rows(Star(spark, str(tmp_path)).facts.read(), rows_of(loaded.distinct()))

@@ -4,14 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.fact_loads import compact
 from tillstar.plans.incremental import catch_up
 from tillstar.plans.mart import CLEANED_VIEW
-from tillstar.plans.sales_job import SalesJobConfig, run_sales_job, utc_now
+from tillstar.plans.sales_job import SalesJobConfig, run_sales_job
 from tillstar.plans.star import Star
 from tillstar.quality.files import check_uploads
 from tillstar.registry import Job, all_jobs, summary
@@ -22,7 +22,7 @@ from tillstar.sources.scratch import staging_area
 from tillstar.sources.sinks import Warehouse
 from tillstar.sources.star_tables import star_table
 from tillstar.sources.table import MAX_ROWS_PER_FILE
-from tillstar.sources.watch import watch_rows
+from tillstar.sources.watch import MAX_BYTES_PER_BATCH, watch_rows
 from tillstar.streaming.ingest import Cleaner, ExportIngest
 from tillstar.streaming.line_status import LineTracker
 from tillstar.streaming.revenue import DailyRevenue, LiveMart, RegionRevenue
@@ -54,6 +54,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _sales(options: argparse.Namespace) -> None:
     """Run the batch job: CSV exports to raw table, cleaned data, monthly mart and star."""
+    if options.merge and not options.loaded_at:
+        raise SystemExit("--merge needs --loaded-at, by which a repeated run is recognised")
+    warehouse = Warehouse(
+        options.table_format,
+        dict(options.table_option),
+        options.name_option,
+        options.partition_option,
+        options.cluster_option,
+    )
     config = SalesJobConfig(
         input_path=options.input_path,
         raw_table=options.raw_table,
@@ -65,8 +74,8 @@ def _sales(options: argparse.Namespace) -> None:
         star_database=options.star_database,
         full_refresh=not options.merge,
         any_layout=options.any_layout,
-        loaded_at=options.loaded_at or utc_now(),
-        warehouse=Warehouse(options.table_format, dict(options.table_option), options.name_option),
+        loaded_at=options.loaded_at or datetime.now(timezone.utc).replace(tzinfo=None),
+        warehouse=warehouse,
     )
     _deliver(run_sales_job(_session(options), config))
 
@@ -82,7 +91,12 @@ def _load_star(options: argparse.Namespace) -> None:
     spark = _session(options)
     star = Star(spark, options.star)
     catch_up(star, spark.read.schema(FEED_SCHEMA).parquet(options.feed))
-    _deliver(star.ledger.read().orderBy("loaded_at", "table_name", ascending=[False, True]))
+    _deliver(star.sizes_per_load().orderBy("loaded_at", "table_name", ascending=[False, True]))
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Register the star's live partitions in a database of Spark's catalog, for other tools."""
+    Star(_session(options), options.star).publish(Warehouse(), options.database)
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -102,10 +116,10 @@ def _stream(options: argparse.Namespace) -> None:
     """Follow a folder of exports, raw rows or feed rows, resuming where the last run stopped."""
     spark = _session(options)
     if options.name == "ingest":
-        source = watch_lines(spark, options.input)
+        source = watch_lines(spark, options.input, options.batch_bytes or MAX_BYTES_PER_BATCH)
     else:
         schema = RAW_SCHEMA if options.name == "clean" else FEED_SCHEMA
-        source = watch_rows(spark, options.input, schema)
+        source = watch_rows(spark, options.input, schema, options.batch_bytes)
     run = StreamRun(f"{options.output}/checkpoints/{options.name}", options.interval)
     follow(source, STREAMS[options.name](spark, options.output).start, run)
 
@@ -148,10 +162,16 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 
 
 def _job_parameters(function: Job, texts: dict[str, str]) -> dict:
-    """Read each text as the type of the parameter's default; lists are separated by ``|``."""
-    readers = {int: int, date: date.fromisoformat, tuple: lambda text: text.split("|")}
+    """Read each text as the type of its parameter; lists are separated by ``|``."""
+    readers = {
+        int: int,
+        float: float,
+        date: date.fromisoformat,
+        datetime | None: datetime.fromisoformat,
+        Sequence[str]: lambda text: text.split("|"),
+    }
     optional = list(inspect.signature(function).parameters.values())[2:]
-    types = {parameter.name: type(parameter.default) for parameter in optional}
+    types = {parameter.name: parameter.annotation for parameter in optional}
     if unknown := texts.keys() - types.keys():
         known = ", ".join(types) or "none"
         raise SystemExit(f"unknown parameter {min(unknown)}; {function.__name__} has: {known}")
@@ -185,13 +205,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--mart-folder", required=True, help="Parquet folder for the monthly mart")
     add("--mart-table", required=True, help="table for the monthly mart")
     add("--star", help="folder of the star (default: beside the cleaned folder)")
-    add("--star-database", help="also copy the star's five tables into this database")
+    add("--star-database", help="also publish the star's five tables in this database")
     add("--any-layout", action="store_true", help="also load files with other columns or order")
     add("--merge", action="store_true", help="merge into the star instead of rebuilding it")
-    add("--loaded-at", type=datetime.fromisoformat, help="UTC time of the load (default: now)")
+    add("--loaded-at", type=datetime.fromisoformat, help="UTC time of the load; --merge needs it")
     add("--table-format", default="parquet", help="data source of the tables")
     add("--table-option", **assignments, help="option of that data source; may be repeated")
     add("--name-option", help="option by which the data source takes a table's name")
+    add("--partition-option", help="option by which it takes the partition column")
+    add("--cluster-option", help="option by which it takes the clustering columns")
 
     add = command("check-files", _check_files)
     add("--input-path", required=True, help="a CSV export, or a folder of them")
@@ -202,6 +224,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--feed", required=True, help="Parquet path of cleaned rows with row_id and loaded_at")
     add("--star", required=True, help="folder of the star")
 
+    add = command("publish", _publish)
+    add("--star", required=True, help="folder of the star")
+    add("--database", required=True, help="database for the five views")
+
     add = command("compact", _compact)
     add("--star", required=True, help="folder of the star")
     add("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
@@ -214,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--input", required=True, help="folder to watch")
     add("--output", required=True, help="folder of the stream's tables and checkpoint")
     add("--interval", help='keep running and look this often, such as "5 minutes"')
+    add("--batch-bytes", type=int, help="most input per micro-batch; it may split a load")
 
     add = command("sql", _sql)
     add("statement")

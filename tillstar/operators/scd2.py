@@ -43,34 +43,34 @@ class Changes:
 
     def merged_into(self, history: DataFrame) -> DataFrame:
         """All versions of the dimension after the deliveries."""
-        decided = self._decide(history)
-        return (
-            history.where("valid_to IS NOT NULL")
-            .union(decided.selectExpr(*history.columns))
-            .unionByName(self._added(decided))
-        )
+        decided = self._decisions(history)
+        return self._closed(history, decided).unionByName(self._added(decided))
 
     def write_to(self, table: Table, step: Step | None = None) -> None:
         """Merge into a table, rewriting only the partitions in which a version ends or begins."""
         if table.is_new():
             table.append(self.versions, step)
             return
-        version = [self.key, "valid_from"]
-        decided = stage(
-            self._decide(table.read())
-            .where("_continues OR valid_to IS NOT NULL")
-            .selectExpr(*version, table.partition_by, "_continues", "valid_to AS _ended_at")
-        )
-        ended, added = decided.where("_ended_at IS NOT NULL"), self._added(decided)
-        touched = table.partitions_of(ended, added)
-        stored = (
-            table.read(touched)
-            .join(ended.select(*version, "_ended_at"), version, "left")
-            .withColumn("valid_to", F.coalesce("valid_to", "_ended_at"))
-            .drop("_ended_at")
-        )
+        decided = self._decisions(table.read(), table.partition_by)
+        added = self._added(decided)
+        touched = table.partitions_of(decided.where("_ended_at IS NOT NULL"), added)
+        stored = self._closed(table.read(touched), decided)
         table.replace_partitions(touched, stored.unionByName(added), step)
 
+    def _decisions(self, history: DataFrame, *columns: str) -> DataFrame:
+        """The open versions that end or that a delivery continues, staged for several readers."""
+        decided = self._decide(history).where("_continues OR valid_to IS NOT NULL")
+        kept = [self.key, "valid_from", *columns, "_continues", "valid_to AS _ended_at"]
+        return stage(decided.selectExpr(*kept))
+
+    def _closed(self, stored: DataFrame, decided: DataFrame) -> DataFrame:
+        """Stored versions with their new ends. Those that were closed before are not joined."""
+        version = [self.key, "valid_from"]
+        ended = decided.where("_ended_at IS NOT NULL").select(*version, "_ended_at")
+        was_open = stored.where("valid_to IS NULL").join(ended, version, "left")
+        was_open = was_open.withColumn("valid_to", F.col("_ended_at")).select(stored.columns)
+        return stored.where("valid_to IS NOT NULL").union(was_open)
+
     def _added(self, decided: DataFrame) -> DataFrame:
         """The new versions, less each key's first one if a stored version continues as it."""
         continued = decided.where("_continues").selectExpr(f"{self.key} AS _continued").distinct()

@@ -1,16 +1,17 @@
 """Loading the feed into one stored dimension at a time.
 
-Input tables are never changed. Each job writes the new dimension to the star in ``output_dir``
-and returns it as read back.
+Input tables are never changed. Each job goes on from the dimension of the star in ``output_dir``,
+or from the stored one if that star has none yet, and returns it as read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import time_literal
 from tillstar.operators.dedupe import last_per_key
 from tillstar.operators.merge import upsert
 from tillstar.operators.ordered import collapse_runs
-from tillstar.operators.scd2 import load_changes, snapshot_changes
+from tillstar.operators.scd2 import Changes, load_changes, snapshot_changes
 from tillstar.plans.dimensions import (
     customer_rows,
     date_rows,
@@ -21,14 +22,16 @@ from tillstar.plans.dimensions import (
 from tillstar.plans.star import (
     CUSTOMER_SCOPE,
     PRODUCT_SCOPE,
+    load_step,
     load_time,
     output_star,
     replace_months,
     take_over,
 )
-from tillstar.registry import job
+from tillstar.registry import job, writing_job
 from tillstar.schema import PRODUCT_COLUMNS
 from tillstar.sources.inputs import read_input
+from tillstar.sources.table import Step, Table
 
 CONTACT_COLUMNS = ["last_name", "email", "phone", "zip"]
 
@@ -52,52 +55,63 @@ def contact_history(feed: DataFrame) -> DataFrame:
     )
 
 
-@job
+def _merge(
+    changes: Changes, table: Table, data_dir: str, stored: str, step: Step | None = None
+) -> DataFrame:
+    """Merge into a dimension. A new one gets the stored versions and the changes in one write."""
+    if table.is_new():
+        table.overwrite(changes.merged_into(read_input(table.spark, data_dir, stored)), step)
+    else:
+        changes.write_to(table, step)
+    return table.read()
+
+
+@writing_job
 def load_dim_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Version changed customers, and retire absent ones whose sign-up date was delivered."""
     feed = read_input(spark, data_dir, "cleaned_feed")
     changes = snapshot_changes(customer_rows(feed), "customer_id", load_time(feed), CUSTOMER_SCOPE)
-    table = output_star(spark, output_dir).customers
-    table.overwrite(changes.merged_into(read_input(spark, data_dir, "stored_customers")))
-    return table.read()
+    return _merge(changes, output_star(spark, output_dir).customers, data_dir, "stored_customers")
 
 
-@job
+@writing_job
 def scd2_customers_full_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Take the feed as a complete list of customers, retiring every one that it lacks."""
     feed = read_input(spark, data_dir, "cleaned_feed")
     changes = snapshot_changes(customer_rows(feed), "customer_id", load_time(feed))
-    table = output_star(spark, output_dir).customers
-    table.overwrite(changes.merged_into(read_input(spark, data_dir, "stored_customers")))
-    return table.read()
+    return _merge(changes, output_star(spark, output_dir).customers, data_dir, "stored_customers")
 
 
-@job
+@writing_job
 def load_dim_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Version changed items, and retire absent ones whose category was delivered."""
     feed = read_input(spark, data_dir, "cleaned_feed")
     changes = snapshot_changes(product_rows(feed), "item_id", load_time(feed), PRODUCT_SCOPE)
-    table = output_star(spark, output_dir).products
-    table.overwrite(changes.merged_into(read_input(spark, data_dir, "stored_products")))
-    return table.read()
+    return _merge(changes, output_star(spark, output_dir).products, data_dir, "stored_products")
 
 
-@job
+@writing_job
 def scd2_products_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Work a backlog of partial loads into the product dimension, keeping every version."""
-    states = states_per_load(read_input(spark, data_dir, "cleaned_feed"), PRODUCT_COLUMNS)
-    history = read_input(spark, data_dir, "stored_products")
+    """Work a backlog of partial loads into the product dimension, keeping every version.
+
+    Loads up to the newest one that an earlier replay took are skipped.
+    """
+    feed = read_input(spark, data_dir, "cleaned_feed")
     table = output_star(spark, output_dir).products
-    table.overwrite(load_changes(states, "item_id").merged_into(history))
-    return table.read()
+    times = sorted(row.loaded_at for row in feed.select("loaded_at").distinct().collect())
+    pending = [time for time in times if not table.has(load_step(time, "replay"))]
+    backlog = feed.where(F.col("loaded_at") >= time_literal(min(pending, default=None)))
+    changes = load_changes(states_per_load(backlog, PRODUCT_COLUMNS), "item_id")
+    step = load_step(times[-1], "replay") if times else None
+    return _merge(changes, table, data_dir, "stored_products", step)
 
 
 @job
@@ -106,7 +120,7 @@ def rebuild_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return contact_history(read_input(spark, data_dir, "cleaned_feed"))
 
 
-@job
+@writing_job
 def load_dim_location(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -116,7 +130,7 @@ def load_dim_location(
     return table.read()
 
 
-@job
+@writing_job
 def load_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's days into the date dimension, replacing the months that they name."""
     feed = read_input(spark, data_dir, "cleaned_feed")
@@ -125,7 +139,7 @@ def load_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return table.read()
 
 
-@job
+@writing_job
 def upsert_date_by_key(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

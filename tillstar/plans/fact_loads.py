@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillstar.operators.dedupe import first_per_key, last_per_key
 from tillstar.operators.merge import append_missing, upsert
 from tillstar.plans.dimensions import fact_rows
-from tillstar.plans.star import output_star, take_over
-from tillstar.registry import job
+from tillstar.plans.star import output_star, present_rows, take_over
+from tillstar.registry import writing_job
 from tillstar.schema import FACT_COLUMNS, LINE_KEY
 from tillstar.sources.inputs import read_input
 from tillstar.sources.scratch import output_folder
@@ -63,7 +63,7 @@ def compact(stored: DataFrame, target: Table) -> DataFrame:
     return before.join(after, "month")
 
 
-@job
+@writing_job
 def load_fact_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -73,7 +73,7 @@ def load_fact_orders(
     return facts.read()
 
 
-@job
+@writing_job
 def append_fact_idempotent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -83,7 +83,7 @@ def append_fact_idempotent(
     return facts.read()
 
 
-@job
+@writing_job
 def upsert_fact_partitions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -93,7 +93,7 @@ def upsert_fact_partitions(
     return facts.read()
 
 
-@job
+@writing_job
 def compact_fact(
     spark: SparkSession,
     data_dir: str,
@@ -102,4 +102,4 @@ def compact_fact(
 ) -> DataFrame:
     """Rewrite the fact table without exact repeats and report what changed in each month."""
     target = star_table(spark, output_folder(spark, output_dir), "fact_orders", max_rows_per_file)
-    return compact(read_input(spark, data_dir, "stored_orders"), target)
+    return compact(present_rows(target, data_dir, "stored_orders"), target)

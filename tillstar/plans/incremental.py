@@ -18,7 +18,7 @@ from tillstar.operators.dedupe import first_per_key
 from tillstar.operators.scd2 import open_end
 from tillstar.plans.dimensions import date_lifetimes
 from tillstar.plans.star import Star, load_step, stored_star
-from tillstar.registry import job
+from tillstar.registry import writing_job
 from tillstar.schema import VALIDITY
 from tillstar.sources.inputs import read_input
 from tillstar.sources.table import Step, Table
@@ -103,11 +103,11 @@ def _sizes_after_each(star: Star, loads: DataFrame, times: list[datetime]) -> Da
     )
 
 
-@job
+@writing_job
 def star_incremental_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the feed's loads to the stored star and give each table's size after each load."""
     star = stored_star(spark, data_dir, output_dir)
     catch_up(star, read_input(spark, data_dir, "cleaned_feed"))
-    return star.ledger.read()
+    return star.sizes_per_load()

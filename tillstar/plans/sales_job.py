@@ -6,30 +6,27 @@ it again: outputs are overwritten, and a merge into the star happens once per ``
 """
 
 import logging
-from dataclasses import dataclass, field, replace
-from datetime import datetime, timezone
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.dates import time_literal
 from tillstar.plans.cleaning import publish_cleaned
 from tillstar.plans.ingest import ingest_any_layout, ingest_standard, restored_uploads
 from tillstar.plans.mart import CLEANED_VIEW, publish_mart
 from tillstar.plans.star import Star, load_step, stored_star
-from tillstar.registry import job
+from tillstar.registry import writing_job
 from tillstar.schema import RAW_COLUMNS
+from tillstar.sources.inputs import read_input
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.sinks import Warehouse, scratch_database
 
 log = logging.getLogger(__name__)
 
 
-def utc_now() -> datetime:
-    """The present moment as the zone-less UTC time that the tables store."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
-
-
 @dataclass(frozen=True)
 class SalesJobConfig:
     """Where a run reads and writes.
@@ -37,6 +34,7 @@ class SalesJobConfig:
     The star goes beside the cleaned folder unless placed, and with a ``star_database`` into the
     warehouse as well. Without ``full_refresh`` it keeps its history and takes the run as a load.
     With ``any_layout``, files are read by their own headers instead of being set aside.
+    ``loaded_at`` names the load, so a repeated run must be given the same time.
     """
 
     input_path: str
@@ -45,12 +43,12 @@ class SalesJobConfig:
     cleaned_table: str
     mart_folder: str
     mart_table: str
+    loaded_at: datetime
     star_folder: str | None = None
     star_database: str | None = None
     full_refresh: bool = True
     any_layout: bool = False
     warehouse: Warehouse = Warehouse()
-    loaded_at: datetime = field(default_factory=utc_now)
 
     @property
     def star_path(self) -> str:
@@ -68,11 +66,10 @@ def run_sales_job(spark: SparkSession, config: SalesJobConfig) -> DataFrame:
     star = Star(spark, config.star_path)
     loaded_at, step = time_literal(config.loaded_at), load_step(config.loaded_at, "exports")
     if config.full_refresh:
-        star.rebuild(cleaned, loaded_at)
+        star.rebuild(cleaned, loaded_at, step)
     elif star.facts.has(step):
         log.warning("the star is left alone: it has a load of %s or later", config.loaded_at)
     else:
-        log.info("merging the load of %s; give a repeated run the same time", config.loaded_at)
         star.merge(cleaned.withColumn("loaded_at", loaded_at), step)
     if config.star_database:
         star.publish(warehouse, config.star_database)
@@ -97,10 +94,15 @@ def _summary(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _archive_config(
-    spark: SparkSession, data_dir: str, output_dir: str | None, database: str | None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    database: str | None,
+    loaded_at: datetime | None = None,
 ) -> SalesJobConfig:
     """A run on the archived exports that keeps its outputs in one folder and one database."""
     root, database = output_folder(spark, output_dir), database or scratch_database(spark)
+    last_upload = read_input(spark, data_dir, "export_lines").agg(F.max("uploaded_at"))
     return SalesJobConfig(
         input_path=restored_uploads(spark, data_dir),
         raw_table=f"{database}.raw_sales",
@@ -108,11 +110,12 @@ def _archive_config(
         cleaned_table=f"{database}.cleaned_sales",
         mart_folder=f"{root}/monthly_mart",
         mart_table=f"{database}.monthly_mart",
+        loaded_at=loaded_at or last_upload.first()[0] or datetime.min,
         star_folder=root,
     )
 
 
-@job
+@writing_job
 def sales_job_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -120,11 +123,18 @@ def sales_job_end_to_end(
     return run_sales_job(spark, _archive_config(spark, data_dir, output_dir, database))
 
 
-@job
+@writing_job
 def sales_job_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
-    """Run the whole batch job as one more load of the stored star, keeping its history."""
+    """Run the whole batch job as one more load of the stored star, keeping its history.
+
+    The load's time is by default that of the last upload, so the same exports are merged once.
+    """
     star = stored_star(spark, data_dir, output_dir)
-    config = _archive_config(spark, data_dir, star.path, database)
+    config = _archive_config(spark, data_dir, star.path, database, loaded_at)
     return run_sales_job(spark, replace(config, full_refresh=False))

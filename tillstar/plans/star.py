@@ -24,7 +24,7 @@ from tillstar.plans.dimensions import (
     states_per_load,
     with_signup_month,
 )
-from tillstar.registry import job
+from tillstar.registry import writing_job
 from tillstar.sources.inputs import STORED_TABLES, read_input
 from tillstar.sources.scratch import output_folder, stage, staging_area
 from tillstar.sources.sinks import Warehouse
@@ -56,16 +56,21 @@ class Star:
         self.facts = self.tables["fact_orders"]
         self.ledger = Table(spark, f"{path}/applied_loads", _LEDGER_SCHEMA)
 
-    def rebuild(self, cleaned: DataFrame, at: Column) -> None:
-        """Discard all history and build the star from cleaned rows, with versions from ``at``."""
+    def rebuild(self, cleaned: DataFrame, at: Column, step: Step | None = None) -> None:
+        """Build the star afresh from cleaned rows, with versions from ``at``.
+
+        All history goes, and with it the ledger and each table's memory of the loads it took.
+        """
         opened = {"valid_from": at, "valid_to": open_end()}
         self.write_in_order(
-            lambda: self.customers.overwrite(customer_rows(cleaned).withColumns(opened)),
-            lambda: self.products.overwrite(product_rows(cleaned).withColumns(opened)),
-            lambda: self.locations.overwrite(location_rows(cleaned)),
-            lambda: self.dates.overwrite(date_rows(cleaned)),
-            then=lambda: self.facts.overwrite(fact_rows(cleaned)),
+            lambda: self.customers.restart(customer_rows(cleaned).withColumns(opened), step),
+            lambda: self.products.restart(product_rows(cleaned).withColumns(opened), step),
+            lambda: self.locations.restart(location_rows(cleaned), step),
+            lambda: self.dates.restart(date_rows(cleaned), step),
+            then=lambda: self.facts.restart(fact_rows(cleaned), step),
         )
+        if not self.ledger.is_new():
+            self.ledger.restart(self.ledger.read().limit(0))
 
     def merge(self, loads: DataFrame, step: Step | None = None) -> None:
         """Take in cleaned rows, one ``loaded_at`` after the other, each table by its own rule.
@@ -114,9 +119,13 @@ class Star:
             table.read().createOrReplaceTempView(name)
 
     def publish(self, warehouse: Warehouse, database: str) -> None:
-        """Copy the five tables into a warehouse's database, the fact last."""
+        """Bring the five tables up to date in a warehouse's database, the fact last."""
         for name, table in self.tables.items():
-            warehouse.overwrite(table.read(), f"{database}.{name}")
+            warehouse.publish(table, f"{database}.{name}")
+
+    def sizes_per_load(self) -> DataFrame:
+        """Each table's size after each load that was applied since the last rebuild."""
+        return self.ledger.read().where("table_name IS NOT NULL")
 
     def live_rows_per_partition(self) -> DataFrame:
         """For each table and partition, the number of rows that are not closed versions."""
@@ -170,6 +179,11 @@ def take_over(star: Star, data_dir: str, stored: str) -> Table:
     return table
 
 
+def present_rows(table: Table, data_dir: str, stored: str) -> DataFrame:
+    """The rows of an output table or, while it is new, those of the stored input table."""
+    return read_input(table.spark, data_dir, stored) if table.is_new() else table.read()
+
+
 def stored_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Star:
     """The star in a job's output folder, which starts as a copy of the stored one."""
     star = output_star(spark, output_dir)
@@ -178,7 +192,7 @@ def stored_star(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return star
 
 
-@job
+@writing_job
 def star_full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
