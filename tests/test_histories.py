@@ -5,11 +5,11 @@ from datetime import date, datetime, time, timedelta
 
 import pytest
 
-from tests.support import assert_rows, literal, moment
+from tests.support import assert_rows, literal, moment, rows_of
 from tillstar.functions.dates import time_literal
+from tillstar.operators.overlaps import without_overlaps
 from tillstar.operators.scd2 import load_changes, snapshot_changes
 from tillstar.operators.versions import lookup_as_of
-from tillstar.plans.repairs import without_overlaps
 from tillstar.quality.star import audit_history
 from tillstar.sources.table import Table
 
@@ -91,6 +91,44 @@ def test_a_repaired_history_passes_the_audit(spark):
     assert audit_history(without_overlaps(history, "id"), "id").isEmpty()
 
 
+def test_a_version_resumes_when_the_ones_inside_it_end(spark):
+    def versions(*periods: tuple) -> list[tuple]:
+        return [(key, name, "", moment(at), to and moment(to)) for key, name, at, to in periods]
+
+    nested = [(1, "outer", 1, 9), (1, "middle", 2, 7), (1, "inner", 3, 4), (1, "never", 5, 5)]
+    interrupted = [(505289, "old", 1, 2), (505289, "current", 2, None), (505289, "short", 23, 25)]
+    assert_rows(
+        without_overlaps(literal(spark, versions(*nested, *interrupted), HISTORY), "id"),
+        versions(
+            (1, "outer", 1, 2),
+            (1, "middle", 2, 3),
+            (1, "inner", 3, 4),
+            (1, "middle", 4, 7),
+            (1, "outer", 7, 9),
+            (505289, "old", 1, 2),
+            (505289, "current", 2, 23),
+            (505289, "short", 23, 25),
+            (505289, "current", 25, None),
+        ),
+    )
+
+
+def test_a_repair_changes_no_attribute_at_any_time(spark, any_size):
+    chance, hours = random.Random(5), [moment(1) + timedelta(hours=n) for n in range(400)]
+    starts = {(key, chance.randrange(2, 300)) for key in [0] * 100 + [*range(20)] * 5}
+    history = [
+        (key, str(at), "", hours[at], hours[at + chance.randint(-2, 60)] if at % 9 else None)
+        for key, at in sorted(starts)
+    ]
+    repaired = rows_of(without_overlaps(literal(spark, history, HISTORY), "id"))
+    for at in hours:
+        before, after = (
+            [row[:2] for row in rows if row[3] <= at < (row[4] or at.max)]
+            for rows in (history, repaired)
+        )
+        assert after == list(dict(before).items())
+
+
 def test_each_day_gets_the_latest_version_in_force(spark, any_size):
     chance = random.Random(3)
 

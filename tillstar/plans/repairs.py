@@ -1,55 +1,42 @@
 """Mending what the checks on the stored star find: overlapping versions and missing days."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.operators.merge import append_missing
-from tillstar.operators.ordered import scan_in_order
+from tillstar.operators.overlaps import without_overlaps
 from tillstar.plans.dimensions import date_rows
-from tillstar.plans.star import output_star, take_over
-from tillstar.registry import job
-from tillstar.sources.inputs import read_input
+from tillstar.plans.star import output_star, present_rows, take_over
+from tillstar.registry import writing_job
 
 
-def without_overlaps(history: DataFrame, key: str) -> DataFrame:
-    """End every version no later than the next one begins, and drop those never in force.
-
-    A plain join on key and period then meets at most one version, so tools that know nothing
-    of overlaps stop counting fact rows twice. Gaps stay, since they may be real retirements.
-    """
-    versions = history.where("valid_to IS NULL OR valid_from < valid_to")
-    newest_first = versions.withColumn("_age", F.expr("TIMESTAMP_NTZ '1970-01-01' - valid_from"))
-    followed = scan_in_order(newest_first, [key], ["_age"], previous={"_next": F.col("valid_from")})
-    return followed.withColumn("valid_to", F.least("valid_to", "_next")).select(history.columns)
-
-
-@job
+@writing_job
 def repair_customer_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the customer dimension so that no two versions of a customer overlap."""
-    history = read_input(spark, data_dir, "stored_customers")
     table = output_star(spark, output_dir).customers
+    history = present_rows(table, data_dir, "stored_customers")
     table.overwrite(without_overlaps(history, "customer_id"))
     return table.read()
 
 
-@job
+@writing_job
 def repair_product_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the product dimension so that no two versions of an item overlap."""
-    history = read_input(spark, data_dir, "stored_products")
     table = output_star(spark, output_dir).products
+    history = present_rows(table, data_dir, "stored_products")
     table.overwrite(without_overlaps(history, "item_id"))
     return table.read()
 
 
-@job
+@writing_job
 def repair_missing_dates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add to the date dimension every day that the fact table uses but the dimension lacks."""
-    table = take_over(output_star(spark, output_dir), data_dir, "stored_dates")
-    append_missing(table, date_rows(read_input(spark, data_dir, "stored_orders")), ["date"])
+    star = output_star(spark, output_dir)
+    table = take_over(star, data_dir, "stored_dates")
+    append_missing(table, date_rows(present_rows(star.facts, data_dir, "stored_orders")), ["date"])
     return table.read()

@@ -1,5 +1,2 @@
-SELECT * REPLACE (
-    least(valid_to, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from)) AS valid_to
-)
-FROM stored_customers
-WHERE valid_to IS NULL OR valid_from < valid_to
+WITH history AS (SELECT *, customer_id AS version_key FROM stored_customers)
+FROM (${plans.uninterrupted_periods})

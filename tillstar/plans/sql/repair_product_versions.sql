@@ -1,5 +1,2 @@
-SELECT * REPLACE (
-    least(valid_to, lead(valid_from) OVER (PARTITION BY item_id ORDER BY valid_from)) AS valid_to
-)
-FROM stored_products
-WHERE valid_to IS NULL OR valid_from < valid_to
+WITH history AS (SELECT *, item_id AS version_key FROM stored_products)
+FROM (${plans.uninterrupted_periods})
