@@ -4,9 +4,10 @@ import gzip
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of, write_tables
 from tillstar.plans.ingest import ingest_any_layout, ingest_standard
 from tillstar.quality.files import check_files
+from tillstar.registry import all_jobs
 from tillstar.schema import STANDARD_HEADER
 from tillstar.sources import replay
 from tillstar.sources.exports import open_exports, read_lines
@@ -33,7 +34,8 @@ def test_files_with_another_header_are_set_aside_and_reported(
     for _ in range(2):
         raw = ingest_standard(spark, str(tmp_path), table)
     assert rows_of(raw, "order_id", "order_date", "status") == [("007", None, 'a, "b"')]
-    assert "set aside turned.csv" in caplog.text
+    assert rows_of(spark.table(f"{table}_set_aside")) == [("turned.csv", "status,order_id")]
+    assert "files set aside for their header: 1" in caplog.text
 
 
 def test_windows_line_ends_byte_order_marks_and_gzip_are_understood(spark, tmp_path, table):
@@ -60,12 +62,31 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     assert numbered == [("long.csv", number, str(number)) for number in range(1, 3000)]
 
 
-def test_headers_are_still_left_out_after_the_cached_lines_are_lost(spark, tmp_path):
+def test_headers_are_left_out_without_caching_or_numbering_the_lines(spark, tmp_path):
     for order in range(20):
         (tmp_path / f"{order}.csv").write_text(f"{HEADER}\n\n{order:02d}\n")
     with open_exports(read_lines(spark, str(tmp_path))) as exports:
-        exports.lines.unpersist(blocking=True)
+        plan = plan_of(exports.standard_rows())
         assert rows_of(exports.standard_rows(), "order_id") == [(f"{n:02d}",) for n in range(20)]
+    assert not any(step in plan for step in ("InMemoryTable", "monotonically", ") Exchange"))
+
+
+@pytest.mark.parametrize("header", ["order_id,status", "status,order_id"])
+def test_data_lines_that_repeat_a_deviating_header_stay(spark, tmp_path, table, header):
+    (tmp_path / "a.csv").write_text("\n".join([header, header, "1,1", header]))
+    raw = ingest_any_layout(spark, str(tmp_path), table)
+    assert rows_of(raw, "order_id") == [("1",), ("order_id",), ("order_id",)]
+
+
+def test_a_line_of_100000_fields_loads_its_first_36(spark, tmp_path):
+    fields = tuple(map(str, range(100_000)))
+    texts = enumerate([HEADER, ",".join(fields)], 1)
+    lines = [{"file_name": "a.csv", "line_no": n, "line_text": text} for n, text in texts]
+    folder, jobs = write_tables(tmp_path, export_lines=lines), all_jobs()
+    assert rows_of(jobs["ingest_raw_csv"](spark, folder)) == [fields[:36]]
+    assert rows_of(jobs["ingest_csv_by_header"](spark, folder)) == [("a.csv", *fields[:36], None)]
+    assert rows_of(jobs["stream_csv_ingest"](spark, folder)) == [("a.csv", 1, 0, 1)]
+    assert ("raw_table", 1, None) in rows_of(jobs["sales_job_end_to_end"](spark, folder))
 
 
 def test_each_file_is_mapped_by_its_own_header(spark, tmp_path, table, any_size):

@@ -1,7 +1,8 @@
 """The exports' CSV dialect, applied to one line of text.
 
 Commas separate fields. A field in double quotes may hold commas and doubled quotes, and an
-unclosed quote runs to the end of the line. Backslashes are ordinary characters.
+unclosed quote runs to the end of the line. Text after a closing quote belongs to the field.
+Backslashes are ordinary characters. A line may have any number of fields.
 """
 
 from pyspark.sql import Column
@@ -9,20 +10,6 @@ from pyspark.sql import functions as F
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?>"{_INSIDE_QUOTES}"?)?+[^,]*+'
-_ENDS_UNCLOSED = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
-
-
-def parse_line(column: str, names: list[str]) -> Column:
-    """A struct of text fields by position; empty and missing ones are null, surplus ones go.
-
-    Spark's parser takes the opening quote for data when a line is cut right after it, so such
-    a line is closed before it is parsed.
-    """
-    line = F.expr(
-        f"""if(endswith(`{column}`, '"') AND `{column}` RLIKE r'{_ENDS_UNCLOSED}',
-               `{column}` || '"', `{column}`)"""
-    )
-    return F.from_csv(line, ", ".join(f"`{name}` STRING" for name in names), {"escape": '"'})
 
 
 def split_line(column: str) -> Column:
@@ -36,6 +23,11 @@ def split_line(column: str) -> Column:
     )
 
 
+def field_at(fields: str, place: int | str) -> str:
+    """SQL for one field of a split line, counted from 0; null if it is empty or missing."""
+    return f"nullif(get({fields}, {place}), '')"
+
+
 def count_fields(column: str) -> Column:
     """The number of fields in a line, empty ones included."""
     unquoted = f"""regexp_replace(',' || `{column}`, r',"{_INSIDE_QUOTES}', ',')"""

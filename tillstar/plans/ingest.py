@@ -4,11 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.registry import job
+from tillstar.registry import writing_job
 from tillstar.sources.exports import open_exports, read_lines
 from tillstar.sources.inputs import read_input
 from tillstar.sources.replay import restore_exports
-from tillstar.sources.scratch import scratch_path
+from tillstar.sources.scratch import staging_path
 from tillstar.sources.sinks import Warehouse, scratch_database
 
 log = logging.getLogger(__name__)
@@ -19,13 +19,12 @@ def ingest_standard(
 ) -> DataFrame:
     """Overwrite the raw table with the files that have the standard header, and read it back.
 
-    Every other file is set aside with a warning, since loading it by position would put its
-    values in the wrong columns.
+    Every other file is set aside, since loading it by position would put its values in the wrong
+    columns. The table ``<table>_set_aside`` lists these files with their headers.
     """
     with open_exports(read_lines(spark, input_path)) as exports:
-        for file_name, header in exports.set_aside().toLocalIterator():
-            log.warning("set aside %s: its header is not the standard one", file_name)
-            log.debug("header of %s: %s", file_name, header)
+        if count := warehouse.overwrite(exports.set_aside(), f"{table}_set_aside").count():
+            log.warning("files set aside for their header: %d, see %s_set_aside", count, table)
         return warehouse.overwrite(exports.standard_rows().drop("file_name"), table)
 
 
@@ -40,17 +39,17 @@ def ingest_any_layout(
 def restored_uploads(spark: SparkSession, data_dir: str) -> str:
     """A folder with the CSV files that are archived in ``export_lines``."""
     archive = read_input(spark, data_dir, "export_lines")
-    return restore_exports(archive, scratch_path(spark, "uploads"))
+    return restore_exports(archive, staging_path(spark, "uploads"))
 
 
-@job
+@writing_job
 def ingest_raw_csv(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load the exports that have the standard header into the raw table."""
     table = f"{database or scratch_database(spark)}.raw_sales"
     return ingest_standard(spark, restored_uploads(spark, data_dir), table)
 
 
-@job
+@writing_job
 def ingest_csv_by_header(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:

@@ -4,19 +4,19 @@ Spark's CSV source applies one layout to a whole folder and silently shifts the
 file that differs. So the files are read as splittable text, each file's first line is looked
 up, and only then are the lines parsed under the declared schema.
 
-Lines are joined only to one id per file and to the files that deviate from the standard. Both
-stay small enough to broadcast far longer than a list of all files, so the text is not shuffled.
+The text is neither cached nor shuffled. A first pass keeps each file's header and counts the
+lines that begin like one. The second drops all such lines by a plain filter, and joins only to
+the files that deviate from the standard. The rare data lines among them come back from the counts.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import parse_line, split_line
+from tillstar.functions.csv_text import field_at, split_line
 from tillstar.functions.text import is_blank
 from tillstar.operators.skew import lookup, measured
 from tillstar.schema import RAW_COLUMNS, STANDARD_HEADER
@@ -32,6 +32,9 @@ PARTS_SUFFIX = ".parts"
 
 STANDARD_NAMES = "array(" + ", ".join(f"'{name.lower()}'" for name in STANDARD_HEADER) + ")"
 
+# True of every spelling of the standard header, and of most that deviate from it.
+_LIKE_A_HEADER = f"""startswith(lower(replace(left(line_text, 16), '"')), '{STANDARD_HEADER[0]}')"""
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, or of all files below a folder."""
@@ -68,6 +71,7 @@ class Exports:
 
     lines: DataFrame
     headers: DataFrame
+    lookalikes: DataFrame
 
     def set_aside(self) -> DataFrame:
         """Name and header of the files that ``standard_rows`` leaves out."""
@@ -75,23 +79,25 @@ class Exports:
 
     def numbered_lines(self) -> DataFrame:
         """Every line as ``file_name``, ``line_no`` from 1 and ``line_text``, headers included."""
+        lines = stage(self.lines.withColumn("line_id", F.monotonically_increasing_id()))
         split = ["file_path", "split_start"]
         lines_before = "sum(size) OVER (PARTITION BY file_path ORDER BY split_start) - size"
         shifts = stage(
-            self.lines.groupBy(*split)
+            lines.groupBy(*split)
             .agg(F.expr("min(line_id) AS first_id"), F.expr("count(*) AS size"))
             .selectExpr(*split, f"{lines_before} + 1 - first_id AS shift")
             .withColumn("file_name", _file_name())
         )
-        located = lookup(self.lines, shifts, split)
+        located = lookup(lines, shifts, split)
         return located.selectExpr("file_name", "line_id + shift AS line_no", "line_text")
 
     def standard_rows(self) -> DataFrame:
         """``file_name`` and the raw columns, from the files with the standard header."""
         deviating = measured(self.headers.where("NOT header_ok").select("file_path"))
-        lines = lookup(self._data_lines(), deviating, ["file_path"], "anti")
-        parsed = lines.select("file_name", parse_line("line_text", RAW_COLUMNS).alias("fields"))
-        return parsed.select("file_name", "fields.*")
+        lines = self._data_lines(self.lines)
+        lines = lookup(lines, deviating, ["file_path"], "anti", keys_from=self.lines)
+        columns = (f"{field_at('fields', at)} AS {name}" for at, name in enumerate(RAW_COLUMNS))
+        return lines.withColumn("fields", split_line("line_text")).selectExpr("file_name", *columns)
 
     def rows_by_header(self) -> DataFrame:
         """``file_name``, the raw columns and ``extra_fields``, from files of any layout.
@@ -107,51 +113,63 @@ class Exports:
                 transform(spelling, (name, place) -> named_struct('name', name, 'at', place)),
                 extra -> NOT array_contains({STANDARD_NAMES}, names[extra.at])) AS extras""",
         )
-        widest = self.headers.agg(F.max(F.size("names"))).first()[0] or 1
-        slots = [f"field_{place}" for place in range(widest)]
-        places = f"coalesce(places, sequence(0, {len(RAW_COLUMNS) - 1})) AS places"
+        places = F.expr(f"coalesce(places, sequence(0, {len(RAW_COLUMNS) - 1}))")
+        columns = (field_at("fields", f"places[{at}]") for at in range(len(RAW_COLUMNS)))
+        extra = f"extra.name || '=' || {field_at('fields', 'extra.at')}"
+        lines = self._data_lines(self._without_unlike_headers())
         return (
-            lookup(self._data_lines(), measured(deviating), ["file_path"])
+            lookup(lines, measured(deviating), ["file_path"], keys_from=self.lines)
             .where("lost IS NOT TRUE")
-            .withColumn("parsed", parse_line("line_text", slots))
-            .selectExpr("file_name", places, "extras", "array(parsed.*) AS fields")
+            .withColumns({"fields": split_line("line_text"), "places": places})
             .selectExpr(
                 "file_name",
-                *(f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(RAW_COLUMNS)),
-                """nullif(array_join(
-                    transform(extras, extra -> extra.name || '=' || fields[extra.at]), '|'), '')
-                   AS extra_fields""",
+                *columns,
+                f"nullif(array_join(transform(extras, extra -> {extra}), '|'), '')",
             )
+            .toDF("file_name", *RAW_COLUMNS, "extra_fields")
         )
 
-    def _data_lines(self) -> DataFrame:
-        header_ids = measured(self.headers.selectExpr("header_id AS line_id"))
-        lines = lookup(self.lines, header_ids, ["line_id"], "anti").where(~is_blank("line_text"))
-        return lines.withColumn("file_name", _file_name())
+    def _data_lines(self, lines: DataFrame) -> DataFrame:
+        """The lines that are not blank, less the headers that look like one."""
+        plain = lines.where(f"NOT {_LIKE_A_HEADER}").select("file_path", "line_text")
+        data = plain.union(_repeated(self.lookalikes)).where(~is_blank("line_text"))
+        return data.withColumn("file_name", _file_name())
+
+    def _without_unlike_headers(self) -> DataFrame:
+        """The lines less the headers that do not look like one, whose repeats take a pass more."""
+        key = ["file_path", "line_text"]
+        unlike = self.headers.select("file_path", "header").toDF(*key).where(f"NOT {_LIKE_A_HEADER}")
+        if unlike.isEmpty():
+            return self.lines
+        unlike, lines = measured(unlike), self.lines.select(*key)
+        repeats = lookup(lines, unlike, key, "semi").groupBy(*key).agg(F.expr("count(*) - 1 times"))
+        return lookup(lines, unlike, key, "anti").union(_repeated(repeats))
 
 
 @contextmanager
 def open_exports(lines: DataFrame) -> Iterator[Exports]:
-    """Find the header of each file in ``read_lines`` or a micro-batch of ``watch_lines``.
-
-    The lines stay on the executors' disks until the block ends. Storage is then read only
-    once, and a lost partition is rebuilt from the same splits, with the same line ids.
-    """
-    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    numbered.persist(StorageLevel.DISK_ONLY)
-    try:
-        first_lines = (
-            numbered.where("split_start = 0")
-            .groupBy("file_path")
-            .agg(
-                F.expr("min(line_id) AS header_id"), F.expr("min_by(line_text, line_id) AS header")
-            )
-            .withColumn("file_name", _file_name())
+    """Find the header of each file in ``read_lines`` or a micro-batch of ``watch_lines``."""
+    early_line = "if(split_start = 0, struct(monotonically_increasing_id(), line_text), NULL)"
+    lookalike = f"if({_LIKE_A_HEADER}, line_text, NULL)"
+    tallies = (
+        lines.selectExpr("file_path", f"{lookalike} AS line_text", f"{early_line} AS line")
+        .groupBy("file_path", "line_text")
+        .agg(F.min("line").alias("first"), F.count("*").alias("lines"))
+        .selectExpr("*", "(first = min(first) OVER (PARTITION BY file_path)) IS TRUE AS heads")
+    )
+    with staging_area(lines.sparkSession), tasks_by_size(lines.sparkSession):
+        tallies = stage(tallies.where("heads OR line_text IS NOT NULL"))
+        headers = tallies.where("heads").select(
+            "file_path", F.col("first.line_text").alias("header"), _file_name().alias("file_name")
         )
-        with staging_area(lines.sparkSession), tasks_by_size(lines.sparkSession):
-            yield Exports(numbered, stage(describe_headers(first_lines)))
-    finally:
-        numbered.unpersist()
+        lookalikes = tallies.selectExpr("file_path", "line_text", "lines - int(heads) AS times")
+        yield Exports(lines, describe_headers(headers), lookalikes.where("line_text IS NOT NULL"))
+
+
+def _repeated(lines: DataFrame) -> DataFrame:
+    """Each line of a file as many ``times`` as stated."""
+    copies = lines.where("times > 0").withColumn("copy", F.expr("explode(sequence(1, times))"))
+    return copies.select("file_path", "line_text")
 
 
 def _file_name() -> Column:
