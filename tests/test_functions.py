@@ -12,9 +12,9 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, literal
-from tillstar.functions.csv_text import count_fields, parse_line, split_line
+from tillstar.functions.csv_text import count_fields, field_at, split_line
 from tillstar.functions.dates import next_midnight, next_month_start, utc_midnight
-from tillstar.functions.numbers import exact_sum, mean_to_cents, to_cents
+from tillstar.functions.numbers import amount, exact_sum, mean_to_cents, to_cents
 from tillstar.functions.parsing import parse_bigint, parse_date, parse_double
 from tillstar.functions.text import is_blank, tidy, token
 
@@ -76,13 +76,16 @@ def test_tokens_are_salted_hashes_of_non_empty_values(spark):
 def test_csv_lines_split_like_the_standard_library_even_when_cut_short(spark):
     chance = random.Random(0)
     fields = ["", "a", " b ", "c\\", '""', '"d,e"', '"f ""g"" "', '""""', '"\\"', 'h"i', "#", "📦"]
+    fields.append('"j"k')
     whole = [",".join(chance.choices(fields, k=chance.randint(1, 4))) for _ in range(300)]
     lines = {line[:end] for line in whole for end in range(1, len(line) + 1)}
     expected = {line: next(csv.reader([line])) for line in lines}
     assert evaluate(spark, split_line("x"), lines) == expected
     assert evaluate(spark, count_fields("x"), lines) == {x: len(y) for x, y in expected.items()}
     first_three = {x: tuple(f or None for f in [*y, "", ""][:3]) for x, y in expected.items()}
-    assert evaluate(spark, parse_line("x", ["a", "b", "c"]), lines) == first_three
+    split = literal(spark, zip(lines), "x string").withColumn("fields", split_line("x"))
+    by_place = F.struct(*(F.expr(field_at("fields", place)) for place in range(3)))
+    assert dict(split.select("x", by_place).collect()) == first_three
 
 
 def test_amounts_are_rounded_once_after_summing(spark):
@@ -94,7 +97,8 @@ def test_means_round_halves_away_from_zero_and_nothing_else(spark):
     totals = [Decimal(text) for text in ("3.015", "-3.015", "3.01499999", "-3.01499999", "0")]
     cents = {x: math.floor(abs(Fraction(x)) / 3 * 100 + Fraction(1, 2)) for x in totals}
     rows = literal(spark, [(x, 3) for x in totals], "x decimal(38,8), n bigint")
-    means = dict(rows.select("x", mean_to_cents("x", "n")).collect())
+    rows = rows.withColumn("total", amount(F.col("x"), F.lit(0.0)))
+    means = dict(rows.select("x", mean_to_cents("total", "n")).collect())
     assert means == {x: math.copysign(cents[x], x) / 100 for x in totals}
 
 

@@ -2,37 +2,69 @@
 
 A sum of doubles depends on the order of its rows. Wherever a total is rounded, ranked or
 compared, amounts are summed as decimals so that every run gives the same answer.
+
+Decimals are finite, so an *amount* is a struct of three fields. ``exact`` is the decimal sum of
+ordinary values, ``outsized`` the double sum of those too large for that, and ``value`` both
+together as a double. Amounts sort by value, and equal values by their exact part.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,8)"
+AMOUNT = f"struct<value: double, exact: {MONEY}, outsized: double>"
+
+# A trillion values below this size still add up within MONEY.
+_OUTSIZED = 1e18
+# Narrow enough that Spark keeps the scale when a few values are added or subtracted.
+_ORDINARY = "decimal(28,8)"
+
+
+def amount(exact: Column, outsized: Column) -> Column:
+    """The amount with these two parts."""
+    value = exact.cast("double") + outsized
+    return F.struct(
+        value.alias("value"), exact.cast(MONEY).alias("exact"), outsized.alias("outsized")
+    )
 
 
-def exact(column: str) -> Column:
-    """An amount as a decimal of scale 8; null if it is not finite or has over 30 digits."""
-    return F.expr(f"try_cast(`{column}` AS {MONEY})")
+def as_amount(*terms: Column) -> Column:
+    """The sum of a row's numbers as an amount, with null fields unless they are all finite."""
+    ordinary = [F.when(F.abs(term) < _OUTSIZED, term).otherwise(0) for term in terms]
+    exact = sum(F.when(_is_finite(t), part).cast(_ORDINARY) for t, part in zip(terms, ordinary))
+    outsized = sum(F.when(_is_finite(t), t - part) for t, part in zip(terms, ordinary))
+    return amount(exact, outsized.cast("double"))
+
+
+def add_up(amounts: Column, over: WindowSpec | None = None) -> Column:
+    """The sum of amounts in a group or a window, whatever the order of the rows."""
+    sums = (F.sum(amounts[part]) for part in ("exact", "outsized"))
+    return amount(*(total if over is None else total.over(over) for total in sums))
 
 
 def exact_sum(column: str) -> Column:
-    """The sum of amounts, whatever the order of the rows."""
-    return F.sum(exact(column))
+    """The sum of a column's finite numbers, as an amount."""
+    return add_up(as_amount(F.col(column)))
 
 
-def to_cents(amount: Column) -> Column:
-    """A decimal rounded to two places, halves away from zero, as a double."""
-    return F.round(amount, 2).cast("double")
+def to_cents(total: Column) -> Column:
+    """An amount rounded to two places, halves away from zero, as a double."""
+    return F.round(total.exact, 2).cast("double") + total.outsized
 
 
 def mean_to_cents(total: str, count: str) -> Column:
-    """A decimal total over a count, rounded to two places; null for a count of zero.
+    """An amount over a count, rounded to two places; null for a count of zero.
 
     Decimal division rounds its own result, and rounding twice can be off by a cent. Taking
     the remainder away first leaves a quotient of exactly three places.
     """
-    divisible = f"`{total}` - try_mod(`{total}`, `{count}` * 0.001)"
-    return to_cents(F.expr(f"try_divide({divisible}, `{count}`)"))
+    divisible = f"`{total}`.exact - try_mod(`{total}`.exact, `{count}` * 0.001)"
+    rounded = f"double(round(try_divide({divisible}, `{count}`), 2))"
+    return F.expr(f"{rounded} + try_divide(`{total}`.outsized, `{count}`)")
+
+
+def _is_finite(number: Column) -> Column:
+    return F.abs(number) < float("inf")
 
 
 def is_positive(column: str) -> Column:
@@ -40,6 +72,6 @@ def is_positive(column: str) -> Column:
     return F.expr(f"`{column}` > 0 AND `{column}` < double('inf')")
 
 
-def log_size(amount: Column) -> Column:
-    """``ln(1 + amount)`` with null and negative amounts as zero, to tame heavy tails."""
-    return F.log1p(F.greatest(amount, F.lit(0)))
+def log_size(size: Column) -> Column:
+    """``ln(1 + size)`` with null and negative sizes as zero, to tame heavy tails."""
+    return F.log1p(F.greatest(size, F.lit(0)))

@@ -17,7 +17,7 @@ def segment_customers(facts: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     Orders and revenue enter as logarithms and all three measures are standardised, so that a
     few very large customers do not get segments of their own.
     """
-    habits = customer_habits(facts).withColumn("revenue", F.col("revenue").cast("double"))
+    habits = customer_habits(facts).withColumn("revenue", F.col("revenue.value"))
     measures = [F.col("recency_days"), log_size(F.col("orders_count")), log_size(F.col("revenue"))]
     scales = habits.agg(*(F.struct(F.avg(size), F.stddev_pop(size)) for size in measures)).first()
     if not any(spread for _, spread in scales):

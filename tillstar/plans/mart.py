@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import order_month, time_literal, utc_midnight
-from tillstar.functions.numbers import exact, mean_to_cents, to_cents
+from tillstar.functions.numbers import AMOUNT, add_up, as_amount, mean_to_cents, to_cents
 from tillstar.plans.cleaning import clean, leading_columns
-from tillstar.registry import job
+from tillstar.registry import writing_job
 from tillstar.sources.inputs import read_input
 from tillstar.sources.partition_names import PartitionValue
 from tillstar.sources.scratch import output_folder
@@ -21,35 +21,37 @@ CLEANED_VIEW = "cleaned_sales"
 MART_GROUP = ["category", "payment_method", "order_month"]
 
 # The additive totals behind the rounded figures. A stored mart keeps them to be updatable.
-MART_TOTALS = ["revenue_sum", "quantity_sum", "quantity_count", "price_sum", "price_count"]
+_SUMS = {"revenue_sum": "total_amount", "quantity_sum": "quantity", "price_sum": "unit_price"}
+_COUNTS = {"quantity_count": "quantity", "price_count": "unit_price"}
 
-_STORED_SCHEMA = """
+_STORED_SCHEMA = f"""
     category string, payment_method string, order_month date, orders_count bigint,
     total_revenue double, avg_quantity double, avg_unit_price double,
-    revenue_sum decimal(38,8), quantity_sum decimal(38,8), quantity_count bigint,
-    price_sum decimal(38,8), price_count bigint
+    revenue_sum {AMOUNT}, quantity_sum {AMOUNT}, quantity_count bigint,
+    price_sum {AMOUNT}, price_count bigint
 """
 
 
 def mart_lines(cleaned: DataFrame) -> DataFrame:
-    """The columns that the mart is made from, with amounts as decimals."""
-    amounts = [exact(name).alias(name) for name in ("total_amount", "quantity", "unit_price")]
+    """The columns that the mart is made from, with its numbers as exact amounts."""
+    amounts = [as_amount(F.col(name)).alias(name) for name in _SUMS.values()]
     return cleaned.select("category", "payment_method", order_month(), "order_id", *amounts)
 
 
 def line_totals() -> list[Column]:
-    """The aggregates over ``mart_lines`` that give ``MART_TOTALS``."""
-    return [
-        F.expr("sum(total_amount) AS revenue_sum"),
-        F.expr("sum(quantity) AS quantity_sum"),
-        F.expr("count(quantity) AS quantity_count"),
-        F.expr("sum(unit_price) AS price_sum"),
-        F.expr("count(unit_price) AS price_count"),
-    ]
+    """The aggregates over ``mart_lines`` that give the additive totals."""
+    sums = [add_up(F.col(column)).alias(name) for name, column in _SUMS.items()]
+    return sums + [F.count(f"{column}.outsized").alias(name) for name, column in _COUNTS.items()]
+
+
+def added_totals() -> list[Column]:
+    """The aggregates that add up ``line_totals``."""
+    sums = [add_up(F.col(name)).alias(name) for name in _SUMS]
+    return sums + [F.sum(name).alias(name) for name in _COUNTS]
 
 
 def with_figures(totals: DataFrame) -> DataFrame:
-    """Add the rounded revenue and averages to ``MART_TOTALS``."""
+    """Add the rounded revenue and averages to the additive totals."""
     return totals.withColumns(
         {
             "total_revenue": to_cents(F.col("revenue_sum")),
@@ -116,7 +118,7 @@ def _among(month: Column, months: set[PartitionValue]) -> Column:
     return F.when(month.isNull(), None in months).otherwise(month.isin(sorted(months - {None})))
 
 
-@job
+@writing_job
 def monthly_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -132,7 +134,7 @@ def monthly_mart(
     return spark.table(table)
 
 
-@job
+@writing_job
 def monthly_mart_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import order_month
-from tillstar.functions.numbers import exact
+from tillstar.functions.numbers import exact_sum
 from tillstar.operators.dedupe import packed
 from tillstar.operators.merge import within_range
 from tillstar.operators.skew import lookup
@@ -88,11 +88,11 @@ def diff_against_facts(feed: DataFrame, facts: DataFrame) -> DataFrame:
     candidates = within_range(facts, lines, "order_id")
     stored = lookup(candidates, delivered, LINE_KEY, "inner", nulls_match=True).select(
         *LINE_KEY,
-        (-exact("total_amount")).alias("delta"),
+        (-F.col("total_amount")).alias("delta"),
         (content == F.col("_delivered")).alias("same"),
     )
     return (
-        lines.select(*LINE_KEY, exact("total_amount").alias("delta"))
+        lines.select(*LINE_KEY, F.col("total_amount").alias("delta"))
         .unionByName(stored, allowMissingColumns=True)
         .groupBy(*LINE_KEY)
         .agg(
@@ -101,7 +101,7 @@ def diff_against_facts(feed: DataFrame, facts: DataFrame) -> DataFrame:
                 """CASE bool_or(same) WHEN true THEN 'unchanged' WHEN false THEN 'changed'
                    ELSE 'new' END AS change_type"""
             ),
-            F.expr("double(sum(delta)) AS revenue_delta"),
+            exact_sum("delta").value.alias("revenue_delta"),
         )
     )
 

@@ -98,35 +98,32 @@ def demographics(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def geography(facts: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customers, orders and revenue by state, by region and overall, by customers' current zip."""
+    """Customers, orders and revenue by state, by region and overall, by customers' current zip.
+
+    The fact is reduced to each customer's orders before it is joined. Each of those rows then
+    stands once for its order and once for its customer, so one pass gives both distinct counts.
+    """
     place = ["region", "state"]
     levels = {0: "state", 1: "region", 3: "total"}
-    lines = with_customer(facts.select("order_id", "customer_id", "total_amount"), customers, "zip")
-    orders = distinct_subtotals(
-        with_place(lines, locations, *place),
-        place,
+    orders = facts.groupBy("customer_id", "order_id").agg(revenue())
+    located = with_place(with_customer(orders, customers, "zip", keys_from=facts), locations, *place)
+    both = "stack(2, true, order_id, revenue, false, customer_id, NULL) AS (is_order, id, revenue)"
+    counts = distinct_subtotals(
+        located.selectExpr(*place, both),
+        ["is_order", *place],
         masks=list(levels),
-        entity="order_id",
-        count_name="orders_count",
-        sums={"revenue": F.col("total_amount")},
-    )
-    # A customer lives in one place, so unlike orders they add up from states to regions.
-    homes = current_versions(customers, "customer_id", ["zip"])
-    buyers = facts.select("customer_id").distinct().join(homes, "customer_id", "left")
-    residents = (
-        with_place(buyers, locations, *place)
-        .rollup(*place)
-        .agg(F.expr("grouping_id() AS rollup_mask"), F.expr("count(customer_id) AS customers"))
+        entity="id",
+        count_name="ids",
+        sums={"revenue": F.col("revenue")},
     )
-    always_total = facts.sparkSession.sql("SELECT 3 AS rollup_mask, 0 customers, 0 orders_count")
+    always_total = facts.sparkSession.sql("SELECT 3 AS rollup_mask, 0 AS ids")
     level = F.coalesce(*(F.when(F.col("rollup_mask") == m, name) for m, name in levels.items()))
     return (
-        orders.unionByName(residents, allowMissingColumns=True)
-        .unionByName(always_total, allowMissingColumns=True)
+        counts.unionByName(always_total, allowMissingColumns=True)
         .groupBy(level.alias("geo_level"), *place)
         .agg(
-            F.expr("sum(customers) AS customers_count"),
-            F.expr("sum(orders_count) AS orders_count"),
+            F.expr("sum(if(is_order, 0, ids)) AS customers_count"),
+            F.expr("sum(if(is_order, ids, 0)) AS orders_count"),
             F.expr("sum(revenue) AS revenue"),
         )
     )

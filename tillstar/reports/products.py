@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import order_month
-from tillstar.functions.numbers import exact_sum, is_positive
+from tillstar.functions.numbers import add_up, amount, as_amount, exact_sum, is_positive
 from tillstar.operators.ordered import collapse_runs, scan_in_order
 from tillstar.operators.versions import current_versions
 from tillstar.registry import job
@@ -35,7 +35,7 @@ def top_products(facts: DataFrame, products: DataFrame, top: int = 10) -> DataFr
             "revenue_rank",
             "item_id",
             "sku",
-            "double(revenue) AS revenue",
+            "revenue.value AS revenue",
             "orders_count",
         )
     )
@@ -47,26 +47,34 @@ def abc_classes(facts: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         facts.where("item_id IS NOT NULL")
         .groupBy("item_id")
         .agg(exact_sum("total_amount").alias("revenue"))
-        .where("revenue > 0")
-        .withColumn("descending", -F.col("revenue"))
+        .where("revenue.value > 0")
+        .withColumn("descending", F.expr("struct(-revenue.value, -revenue.exact)"))
     )
+    parts = {part: F.col(f"revenue.{part}") for part in ("exact", "outsized")}
     ranked = scan_in_order(
         items,
         by=[],
         order=["descending", "item_id"],
-        running={"revenue_rank": F.lit(1), "so_far": F.col("revenue")},
-        totals={"total": F.col("revenue")},
+        running={"revenue_rank": F.lit(1)} | {f"so_far_{part}": parts[part] for part in parts},
+        totals={f"total_{part}": parts[part] for part in parts},
+    ).withColumns(
+        {name: amount(*(F.col(f"{name}_{part}") for part in parts)) for name in ("so_far", "total")}
     )
     # The narrower type leaves room to subtract and multiply without losing scale.
-    so_far, own, total = (f"CAST({c} AS DECIMAL(32, 8))" for c in ("so_far", "revenue", "total"))
+    so_far, own, total = (
+        f"try_cast({name}.exact AS DECIMAL(32, 8))" for name in ("so_far", "revenue", "total")
+    )
+
+    def ahead_below(percent: int) -> str:
+        exactly = f"if(total.outsized = 0, ({so_far} - {own}) * 100 < {total} * {percent}, NULL)"
+        return f"coalesce({exactly}, (so_far.value - revenue.value) * 100 < total.value * {percent})"
+
     return ranked.selectExpr(
         "item_id",
-        "double(revenue) AS revenue",
+        "revenue.value AS revenue",
         "revenue_rank",
-        "double(so_far) / double(total) AS cumulative_share",
-        f"""CASE WHEN ({so_far} - {own}) * 100 < {total} * {a_percent} THEN 'A'
-                 WHEN ({so_far} - {own}) * 100 < {total} * {b_percent} THEN 'B'
-                 ELSE 'C' END AS abc_class""",
+        "so_far.value / total.value AS cumulative_share",
+        f"if({ahead_below(a_percent)}, 'A', if({ahead_below(b_percent)}, 'B', 'C')) AS abc_class",
     )
 
 
@@ -103,17 +111,19 @@ def running_revenue(facts: DataFrame, products: DataFrame) -> DataFrame:
         daily.select("category")
         .distinct()
         .withColumn("calendar", calendar)
-        .selectExpr("category", "explode(calendar) AS order_date", "0 AS amount")
+        .selectExpr("category", "explode(calendar) AS order_date")
+        .withColumn("amount", as_amount(F.lit(0)))
     )
     gapless = daily.union(zeros).groupBy("category", "order_date")
     week = Window.partitionBy("category").orderBy("order_date").rowsBetween(-6, 0)
     year = Window.partitionBy("category", F.year("order_date")).orderBy("order_date")
-    return gapless.agg(F.sum("amount").alias("amount")).select(
+    sold = F.col("amount")
+    return gapless.agg(add_up(sold).alias("amount")).select(
         "category",
         "order_date",
-        F.col("amount").cast("double").alias("revenue"),
-        F.sum("amount").over(week).cast("double").alias("revenue_7d"),
-        F.sum("amount").over(year).cast("double").alias("revenue_ytd"),
+        sold.value.alias("revenue"),
+        add_up(sold, week).value.alias("revenue_7d"),
+        add_up(sold, year).value.alias("revenue_ytd"),
     )
 
 

@@ -1,14 +1,14 @@
 """Revenue figures kept current from the feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.functions.dates import time_literal
 from tillstar.operators.merge import not_stored, upsert
+from tillstar.operators.skew import lookup
 from tillstar.plans.mart import (
     MART_GROUP,
-    MART_TOTALS,
+    added_totals,
     line_totals,
     mart_lines,
     mart_table,
@@ -56,7 +56,7 @@ class LiveMart:
             .unionByName(orders, allowMissingColumns=True)
             .unionByName(fresh.withColumn("orders_count", F.lit(1)), allowMissingColumns=True)
             .groupBy(*MART_GROUP)
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in ["orders_count", *MART_TOTALS]))
+            .agg(F.sum("orders_count").alias("orders_count"), *added_totals())
         )
         # The mart goes first: until the orders are recorded, a retry finds the same fresh ones.
         self.mart.replace_partitions(months, with_figures(totals), step)
@@ -92,9 +92,13 @@ class DailyRevenue:
             return
         stored = self.days.read()
         loads = stage(feed.groupBy("loaded_at", "order_date").agg(line_count(), revenue()))
-        behind = F.datediff(self._newest_before_load(loads, stored), "order_date")
-        late = F.coalesce(behind > self.allowance_days, F.lit(False))
-        additions = loads.withColumn("late", late).selectExpr(
+        horizons = stage(self._newest_before_each(loads, stored))
+
+        def judged(rows: DataFrame) -> DataFrame:
+            late = F.expr(f"(datediff(newest_before, order_date) > {self.allowance_days}) IS TRUE")
+            return lookup(rows, horizons, ["loaded_at"]).withColumn("late", late)
+
+        additions = judged(loads).selectExpr(
             "order_date",
             "if(late, 0, line_count) AS line_count",
             "if(late, 0, revenue) AS revenue",
@@ -103,19 +107,16 @@ class DailyRevenue:
         )
         sums = [F.expr(f"sum({name}) AS {name}") for name in stored.columns[1:]]
         # The totals go last, since they are what a retry measures lateness against.
-        self.late_rows.append(feed.where(late), step)
+        self.late_rows.append(judged(feed).where("late"), step)
         self.days.overwrite(stored.unionByName(additions).groupBy("order_date").agg(*sums), step)
 
     @staticmethod
-    def _newest_before_load(loads: DataFrame, stored: DataFrame) -> Column:
-        """For each row, the newest order day among the loads before its own."""
-        newest = stored.agg(F.max("order_date")).first()[0]
-        newest_per_load = loads.groupBy("loaded_at").agg(F.max("order_date")).collect()
-        entries = []
-        for loaded_at, day in sorted(newest_per_load):
-            entries += [time_literal(loaded_at), F.lit(newest)]
-            newest = max(day, newest or day)
-        return F.create_map(*entries).cast("map<timestamp_ntz, date>")[F.col("loaded_at")]
+    def _newest_before_each(loads: DataFrame, stored: DataFrame) -> DataFrame:
+        """For each load, the newest order day of all loads before it; a window of one row a load."""
+        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+        newest = F.greatest(F.max("day").over(earlier), stored.agg(F.max("order_date")).scalar())
+        per_load = loads.groupBy("loaded_at").agg(F.max("order_date").alias("day"))
+        return per_load.select("loaded_at", newest.alias("newest_before"))
 
 
 class RegionRevenue:
