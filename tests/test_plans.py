@@ -65,6 +65,16 @@ def test_a_batch_limits_the_stored_rows_that_are_read(spark, folder):
     assert "GreaterThanOrEqual(order_id,5),LessThanOrEqual(order_id,8)" in plan_of(stored)
 
 
+def test_one_old_id_does_not_open_the_range_between(spark, folder):
+    batch = spark.range(1_000_000, 1_000_100).union(spark.range(7, 8)).toDF("order_id")
+    stored = spark.range(2_000_000).toDF("order_id")
+    assert within_range(stored, batch, "order_id").count() == 101
+
+
+def test_geography_scans_each_table_once(spark, folder, as_if_large):
+    assert plan_of(all_jobs()["report_geography"](spark, folder)).count("ReadSchema") == 3
+
+
 def test_small_dimensions_are_joined_without_shuffling_the_fact(spark, folder):
     plan = plan_of(flatten_star(*read_stored(spark, folder, *STAR)))
     assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan, re.M)) == 4

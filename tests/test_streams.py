@@ -11,6 +11,7 @@ from tests.support import (
     duck,
     frame,
     moment,
+    plan_of,
     rows_of,
     run_with_stops,
 )
@@ -23,7 +24,9 @@ from tillstar.schema import PRODUCT_COLUMNS, STANDARD_HEADER
 from tillstar.sources.exports import watch_lines
 from tillstar.sources.inputs import read_input, watch_input
 from tillstar.sources.replay import replay_exports, replay_rows
+from tillstar.sources.table import Step
 from tillstar.sources.watch import watch_rows
+from tillstar.streaming import line_status
 from tillstar.streaming.ingest import Cleaner, ExportIngest, stream_clean_sales
 from tillstar.streaming.line_status import LineTracker, stream_line_status
 from tillstar.streaming.revenue import DailyRevenue, LiveMart, RegionRevenue
@@ -168,3 +171,31 @@ def test_an_input_folder_is_streamed_in_batches_of_limited_size(spark, awkward_d
 
     drain(watch_input(spark, root, "cleaned_feed", max_bytes_per_batch=1), start, root)
     assert sizes == [feed.count() / 2] * 2
+
+
+def test_cleaning_an_old_repeat_opens_only_the_ranges_of_its_batch(spark, tmp_path, root):
+    def orders(*millions: float):
+        return frame(spark, "raw_sales", *({"order_id": str(int(n * 2**20))} for n in millions))
+
+    cleaner = Cleaner(spark, root)
+    cleaner.apply(orders(*range(10)), Step("stream", 0))
+    between = list(tmp_path.rglob(f"order_range={5 * 2**20}/*.parquet"))
+    between[0].write_text("unreadable on purpose")
+    cleaner.apply(orders(0, 9.5), Step("stream", 1))
+    assert cleaner.cleaned.read([0, 9 * 2**20]).count() == 3
+
+
+def test_an_old_redelivery_neither_shuffles_nor_rewrites_other_states(spark, root, monkeypatch):
+    def lines(*orders: int, **values):
+        rows = ({"order_id": n, "item_id": 1, "loaded_at": moment(n)} | values for n in orders)
+        return frame(spark, "cleaned_feed", *rows)
+
+    tracker, plans, stage = LineTracker(spark, root), [], line_status.stage
+    tracker.apply(lines(*range(1, 20)), Step("stream", 0))
+    before = set(tracker.states.read().inputFiles())
+    monkeypatch.setattr(line_status, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    tracker.apply(lines(1, 25, loaded_at=moment(25), status="refunded"), Step("stream", 1))
+    (search,) = (plan for plan in plans if "line_states" in plan)
+    assert ") Exchange" not in search and "LessThanOrEqual(order_id,1)" in search
+    assert len(before - set(tracker.states.read().inputFiles())) == 1
+    assert rows_of(tracker.states.read().where("status_changes > 0"), "order_id") == [(1,)]

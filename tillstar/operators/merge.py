@@ -1,22 +1,46 @@
 """Keyed writes to a partitioned table. Null keys match each other."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillstar.operators.skew import fits_broadcast, lookup
 from tillstar.sources.scratch import stage, staging_area
 from tillstar.sources.table import Step, Table
 
+MAX_RANGES = 16
+
+# Ids are looked at in 2**12 equal cells to find the gaps between them.
+_CELL_BITS = 12
+
 
 def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows that could match the batch, going by its least and greatest value.
+    """The stored rows that could match the batch, going by the ranges of its values.
 
-    The filter reaches the Parquet scan, so a recent batch skips the files of older history.
+    The filter reaches the Parquet scan, so a recent batch skips the files of older history. The
+    range of 64-bit ids is cut at its widest gaps, so a few old ids do not open all that is between.
     """
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(least, greatest) | F.col(column).isNull())
+    extent = [F.min(column), F.max(column)]
+    least, greatest = batch.agg(*extent).first()
+    ranges = [(least, greatest)]
+    if batch.schema[column].dataType == LongType() and least != greatest:
+        cell = F.shiftright(column, max((greatest - least).bit_length() - _CELL_BITS, 0))
+        cells = batch.dropna(subset=column).groupBy(cell).agg(*extent)
+        ranges = _bridge_narrow_gaps(sorted(cells.collect()))
+    tests = (F.col(column).between(*bounds) for bounds in ranges)
+    return stored.where(reduce(or_, tests) | F.col(column).isNull())
+
+
+def _bridge_narrow_gaps(cells: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    _, starts, ends = zip(*cells)
+    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if start > end + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    edges = sorted([starts[0], *(edge for gap in widest for edge in gap), ends[-1]])
+    return list(zip(edges[::2], edges[1::2]))
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,18 +1,18 @@
 """Streams into the raw and the cleaned table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from tillstar.operators.merge import append_missing
+from tillstar.operators.merge import not_stored, within_range
 from tillstar.plans.cleaning import clean_valid_first, defect
 from tillstar.registry import job
-from tillstar.schema import CLEANED_SCHEMA, LINE_KEY, RAW_SCHEMA, STRING
+from tillstar.schema import BIGINT, CLEANED_SCHEMA, LINE_KEY, RAW_SCHEMA, STRING
 from tillstar.sources.exports import open_exports, watch_lines
 from tillstar.sources.inputs import read_input, watch_input
 from tillstar.sources.replay import replay_exports
-from tillstar.sources.scratch import output_folder
+from tillstar.sources.scratch import output_folder, stage
 from tillstar.sources.table import Step, Table
 from tillstar.streaming.runner import StreamRun, drain
 
@@ -23,6 +23,12 @@ def _with_texts(schema: StructType, *names: str) -> StructType:
     return StructType([*schema, *(StructField(name, STRING) for name in names)])
 
 
+def _order_range() -> Column:
+    """The first id of an order's range: a million ids, or the 2048th part of a power of two."""
+    width = "greatest(int(log2(abs(double(order_id)))) - 11, 20)"
+    return F.expr(f"shiftleft(shiftright(order_id, {width}), {width})")
+
+
 class ExportIngest:
     """Appends each uploaded export to the raw table, or lists it as set aside for its header."""
 
@@ -45,10 +51,12 @@ class Cleaner:
 
     A repeat may come at any distance, so no watermark could ever expire a key. The cleaned
     table itself serves as the record of seen keys, rather than a second copy in stream state.
+    It is partitioned by ranges of order ids, and a batch looks only at its own ranges.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.cleaned = Table(spark, f"{path}/cleaned_sales", _with_texts(CLEANED_SCHEMA, *RAW_KEY))
+        columns = _with_texts(CLEANED_SCHEMA, *RAW_KEY).add("order_range", BIGINT)
+        self.cleaned = Table(spark, f"{path}/cleaned_sales", columns, "order_range", ["order_id"])
         self.quarantine = Table(
             spark, f"{path}/quarantine", _with_texts(RAW_SCHEMA, "reject_reason")
         )
@@ -59,9 +67,14 @@ class Cleaner:
     def apply(self, raw: DataFrame, step: Step) -> None:
         invalid = raw.withColumn("reject_reason", defect()).dropna(subset="reject_reason")
         self.quarantine.append(invalid, step)
-        # The typed id follows from the raw one; leading with it lets old files be skipped.
-        valid = clean_valid_first(raw, keep_raw=LINE_KEY)
-        append_missing(self.cleaned, valid, ["order_id", *RAW_KEY], step)
+        if self.cleaned.has(step):
+            return
+        valid = clean_valid_first(raw, keep_raw=LINE_KEY).withColumn("order_range", _order_range())
+        if not self.cleaned.is_new():
+            valid = stage(valid)
+            stored = self.cleaned.read(self.cleaned.partitions_of(valid))
+            valid = not_stored(valid, within_range(stored, valid, "order_id"), RAW_KEY)
+        self.cleaned.append(valid, step)
 
 
 @job

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.merge import upsert, within_range
+from tillstar.operators.merge import within_range
 from tillstar.operators.ordered import scan_in_order
+from tillstar.operators.skew import lookup
 from tillstar.registry import job
 from tillstar.schema import LINE_KEY
 from tillstar.sources.inputs import read_input
@@ -23,7 +24,8 @@ class LineTracker:
     """Keeps one state per order line from feed rows that arrive in ``row_id`` order.
 
     States are partitioned by the day a line was first seen. Redeliveries mostly concern recent
-    lines, so a batch rewrites few partitions while the table grows without limit.
+    lines, so a batch rewrites few partitions while the table grows without limit. Stored states are
+    cut down to the batch's keys before they are joined.
     """
 
     COLUMNS = [*LINE_KEY, "row_id", "loaded_at", "status", "total_amount"]
@@ -38,7 +40,9 @@ class LineTracker:
         if self.states.has(step):
             return
         new = stage(summarise(deliveries))
-        old = within_range(self.states.read(), new, "order_id")
+        keys = new.select(*LINE_KEY)
+        candidates = within_range(self.states.read(), new, "order_id")
+        old = stage(lookup(candidates, keys, LINE_KEY, "semi"))
         joined = new.alias("new").join(old.alias("old"), LINE_KEY, "left")
         states = joined.selectExpr(
             *LINE_KEY,
@@ -52,7 +56,9 @@ class LineTracker:
             "new.last_loaded_at",
             "coalesce(old.first_seen, new.first_seen) AS first_seen",
         )
-        upsert(self.states, states, LINE_KEY, step)
+        touched = self.states.partitions_of(states)
+        kept = lookup(self.states.read(touched), keys, LINE_KEY, "anti")
+        self.states.replace_partitions(touched, kept.unionByName(states), step)
 
 
 def summarise(deliveries: DataFrame) -> DataFrame:

@@ -10,14 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.operators.skew import estimated_bytes
 from tillstar.session import lean_listing, tasks_by_size
 from tillstar.sources.replay import replay_rows
 from tillstar.sources.scratch import staging_area
 from tillstar.sources.table import Step
-from tillstar.sources.watch import watch_rows
+from tillstar.sources.watch import MAX_BYTES_PER_BATCH, watch_rows
 
-# The number of deliveries in which a stored table is fed to a stream.
-BACKFILL_WAVES = 2
+# The least number of deliveries in which a stored table is fed to a stream.
+MIN_BACKFILL_WAVES = 2
 
 
 @dataclass(frozen=True)
@@ -59,12 +60,12 @@ def drain(stream: DataFrame, start: Start, root: str) -> None:
     follow(stream, start, StreamRun(f"{root}/checkpoint"))
 
 
-def backfill(
-    rows: DataFrame, order: str, start: Start, root: str, waves: int = BACKFILL_WAVES
-) -> None:
+def backfill(rows: DataFrame, order: str, start: Start, root: str) -> None:
     """Feed stored rows through a stream in ``order``, as if they were arriving now.
 
+    A delivery has about ``MAX_BYTES_PER_BATCH`` at most, unless more rows than that tie in order.
     Progress is kept below ``root``, so a second call only finishes what the first one left.
     """
+    waves = max(MIN_BACKFILL_WAVES, estimated_bytes(rows) // MAX_BYTES_PER_BATCH + 1)
     for inbox in replay_rows(rows, order, root, waves):
         drain(watch_rows(rows.sparkSession, inbox, rows.schema), start, root)

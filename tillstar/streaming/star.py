@@ -20,6 +20,7 @@ from tillstar.plans.star import Star, output_star, take_over
 from tillstar.registry import job
 from tillstar.schema import CLEANED_COLUMNS, CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from tillstar.sources.inputs import read_input
+from tillstar.sources.scratch import stage
 from tillstar.sources.table import Step, Table
 from tillstar.streaming.runner import StreamRun, backfill
 
@@ -52,18 +53,17 @@ class StarLoader:
 
     def apply(self, feed: DataFrame, step: Step) -> None:
         star = self.star
-        # A micro-batch cannot prune columns; from the cache each table reads only its own.
-        feed.persist()
-        try:
-            star.write_in_order(
-                lambda: _version(star.customers, with_signup_month(feed), CUSTOMER_COLUMNS, step),
-                lambda: _version(star.products, feed, PRODUCT_COLUMNS, step),
-                lambda: upsert(star.locations, location_rows(feed), ["zip"], step),
-                lambda: upsert(star.dates, date_rows(feed), ["date_key"], step),
-                then=lambda: star.facts.append(fact_rows(feed), step),
-            )
-        finally:
-            feed.unpersist()
+        if star.facts.has(step):
+            return
+        # A micro-batch cannot prune columns; from a staged copy each table reads only its own.
+        feed = stage(feed)
+        star.write_in_order(
+            lambda: _version(star.customers, with_signup_month(feed), CUSTOMER_COLUMNS, step),
+            lambda: _version(star.products, feed, PRODUCT_COLUMNS, step),
+            lambda: upsert(star.locations, location_rows(feed), ["zip"], step),
+            lambda: upsert(star.dates, date_rows(feed), ["date_key"], step),
+            then=lambda: star.facts.append(fact_rows(feed), step),
+        )
 
 
 def _version(table: Table, feed: DataFrame, columns: Sequence[str], step: Step) -> None:
