@@ -39,7 +39,8 @@ def test_pairs_are_exact_when_large_baskets_are_split_and_deferred(spark, monkey
     assert_rows(frequent_pairs(members_of(spark, baskets), min_support), expected)
 
 
-def test_item_sets_of_every_size_are_found(spark):
+def test_item_sets_of_every_size_are_found_when_baskets_are_dealt_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "SHARE_ITEMS", 3)
     chance = random.Random(2)
     baskets = [sorted(chance.sample(range(12), chance.randint(1, 7))) for _ in range(60)]
     baskets += [[1, 3, 5, 7, 9, 11]] * 3 + [list(range(12))]

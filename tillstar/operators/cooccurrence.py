@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.skew import lookup, spread_width
-from tillstar.sources.scratch import checkpoint, stage
+from tillstar.sources.scratch import stage
 
 # No task pairs more than about this many items of one basket with each other at a time.
 BLOCK_ITEMS = 512
 MAX_DEFERRED_BASKETS = 4
 
+# A task extends a basket's prefix by at most this many of its items.
+SHARE_ITEMS = 32
+
 
 def frequent_pairs(members: DataFrame, min_support: int) -> DataFrame:
     """Pairs ``item_a < item_b`` that share at least ``min_support`` of the ``baskets``.
@@ -103,11 +106,10 @@ def frequent_sets(members: DataFrame, min_support: int) -> DataFrame:
     baskets = lookup(members, paired, ["item"], "semi").groupBy("basket").agg(
         F.expr("sort_array(collect_list(item)) AS tail")
     )
-    grown = _grow(baskets.selectExpr("array() AS prefix", "tail", "1L AS weight"))
+    grown = _grow(baskets.selectExpr("slice(tail, 1, 0) AS prefix", "tail", "1L AS weight"))
     levels = [pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "baskets")]
     while not levels[-1].isEmpty():
         grown = _grow(_prune(grown, levels[-1]))
-        grown = checkpoint(grown.groupBy("prefix", "tail").agg(F.sum("weight").alias("weight")))
         counts = (
             grown.selectExpr("prefix", "explode(tail) AS item", "weight")
             .groupBy("prefix", "item")
@@ -119,11 +121,21 @@ def frequent_sets(members: DataFrame, min_support: int) -> DataFrame:
 
 
 def _grow(rows: DataFrame) -> DataFrame:
-    """Move each tail item but the last into the prefix, keeping the items after it."""
-    return rows.selectExpr(
-        "*", "posexplode(slice(tail, 1, size(tail) - 1)) AS (at, item)"
-    ).selectExpr(
-        "concat(prefix, array(item)) AS prefix", "slice(tail, at + 2, size(tail)) AS tail", "weight"
+    """Move each tail item but the last into the prefix, keeping the items after it.
+
+    Equal rows are merged first, and a long tail is dealt to several tasks in shares.
+    """
+    merged = rows.where("size(tail) > 1").groupBy("prefix", "tail").agg(F.expr("sum(weight) weight"))
+    shares = merged.selectExpr("*", f"explode(sequence(1, size(tail) - 1, {SHARE_ITEMS})) AS first")
+    places = f"sequence(first, least(first + {SHARE_ITEMS}, size(tail)) - 1)"
+    return stage(
+        shares.repartition(spread_width(rows), "prefix", "tail", "first")
+        .selectExpr("*", f"explode({places}) AS place")
+        .selectExpr(
+            "concat(prefix, slice(tail, place, 1)) AS prefix",
+            "slice(tail, place + 1, size(tail)) AS tail",
+            "weight",
+        )
     )
 
 
