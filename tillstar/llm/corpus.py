@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.session import default_setting
-from tillstar.sources.scratch import stage, staging_area
+from tillstar.sources.scratch import stage, stage_in_buckets, staging_area
 
 
 def whole_text(column: str = "text") -> Column:
@@ -31,10 +31,18 @@ def distinct_texts(docs: DataFrame, *aggregates: Column) -> DataFrame:
     """Stage each text once, with a unique ``text_no``, its ``digest`` and its ``copies``.
 
     Copies are combined before the shuffle, so a text that fills much of the corpus is no burden.
+    The texts lie in buckets by digest, and ``with_texts`` fetches them without another shuffle.
     """
-    texts = docs.groupBy(whole_text().alias("text")).agg(F.count("*").alias("copies"), *aggregates)
-    names = {"text_no": F.monotonically_increasing_id(), "digest": digest(F.col("text"))}
-    return stage(texts.withColumns(names))
+    texts = docs.groupBy(digest(whole_text()).alias("digest")).agg(
+        F.first(whole_text()).alias("text"), F.count("*").alias("copies"), *aggregates
+    )
+    return stage_in_buckets(texts.withColumn("text_no", F.monotonically_increasing_id()), "digest")
+
+
+def with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Bring rows, at most one for each ``text_no``, to their ``distinct_texts``."""
+    addressed = rows.join(texts.select("text_no", "digest"), "text_no").drop("text_no")
+    return texts.join(addressed, "digest")
 
 
 def wrapped(rows: DataFrame, **columns: Column) -> DataFrame:

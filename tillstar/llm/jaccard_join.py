@@ -21,6 +21,7 @@ from tillstar.llm.corpus import (
     distinct_texts,
     unwrapped,
     whole_text,
+    with_texts,
     word_hashes,
     workspace,
     wrapped,
@@ -133,11 +134,8 @@ def _search(texts: DataFrame, forest: Forest, report: Callable[..., dict], ddl:
 
     planted = stage(_planted(texts, forest))
     placed, tiles = _blocks_and_tiles(planted)
-    members = stage(
-        texts.join(placed, "text_no")
-        .join(planted.select("text_no", "labels"), "text_no")
-        .select("block", "text_no", "doc_id", "copies", "labels", "text")
-    )
+    labelled = placed.join(planted.select("text_no", "labels"), "text_no")
+    members = stage(with_texts(labelled, texts).drop("digest"))
     sides = tiles.selectExpr("*", "posexplode(array_distinct(array(low, high))) AS (side, block)")
     return (
         sides.join(members, "block")

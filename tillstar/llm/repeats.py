@@ -15,7 +15,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.llm import blocks
-from tillstar.llm.corpus import digest, distinct_texts, unwrapped, whole_text, workspace, wrapped
+from tillstar.llm.corpus import (
+    digest,
+    distinct_texts,
+    unwrapped,
+    whole_text,
+    with_texts,
+    workspace,
+    wrapped,
+)
 from tillstar.llm.phrases import Parse, Runs
 from tillstar.llm.prefix_doubling import rank_suffixes
 from tillstar.operators.skew import find_hot_keys, is_hot, lookup
@@ -133,9 +141,10 @@ def _runs_with_shared_phrases(texts: DataFrame, ranks: DataFrame, length: int) -
             "flanks": np.array(parse.flanks(runs), object),
         }
 
-    by_text = ranks.groupBy("text_no").agg(F.collect_list(F.struct("level", "position", "rank")))
+    shared = F.collect_list(F.struct("level", "position", "rank")).alias("shared")
+    ranked = with_texts(ranks.groupBy("text_no").agg(shared), texts)
     columns = "start int, windows int, phrases int, head long, tail long, lead int, flanks binary"
-    return _per_text(texts.select("text_no", "text").join(by_text, "text_no"), runs_of, columns)
+    return _per_text(ranked.select("text_no", "text", "shared"), runs_of, columns)
 
 
 def _repeated_windows(runs: DataFrame, length: int) -> DataFrame:
