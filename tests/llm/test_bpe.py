@@ -20,7 +20,7 @@ def test_hard_texts_get_the_ids_of_the_library_in_any_block(
 ):
     monkeypatch.setattr(bpe, "BLOCK_BYTES", 5000)
     chance = random.Random(0)
-    parts = [*"aaas'tremvld  \n\t1.!é\xa0　\x1c\x85漢😀́\x00", "<|endoftext|>", "'ll", "<|"]
+    parts = [*"aaas'tremvld  \n\t1.!é\xa0\u3000\x1c\x85漢😀\u0301\x00", "<|endoftext|>", "'ll", "<|"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(4000)]
     texts += ["a" * 9999, " " * 777, "=" * 1001, "ab" * 999, "<|endof", "text|>", "it'", "s"]
     encoded = bpe.encode(numbered(spark, texts), vocabulary)
@@ -49,7 +49,7 @@ def test_broken_ids_decode_to_what_is_left(spark, vocabulary, library_ids):
     half_a_character = library_ids("😀")[:1]
     lists = [None, [], [None, -1, 10**6, *library_ids("a")], half_a_character]
     rows = literal(spark, enumerate(lists), "doc_id bigint, ids array<int>")
-    assert by_id(bpe.decode(rows, vocabulary), "decoded") == ["", "", "a", "�"]
+    assert by_id(bpe.decode(rows, vocabulary), "decoded") == ["", "", "a", "\ufffd"]
 
 
 def test_a_tokenizer_of_another_kind_is_refused():

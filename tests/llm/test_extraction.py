@@ -88,7 +88,8 @@ def test_one_page_alone_cannot_tell_unmarked_template_from_content():
 
 def test_references_white_space_and_sloppy_markup():
     page = (
-        '<title>t</title><script>a="</p>"</script><ARTICLE><P title="a>b"> 1 &lt;\n 2&nbsp;&#x1F600;'
+        '<title>t</title><script>a="</p>"</script>'
+        '<ARTICLE><P title="a>b"> 1 &lt;\n 2&nbsp;&#x1F600;'
         "<!-- <p>x --><p><b>bo</b>ld<br>a < b &amp;amp; <a href=x>link</a> and more<p hidden>x<p>e"
     )
     assert main_text(Page(page), None) == "1 < 2 😀\nbold\na < b &amp; link and more\ne"

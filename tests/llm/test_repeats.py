@@ -33,8 +33,8 @@ def repeats_by_hand(texts: list[str], length: int) -> list[list[tuple]]:
 def test_doubling_ranks_exactly_the_shared_prefixes_in_sorted_order(spark):
     symbols = random.Random(0).choices([5, -7], k=150)
     rows = [(0, at, symbol, min(8, len(symbols) - at)) for at, symbol in enumerate(symbols)]
-    ranks = rank_suffixes(literal(spark, rows, "text_no long, position int, symbol long, reach int"))
-    ranked = rows_of(ranks, "level", "rank", "position")
+    suffixes = literal(spark, rows, "text_no long, position int, symbol long, reach int")
+    ranked = rows_of(rank_suffixes(suffixes), "level", "rank", "position")
     for level in range(4):
         prefixes = [tuple(symbols[at : at + 2**level]) for at in range(len(symbols) - 2**level + 1)]
         shared = sorted((p, at) for at, p in enumerate(prefixes) if prefixes.count(p) > 1)

@@ -60,7 +60,7 @@ def test_a_query_never_rules_out_a_text_that_matches():
     assert selective > 200
 
 
-@pytest.mark.parametrize("pattern", [r"[0-9a-f]{32,}", r"key|\d+", r"(abc)*", r"\p{L}x", "[a[b]]cd"])
+@pytest.mark.parametrize("pattern", ["[0-9a-f]{32,}", r"key|\d+", "(abc)*", r"\p{L}x", "[a[b]]cd"])
 def test_patterns_without_certain_trigrams_scan_everything(pattern):
     assert trigrams.trigram_query(pattern) == trigrams.ANY_TEXT
 

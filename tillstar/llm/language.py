@@ -76,7 +76,7 @@ def fit_languages(
         )
         by_language = passages.repartition(spread_width(passages), "lang").groupBy("lang")
         rows = by_language.applyInArrow(learn, "lang string, size long, automaton binary").collect()
-    return [Language(name, size, np.frombuffer(arcs, np.uint32)) for name, size, arcs in sorted(rows)]
+    return [Language(*row[:2], np.frombuffer(row.automaton, np.uint32)) for row in sorted(rows)]
 
 
 def predict_language(docs: DataFrame, languages: list[Language]) -> DataFrame:

@@ -68,8 +68,9 @@ class Forest(NamedTuple):
         """For each text and tree, its label and a 64-bit name of its node at the meeting depth."""
         hashes, bounds = shingles(words, self.shingle_words)
         hashes = hashes.astype(np.uint32)
-        factors = _mixed(np.arange(1, self.trees * DEPTH + 1, dtype=np.uint64) * _MIXER)
-        least = [np.minimum.reduceat(hashes * factor, bounds[:-1]) for factor in np.uint32(factors) | 1]
+        seeds = np.arange(1, self.trees * DEPTH + 1, dtype=np.uint64)
+        factors = _mixed(seeds * _MIXER).astype(np.uint32) | 1
+        least = [np.minimum.reduceat(hashes * factor, bounds[:-1]) for factor in factors]
         values = _mixed(np.array(least, np.uint64)).reshape(DEPTH, self.trees, -1)
         labels = nodes = np.arange(self.trees, dtype=np.uint64)[:, None]
         for value in values:
@@ -125,7 +126,8 @@ class _Tries:
         for first in range(0, len(labels), _TEXTS_AT_ONCE):
             some = slice(first, first + _TEXTS_AT_ONCE)
             askers = np.repeat(np.arange(len(labels))[some], counts[some].sum(axis=1))
-            met[askers, self.owners[blocks.ranges(starts[some].ravel(), counts[some].ravel())]] = True
+            found = blocks.ranges(starts[some].ravel(), counts[some].ravel())
+            met[askers, self.owners[found]] = True
         return met
 
 

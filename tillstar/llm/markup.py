@@ -86,7 +86,7 @@ class Page:
         self.root = Element("page", [])
         self.blocks: list[str] = []
         self._tags, self._elements = ["page"], [self.root]
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         pieces, linked, in_link = [parts[0]], 0, False
         for slash, tag, attributes, text in zip(*(parts[field::5] for field in range(2, 6))):
             tag = tag and tag.lower()
@@ -129,4 +129,4 @@ class Page:
 
 def _decoded(text: str) -> str:
     """Decode character references. Python refuses numbers of thousands of digits."""
-    return unescape(re.sub(r"&#\d{99,};?", "�", text)) if "&" in text else text
+    return unescape(re.sub(r"&#\d{99,};?", "\ufffd", text)) if "&" in text else text

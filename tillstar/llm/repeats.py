@@ -51,8 +51,8 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         texts = texts.withColumn("text", F.col("text").cast("binary"))
         ranks = rank_suffixes(_phrases(texts, min_length))
         runs = stage(_runs_with_shared_phrases(texts, ranks, min_length))
-        copied = texts.where("copies > 1").selectExpr("text_no", "0 AS start", "length(text) AS end")
-        spans = _maximal(_repeated_windows(runs, min_length).unionByName(copied))
+        whole = texts.where("copies > 1").selectExpr("text_no", "0 AS start", "length(text) AS end")
+        spans = _maximal(_repeated_windows(runs, min_length).unionByName(whole))
         found = keep(spans.join(texts.select("text_no", "digest"), "text_no").drop("text_no"))
     rows = lookup(wrapped(docs, digest=digest(whole_text())), found, ["digest"])
     return unwrapped(rows, repeats=F.coalesce("repeats", F.array().cast(_SPANS)))
@@ -110,7 +110,8 @@ def _phrases(texts: DataFrame, length: int) -> DataFrame:
         symbols = parse.symbols()
         return {"position": np.arange(len(symbols)), "symbol": symbols, "reach": parse.reaches()}
 
-    return _per_text(texts.select("text_no", "text"), phrases, "position int, symbol long, reach int")
+    columns = "position int, symbol long, reach int"
+    return _per_text(texts.select("text_no", "text"), phrases, columns)
 
 
 def _runs_with_shared_phrases(texts: DataFrame, ranks: DataFrame, length: int) -> DataFrame:
@@ -186,7 +187,8 @@ def _compare_in_place(runs: DataFrame, length: int) -> DataFrame:
     runs = (
         runs.withColumns({"follows": equals_neighbour(1), "precedes": equals_neighbour(-1)})
         .withColumn("twin", F.expr("follows OR precedes"))
-        .withColumns({"settled": F.min("twin").over(whole_core), "runs": F.count("*").over(whole_core)})
+        .withColumn("settled", F.min("twin").over(whole_core))
+        .withColumn("runs", F.count("*").over(whole_core))
         .where("runs > 1")
     )
     return (

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm import blocks
@@ -21,6 +21,7 @@ BLOCK_ROWS = 4096
 BINS = 1024
 
 _QUERIES_AT_ONCE = 128
+_REACHED = "row_no long, query_id long, vec_id long, score long"
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -52,7 +53,7 @@ def top_k(
         while not ranges.where("low < high").isEmpty():
             ranges = stage(_narrowed(ranges, tiles, bins))
 
-        reached = tiles.apply(ranges, _reaching, "row_no long, query_id long, vec_id long, score long")
+        reached = tiles.apply(ranges, _reaching, _REACHED)
         rank = F.row_number().over(Window.partitionBy("row_no").orderBy(F.desc("score"), "vec_id"))
         ranked = reached.select("query_id", rank.alias("rank"), "vec_id", "score")
         return keep(ranked.where(F.col("rank") <= k))
@@ -72,13 +73,12 @@ class _Tiles:
     """Brings every block of queries together with every block of candidates."""
 
     def __init__(self, queries: DataFrame, candidates: DataFrame, block_rows: int) -> None:
-        extent = [
-            f"int(count(*) div {block_rows}) + 1",
-            "coalesce(max(norm), 0)",
-            "coalesce(max(size(vector)), 0)",
-        ]
-        self.query_blocks, longest_query, query_width = queries.selectExpr(*extent).first()
-        self.candidate_blocks, self.longest_candidate, width = candidates.selectExpr(*extent).first()
+        def extent(rows: DataFrame) -> tuple[int, float, int]:
+            found = rows.selectExpr("count(*)", "max(norm)", "max(size(vector))").first()
+            return found[0] // block_rows + 1, found[1] or 0.0, found[2] or 0
+
+        self.query_blocks, longest_query, query_width = extent(queries)
+        self.candidate_blocks, self.longest_candidate, width = extent(candidates)
         self.candidates, self.width = candidates, max(width, query_width)
         greatest = longest_query * self.longest_candidate
         if greatest >= 2**61:
@@ -111,7 +111,7 @@ class _Tiles:
 
         counts = {"query_block": self.query_blocks, "candidate_block": self.candidate_blocks}
 
-        def dealt(rows: DataFrame, own: str, other: str):
+        def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
             rows = rows.withColumn(own, F.pmod(F.hash("row_no"), F.lit(counts[own])))
             rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
             return rows.repartition(spread_width(rows), *counts).groupBy(*counts)

@@ -26,7 +26,7 @@ class Transducer(NamedTuple):
         return cls(arcs)
 
     def then(self, other: "Transducer") -> "Transducer":
-        """The composition: one transducer that acts as if this one's output were the other's input."""
+        """The composition: it acts as if this transducer's output were the other's input."""
 
         def step(pair: tuple[int, int], symbol: int) -> tuple[tuple[int, int], int, float]:
             first, between, first_weight = self.arcs[pair[0]][symbol]
