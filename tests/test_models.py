@@ -54,7 +54,7 @@ def test_cancellations_are_foreseen_without_their_status(facts):
 
 
 def test_the_twentieth_payment_method_has_its_own_risk(spark):
-    past = [(f"m{n}", "complete") for n in range(19) for _ in range(30)] + [("m19", "canceled")] * 20
+    past = [(f"m{n}", "complete") for n in range(19)] * 30 + [("m19", "canceled")] * 20
     orders = [(*order, day(1)) for order in past] + [(m, "", day(9)) for m in ("m0", "new", "m19")]
     lines = (
         {"order_id": number, "payment_method": method, "status": status, "order_date": sold}
@@ -92,7 +92,8 @@ def test_a_day_two_years_back_moves_the_forecast(spark):
     def forecast(*ages: int) -> float:
         sold = ({"item_id": 1, "order_date": day(1) - timedelta(age)} for age in ages)
         facts = frame(spark, "stored_orders", *(line | {"total_amount": 100.0} for line in sold))
-        return forecast_categories(facts, products, day(1)).agg(F.sum("forecast_revenue")).first()[0]
+        days = forecast_categories(facts, products, day(1))
+        return days.agg(F.sum("forecast_revenue")).first()[0]
 
     products = frame(spark, "stored_products", {"item_id": 1, "valid_from": moment(1)})
     assert forecast(730) > 0

@@ -75,9 +75,9 @@ def locations(table):
 
 
 def test_monthly_trend(facts, table):
-    last_year = table("stored_orders", "order_id order_date total_amount", (9, date(2019, 7, 31), 5))
+    earlier = table("stored_orders", "order_id order_date total_amount", (9, date(2019, 7, 31), 5))
     assert_rows(
-        dashboard.monthly_trend(facts.union(last_year)),
+        dashboard.monthly_trend(facts.union(earlier)),
         [
             (date(2019, 7, 1), 5, 1, 0, 0, 5, None, None),
             (JUNE, 30, 1, 1, 1, 30, None, None),
@@ -259,10 +259,14 @@ def test_a_class_ends_exactly_at_its_share(table):
 
 def test_price_periods_take_the_commonest_and_then_the_lowest_price(table):
     sold = [(1, 5.0), (1, 5.0), (1, 2.0), (4, 5.0), (4, 9.0), (5, 0.0), (6, 7.0), (8, 5.0)]
-    lines = table("stored_orders", "item_id order_date unit_price", *((1, day(n), p) for n, p in sold))
+    lines = ((1, day(number), price) for number, price in sold)
     assert_rows(
-        by_product.price_periods(lines),
-        [(1, day(1), day(4), 2, 5, None), (1, day(6), day(6), 1, 7, 5), (1, day(8), day(8), 1, 5, 7)],
+        by_product.price_periods(table("stored_orders", "item_id order_date unit_price", *lines)),
+        [
+            (1, day(1), day(4), 2, 5, None),
+            (1, day(6), day(6), 1, 7, 5),
+            (1, day(8), day(8), 1, 5, 7),
+        ],
     )
 
 
@@ -333,7 +337,7 @@ def test_accounts_link_through_any_version_but_not_through_placeholders(table):
 
 def test_amounts_too_large_for_a_decimal_still_count(table):
     columns = "order_id item_id customer_id order_date total_amount quantity"
-    lines = table("cleaned_feed", columns, (1, 1, 1, day(1), 1.0, 1.0), (2, 2, 2, day(1), 1e31, 1e31))
+    lines = table("cleaned_feed", columns, (1, 1, 1, day(1), 1, 1), (2, 2, 2, day(1), 1e31, 1e31))
     assert rows_of(build_mart(lines), "total_revenue", "avg_quantity") == [(1e31, 5e30)]
     assert rows_of(by_product.abc_classes(lines), "revenue", "abc_class") == [(1e31, "A"), (1, "C")]
     assert rows_of(by_customer.rfm_scores(lines), "revenue", "m_score") == [(1, 1), (1e31, 3)]

@@ -193,7 +193,7 @@ def test_an_old_redelivery_neither_shuffles_nor_rewrites_other_states(spark, roo
     tracker, plans, stage = LineTracker(spark, root), [], line_status.stage
     tracker.apply(lines(*range(1, 20)), Step("stream", 0))
     before = set(tracker.states.read().inputFiles())
-    monkeypatch.setattr(line_status, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    monkeypatch.setattr(line_status, "stage", lambda new: plans.append(plan_of(new)) or stage(new))
     tracker.apply(lines(1, 25, loaded_at=moment(25), status="refunded"), Step("stream", 1))
     (search,) = (plan for plan in plans if "line_states" in plan)
     assert ") Exchange" not in search and "LessThanOrEqual(order_id,1)" in search

@@ -125,7 +125,8 @@ def _grow(rows: DataFrame) -> DataFrame:
 
     Equal rows are merged first, and a long tail is dealt to several tasks in shares.
     """
-    merged = rows.where("size(tail) > 1").groupBy("prefix", "tail").agg(F.expr("sum(weight) weight"))
+    alike = rows.where("size(tail) > 1").groupBy("prefix", "tail")
+    merged = alike.agg(F.sum("weight").alias("weight"))
     shares = merged.selectExpr("*", f"explode(sequence(1, size(tail) - 1, {SHARE_ITEMS})) AS first")
     places = f"sequence(first, least(first + {SHARE_ITEMS}, size(tail)) - 1)"
     return stage(

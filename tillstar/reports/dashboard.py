@@ -106,7 +106,8 @@ def geography(facts: DataFrame, customers: DataFrame, locations: DataFrame) -> D
     place = ["region", "state"]
     levels = {0: "state", 1: "region", 3: "total"}
     orders = facts.groupBy("customer_id", "order_id").agg(revenue())
-    located = with_place(with_customer(orders, customers, "zip", keys_from=facts), locations, *place)
+    with_zips = with_customer(orders, customers, "zip", keys_from=facts)
+    located = with_place(with_zips, locations, *place)
     both = "stack(2, true, order_id, revenue, false, customer_id, NULL) AS (is_order, id, revenue)"
     counts = distinct_subtotals(
         located.selectExpr(*place, both),

@@ -67,7 +67,8 @@ def abc_classes(facts: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
     def ahead_below(percent: int) -> str:
         exactly = f"if(total.outsized = 0, ({so_far} - {own}) * 100 < {total} * {percent}, NULL)"
-        return f"coalesce({exactly}, (so_far.value - revenue.value) * 100 < total.value * {percent})"
+        roughly = f"(so_far.value - revenue.value) * 100 < total.value * {percent}"
+        return f"coalesce({exactly}, {roughly})"
 
     return ranked.selectExpr(
         "item_id",

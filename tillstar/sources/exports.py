@@ -138,7 +138,8 @@ class Exports:
     def _without_unlike_headers(self) -> DataFrame:
         """The lines less the headers that do not look like one, whose repeats take a pass more."""
         key = ["file_path", "line_text"]
-        unlike = self.headers.select("file_path", "header").toDF(*key).where(f"NOT {_LIKE_A_HEADER}")
+        headers = self.headers.select("file_path", "header").toDF(*key)
+        unlike = headers.where(f"NOT {_LIKE_A_HEADER}")
         if unlike.isEmpty():
             return self.lines
         unlike, lines = measured(unlike), self.lines.select(*key)

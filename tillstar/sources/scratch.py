@@ -65,7 +65,8 @@ def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     """
     spark, name = rows.sparkSession, f"tillstar_stage_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=staging_path(spark, "stage"))
+    writer = rows.write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=staging_path(spark, "stage"))
     staged = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return staged

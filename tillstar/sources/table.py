@@ -65,9 +65,8 @@ def _merges_of(folder: str) -> int:
 class Table:
     """A Parquet table whose writes appear whole or not at all.
 
-    ``partition_by`` names the column that gets one folder per value; texts too long for a
-    folder name form one partition together. The files of a partition are sorted by
-    ``cluster_by``, so that a filter on those columns skips most row groups.
+    ``partition_by`` names the column that gets one folder per value. The files of a partition
+    are sorted by ``cluster_by``, so that a filter on those columns skips most row groups.
     """
 
     def __init__(
@@ -151,7 +150,8 @@ class Table:
         self._commit(latest, latest.folders, rows, step)
         while crowded := self._crowded_folders():
             kept = sorted(set(self.live_folders()) - set(crowded))
-            self._commit(self._latest(), kept, self._scan(crowded), None, _merges_of(crowded[0]) + 1)
+            merges = _merges_of(crowded[0]) + 1
+            self._commit(self._latest(), kept, self._scan(crowded), None, merges)
 
     def replace_partitions(
         self, partitions: Iterable[PartitionValue], rows: DataFrame, step: Step | None = None

@@ -112,7 +112,7 @@ class DailyRevenue:
 
     @staticmethod
     def _newest_before_each(loads: DataFrame, stored: DataFrame) -> DataFrame:
-        """For each load, the newest order day of all loads before it; a window of one row a load."""
+        """For each load, the newest order day of all earlier ones. The window has a row a load."""
         earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
         newest = F.greatest(F.max("day").over(earlier), stored.agg(F.max("order_date")).scalar())
         per_load = loads.groupBy("loaded_at").agg(F.max("order_date").alias("day"))
