@@ -59,6 +59,23 @@ def test_classes_follow_chains_and_links_count_copies(spark, texts, as_if_large)
     assert_rows(kept, [(doc_id, texts[doc_id]) for doc_id in set(classes)])
 
 
+def test_a_crowd_is_connected_without_searching_all_of_its_tiles(spark, texts, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_WORDS", 5_000)
+    search, searched, kept = jaccard_join._Search._search, [], []
+
+    def counting(self, placed, tiles, *reporting):
+        searched[-1] += tiles.count()
+        return search(self, placed, tiles, *reporting)
+
+    monkeypatch.setattr(jaccard_join._Search, "_search", counting)
+    for crowd_texts in (1000, 20):
+        monkeypatch.setattr(jaccard_join, "CROWD_TEXTS", crowd_texts)
+        searched.append(0)
+        docs = numbered(spark, [*texts, *(f"{prose(99, 60)} {end}" for end in range(300))])
+        kept.append(rows_of(drop_near_duplicates(docs), "doc_id"))
+    assert kept[0] == kept[1] and searched[1] < searched[0] / 2
+
+
 def test_texts_share_a_node_as_often_as_their_similarity_says():
     words = np.random.default_rng(0).integers(-(2**63), 2**63, (1000, 54)).tolist()
     forest = Forest()

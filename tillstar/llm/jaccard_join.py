@@ -36,8 +36,11 @@ BLOCK_WORDS = 1 << 19
 _WORDS_PER_TEXT = 512
 # Smaller blocks than this are not made just to occupy more tasks.
 MIN_BLOCK_TEXTS = 64
+# A home of more texts than this is a crowd.
+CROWD_TEXTS = 4096
 
 _HASHED_AT_ONCE = 1 << 16
+_SUMMARY = "node long, parent long, links long"
 
 
 def duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -48,17 +51,18 @@ def duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     are all alike, and one shorter than a shingle only links to the same words. Repeated rows link
     to each other. Every row gives one row. Columns of these two names are replaced.
     """
-    rows = _with_classes(docs, forest)
+    rows = _with_classes(docs, forest, count_links=True)
     return unwrapped(rows, class_id=F.col("class_id"), n_links=F.col("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Keep one row of each of the ``duplicate_classes``: that with the least ``doc_id``.
 
-    If several rows of a class have this id, one with the least text digest stays.
+    If several rows of a class have this id, one with the least text digest stays. Links need not
+    be counted here, so a crowd of near copies takes time in proportion to its size.
     """
-    leaders = _with_classes(docs, forest).where("leads AND row.doc_id <=> class_id")
-    return unwrapped(leaders.dropDuplicates(["digest"]))
+    rows = _with_classes(docs, forest, count_links=False)
+    return unwrapped(rows.where("leads AND row.doc_id <=> class_id").dropDuplicates(["digest"]))
 
 
 def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -73,7 +77,7 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
         return {"one": one, "other": other, "jaccard": similarities}
 
     with workspace(docs.sparkSession) as keep:
-        pairs = _search(_texts(docs), forest, listed, "one long, other long, jaccard double")
+        pairs = _Search(_texts(docs), forest).run(listed, "one long, other long, jaccard double")
         ordered = ["least(one, other) AS doc_id", "greatest(one, other) AS other_id"]
         return keep(pairs.selectExpr(*ordered, "jaccard"))
 
@@ -82,12 +86,15 @@ def _texts(docs: DataFrame) -> DataFrame:
     return distinct_texts(docs, F.min(F.col("doc_id").cast("long")).alias("doc_id"))
 
 
-def _with_classes(docs: DataFrame, forest: Forest) -> DataFrame:
+def _with_classes(docs: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
     """The wrapped rows with their class, their links, and whether their text leads the class."""
     with workspace(docs.sparkSession) as keep:
         texts = _texts(docs)
-        linked = stage(_search(texts, forest, _summary, "node long, parent long, links long"))
-        roots = connected_components(linked).toDF("text_no", "root")
+        search = _Search(texts, forest)
+        settled = None if count_links else search.connect_crowds()
+        linked = stage(search.run(_summary, _SUMMARY, settled))
+        edges = linked if settled is None else settled.union(linked.select("node", "parent"))
+        roots = connected_components(edges).toDF("text_no", "root")
         links = linked.groupBy(F.col("node").alias("text_no")).agg(F.sum("links").alias("links"))
         members = stage(
             texts.join(roots, "text_no", "left")
@@ -118,33 +125,82 @@ def _summary(members: pa.Table, pairs: np.ndarray, _: np.ndarray) -> dict:
     return {"node": numbers[links > 0], "parent": parents[links > 0], "links": links[links > 0]}
 
 
-def _search(texts: DataFrame, forest: Forest, report: Callable[..., dict], ddl: str) -> DataFrame:
-    """The rows that ``report(members, pairs, similarities)`` makes of each tile's links."""
-
-    def search_tile(members: pa.Table) -> pa.Table:
-        members = members.sort_by("side")
-        on_the_right = np.count_nonzero(members["side"])
-        if on_the_right:
-            sought = np.ones((len(members) - on_the_right, on_the_right), bool)
-        else:
-            sought = np.tri(len(members), k=-1, dtype=bool)
-        labels = members["labels"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
-        found = forest.links(members["words"].combine_chunks(), labels, sought)
-        return pa.table(report(members, *found))
-
-    planted = stage(_planted(texts, forest))
-    placed, tiles = _blocks_and_tiles(planted)
-    labelled = placed.join(planted.select("text_no", "labels"), "text_no")
-    members = stage(with_texts(labelled, texts).drop("digest"))
-    sides = tiles.selectExpr("*", "posexplode(array_distinct(array(low, high))) AS (side, block)")
-    return (
-        sides.join(members, "block")
-        .repartition(spread_width(texts), "low", "high")
-        .withColumn("words", word_hashes(F.col("text")))
-        .drop("text")
-        .groupBy("low", "high")
-        .applyInArrow(search_tile, ddl)
-    )
+class _Search:
+    """The texts that share a node with another. A text's ``home`` is the least one it meets."""
+
+    def __init__(self, texts: DataFrame, forest: Forest) -> None:
+        self.forest = forest
+        planted = stage(_planted(texts, forest))
+        entries = planted.select("text_no", F.explode("nodes").alias("node"))
+        nodes = entries.groupBy("node").agg(F.min("text_no").alias("home"), F.expr("count(*) size"))
+        self.meetings = stage(lookup(entries, stage(nodes.where("size > 1")), ["node"], "inner"))
+        homes = self.meetings.groupBy("text_no").agg(F.min("home").alias("home"))
+        self.members = stage(with_texts(homes.join(planted.drop("nodes"), "text_no"), texts))
+
+    def connect_crowds(self) -> DataFrame | None:
+        """The components that show when each block of a crowd meets one other, as in a tree."""
+        sizes = self.members.groupBy("home").count()
+        if (crowds := sizes.where(F.col("count") > CROWD_TEXTS)).isEmpty():
+            return None
+        placed = _in_blocks(lookup(self.members, stage(crowds), ["home"], "semi"))
+        tiles = placed.selectExpr("xxhash64(home, part div 2) AS low", "block AS high").distinct()
+        return connected_components(self._search(placed, tiles, _summary, _SUMMARY))
+
+    def run(
+        self, report: Callable[..., dict], ddl: str, settled: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows that ``report(members, pairs, similarities)`` makes of each tile's links.
+
+        Each of the ``settled`` components moves to a negative home, within which nothing is sought.
+        """
+        homes = self.members
+        if settled is not None:
+            moved = homes.join(settled.toDF("text_no", "root"), "text_no", "left")
+            homes = moved.withColumn("home", F.expr("coalesce(-1 - root, home)"))
+        placed = _in_blocks(homes)
+        present = (
+            placed.join(self.meetings.select("text_no", "node"), "text_no")
+            .groupBy("node", "home")
+            .agg(F.collect_set("block"))
+        )
+        tiles = (
+            present.toDF("node", "home", "lows")
+            .join(present.toDF("node", "other", "highs"), "node")
+            .where("home < other OR (home = other AND home >= 0)")
+            .withColumn("low", F.explode("lows"))
+            .withColumn("high", F.explode("highs"))
+            .where("home < other OR low <= high")
+        )
+        return self._search(placed, tiles.select("low", "high").distinct(), report, ddl)
+
+    def _search(
+        self, placed: DataFrame, tiles: DataFrame, report: Callable[..., dict], ddl: str
+    ) -> DataFrame:
+        forest = self.forest
+
+        def search_tile(members: pa.Table) -> pa.Table:
+            members = members.sort_by("side")
+            on_the_right = np.count_nonzero(members["side"])
+            if on_the_right:
+                sought = np.ones((len(members) - on_the_right, on_the_right), bool)
+            else:
+                sought = np.tri(len(members), k=-1, dtype=bool)
+            labels = members["labels"].combine_chunks().flatten().to_numpy()
+            words = members["words"].combine_chunks()
+            found = forest.links(words, labels.reshape(len(members), -1), sought)
+            return pa.table(report(members, *found))
+
+        sides = "posexplode(array_distinct(array(low, high))) AS (side, block)"
+        return (
+            tiles.selectExpr("low", "high", sides)
+            .join(placed.select("block", "text_no"), "block")
+            .join(self.members.select("text_no", "doc_id", "copies", "labels", "text"), "text_no")
+            .repartition(spread_width(tiles), "low", "high")
+            .withColumn("words", word_hashes(F.col("text")))
+            .drop("text")
+            .groupBy("low", "high")
+            .applyInArrow(search_tile, ddl)
+        )
 
 
 def _planted(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -163,25 +219,14 @@ def _planted(texts: DataFrame, forest: Forest) -> DataFrame:
     return planted.select("text_no", "planted.*")
 
 
-def _blocks_and_tiles(planted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``block`` of each text that shares a node, and the pairs of blocks that share one.
-
-    A text's home is the least text that it shares a node with, and a home is cut into blocks.
-    """
-    entries = planted.select("text_no", "weight", F.explode("nodes").alias("node"))
-    nodes = entries.groupBy("node").agg(F.min("text_no").alias("least"), F.count("*").alias("size"))
-    meetings = stage(lookup(entries, stage(nodes.where("size > 1")), ["node"], "inner"))
-
-    homes = stage(meetings.groupBy("text_no", "weight").agg(F.min("least").alias("home")))
-    tile_for_each_task = math.isqrt(2 * spread_width(planted))
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    """Cut each ``home`` into numbered parts, and give each text its ``part`` and ``block``."""
+    homes = texts.select("text_no", "home", "weight")
+    tile_for_each_task = math.isqrt(2 * spread_width(homes))
     parts = F.greatest(
         F.ceil(F.sum("weight") / BLOCK_WORDS),
         F.least(F.ceil(F.count("*") / MIN_BLOCK_TEXTS), F.lit(tile_for_each_task)),
     )
     sized = lookup(homes, homes.groupBy("home").agg(parts.alias("parts")), ["home"], "inner")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("text_no"), "parts"))
-    placed = stage(sized.select("text_no", block.alias("block")))
-
-    present = meetings.join(placed, "text_no").select("node", "block").distinct()
-    tiles = present.toDF("node", "low").join(present.toDF("node", "high"), "node")
-    return placed, tiles.where("low <= high").select("low", "high").distinct()
+    placed = sized.selectExpr("text_no", "home", "pmod(xxhash64(text_no), parts) AS part")
+    return stage(placed.withColumn("block", F.xxhash64("home", "part")))
