@@ -62,7 +62,7 @@ _MAX_GAP = 2
 
 def _insults(boosted: bool, symbol: int) -> tuple[bool, int, float]:
     if symbol == INSULT:
-        return True, ABUSE, 1.5 if boosted else 1.0
+        return boosted, ABUSE, 1.5 if boosted else 1.0
     return symbol == BOOSTER, symbol, 1.0
 
 
@@ -126,15 +126,19 @@ class ClauseScorer:
         cues = np.flatnonzero((symbols == INSULT) | (symbols == INTENT) | (symbols == VOW))
         clauses = np.unique(np.searchsorted(bounds, cues, "right") - 1)
         totals = [
-            self._clause_weight(symbols[start:end], weights[which[start:end]])
+            self._clause_weight(symbols[start:end], which[start:end], weights)
             for start, end in zip(bounds[clauses].tolist(), bounds[clauses + 1].tolist())
         ]
         owners = np.searchsorted(text_bounds, bounds[clauses], "right") - 1
         return np.bincount(owners, totals, len(texts)).astype(float)
 
-    def _clause_weight(self, symbols: np.ndarray, word_weights: np.ndarray) -> float:
-        path = zip(self.grammar.run(symbols.tolist()), word_weights.tolist())
-        return sum(arc * word for (mark, arc), word in path if mark in (ABUSE, THREAT))
+    def _clause_weight(self, symbols: np.ndarray, words: np.ndarray, weights: np.ndarray) -> float:
+        """A word that a clause repeats counts once, where it weighs most."""
+        heaviest: dict[int, float] = {}
+        for (mark, factor), word in zip(self.grammar.run(symbols.tolist()), words.tolist()):
+            if mark in (ABUSE, THREAT):
+                heaviest[word] = max(heaviest.get(word, 0.0), factor * weights[word])
+        return sum(heaviest.values())
 
     def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's class and weight. An insult weighs as much as its heaviest entry."""
