@@ -15,7 +15,7 @@ from tillstar.llm.extraction import extract_main_text
 from tillstar.llm.main_text import main_text
 from tillstar.llm.markup import Page
 from tillstar.llm.queries import page_texts, read_table
-from tillstar.llm.wrappers import generalise, wrapper_of
+from tillstar.llm.wrappers import generalise, settle, wrapper_of
 
 MENU = '<a href="/">Home</a> <a href="/about">About us</a>'
 
@@ -107,6 +107,7 @@ def test_any_tag_soup_gives_some_of_its_own_blocks(soups):
     wrapper = extraction._page_wrapper(pages[0])
     for page in pages[1:]:
         generalise(wrapper, extraction._page_wrapper(page))
+    settle(wrapper)
     for page in map(Page, pages):
         assert set(main_text(page, wrapper).splitlines()) <= set(page.blocks)
 

@@ -8,24 +8,34 @@ import json
 import math
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm import blocks
 from tillstar.llm.corpus import unwrapped, whole_text, wrapped
 from tillstar.llm.main_text import main_text
 from tillstar.llm.markup import Page
-from tillstar.llm.wrappers import Node, Slot, from_plain, generalise, prune, to_plain, wrapper_of
+from tillstar.llm.wrappers import (
+    Node,
+    Values,
+    from_plain,
+    generalise,
+    prune,
+    settle,
+    to_plain,
+    wrapper_of,
+)
 from tillstar.operators.skew import lookup, spread_width
 from tillstar.sources.scratch import stage
 
 # A wrapper forgets its rarest parts beyond this size. Their text then counts as novel.
 MAX_WRAPPER_NODES = 2000
 
-_PAGES_AT_ONCE = 4096
+_FOLDED_BYTES = 8 << 20
 _WRAPPERS = "host string, wrapper string"
 
 
@@ -40,11 +50,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Pages without a host share no template and give no wrapper.
     """
     hosted = pages.select(_host().alias("host"), whole_text("html").alias("html"))
+    salt = F.spark_partition_id() % math.isqrt(spread_width(pages))
     wrappers = hosted.where("host != ''").mapInArrow(_fold_pages, _WRAPPERS)
-    salts = math.isqrt(spread_width(pages))
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(salts))], ["host"]):
+    for keys, final in ((["host", salt], False), (["host"], True)):
         together = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = together.mapInArrow(_fold_wrappers, _WRAPPERS)
+        wrappers = together.mapInArrow(partial(_fold_wrappers, final=final), _WRAPPERS)
     return wrappers
 
 
@@ -62,7 +72,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         loaded = lru_cache(256)(lambda stored: stored and from_plain(json.loads(stored)))
         for htmls, stored in batches:
             pairs = zip(_strings(htmls), _strings(stored))
-            yield pa.array([main_text(Page(html), loaded(each)) for html, each in pairs], pa.string())
+            texts = [main_text(Page(html), loaded(wrapper)) for html, wrapper in pairs]
+            yield pa.array(texts, pa.string())
 
     if wrappers is None:
         wrappers = stage(infer_wrappers(pages))
@@ -75,15 +86,14 @@ def _strings(values: pa.Array) -> Iterator[str | None]:
 
 
 def _page_wrapper(html: str) -> Node:
-    """A page's wrapper with the statistics of its slots. Its longest block names its article."""
+    """A page's wrapper with the values of its slots. Its longest block names its article."""
     page = Page(html)
     wrapper = wrapper_of(page.root)
     article = zlib.crc32(max(page.blocks, key=len, default="").encode())
     for node in wrapper.nodes():
         if node.slot:
-            texts = [page.blocks[number] for number in node.slot]
-            hashes = {zlib.crc32(text.encode()) for text in texts}
-            node.slot = Slot(1, sum(map(len, texts)), hashes, {article})
+            hashes = {zlib.crc32(page.blocks[number].encode()) for number in node.slot}
+            node.slot = Values(hashes, {article})
     return wrapper
 
 
@@ -97,18 +107,16 @@ def _stored(by_host: Iterable[tuple[str, Node]]) -> pa.RecordBatch:
 
 
 def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _PAGES_AT_ONCE):
-            some = batch.slice(start, _PAGES_AT_ONCE)
-            by_host: dict[str, Node] = {}
-            for host, html in zip(_strings(some["host"]), _strings(some["html"])):
-                wrapper = _page_wrapper(html)
-                if by_host.setdefault(host, wrapper) is not wrapper:
-                    generalise(by_host[host], wrapper)
-            yield _stored(by_host.items())
-
-
-def _fold_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in blocks.row_blocks(batches, "html", _FOLDED_BYTES):
+        by_host: dict[str, Node] = {}
+        for host, html in zip(_strings(pages["host"]), _strings(pages["html"])):
+            wrapper = _page_wrapper(html)
+            if by_host.setdefault(host, wrapper) is not wrapper:
+                generalise(by_host[host], wrapper)
+        yield _stored(by_host.items())
+
+
+def _fold_wrappers(batches: Iterator[pa.RecordBatch], final: bool) -> Iterator[pa.RecordBatch]:
     """Merge wrappers that arrive sorted by host, holding one at a time."""
     rows = (row for batch in batches for row in zip(*map(_strings, batch.columns)))
     for host, of_host in groupby(rows, key=lambda row: row[0]):
@@ -117,4 +125,6 @@ def _fold_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for other in others:
             generalise(wrapper, other)
             prune(wrapper, MAX_WRAPPER_NODES)
+        if final:
+            settle(wrapper)
         yield _stored([(host, wrapper)])

@@ -1,28 +1,34 @@
 """Read a page's article off its site's wrapper.
 
-A slot is worth its usual length times its novelty, and links are worth nothing. The article is
-the part of the page in which the worth gathers, less the stretches of template within it.
+A slot is worth its length times its novelty, and links are worth nothing. The article is the part
+of the page in which the worth gathers, less the stretches of template within it.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from tillstar.llm.markup import FURNITURE_MARK, LINK, PROSE_TAGS, TEXT, Page, tag_of
+from tillstar.llm.markup import FURNITURE_MARK, PROSE_TAGS, RUNNING_TEXT, TEXT, Page, tag_of
 from tillstar.llm.wrappers import Node, align, wrapper_of
 
 # The search goes on into a box that has this share of the worth around it. Running text, and
 # boxes with a headline or an article element, count several times.
-DOMINANT_SHARE = 0.6
+DOMINANT_SHARE = 0.7
 LANDMARK_FACTOR = 4
 # A stretch is template if it is worth less per character than this share of the article's rate.
-TEMPLATE_SHARE = 0.35
+TEMPLATE_SHARE = 0.4
+# A block of at most this usual length may be a name or a date.
+BYLINE_CHARS = 40
 
-_LANDMARKS = ("h1", "main", "article")
-_RUNNING_TEXT = PROSE_TAGS | {TEXT, LINK}
+_LANDMARKS = frozenset({"h1", "main", "article"})
 
 
 class _Part(NamedTuple):
-    """A node of a page, with the usual ``size`` and the ``worth`` of its slots on the site."""
+    """A node of a page, measured by what the site's wrapper knows of it.
+
+    A ``record`` is one of a repeated series of boxes with a byline, such as comments or teasers,
+    or a box that holds little else.
+    """
 
     tag: str
     size: float
@@ -32,63 +38,80 @@ class _Part(NamedTuple):
     landmarks: frozenset[str] = frozenset()
     furniture: bool = False
     repeated: bool = False
+    byline: bool = False
+    record: bool = False
 
 
 def main_text(page: Page, wrapper: Node | None) -> str:
     """The blocks of a page's article, one on each line. Slots that the wrapper lacks are novel."""
-    whole = _measured(wrapper_of(page.root), wrapper, page.blocks)
+    whole = _measured(wrapper_of(page.root), wrapper, repeated=False)
     article = _article(_without_furniture(whole, whole.worth))
     least_rate = TEMPLATE_SHARE * article.worth / (article.size or 1)
     return "\n".join(page.blocks[number] for number in sorted(_blocks(article, least_rate)))
 
 
-def _measured(node: Node, twin: Node | None, texts: list[str]) -> _Part:
+def _measured(node: Node, twin: Node | None, repeated: bool) -> _Part:
     tag = tag_of(node.label)
     if node.slot:
-        if twin:
-            size, novelty = twin.slot.chars / twin.slot.pages, twin.slot.novelty()
-        else:
-            size, novelty = sum(len(texts[number]) for number in node.slot), 1.0
-        return _Part(tag, size, size * novelty * (tag == TEXT), node.slot, [])
+        usual, novelty = (twin.usual_chars(), twin.slot) if twin else (node.usual_chars(), 1.0)
+        # Between its own length and the usual one, so that a very short article is still found.
+        size = math.sqrt(node.chars * usual * node.seen)
+        worth = size * max(novelty, 0.01) * (tag == TEXT)
+        return _Part(tag, size, worth, node.slot, [], byline=usual <= BYLINE_CHARS or not worth)
     twins = {at: twin.groups[its] for its, at in align(twin.groups, node.groups)} if twin else {}
     parts = []
     for at, group in enumerate(node.groups):
         known = twins.get(at)
         for label, member in group.members.items():
-            part = _measured(member, known and known.members.get(label), texts)
-            parts.append(part._replace(repeated=True) if (known or group).repeated else part)
-    return _box(tag, parts, furniture=node.label.endswith(FURNITURE_MARK))
+            repeats = (known or group).repeated
+            parts.append(_measured(member, known and known.members.get(label), repeats))
+    return _box(tag, parts, repeated, furniture=node.label.endswith(FURNITURE_MARK))
 
 
-def _box(tag: str, parts: list[_Part], **marks: bool) -> _Part:
-    size = worth = 0.0
-    landmarks = frozenset([tag] if tag in _LANDMARKS else [])
+def _box(tag: str, parts: list[_Part], repeated: bool, furniture: bool = False) -> _Part:
+    size = worth = in_records = bylines = 0
+    landmarks = frozenset()
     for part in parts:
         size, worth, landmarks = size + part.size, worth + part.worth, landmarks | part.landmarks
-    return _Part(tag, size, worth, [], parts, landmarks, **marks)
+        in_records, bylines = in_records + part.worth * part.record, bylines + part.byline
+    if tag in _LANDMARKS and (tag != "h1" or worth > size / 10):
+        landmarks |= {tag}
+    if tag in PROSE_TAGS or tag == "table":
+        byline, record = not worth, False
+    else:
+        byline = bylines == len(parts)
+        record = (repeated and 0 < bylines < len(parts)) or in_records > 0.8 * worth
+    record = record and not landmarks - {"article"}
+    return _Part(tag, size, worth, [], parts, landmarks, furniture, repeated, byline, record)
 
 
 def _without_furniture(box: _Part, page_worth: float) -> _Part:
-    """Drop what the markup calls furniture, unless it encloses the headline and most of the page."""
+    """Drop what the markup calls furniture, and the records that follow running text.
+
+    Furniture that encloses the headline and most of the page stays, as does the headline in an
+    article's own header.
+    """
     if not box.parts:
         return box
-    kept = [
-        _without_furniture(part, page_worth)
-        for part in box.parts
-        if not part.furniture or (part.landmarks & {"h1", "main"} and part.worth > page_worth / 2)
-    ]
-    return _box(box.tag, kept, repeated=box.repeated)
+    kept, before = [], 0.0
+    for part in box.parts:
+        if part.furniture and not (part.landmarks - {"article"} and part.worth > page_worth / 2):
+            kept += [inner for inner in part.parts if inner.tag == "h1" and inner.landmarks]
+        elif not part.record or before < part.worth / 10:
+            kept.append(_without_furniture(part, page_worth))
+            before += kept[-1].worth * (not part.record and part.tag != "h1")
+    return _box(box.tag, kept, box.repeated)
 
 
 def _article(box: _Part) -> _Part:
     def pull(part: _Part) -> float:
-        return part.worth * (LANDMARK_FACTOR if part.landmarks or part.tag in _RUNNING_TEXT else 1)
+        return part.worth * (LANDMARK_FACTOR if part.landmarks or part.tag in RUNNING_TEXT else 1)
 
     while box.tag != "article" and box.parts:
         best = max(box.parts, key=pull)
-        has_headline = any(part.tag == "h1" and part.worth > part.size / 2 for part in box.parts)
+        has_headline = any(part.tag == "h1" and part.landmarks for part in box.parts)
         belongs_with_others = not best.landmarks and (has_headline or best.repeated)
-        if best.tag in _RUNNING_TEXT or belongs_with_others:
+        if best.tag in RUNNING_TEXT or belongs_with_others:
             break
         if pull(best) < DOMINANT_SHARE * sum(map(pull, box.parts)):
             break
@@ -100,6 +123,6 @@ def _blocks(box: _Part, least_rate: float) -> Iterator[int]:
     """The blocks outside template. A paragraph, list or table that stays, stays whole."""
     yield from box.blocks
     for part in box.parts:
-        if part.worth > least_rate * part.size or part.tag == "h1":
+        if part.worth > least_rate * part.size or (part.tag, box.tag) == ("h1", "article"):
             whole = part.tag in PROSE_TAGS or part.tag == "table"
             yield from _blocks(part, -1.0 if whole else least_rate)

@@ -22,6 +22,7 @@ BOX_TAGS = frozenset(
     "main article section div center address details summary fieldset "
     "table thead tbody tfoot tr td th".split()
 )
+RUNNING_TEXT = PROSE_TAGS | {TEXT, LINK}
 
 # Words of classes, ids and roles that name page furniture.
 FURNITURE_WORDS = frozenset(
@@ -52,15 +53,18 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+# A box that is "has-sidebar" or "no-ads" is neither.
+_NAMING_WORDS = re.compile(r"\b(?:has|no|with|without)[-_]\S+|([a-z]+)")
 _HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)|aria-hidden=["']?true|display\s*:\s*none""")
 
 
 class Element(NamedTuple):
-    """A block element with its children, or a text block with its number on the page."""
+    """A block element with its children, or a text block with its number on the page and its length."""
 
     label: str
     children: list["Element"]
     block: int | None = None
+    chars: int = 0
 
 
 def tag_of(label: str) -> str:
@@ -72,7 +76,7 @@ def _label(tag: str, attributes: str) -> str:
     furniture = tag in FURNITURE_TAGS
     if attributes := attributes.lower():
         names = " ".join(_NAMES.findall(attributes))
-        named = not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
+        named = not FURNITURE_WORDS.isdisjoint(_NAMING_WORDS.findall(names))
         furniture = furniture or named or bool(_HIDDEN.search(attributes))
         if first := re.search("[a-z][a-z_-]{0,40}", names):
             tag = f"{tag}.{first[0]}"
@@ -109,7 +113,7 @@ class Page:
     def _add_block(self, pieces: list[str], linked: int) -> None:
         if text := " ".join("".join(map(_decoded, pieces)).split()):
             label = LINK if linked > 0.7 * len(text) else TEXT
-            self._elements[-1].children.append(Element(label, [], len(self.blocks)))
+            self._elements[-1].children.append(Element(label, [], len(self.blocks), len(text)))
             self.blocks.append(text)
 
     def _open(self, tag: str, attributes: str) -> None:

@@ -6,29 +6,27 @@ extra stretch that repeats its neighbour becomes a repeated group, and any other
 """
 
 import heapq
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from tillstar.llm.markup import LINK, PROSE_TAGS, TEXT, Element, tag_of
+from tillstar.llm.markup import RUNNING_TEXT, Element, tag_of
 
 # A sequence of more groups than this is generalised to one repeated group.
 MAX_GROUPS = 48
+# How alike, from 1 to 2, a stretch must be to its neighbour to count as a repetition of it.
+MIN_REPEAT_LIKENESS = 1.7
+
 _SKETCH_SIZE = 24
-_ALWAYS_REPEATED = PROSE_TAGS | {TEXT, LINK}
 
 
-@dataclass
-class Slot:
-    """What pages put in one place. Texts and articles are sketches: their least 32-bit hashes."""
+@dataclass(slots=True)
+class Values:
+    """Sketches of a slot's texts and of the articles that have it: their least 32-bit hashes."""
 
-    pages: int = 0
-    chars: int = 0
-    texts: set[int] = field(default_factory=set)
-    articles: set[int] = field(default_factory=set)
+    texts: set[int]
+    articles: set[int]
 
-    def __iadd__(self, other: "Slot") -> "Slot":
-        self.pages += other.pages
-        self.chars += other.chars
+    def __iadd__(self, other: "Values") -> "Values":
         self.texts |= other.texts
         self.articles |= other.articles
         if len(self.texts) + len(self.articles) > 8 * _SKETCH_SIZE:
@@ -36,8 +34,9 @@ class Slot:
         return self
 
     def novelty(self) -> float:
-        """Distinct texts per distinct article: 1 for content, near 0 for a template's own text."""
-        return min(1.0, _distinct(self.texts) / _distinct(self.articles))
+        """Further texts for each further article: 1 for content, 0 for a template's own text."""
+        texts, articles = _distinct(self.texts), _distinct(self.articles)
+        return round((texts - 1) / (articles - 1), 3) if texts < articles else 1.0
 
 
 def _least(hashes: set[int]) -> list[int]:
@@ -50,15 +49,24 @@ def _distinct(hashes: set[int]) -> float:
     return (_SKETCH_SIZE - 1) * 2**32 / _least(hashes)[-1]
 
 
-@dataclass
+@dataclass(slots=True)
 class Node:
-    """An element with the groups between its tags, or a text slot."""
+    """An element with the groups between its tags, or a text slot; ``seen`` times, with ``chars``.
+
+    The ``slot`` of a single page lists the numbers of its blocks. It holds ``Values`` while a
+    wrapper is inferred, and their novelty once that is settled.
+    """
 
     label: str
     groups: list["Group"]
-    slot: Slot | list[int] | None = None
+    chars: int
+    slot: list[int] | Values | float | None = None
+    seen: int = 1
     optional: bool = False
 
+    def usual_chars(self) -> float:
+        return self.chars / self.seen
+
     def nodes(self) -> Iterator["Node"]:
         """This node and all below it."""
         yield self
@@ -68,10 +76,10 @@ class Node:
 
     def __str__(self) -> str:
         inner = " ".join(map(str, self.groups))
-        return (self.label if self.slot else f"{self.label}[{inner}]") + "?" * self.optional
+        return self.label + f"[{inner}]" * (self.slot is None) + "?" * self.optional
 
 
-@dataclass
+@dataclass(slots=True)
 class Group:
     """One node, or a repeated sequence of nodes with different labels."""
 
@@ -84,22 +92,28 @@ class Group:
 
 
 def wrapper_of(element: Element) -> Node:
-    """The wrapper of one page, whose slots list the numbers of the page's blocks."""
+    """The wrapper of one page, without the elements that hold no text."""
     if element.block is not None:
-        return Node(element.label, [], [element.block])
+        return Node(element.label, [], element.chars, [element.block])
     groups: list[Group] = []
+    chars = 0
     for node in map(wrapper_of, element.children):
-        if groups and node.label in groups[-1].members and tag_of(node.label) in _ALWAYS_REPEATED:
+        if not node.chars:
+            continue
+        chars += node.chars
+        if groups and node.label in groups[-1].members and tag_of(node.label) in RUNNING_TEXT:
             generalise(groups[-1].members[node.label], node)
             groups[-1].repeated = True
         else:
             groups.append(Group({node.label: node}))
-    return Node(element.label, _bounded(groups))
+    return Node(element.label, _bounded(groups), chars)
 
 
 def generalise(wrapper: Node, other: Node) -> None:
     """Make a wrapper describe the pages of another one too. The other one is used up."""
     wrapper.optional |= other.optional
+    wrapper.seen += other.seen
+    wrapper.chars += other.chars
     ours, theirs = wrapper.groups, other.groups
     if wrapper.slot is not None:
         wrapper.slot += other.slot
@@ -111,7 +125,9 @@ def generalise(wrapper: Node, other: Node) -> None:
 
 
 def _agree(ours: list[Group], theirs: list[Group]) -> bool:
-    return [group.members.keys() for group in ours] == [group.members.keys() for group in theirs]
+    """Whether the labels alone pair the groups off."""
+    labels = [tuple(group.members) for group in ours]
+    return labels == [tuple(group.members) for group in theirs] and len(set(labels)) == len(labels)
 
 
 def align(ours: list[Group], theirs: list[Group]) -> list[tuple[int, int]]:
@@ -132,14 +148,14 @@ def align(ours: list[Group], theirs: list[Group]) -> list[tuple[int, int]]:
 
 
 def _likeness(one: Group, other: Group) -> float:
-    """0 without a label in common, or else 1 plus the share of child labels in common."""
+    """0 without a label in common, or else up to 2 for equal child labels and lengths of text."""
     likeness = 0.0
     for label in one.members.keys() & other.members.keys():
-        left, right = (
-            {inner for group in side.members[label].groups for inner in group.members}
-            for side in (one, other)
-        )
-        likeness = max(likeness, 2.0 if left == right else 1 + len(left & right) / len(left | right))
+        pair = one.members[label], other.members[label]
+        left, right = ({inner for group in node.groups for inner in group.members} for node in pair)
+        shorter, longer = sorted(node.usual_chars() for node in pair)
+        structure = len(left & right) / len(left | right) if left != right else 1
+        likeness = max(likeness, 1 + (structure + (shorter / longer) ** 0.5) / 2)
     return likeness
 
 
@@ -169,8 +185,6 @@ def _resolve_mismatches(aligned: list[tuple[Group, bool]]) -> list[Group]:
             square = _as_one([again for again, _ in aligned[at : at + size]])
             groups[-size:] = [_unite(_as_one(groups[-size:]), square)]
             groups[-1].repeated = True
-        elif not matched and groups and groups[-1].repeated and _likeness(groups[-1], group):
-            _unite(groups[-1], group)
         else:
             for node in group.members.values():
                 node.optional |= not matched
@@ -184,7 +198,8 @@ def _square_size(before: list[Group], ahead: list[tuple[Group, bool]]) -> int:
     for size, (_, matched) in enumerate(ahead[: len(before)], 1):
         if matched:
             break
-        if all(_likeness(one, again) >= 1.5 for one, (again, _) in zip(before[-size:], ahead)):
+        pairs = zip(before[-size:], ahead)
+        if all(_likeness(one, again) >= MIN_REPEAT_LIKENESS for one, (again, _) in pairs):
             return size
     return 0
 
@@ -214,33 +229,38 @@ def _bounded(groups: list[Group]) -> list[Group]:
 
 
 def prune(wrapper: Node, max_nodes: int) -> None:
-    """Forget the parts that the fewest pages have, until the wrapper is small enough."""
-    min_pages = 1
+    """Forget the parts that were seen least often, until the wrapper is small enough."""
+    least = 1
     while sum(1 for _ in wrapper.nodes()) > max_nodes:
-        _keep(wrapper, lambda slot, least=min_pages: slot.pages >= least)
-        min_pages *= 2
+        least *= 2
+        for node in wrapper.nodes():
+            for group in node.groups:
+                group.members = {at: n for at, n in group.members.items() if n.seen >= least}
+            node.groups = [group for group in node.groups if group.members]
 
 
-def _keep(node: Node, wanted: Callable[[Slot], bool]) -> bool:
-    for group in node.groups:
-        group.members = {label: each for label, each in group.members.items() if _keep(each, wanted)}
-    node.groups = [group for group in node.groups if group.members]
-    return wanted(node.slot) if node.slot else bool(node.groups)
+def settle(wrapper: Node) -> None:
+    """Finish a wrapper: each slot keeps only its novelty."""
+    for node in wrapper.nodes():
+        node.slot = node.slot and node.slot.novelty()
 
 
 def to_plain(node: Node) -> list:
     """A wrapper as nested lists, which JSON can hold."""
     groups = [[group.repeated, *map(to_plain, group.members.values())] for group in node.groups]
     slot = node.slot
-    counts = slot and [slot.pages, slot.chars, _least(slot.texts), _least(slot.articles)]
-    return [node.label, node.optional, counts, groups]
+    if isinstance(slot, Values):
+        slot = [_least(slot.texts), _least(slot.articles)]
+    return [node.label, groups, node.chars, slot, node.seen, node.optional]
 
 
 def from_plain(plain: list) -> Node:
     """The inverse of ``to_plain``."""
-    label, optional, counts, groups = plain
-    groups = [
-        Group({node.label: node for node in map(from_plain, members)}, repeated)
-        for repeated, *members in groups
+    node = Node(*plain)
+    node.groups = [
+        Group({member.label: member for member in map(from_plain, members)}, repeated)
+        for repeated, *members in node.groups
     ]
-    return Node(label, groups, counts and Slot(*counts[:2], *map(set, counts[2:])), optional)
+    if isinstance(node.slot, list):
+        node.slot = Values(*map(set, node.slot))
+    return node
