@@ -5,6 +5,8 @@ the last return the columns of ``documents`` and drop any others. Null texts cou
 stay null, null and repeated ids are allowed, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillstar.llm.queries import read_table, sequence_layout, toxicity_model
 from tillstar.llm.repeats import find_repeats, kept_text
 from tillstar.llm.secrets import find_secrets, redacted
 from tillstar.llm.toxicity import score_toxicity
+from tillstar.session import build_session
 from tillstar.sources.scratch import stage
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -73,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in STAGES:
             docs = stage(apply(spark, docs, sf_dir))
         return keep(docs)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the place of every piece")
+    options = parser.parse_args()
+    run(build_session("tillstar corpus"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
