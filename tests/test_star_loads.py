@@ -16,7 +16,7 @@ from tests.support import (
     write_tables,
 )
 from tillstar.functions.dates import time_literal
-from tillstar.plans.fact_loads import compact_fact, load_fact_orders
+from tillstar.plans.fact_loads import compact, compact_fact, load_fact_orders
 from tillstar.plans.incremental import catch_up, star_incremental_load
 from tillstar.plans.sales_job import sales_job_merge
 from tillstar.plans.star import Star, star_full_refresh, stored_star
@@ -115,6 +115,19 @@ def test_loads_that_a_refresh_discards_are_taken_again_but_not_after_compaction(
     assert rows_of(star.facts.read(), "order_id") == [(1,), (2,), (3,)]
 
 
+def test_the_fact_count_goes_on_from_the_ledger_until_another_job_writes(spark, tmp_path):
+    star = Star(spark, str(tmp_path))
+    feed = frame(spark, "cleaned_feed", *({"loaded_at": moment(day)} for day in (1, 1, 2, 3)))
+    catch_up(star, feed.where("row_id < 2"))
+    compact(star.facts.read(), star.facts)
+    catch_up(star, feed.where("row_id < 3"))
+    for path in tmp_path.glob("fact_orders/**/*.parquet"):
+        path.write_text("unreadable on purpose")
+    catch_up(star, feed)
+    counts = star.sizes_per_load().where("table_name = 'fact_orders'")
+    assert [count for _, count in rows_of(counts, "loaded_at", "row_count")] == [2, 2, 3]
+
+
 def test_merging_the_same_exports_twice_equals_once(spark, tmp_path):
     once = rows_of(sales_job_merge(spark, data_dir("sf0.001"), str(tmp_path)))
     assert_rows(sales_job_merge(spark, data_dir("sf0.001"), str(tmp_path)), once)

@@ -55,21 +55,31 @@ def _pending_loads(feed: DataFrame, ledger: DataFrame) -> list[datetime]:
 
 
 def _lifetimes(star: Star, loads: DataFrame, first: Step) -> dict[str, DataFrame]:
-    """Per table, when each row came and went. Rows from before the loads may lack a start."""
-
-    def arrivals(table: Table, column: str) -> DataFrame:
-        delivered = loads.selectExpr(column, "loaded_at AS valid_from")
-        stored = table.read_before(first).select(column)
-        rows = delivered.unionByName(stored, allowMissingColumns=True)
-        return rows.withColumn("valid_to", open_end())
-
-    return {
+    """Per table, the ``count`` of rows that came and went when. Older rows may lack a start."""
+    zips = loads.selectExpr("zip", "loaded_at AS valid_from").unionByName(
+        star.locations.read_before(first).select("zip"), allowMissingColumns=True
+    )
+    places = first_per_key(zips, ["zip"], "valid_from")
+    facts = loads.withColumnRenamed("loaded_at", "valid_from")
+    rows = {
         "dim_customers": star.customers.read(),
         "dim_products": star.products.read(),
-        "dim_location": first_per_key(arrivals(star.locations, "zip"), ["zip"], "valid_from"),
+        "dim_location": places.withColumn("valid_to", open_end()),
         "dim_date": date_lifetimes(star.dates.read_before(first), loads),
-        "fact_orders": arrivals(star.facts, "order_id"),
+        "fact_orders": facts.withColumn("valid_to", open_end()),
     }
+    counts = {name: table.groupBy(*VALIDITY).count() for name, table in rows.items()}
+    earlier = _earlier_facts(star, first).select(open_end(), open_end(), "row_count")
+    return counts | {"fact_orders": counts["fact_orders"].union(earlier)}
+
+
+def _earlier_facts(star: Star, first: Step) -> DataFrame:
+    """The fact's ``row_count`` before a load: the ledger's, unless another job wrote since."""
+    sizes = star.sizes_per_load().where("table_name = 'fact_orders'")
+    last = sizes.orderBy(F.desc("loaded_at")).first()
+    if last and star.facts.took_in_a_row(load_step(last.loaded_at), first):
+        return sizes.where(F.col("loaded_at") == time_literal(last.loaded_at))
+    return star.facts.read_before(first).selectExpr("count(*) AS row_count")
 
 
 def _sizes_after_each(star: Star, loads: DataFrame, times: list[datetime]) -> DataFrame:
@@ -77,8 +87,8 @@ def _sizes_after_each(star: Star, loads: DataFrame, times: list[datetime]) -> Da
     moments = [time_literal(time) for time in times]
     came_and_went = "stack(2, valid_from, count, 0L, valid_to, 0L, if(valid_to IS NULL, 0, count))"
     moves = [
-        rows.groupBy(*VALIDITY).count().selectExpr(f"'{name}'", came_and_went)
-        for name, rows in _lifetimes(star, loads, load_step(times[0])).items()
+        counts.selectExpr(f"'{name}'", came_and_went)
+        for name, counts in _lifetimes(star, loads, load_step(times[0])).items()
     ]
     every_entry = (
         star.spark.range(1)

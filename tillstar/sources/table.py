@@ -102,10 +102,11 @@ class Table:
 
     def read_before(self, step: Step) -> DataFrame:
         """The rows as they were before the table took a step."""
-        commit = self._latest()
-        while commit.covers(step):
-            commit = self._version(commit.version - 1)
-        return self._scan(commit.folders)
+        return self._scan(self._last_without(step).folders)
+
+    def took_in_a_row(self, earlier: Step, later: Step) -> bool:
+        """Whether the table took two steps with no other write between them."""
+        return self._last_without(earlier).version + 1 == self._last_without(later).version
 
     def read_added(self, version: int) -> DataFrame | None:
         """The rows appended after a version; None if any of that version's files were replaced."""
@@ -203,6 +204,12 @@ class Table:
             self._known = self._version(version)
         return self._known
 
+    def _last_without(self, step: Step) -> _Commit:
+        commit = self._latest()
+        while commit.covers(step):
+            commit = self._version(commit.version - 1)
+        return commit
+
     def _version(self, version: int) -> _Commit:
         if version == 0:
             return _Commit(0, [], {})
