@@ -23,6 +23,11 @@ class Runs(NamedTuple):
     first_anchor: np.ndarray
     last_anchor: np.ndarray
 
+    def halves(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each core as a head and a tail of ``2 ** level`` phrases: the level and their starts."""
+        level = np.log2(self.last_anchor - self.first_anchor).astype(int)
+        return level, self.first_anchor, self.last_anchor - (1 << level)
+
 
 class Parse:
     """The anchors and window runs of one text that has at least ``length`` bytes."""
@@ -76,6 +81,14 @@ class Parse:
         last_run = np.searchsorted(self.runs.first_anchor, phrases, "right") - 1
         return self.runs.last_anchor[last_run] - phrases
 
+    def naming_levels(self) -> np.ndarray:
+        """For each phrase, a bit for each level at which a core's head or tail starts there."""
+        level, *starts = self.runs.halves()
+        bits = np.zeros(len(self.anchors) - 1, int)
+        for start in starts:
+            np.bitwise_or.at(bits, start, 1 << level)
+        return bits
+
     def flanks(self, runs: Runs) -> list[bytes]:
         """For each run, the bytes of all its windows without the core."""
         edges = (

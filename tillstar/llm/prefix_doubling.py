@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.corpus import workspace
@@ -17,7 +17,7 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
     ``symbols`` has ``text_no``, ``position``, ``symbol`` and ``reach``, the number of symbols up
     to which that suffix is worth comparing; position plus reach must not fall within a text. Each
     round sorts the pairs of a suffix's rank and the rank as far on as it has been compared. A
-    suffix leaves when it is unique or its reach is used up.
+    suffix leaves when it is unique or its reach is used up. Other columns are carried along.
     """
     with workspace(symbols.sparkSession) as keep:
         levels = [keep(_reranked(symbols, ["symbol"]))]
@@ -25,23 +25,15 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
         with workspace(symbols.sparkSession) as keep:
             pairs = _paired(levels[-1], offset=2 ** (len(levels) - 1))
             levels.append(keep(_reranked(pairs, ["head", "tail"])))
-    numbered = (
-        ranks.select("text_no", "position", F.lit(level).alias("level"), "rank")
-        for level, ranks in enumerate(levels)
-    )
-    return reduce(DataFrame.union, numbered)
+    numbered = (ranks.withColumn("level", F.lit(level)) for level, ranks in enumerate(levels))
+    return reduce(DataFrame.unionByName, numbered)
 
 
 def _paired(ranks: DataFrame, offset: int) -> DataFrame:
-    """Each rank with the one ``offset`` on. If any suffix between is unique, so is the pair."""
-    along_text = Window.partitionBy("text_no").orderBy("position")
-    return (
-        ranks.withColumnRenamed("rank", "head")
-        .withColumn("tail", F.lead("head", offset).over(along_text))
-        .withColumn("distance", F.lead("position", offset).over(along_text) - F.col("position"))
-        .where(f"distance = {offset} AND reach >= {2 * offset}")
-        .drop("distance")
-    )
+    """Each rank with the one ``offset`` on. If that suffix has left, the pair is unique too."""
+    heads = ranks.where(F.col("reach") >= 2 * offset).withColumnRenamed("rank", "head")
+    tails = ranks.selectExpr("text_no", f"position - {offset} AS position", "rank AS tail")
+    return heads.join(tails, ["text_no", "position"])
 
 
 def _reranked(suffixes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -107,10 +107,14 @@ def _per_text(texts: DataFrame, rows_of: Callable[..., dict], ddl: str) -> DataF
 def _phrases(texts: DataFrame, length: int) -> DataFrame:
     def phrases(text: pa.Scalar) -> dict:
         parse = Parse(text.as_py(), length)
-        symbols = parse.symbols()
-        return {"position": np.arange(len(symbols)), "symbol": symbols, "reach": parse.reaches()}
+        return {
+            "position": np.arange(len(parse.anchors) - 1),
+            "symbol": parse.symbols(),
+            "reach": parse.reaches(),
+            "naming_levels": parse.naming_levels(),
+        }
 
-    columns = "position int, symbol long, reach int"
+    columns = "position int, symbol long, reach int, naming_levels int"
     return _per_text(texts.select("text_no", "text"), phrases, columns)
 
 
@@ -126,16 +130,14 @@ def _runs_with_shared_phrases(texts: DataFrame, ranks: DataFrame, length: int) -
         level, position, rank = (field.to_numpy() for field in shared.values.flatten())
         ranks_by_level = np.full((length.bit_length(), len(parse.anchors)), -1)
         ranks_by_level[level, position] = rank
-        phrases = parse.runs.last_anchor - parse.runs.first_anchor
-        level = np.log2(phrases).astype(int)
-        head = ranks_by_level[level, parse.runs.first_anchor]
-        tail = ranks_by_level[level, parse.runs.last_anchor - (1 << level)]
+        level, *starts = parse.runs.halves()
+        head, tail = (ranks_by_level[level, start] for start in starts)
         hopeful = (head >= 0) & (tail >= 0)
         runs = Runs(*(column[hopeful] for column in parse.runs))
         return {
             "start": runs.start,
             "windows": runs.windows,
-            "phrases": phrases[hopeful],
+            "phrases": runs.last_anchor - runs.first_anchor,
             "head": head[hopeful],
             "tail": tail[hopeful],
             "lead": parse.anchors[runs.first_anchor] - runs.start,
@@ -143,7 +145,8 @@ def _runs_with_shared_phrases(texts: DataFrame, ranks: DataFrame, length: int) -
         }
 
     shared = F.collect_list(F.struct("level", "position", "rank")).alias("shared")
-    ranked = with_texts(ranks.groupBy("text_no").agg(shared), texts)
+    naming = ranks.where("getbit(naming_levels, level) = 1")
+    ranked = with_texts(naming.groupBy("text_no").agg(shared), texts)
     columns = "start int, windows int, phrases int, head long, tail long, lead int, flanks binary"
     return _per_text(ranked.select("text_no", "text", "shared"), runs_of, columns)
 
