@@ -74,8 +74,7 @@ def find_secrets(
     rows = wrapped(docs, block=trigrams.posting_block(), bit=trigrams.posting_bit())
     if queries:
         if index is None:
-            wanted = set().union(*(query.trigrams() for query in queries.values()))
-            index = trigrams.build_index(docs, wanted)
+            index = trigrams.build_index(docs, trigrams.trigrams_of(queries.values()))
         rows = lookup(rows, stage(trigrams.search_index(index, queries)), ["block"])
 
     text, found = whole_text("row.text"), []

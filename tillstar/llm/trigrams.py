@@ -31,14 +31,16 @@ class Query(NamedTuple):
     needs: str
     terms: frozenset
 
-    def trigrams(self) -> set[str]:
-        nested = ({term} if isinstance(term, str) else term.trigrams() for term in self.terms)
-        return set().union(*nested)
-
 
 ANY_TEXT = Query("all", frozenset())
 
 
+def trigrams_of(terms: Iterable[Query | str]) -> set[str]:
+    """All trigrams that some queries mention."""
+    nested = ({term} if isinstance(term, str) else trigrams_of(term.terms) for term in terms)
+    return set().union(*nested)
+
+
 def trigram_query(pattern: str) -> Query:
     """A condition that every text with a match meets; ``ANY_TEXT`` if none can be derived."""
     if _JAVA_ONLY.search(pattern):
@@ -151,11 +153,14 @@ def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
 
     def bitmap(term: Query | str) -> Column:
         if isinstance(term, str):
-            return F.bit_or(F.when(F.col("trigram") == term, F.col("docs")).otherwise(0))
+            return F.coalesce(F.col("postings")[term], F.lit(0))
         bitmaps = map(bitmap, term.terms)
         if term.needs == "all":
             return reduce(lambda left, right: left.bitwiseAND(right), bitmaps)
         return reduce(lambda left, right: left.bitwiseOR(right), bitmaps)
 
-    found = index.groupBy("block").agg(*(bitmap(q).alias(name) for name, q in queries.items()))
+    asked = index.where(F.col("trigram").isin(sorted(trigrams_of(queries.values()))))
+    postings = F.map_from_entries(F.collect_list(F.struct("trigram", "docs"))).alias("postings")
+    bitmaps = (bitmap(query).alias(name) for name, query in queries.items())
+    found = asked.groupBy("block").agg(postings).select("block", *bitmaps)
     return found.where(" OR ".join(f"{name} != 0" for name in queries))
