@@ -27,6 +27,11 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Spark would otherwise compute the value anew in each turn of a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def distinct_texts(docs: DataFrame, *aggregates: Column) -> DataFrame:
     """Stage each text once, with a unique ``text_no``, its ``digest`` and its ``copies``.
 

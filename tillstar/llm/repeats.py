@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.llm import blocks
 from tillstar.llm.corpus import (
+    computed_once,
     digest,
     distinct_texts,
     unwrapped,
@@ -60,32 +61,42 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
 def kept_bytes(text: Column, repeats: Column) -> Column:
     """The bytes of a text outside its repeats, which may begin or end within a character."""
-    return _outside(text.cast("binary"), repeats["start"], repeats["end"])
+
+    def kept(data: Column) -> Column:
+        return _outside(data, repeats["start"], repeats["end"])
+
+    return computed_once(text.cast("binary"), kept)
 
 
 def kept_text(text: Column, repeats: Column) -> Column:
     """A text without the characters that lie in its repeats, wholly or in part."""
-    data = text.cast("binary")
 
-    def to_character_edge(place: Column, step: int) -> Column:
-        def move(at: Column, _: Column) -> Column:
-            continues = F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
-            return F.when(continues, at + step).otherwise(at)
+    def kept(data: Column) -> Column:
+        starts = F.transform(repeats["start"], lambda place: _character_edge(data, place, -1))
+        ends = F.transform(repeats["end"], lambda place: _character_edge(data, place, 1))
+        return _outside(data, starts, ends)
+
+    return computed_once(text.cast("binary"), kept).cast("string")
+
+
+def _character_edge(data: Column, place: Column, step: int) -> Column:
+    """The nearest place in one direction that is not within a character."""
 
-        return F.aggregate(F.sequence(F.lit(1), F.lit(3)), place, move)
+    def move(at: Column, _: Column) -> Column:
+        continues = F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        return F.when(continues, at + step).otherwise(at)
 
-    starts = F.transform(repeats["start"], lambda place: to_character_edge(place, -1))
-    ends = F.transform(repeats["end"], lambda place: to_character_edge(place, 1))
-    return _outside(data, starts, ends).cast("string")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(3)), place, move)
 
 
 def _outside(data: Column, starts: Column, ends: Column) -> Column:
+    """The bytes between spans, joined as hex digits: appending them one by one is quadratic."""
     gaps = F.zip_with(
         F.array_prepend(ends, 0),
         F.array_append(starts, F.length(data)),
-        lambda start, end: F.substring(data, start + 1, end - start),
+        lambda start, end: F.hex(F.substring(data, start + 1, end - start)),
     )
-    return F.aggregate(gaps, F.lit(b""), lambda kept, gap: F.concat(kept, gap))
+    return F.when(F.size(starts) > 0, F.unhex(F.array_join(gaps, ""))).otherwise(data)
 
 
 def _per_text(texts: DataFrame, rows_of: Callable[..., dict], ddl: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import trigrams
-from tillstar.llm.corpus import unwrapped, whole_text, wrapped
+from tillstar.llm.corpus import computed_once, unwrapped, whole_text, wrapped
 from tillstar.operators.skew import lookup
 from tillstar.sources.scratch import stage
 
@@ -124,10 +124,13 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 def redacted(text: Column, secrets: Column, placeholder: str = "<SECRET>") -> Column:
     """A text with a placeholder for each secret, or for each run of overlapping ones."""
-    ends = F.array_prepend(secrets["end"], 0)
-    gaps = F.zip_with(
-        _running(ends, F.greatest),
-        F.array_append(secrets["start"], F.length(text)),
-        lambda start, end: F.when(start <= end, F.substring(text, start + 1, end - start)),
-    )
-    return F.when(F.size(secrets) > 0, F.array_join(gaps, placeholder)).otherwise(text)
+
+    def spliced(whole: Column) -> Column:
+        gaps = F.zip_with(
+            _running(F.array_prepend(secrets["end"], 0), F.greatest),
+            F.array_append(secrets["start"], F.length(whole)),
+            lambda start, end: F.when(start <= end, F.substring(whole, start + 1, end - start)),
+        )
+        return F.array_join(gaps, placeholder)
+
+    return F.when(F.size(secrets) > 0, computed_once(text, spliced)).otherwise(text)
