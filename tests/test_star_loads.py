@@ -1,5 +1,6 @@
 """Loading the whole star: backlogs, stops and repeats."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support import (
     duck,
     frame,
     moment,
+    plan_of,
     rows_of,
     run_with_stops,
     write_tables,
@@ -22,6 +24,7 @@ from tillstar.plans.sales_job import sales_job_merge
 from tillstar.plans.star import Star, star_full_refresh, stored_star
 from tillstar.registry import all_jobs, expected_sql
 from tillstar.sources.inputs import STORED_TABLES, read_input
+from tillstar.sources.sinks import Warehouse, scratch_database
 
 
 def assert_loaded_one_by_one(star: Star, folder: str) -> None:
@@ -167,3 +170,14 @@ def test_compaction_keeps_what_a_load_added(spark, tmp_path):
     loaded = load_fact_orders(spark, data_dir("sf0.001"), str(tmp_path))
     compact_fact(spark, data_dir("sf0.001"), output_dir=str(tmp_path))
     assert_rows(Star(spark, str(tmp_path)).facts.read(), rows_of(loaded.distinct()))
+
+
+def test_the_published_star_follows_a_merge_and_prunes_by_month(spark, awkward_dir):
+    star, database = stored_star(spark, awkward_dir), scratch_database(spark)
+    star.publish(Warehouse(), database)
+    star.merge(read_input(spark, awkward_dir, "cleaned_feed"))
+    star.publish(Warehouse(), database)
+    for name, table in star.tables.items():
+        assert_rows(spark.table(f"{database}.{name}"), rows_of(table.read()))
+    july = spark.table(f"{database}.fact_orders").where("month = 'Jul-2020'")
+    assert re.search(r"PartitionFilters: \[.*= Jul-2020\)", plan_of(july))

@@ -68,6 +68,7 @@ def test_many_appends_leave_few_folders_and_all_their_steps(table, rows, monkeyp
         table.append(rows((number, "a")), Step("x", number))
     assert rows_of(table.read(), "id") == [(number,) for number in range(10)]
     assert len(table.live_folders()) == 2
+    assert rows_of(table.read_added(version=2), "id") == [(number,) for number in range(2, 10)]
 
 
 def test_the_catalog_shows_the_live_rows_whatever_their_partition_text(spark, table, rows):

@@ -10,7 +10,7 @@ from tillstar.registry import job
 from tillstar.schema import STANDARD_HEADER
 from tillstar.sources.exports import STANDARD_NAMES, describe_headers, open_exports, read_lines
 from tillstar.sources.inputs import read_input
-from tillstar.sources.scratch import checkpoint, output_folder, stage
+from tillstar.sources.scratch import checkpoint, output_folder, stage, staging_area
 from tillstar.sources.sinks import overwrite_folder
 
 
@@ -77,4 +77,5 @@ def check_uploads(spark: SparkSession, input_path: str, quarantine_path: str) ->
 def csv_file_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every uploaded file for header drift and lines with the wrong number of fields."""
     lines = read_input(spark, data_dir, "export_lines")
-    return check_files(lines, f"{output_folder(spark, output_dir)}/malformed_lines")
+    with staging_area(spark):
+        return checkpoint(check_files(lines, f"{output_folder(spark, output_dir)}/malformed_lines"))

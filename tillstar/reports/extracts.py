@@ -10,7 +10,7 @@ from tillstar.registry import job, writing_job
 from tillstar.reports.joins import with_calendar, with_customer, with_place, with_product
 from tillstar.reports.measures import first_order_month, line_count
 from tillstar.sources.inputs import read_input, read_stored
-from tillstar.sources.scratch import output_folder, stage
+from tillstar.sources.scratch import checkpoint, output_folder, stage, staging_area
 from tillstar.sources.sinks import Warehouse, overwrite_folder, scratch_database
 
 _LINE_COLUMNS = ["order_id", "order_date", "item_id", "customer_id"]
@@ -130,4 +130,6 @@ def sample_orders_by_month(
 ) -> DataFrame:
     """Extract a repeatable tenth of every month's orders, whole and with weights."""
     facts = read_input(spark, data_dir, "stored_orders")
-    return write_order_sample(facts, f"{output_folder(spark, output_dir)}/order_sample", seed=seed)
+    path = f"{output_folder(spark, output_dir)}/order_sample"
+    with staging_area(spark):
+        return checkpoint(write_order_sample(facts, path, seed=seed))

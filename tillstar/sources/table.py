@@ -109,9 +109,16 @@ class Table:
         return self._last_without(earlier).version + 1 == self._last_without(later).version
 
     def read_added(self, version: int) -> DataFrame | None:
-        """The rows appended after a version; None if any of that version's files were replaced."""
-        before, now = set(self._version(version).folders), set(self.live_folders())
-        return self._scan(sorted(now - before)) if before <= now else None
+        """The rows appended after a version; None if rows were replaced or files have expired."""
+        added, before = [], set(self._version(version).folders)
+        for later in range(version, self.version()):
+            now = set(self._version(later + 1).folders)
+            if not any(map(_merges_of, now - before)):
+                if before - now:
+                    return None
+                added += sorted(now - before)
+            before = now
+        return self._scan(added) if all(map(self._root.exists, added)) else None
 
     def version(self) -> int:
         """The number of writes so far."""
