@@ -28,6 +28,8 @@ LAYOUTS = {
     '<div class="x1">Thanks for reading</div></div><ol class="comment-list">{comments}</ol>'
     '<div class="x2">{advert}</div></div>',
     "bare": "<div>{menu}</div>{notice}<div><h2>{title}</h2>{body}</div><div>{advert}</div>",
+    "unmarked": '<div class="q1">{menu}</div><div class="q2"><h1>{title}</h1>{body}'
+    '<div class="q3"><h3>Your views</h3>{comments}</div></div><div class="q4">{advert}</div>',
     "tables": "<table><tr><td>{menu}<tr><td>{advert}<td><h1>{title}</h1>{body}"
     "<tr><td>All rights reserved</table>",
 }
@@ -43,7 +45,8 @@ def site(layout: str, size: int) -> list[tuple[str, str]]:
     for number in range(size):
         title, *lines = (prose(chance.random(), 8) for _ in range(chance.randint(2, 7)))
         tags = ["p", *chance.choices(["p", "p", "p", "h3", "blockquote"], k=len(lines))]
-        comments = (f"<div>{prose(chance.random(), 40)}</div>" for _ in range(chance.randrange(5)))
+        remarks = (prose(chance.random(), 40) for _ in range(chance.randrange(5)))
+        comments = (f"<div><div>{text[:5]} wrote</div><p>{text}</p></div>" for text in remarks)
         page = LAYOUTS[layout].format(
             number=number,
             menu=MENU,

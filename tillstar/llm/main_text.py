@@ -93,13 +93,15 @@ def _without_furniture(box: _Part, page_worth: float) -> _Part:
     """
     if not box.parts:
         return box
-    kept, before = [], 0.0
+    kept, before, headed = [], 0.0, False
     for part in box.parts:
+        follows_text = before > (0 if headed else part.worth / 10)
         if part.furniture and not (part.landmarks - {"article"} and part.worth > page_worth / 2):
             kept += [inner for inner in part.parts if inner.tag == "h1" and inner.landmarks]
-        elif not part.record or before < part.worth / 10:
+        elif not (part.record and follows_text):
             kept.append(_without_furniture(part, page_worth))
             before += kept[-1].worth * (not part.record and part.tag != "h1")
+        headed = headed or bool(part.landmarks)
     return _box(box.tag, kept, box.repeated)
 
 

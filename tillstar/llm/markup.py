@@ -5,6 +5,7 @@ supplied, so that pages of one template give like streams however sloppy they ar
 """
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -90,6 +91,7 @@ class Page:
         self.root = Element("page", [])
         self.blocks: list[str] = []
         self._tags, self._elements = ["page"], [self.root]
+        self._open_tags: Counter[str] = Counter()
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         pieces, linked, in_link = [parts[0]], 0, False
         for slash, tag, attributes, text in zip(*(parts[field::5] for field in range(2, 6))):
@@ -119,16 +121,21 @@ class Page:
     def _open(self, tag: str, attributes: str) -> None:
         while self._tags[-1] == "p" or self._tags[-1] in _ENDED_BY.get(tag, ()):
             self._close(self._tags[-1])
+        element = self._elements[-1]
         if len(self._tags) < MAX_DEPTH:
             element = Element(_label(tag, attributes), [])
             self._elements[-1].children.append(element)
-            self._elements.append(element)
-            self._tags.append(tag)
+        self._elements.append(element)
+        self._tags.append(tag)
+        self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
-        if tag in self._tags:
-            depth = len(self._tags) - 1 - self._tags[::-1].index(tag)
-            del self._tags[depth:], self._elements[depth:]
+        """End the innermost open element of a tag, if there is one, and all inside it."""
+        closed = None
+        while self._open_tags[tag] and closed != tag:
+            closed = self._tags.pop()
+            self._elements.pop()
+            self._open_tags[closed] -= 1
 
 
 def _decoded(text: str) -> str:
