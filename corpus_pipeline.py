@@ -23,30 +23,42 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's ``labels`` finds toxic."""
+    """Drop the documents that a model of the folder's ``labels`` finds toxic.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     scored = score_toxicity(docs, toxicity_model(spark, docs, sf_dir))
     return scored.where("predicted = 0").select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id."""
+    """Of each group of copies and near copies, keep the document with the least id.
+
+    One of repeated rows stays, and one of all the texts that are null or have no word.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice; drop documents that lose everything."""
+    """Cut out every passage of 200 bytes that occurs twice; drop documents that lose everything.
+
+    No character is cut in half. Null, empty and other texts without a repeat stay as they are.
+    """
     cut = _rewritten(find_repeats(docs), "repeats", kept_text(whole_text(), F.col("repeats")))
     return cut.where("size(repeats) = 0 OR text != ''").select(DOCUMENT_COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in the place of every secret."""
+    """Put a placeholder in the place of every secret. All rows stay, the others unchanged."""
     without = redacted(whole_text(), F.col("secrets"))
     return _rewritten(find_secrets(docs), "secrets", without).select(DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a sequence of 2048 tokens."""
+    """Tokenise the documents and give each piece its place in a sequence of 2048 tokens.
+
+    Every row is a document, and a null or empty one is the end id alone.
+    """
     return sequence_layout(docs)
 
 
