@@ -78,10 +78,10 @@ def test_a_crowd_is_connected_without_searching_all_of_its_tiles(spark, texts, m
 
 def test_texts_share_a_node_as_often_as_their_similarity_says():
     words = np.random.default_rng(0).integers(-(2**63), 2**63, (1000, 54)).tolist()
-    forest = Forest()
-    _, nodes = forest.plant(pa.array([*words, *(each[:44] for each in words)]))
+    forest, depth = Forest(), Forest().meeting_depth()
+    _, nodes = forest.plant(pa.array([*words, *(each[:44] for each in words)]), depth)
     shared = nodes[:1000] == nodes[1000:]
-    assert shared.mean() == pytest.approx(0.8 ** forest.meeting_depth(), abs=0.01)
+    assert shared.mean() == pytest.approx(0.8**depth, abs=0.01)
     assert shared.any(axis=1).mean() >= 0.999
 
 

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import blocks
-from tillstar.llm.corpus import whole_text
+from tillstar.llm.corpus import limit_arrow_batches, whole_text
 from tillstar.llm.pair_index import Merges, merge_words
 from tillstar.llm.word_splitting import word_starts
 
-# Text that shares one pair index. A task needs about twenty times this much memory.
-BLOCK_BYTES = 6 << 20
+# The most text that shares one pair index. A task needs about fifteen times as much memory.
+BLOCK_BYTES = 8 << 20
 _DECODED_IDS = 1 << 19
 
 
@@ -108,8 +108,9 @@ def _byte_letters() -> list[str]:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``, as the tokenizers library gives them.
 
-    A special token written in a text gets its id, and none is added. Every row gives one row;
-    null and empty texts have no ids. A column ``ids`` is replaced.
+    A special token written in a text gets its id, and none is added. Texts of any length are
+    encoded whole, and null and empty ones have no ids. Every row gives one row, repeated or not,
+    so an empty table stays empty. A column ``ids`` is replaced.
     """
 
     @F.arrow_udf("array<int>")
@@ -117,6 +118,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for texts in blocks.blocks_of(batches, BLOCK_BYTES):
             yield blocks.list_array(*vocabulary.encode_block(texts))
 
+    limit_arrow_batches(docs)
     return docs.withColumn("ids", token_ids(whole_text()))
 
 
@@ -131,4 +133,5 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def token_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(vocabulary.decode_block, blocks.blocks_of(batches, _DECODED_IDS))
 
+    limit_arrow_batches(rows)
     return rows.withColumn("decoded", token_text("ids"))

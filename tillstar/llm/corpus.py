@@ -65,6 +65,17 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     )
 
 
+def limit_arrow_batches(rows: DataFrame) -> None:
+    """Unless the user chose a size, have the session hand Python 6 MB of rows at a time.
+
+    Spark's default is ten times that, and a batch is held several times over. The setting stays,
+    because it is read only when the rows are computed.
+    """
+    settings, key = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(key, None) is None:
+        settings.set(key, "6m")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A staging area in which shuffle files are also given back as soon as their query ends.

@@ -1,6 +1,6 @@
 """Main text of web pages, by wrappers that are inferred from all pages of each host.
 
-Each task folds its own pages into one wrapper per host. These are merged in two rounds, the first
+Each task folds its own pages into one wrapper per host. These are merged in two steps, the first
 one salted, so a host with much of the crawl costs no task more than a few small wrappers.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import blocks
-from tillstar.llm.corpus import unwrapped, whole_text, wrapped
+from tillstar.llm.corpus import limit_arrow_batches, unwrapped, whole_text, wrapped
 from tillstar.llm.main_text import main_text
 from tillstar.llm.markup import Page
 from tillstar.llm.wrappers import (
@@ -49,6 +49,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     Pages without a host share no template and give no wrapper.
     """
+    limit_arrow_batches(pages)
     hosted = pages.select(_host().alias("host"), whole_text("html").alias("html"))
     salt = F.spark_partition_id() % math.isqrt(spread_width(pages))
     wrappers = hosted.where("host != ''").mapInArrow(_fold_pages, _WRAPPERS)
@@ -63,8 +64,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     ``wrappers`` is a stored result of ``infer_wrappers``; without it they are inferred now. They
     are broadcast if they pass the size check. A page whose host has none, as when its ``url`` is
-    null, is judged by its own markup. Null or empty html gives an empty text. Every row gives one
-    row, and copies of a page do not make its text template. A column ``text`` is replaced.
+    null, is judged by its own markup. Html of any length is read whole, and null or empty html
+    gives an empty text. Every row gives one row, so an empty table stays empty. Copies of a page do
+    not make its text template. A column ``text`` is replaced.
     """
 
     @F.arrow_udf("string")
@@ -75,6 +77,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
             texts = [main_text(Page(html), loaded(wrapper)) for html, wrapper in pairs]
             yield pa.array(texts, pa.string())
 
+    limit_arrow_batches(pages)
     if wrappers is None:
         wrappers = stage(infer_wrappers(pages))
     rows = lookup(wrapped(pages, host=_host()), wrappers, ["host"])

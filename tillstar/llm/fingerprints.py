@@ -27,8 +27,9 @@ def fingerprints(
     """The ``keys`` of each row and the ``fingerprint`` of its whole text, 8 hex digits a sample.
 
     Terms are counted within their row and reduced to the samples before the shuffle. Every row
-    gives one row, also if its keys are null or repeated. Null texts and texts without words share
-    one fingerprint. Other columns are ignored.
+    gives one row, also if its keys are null or repeated, so an empty table stays empty. Texts of
+    any length count whole. Null texts and texts without words share one fingerprint. Other columns
+    are ignored.
     """
     names = [f"key_{number}" for number in range(len(keys))]
     texts = docs.select(

@@ -19,6 +19,7 @@ from tillstar.llm import blocks
 from tillstar.llm.corpus import (
     digest,
     distinct_texts,
+    limit_arrow_batches,
     unwrapped,
     whole_text,
     with_texts,
@@ -49,7 +50,8 @@ def duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     A class is all rows that links connect, and its id is their least ``doc_id`` (null if none has
     one). Words are lower-cased and separated by white space. Null texts and texts without words
     are all alike, and one shorter than a shingle only links to the same words. Repeated rows link
-    to each other. Every row gives one row. Columns of these two names are replaced.
+    to each other, and texts of any length are compared whole. Every row gives one row, so an empty
+    table stays empty. Columns of these two names are replaced.
     """
     rows = _with_classes(docs, forest, count_links=True)
     return unwrapped(rows, class_id=F.col("class_id"), n_links=F.col("n_links"))
@@ -205,16 +207,18 @@ class _Search:
 
 def _planted(texts: DataFrame, forest: Forest) -> DataFrame:
     """Each text's ``weight``, and for every tree its label and its node at the meeting depth."""
-    forest.meeting_depth()
+    depth = forest.meeting_depth()
 
     @F.arrow_udf("weight long, labels array<long>, nodes array<long>")
     def plant(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for words in blocks.blocks_of(batches, _HASHED_AT_ONCE):
             bounds = np.arange(len(words) + 1) * forest.trees
-            per_tree = (blocks.list_array(values.ravel(), bounds) for values in forest.plant(words))
+            planted = forest.plant(words, depth)
+            per_tree = (blocks.list_array(values.ravel(), bounds) for values in planted)
             weights = blocks.lengths_of(words) + _WORDS_PER_TEXT
             yield pa.StructArray.from_arrays([weights, *per_tree], ["weight", "labels", "nodes"])
 
+    limit_arrow_batches(texts)
     planted = texts.select("text_no", plant(word_hashes(F.col("text"))).alias("planted"))
     return planted.select("text_no", "planted.*")
 

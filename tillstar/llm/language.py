@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import blocks
-from tillstar.llm.corpus import unwrapped, whole_text, workspace, wrapped
+from tillstar.llm.corpus import limit_arrow_batches, unwrapped, whole_text, workspace, wrapped
 from tillstar.llm.suffix_automaton import build_automaton, count_phrases
 from tillstar.operators.skew import lookup, spread_width
 from tillstar.sources.scratch import stage
@@ -83,8 +83,9 @@ def predict_language(docs: DataFrame, languages: list[Language]) -> DataFrame:
     """Add ``lang_pred``, the language of each whole text, and ``score``, the confidence in it.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
-    was learned. Ties go to the first name. Every row gives one row, and nothing is shuffled.
-    Columns of these two names are replaced.
+    was learned. Ties go to the first name. Texts of any length are parsed whole, and nothing is
+    shuffled. Every row gives one row, repeated or not, so an empty table stays empty. Columns of
+    these two names are replaced.
     """
     if not languages:
         return unwrapped(wrapped(docs), lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0))
@@ -103,6 +104,7 @@ def predict_language(docs: DataFrame, languages: list[Language]) -> DataFrame:
             found = [pa.array([*names, UNDETERMINED]).take(winners), known / weights.sum(axis=1)]
             yield pa.StructArray.from_arrays(found, ["lang", "score"])
 
+    limit_arrow_batches(docs)
     letters = F.when(_has_letter(whole_text()), _letters(whole_text())).otherwise("")
     rows = wrapped(docs, found=cheapest(letters))
     return unwrapped(rows, lang_pred=F.col("found.lang"), score=F.col("found.score"))

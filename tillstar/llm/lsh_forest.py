@@ -64,8 +64,8 @@ class Forest(NamedTuple):
                 return depth
         raise ValueError("the target recall needs more trees at this threshold")
 
-    def plant(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text and tree, its label and a 64-bit name of its node at the meeting depth."""
+    def plant(self, words: pa.ListArray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each text and tree, its label and a 64-bit name of its node at this depth."""
         hashes, bounds = shingles(words, self.shingle_words)
         hashes = hashes.astype(np.uint32)
         seeds = np.arange(1, self.trees * DEPTH + 1, dtype=np.uint64)
@@ -75,7 +75,7 @@ class Forest(NamedTuple):
         labels = nodes = np.arange(self.trees, dtype=np.uint64)[:, None]
         for value in values:
             labels = labels << np.uint64(_DIGIT_BITS) | value >> np.uint64(64 - _DIGIT_BITS)
-        for value in values[: self.meeting_depth()]:
+        for value in values[:depth]:
             nodes = _mixed(nodes + value)
         return labels.T.view(np.int64), nodes.T.view(np.int64)
 

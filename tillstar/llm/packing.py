@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.llm import blocks
 from tillstar.llm.bpe import BLOCK_BYTES, Vocabulary
-from tillstar.llm.corpus import unwrapped, whole_text, wrapped
+from tillstar.llm.corpus import limit_arrow_batches, unwrapped, whole_text, wrapped
 from tillstar.operators.skew import find_hot_keys, is_hot
 from tillstar.sources.scratch import stage
 
@@ -37,7 +37,8 @@ def cut_pieces(
     A piece has ``doc_id``, its ``start`` in the document, its ``length``, its ``ids``, their
     checksum ``ids_crc32`` (over little-endian 32-bit values), and the document's ``doc_tokens``.
     Every row is a document, also one whose ``doc_id`` is null or repeated. A null or empty text
-    is the end id alone. Other columns are ignored.
+    is the end id alone, a long one has as many pieces as it needs, and an empty table has none.
+    Other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,6 +62,7 @@ def cut_pieces(
                 }
             )
 
+    limit_arrow_batches(docs)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     return texts.mapInArrow(cut, _PIECES)
 

@@ -16,7 +16,7 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
 
     ``symbols`` has ``text_no``, ``position``, ``symbol`` and ``reach``, the number of symbols up
     to which that suffix is worth comparing; position plus reach must not fall within a text. Each
-    round sorts the pairs of a suffix's rank and the rank as far on as it has been compared. A
+    step sorts the pairs of a suffix's rank and the rank as far on as it has been compared. A
     suffix leaves when it is unique or its reach is used up. Other columns are carried along.
     """
     with workspace(symbols.sparkSession) as keep:

@@ -2,7 +2,8 @@
 
 Only suffixes that start at a phrase are sorted, which is one in about 33 for windows of 200
 bytes. Prefix doubling ranks them, two ranks name a window's core, and windows with one core are
-then told apart by their flanks. So every window is decided, exactly to the byte.
+then told apart by their flanks. So every window is decided, exactly to the byte. Phrases enter the
+sort as 64-bit hashes; a false repeat needs two of them to collide in otherwise equal windows.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +20,7 @@ from tillstar.llm.corpus import (
     computed_once,
     digest,
     distinct_texts,
+    limit_arrow_batches,
     unwrapped,
     whole_text,
     with_texts,
@@ -42,8 +44,9 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
     A byte is repeated if it lies in ``min_length`` bytes that also start anywhere else, in its
     own text or another. Every occurrence counts, the first one too, so copies of a text and
-    repeated rows are covered whole. Null, empty and shorter texts have no spans. Every row gives
-    one row, and only ``text`` is read. A column ``repeats`` is replaced.
+    repeated rows are covered whole. Null, empty and shorter texts have no spans, and longer ones
+    are searched whole. Every row gives one row, so an empty table stays empty. Only ``text`` is
+    read, and a column ``repeats`` is replaced.
     """
     if min_length < 3:
         raise ValueError("min_length must be at least 3")
@@ -112,6 +115,7 @@ def _per_text(texts: DataFrame, rows_of: Callable[..., dict], ddl: str) -> DataF
             columns["text_no"] = np.repeat(block["text_no"].to_numpy(), counts)
             yield pa.record_batch(columns, schema=arrow_schema)
 
+    limit_arrow_batches(texts)
     return texts.mapInArrow(expand, schema)
 
 

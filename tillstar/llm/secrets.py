@@ -65,8 +65,9 @@ def find_secrets(
     ``trigrams.build_index`` for these documents; without it the rules' trigrams are indexed now.
     The candidates, one bit per document and rule, are broadcast if they pass the size check.
 
-    Every row gives one row, also one whose ``doc_id`` is null or repeated. Null and empty texts
-    have no spans, and texts of any length are scanned whole. A column ``secrets`` is replaced.
+    Every row gives one row, also one whose ``doc_id`` is null or repeated, so an empty table stays
+    empty. Null and empty texts have no spans, and texts of any length are scanned whole. A column
+    ``secrets`` is replaced.
     """
     names = [f"rule_{number}" for number in range(len(rules))]
     queries = {name: trigrams.trigram_query(rule.pattern) for name, rule in zip(names, rules)}

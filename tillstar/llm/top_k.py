@@ -43,7 +43,8 @@ def top_k(
     Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all. Rows
     with the query's own id are not its candidates. A repeated query is answered once, while each
     repeat of a candidate counts. Rows with a null id, vector or component take no part, and short
-    vectors are padded with zeros. Vectors whose scores could pass 62 bits are refused.
+    vectors are padded with zeros. Vectors whose scores could pass 61 bits are refused. If either
+    input is empty, so is the result.
     """
     with workspace(queries.sparkSession) as keep:
         queries = _numbered(_usable(queries).distinct())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import blocks
 from tillstar.llm import toxicity_grammar as grammar
-from tillstar.llm.corpus import unwrapped, whole_text, workspace, wrapped
+from tillstar.llm.corpus import limit_arrow_batches, unwrapped, whole_text, workspace, wrapped
 from tillstar.operators.skew import lookup, spread_width
 from tillstar.sources.scratch import stage
 
@@ -62,9 +62,11 @@ def _features(insults: Mapping[str, float]) -> Column:
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, and ``predicted``, 0 or 1.
 
-    Null and empty texts score like any text without a matched clause. Every row gives one row,
-    only ``text`` is read, and nothing is shuffled. Columns of these two names are replaced.
+    Null and empty texts score like any text without a matched clause. Texts of any length are
+    scored whole, only ``text`` is read, and nothing is shuffled. Every row gives one row, repeated
+    or not, so an empty table stays empty. Columns of these two names are replaced.
     """
+    limit_arrow_batches(docs)
     terms = (F.col("features")[at] * factor for at, factor in enumerate(model.coefficients))
     score = 1 / (1 + F.exp(-sum(terms)))
     rows = wrapped(docs, features=_features(model.insults))
@@ -83,6 +85,7 @@ def fit_toxicity(
     The lexicon has at most ``max_entries``. Null labels are skipped, a text that is labelled both
     ways is toxic, and copies count once. Without both kinds of example the model is the default.
     """
+    limit_arrow_batches(docs)
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .selectExpr("doc_id", "int(boolean(toxic)) AS toxic")
