@@ -56,14 +56,14 @@ def test_a_target_and_a_booster_each_raise_the_score(spark):
     assert scores == sorted(set(scores))
 
 
-def test_new_insults_are_learned_but_not_the_words_of_near_copies(spark):
+def test_new_insults_are_learned_but_not_their_lookalikes_or_the_words_of_near_copies(spark):
     toxic = [f"{prose(seed, 20)} zorg{seed} blip" for seed in range(60)]
     toxic += [f"{prose(999, 20)} zorgus blip {copy}" for copy in range(5)]
     clean = [prose(seed, 20) for seed in range(100, 300)]
     labels = labels_of(spark, enumerate([1] * len(toxic) + [0] * len(clean)))
     model = fit_toxicity(numbered(spark, toxic + clean), labels)
-    unseen = ["you zorgling, blip", "you are no zorgling", prose(999, 20)]
-    assert by_id(score_toxicity(numbered(spark, unseen), model), "predicted") == [1, 0, 0]
+    unseen = ["you zorgling", "you are no zorgling", prose(999, 20), "blink bliss blips"]
+    assert by_id(score_toxicity(numbered(spark, unseen), model), "predicted") == [1, 0, 0, 0]
 
 
 def test_held_out_labels_are_met_without_being_read(spark, tmp_path):

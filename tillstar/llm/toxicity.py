@@ -19,9 +19,9 @@ MAX_ENTRIES = 20_000
 
 # A word or stem is learned if it is this many times as often in toxic as in clean examples, and
 # if in enough toxic examples it has this share of the significance of their most telling one.
-MIN_ODDS = 3.0
+MIN_ODDS = 2.0
 MIN_EXAMPLES = 3
-MIN_SHARE = 0.15
+MIN_SHARE = 0.1
 
 _TOKENS = r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?|[.!?;,:\n]"
 _BLOCK_TOKENS = 1 << 20
@@ -110,24 +110,27 @@ def fit_toxicity(
 def _telling_entries(examples: DataFrame, prior_odds: float) -> DataFrame:
     """The words and stems that explain toxic examples, with their log odds, best first.
 
-    An entry only gets credit for an example in which no far more significant one occurs. That
-    keeps out the harmless words of a toxic text with many near copies.
+    A stem is judged without its most toxic next letter, so that "worthless" alone does not condemn
+    "worth". An entry only gets credit for an example in which no far more significant one occurs,
+    which keeps out the harmless words of a toxic text with many near copies.
     """
-    stems = (
-        f"if(length(word) >= {length}, left(word, {length}) || '{grammar.STEM_MARK}', NULL)"
-        for length in grammar.STEM_LENGTHS
-    )
+    cuts = f"explode(array(0, {', '.join(map(str, grammar.STEM_LENGTHS))})) AS cut"
     uses = (
         examples.select(F.xxhash64("text").alias("example"), "toxic", _tokens().alias("tokens"))
         .selectExpr("example", "toxic", "explode(array_distinct(tokens)) AS word")
-        .selectExpr("example", "toxic", f"explode(array(word, {', '.join(stems)})) AS entry")
-        .where("entry IS NOT NULL")
+        .selectExpr("*", cuts)
+        .where("cut <= length(word)")
+        .withColumn("entry", F.expr(f"if(cut > 0, left(word, cut) || '{grammar.STEM_MARK}', word)"))
+        .withColumn("next", F.expr("if(cut > 0, substring(word, cut + 1, 1), NULL)"))
     )
-    odds = (F.sum("toxic") + 1) / (F.sum(1 - F.col("toxic")) + 1) / max(prior_odds, 1.0)
     candidates = (
-        uses.groupBy("entry")
-        .agg(F.log(odds).alias("weight"), (F.sum("toxic") * F.log(odds)).alias("significance"))
+        uses.groupBy("entry", "next")
+        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(1 - toxic) AS clean"))
+        .groupBy("entry")
+        .agg(F.expr("sum(toxic) - max(nvl2(next, toxic, 0)) toxic"), F.expr("sum(clean) clean"))
+        .withColumn("weight", F.expr(f"ln((toxic + 1) / (clean + 1) / {max(prior_odds, 1.0)}D)"))
         .where(F.col("weight") >= np.log(MIN_ODDS))
+        .selectExpr("entry", "weight", "toxic * weight AS significance")
     )
     return (
         lookup(uses.where("toxic = 1"), stage(candidates), ["entry"], "inner")

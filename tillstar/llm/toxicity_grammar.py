@@ -47,7 +47,7 @@ COMMON_INSULT_WEIGHT = 4.0
 
 # A lexicon entry that ends in this mark stands for all words that begin with it.
 STEM_MARK = "*"
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = range(3, 9)
 
 # The classes that make a threat, with at most two other words between neighbours.
 THREATS = {
