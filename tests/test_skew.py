@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, literal, plan_of, rows_of
 from tillstar.operators.dedupe import first_per_key, last_per_key, least_per_key
 from tillstar.operators.ordered import percentile, rank_histogram, scan_in_order
-from tillstar.operators.skew import find_hot_keys, lookup
+from tillstar.operators.skew import Probe, find_hot_keys, lookup
 from tillstar.operators.subtotals import distinct_subtotals
 
 
@@ -32,6 +32,13 @@ def test_a_table_is_broadcast_only_if_its_size_allows(spark, skewed):
     assert "Broadcast" not in plan_of(lookup(skewed, spark.range(10**9).toDF("key"), ["key"]))
 
 
+def test_one_probe_serves_several_keys(skewed, as_if_large):
+    key_sets = (["key"], ["id"], ["key", "value"])
+    probe = Probe(skewed, *key_sets)
+    assert [len(find_hot_keys(probe, keys)) for keys in key_sets] == [2, 0, 0]
+    assert find_hot_keys(probe, ["key"]) == find_hot_keys(skewed, ["key"])
+
+
 def test_a_hot_key_is_joined_by_many_tasks(spark, skewed, as_if_large):
     assert list(find_hot_keys(skewed, ["key"]).values()) == [8 / 3] * 2
     joined = lookup(skewed, spark.range(200).selectExpr("id AS key", "id AS t"), ["key"])

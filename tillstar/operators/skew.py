@@ -4,7 +4,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -42,18 +42,35 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else stage(rows)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+class Probe:
+    """Finds the hot values of several keys of the same rows in one pass, when first asked."""
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self.rows, self.key_sets = rows, [list(keys) for keys in key_sets]
+
+    def hot_keys(self, keys: Sequence[str]) -> dict[int, float]:
+        wanted = self.key_sets.index(list(keys))
+        return {key: tasks for key_set, key, tasks in self._hot if key_set == wanted}
+
+    @cached_property
+    def _hot(self) -> list[tuple[int, int, float]]:
+        if self.rows.isStreaming:
+            return []
+        hashes = F.array(*(F.xxhash64(*keys) for keys in self.key_sets)).alias("keys")
+        sample = self.rows.select(hashes).sample(PROBE_FRACTION, seed=0)
+        hits = sample.select(F.posexplode("keys")).groupBy("pos", "col").count()
+        sampled = hits.agg(F.sum("count") / len(self.key_sets)).scalar()
+        tasks = F.col("count") * spread_width(self.rows) / sampled
+        hot = hits.where((F.col("count") >= MIN_PROBE_HITS) & (tasks >= 1))
+        return hot.select("pos", "col", tasks).collect()
+
+
+def find_hot_keys(rows: DataFrame | Probe, keys: Sequence[str]) -> dict[int, float]:
     """For each key that alone fills an average task, its hash and how many tasks it fills.
 
     There can be no more such keys than tasks. A stream cannot be probed and has none.
     """
-    if rows.isStreaming:
-        return {}
-    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    hits = probe.groupBy("key").count()
-    tasks = F.col("count") * spread_width(rows) / hits.agg(F.sum("count")).scalar()
-    hot = hits.where((F.col("count") >= MIN_PROBE_HITS) & (tasks >= 1))
-    return dict(hot.select("key", tasks).collect())
+    return (rows if isinstance(rows, Probe) else Probe(rows, keys)).hot_keys(keys)
 
 
 def is_hot(keys: Sequence[str], hot: Iterable[int]) -> Column:
@@ -81,7 +98,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     where: Column | None = None,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | Probe | None = None,
 ) -> DataFrame:
     """Join rows, however skewed, to a table that has few rows per key.
 
@@ -89,7 +106,7 @@ def lookup(
     in proportion to their share, and only those keys' table rows are copied for each salt.
 
     ``how`` is left, inner, semi or anti, and ``where`` is a further join condition. If ``rows``
-    is costly to compute, name a cheaper frame with the same keys in ``keys_from``.
+    is costly to compute, name a cheaper frame with the same keys, or its probe, in ``keys_from``.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")

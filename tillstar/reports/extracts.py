@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import token
-from tillstar.operators.skew import lookup
+from tillstar.operators.skew import Probe, lookup
 from tillstar.operators.versions import current_versions, lookup_as_of
 from tillstar.registry import job, writing_job
 from tillstar.reports.joins import with_calendar, with_customer, with_place, with_product
@@ -28,8 +28,9 @@ def flatten_star(
 ) -> DataFrame:
     """Each fact row with its current product, customer, place and calendar attributes."""
     lines = facts.select(*_LINE_COLUMNS, "status", "payment_method", "quantity", "total_amount")
-    rows = with_product(lines, products, "sku", "category")
-    rows = with_customer(rows, customers, "gender", "age", "zip", keys_from=facts)
+    probe = Probe(facts, ["item_id"], ["customer_id"])
+    rows = with_product(lines, products, "sku", "category", keys_from=probe)
+    rows = with_customer(rows, customers, "gender", "age", "zip", keys_from=probe)
     rows = with_place(rows, locations, "city", "state", "region")
     return with_calendar(rows, dates, "quarter", "day_of_week", "is_weekend")
 
