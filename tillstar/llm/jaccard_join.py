@@ -36,7 +36,7 @@ from tillstar.sources.scratch import stage
 BLOCK_WORDS = 1 << 19
 _WORDS_PER_TEXT = 512
 # Smaller blocks than this are not made just to occupy more tasks.
-MIN_BLOCK_TEXTS = 64
+MIN_BLOCK_TEXTS = 128
 # A home of more texts than this is a crowd.
 CROWD_TEXTS = 4096
 
@@ -128,15 +128,20 @@ def _summary(members: pa.Table, pairs: np.ndarray, _: np.ndarray) -> dict:
 
 
 class _Search:
-    """The texts that share a node with another. A text's ``home`` is the least one it meets."""
+    """The texts that share a node with another, each with a ``home`` to gather in.
+
+    From a text, go to the least one that it meets, and do so again. The second step keeps the
+    fringe of a crowd from forming small homes, each of which the whole crowd would have to visit.
+    """
 
     def __init__(self, texts: DataFrame, forest: Forest) -> None:
         self.forest = forest
         planted = stage(_planted(texts, forest))
         entries = planted.select("text_no", F.explode("nodes").alias("node"))
-        nodes = entries.groupBy("node").agg(F.min("text_no").alias("home"), F.expr("count(*) size"))
+        nodes = entries.groupBy("node").agg(F.expr("min(text_no) least"), F.expr("count(*) size"))
         self.meetings = stage(lookup(entries, stage(nodes.where("size > 1")), ["node"], "inner"))
-        homes = self.meetings.groupBy("text_no").agg(F.min("home").alias("home"))
+        steps = stage(self.meetings.groupBy("text_no").agg(F.min("least").alias("least")))
+        homes = lookup(steps, steps.toDF("least", "home"), ["least"]).drop("least")
         self.members = stage(with_texts(homes.join(planted.drop("nodes"), "text_no"), texts))
 
     def connect_crowds(self) -> DataFrame | None:
