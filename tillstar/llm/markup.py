@@ -60,7 +60,7 @@ _HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)|aria-hidden=["']?true|display\s*:\s
 
 
 class Element(NamedTuple):
-    """A block element with its children, or a text block with its number on the page and its length."""
+    """A block element with its children, or a text block with its number and its length."""
 
     label: str
     children: list["Element"]
