@@ -11,8 +11,9 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-_MIXER = np.uint32(0x9E3779B1)
-_HASHED_AT_ONCE = 1 << 16
+_MIXERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
+# Few enough for a gram's place to fit beside its hash in 32 bits.
+_HASHED_AT_ONCE = 1 << 15
 
 
 class Runs(NamedTuple):
@@ -34,7 +35,7 @@ class Parse:
 
     def __init__(self, text: bytes, length: int) -> None:
         self.text, self.length = text, length
-        self.span, self.gram = length // 3, 1 << (length // 24).bit_length()
+        self.span, self.gram = length // 3, min(1 << (length // 24).bit_length(), 16)
         self.anchors, chosen_from = self._minimizers()
         last_choice = length - (self.span + self.gram - 1)
         starts = np.union1d(chosen_from, chosen_from - last_choice)
@@ -51,23 +52,24 @@ class Parse:
         data, overlap = np.frombuffer(self.text, np.uint8), self.span + self.gram - 2
         anchors, chosen_from, previous = [], [], -1
         for start in range(0, len(data) - overlap, _HASHED_AT_ONCE):
-            chosen = start + self._least_grams(data[start : start + _HASHED_AT_ONCE + overlap])
-            changes = np.flatnonzero(chosen != np.concatenate([[previous], chosen[:-1]]))
-            anchors.append(chosen[changes])
+            chosen = self._least_grams(data[start : start + _HASHED_AT_ONCE + overlap])
+            first_is_new = start + int(chosen[0]) != previous
+            (changes,) = np.concatenate([[first_is_new], chosen[1:] != chosen[:-1]]).nonzero()
+            anchors.append(start + chosen[changes].astype(int))
             chosen_from.append(start + changes)
-            previous = chosen[-1]
+            previous = start + int(chosen[-1])
         return np.concatenate(anchors), np.concatenate(chosen_from)
 
     def _least_grams(self, data: np.ndarray) -> np.ndarray:
-        hashes, width = data * _MIXER, 1
-        while width < self.gram:
-            hashes = ((hashes ^ hashes >> 15)[:-width] + hashes[width:]) * _MIXER
-            width *= 2
-        least, width = (hashes >> 1).astype(np.int64) << 32 | np.arange(len(hashes)), 1
+        hashes = data.astype(np.uint32)
+        for power in range(self.gram.bit_length() - 1):
+            hashes = hashes[: -(1 << power)] * _MIXERS[power] + hashes[1 << power :]
+        least = hashes * _MIXERS[0] & 0xFFFF0000 | np.arange(len(hashes), dtype=np.uint32)
+        width = 1
         while step := min(width, self.span - width):
             least = np.minimum(least[:-step], least[step:])
             width += step
-        return least & 0xFFFFFFFF
+        return least.astype(np.uint16)
 
     def symbols(self) -> np.ndarray:
         """A 64-bit name for each phrase."""

@@ -171,11 +171,24 @@ def _repeated_windows(runs: DataFrame, length: int) -> DataFrame:
     if not (hot := find_hot_keys(runs, _CORE)):
         return _compare_in_place(runs, length)
     ordinary = _compare_in_place(runs.where(~is_hot(_CORE, hot)), length)
-    windows = _single_windows(runs.where(is_hot(_CORE, hot)), F.col("windows"))
-    keys = [*_CORE, "lead", "flanks"]
-    repeated = stage(windows.groupBy(*keys).count().where("count > 1").drop("count"))
-    spread = lookup(windows, repeated, keys, "semi")
-    return ordinary.union(spread.selectExpr("text_no", "place", f"place + {length}"))
+    return ordinary.union(_compare_spread_out(runs.where(is_hot(_CORE, hot)), length))
+
+
+def _compare_spread_out(runs: DataFrame, length: int) -> DataFrame:
+    """Compare the runs of cores that would crowd a task, by counting and by salted joins."""
+    content = [*_CORE, "lead", "flanks"]
+    variants = stage(
+        runs.groupBy(*content, "windows").agg(
+            F.expr("count(*) AS copies"), F.expr("min(text_no) text_no"), F.expr("min(start) start")
+        )
+    )
+    twins = lookup(runs, variants.where("copies > 1").select(content), content, "semi")
+    windows = _single_windows(variants, F.col("windows"))
+    counted = windows.groupBy(content).agg(F.sum("copies").alias("copies"))
+    repeated = stage(counted.where("copies > 1").drop("copies"))
+    others = lookup(windows.where("copies = 1"), repeated, content, "semi")
+    whole = twins.selectExpr("text_no", "start", f"start + windows - 1 + {length} AS end")
+    return whole.union(others.selectExpr("text_no", "place", f"place + {length}"))
 
 
 def _single_windows(runs: DataFrame, how_many: Column) -> DataFrame:
