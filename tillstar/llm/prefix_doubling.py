@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.corpus import workspace
 from tillstar.operators.skew import lookup
+from tillstar.session import default_setting
 from tillstar.sources.scratch import stage
 
+# Lets Spark join by hashing instead of sorting where it finds all partitions this small.
+_HASH_SMALL_PARTITIONS = ("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+
 
 def rank_suffixes(symbols: DataFrame) -> DataFrame:
     """The ``rank`` of each suffix by its first ``2 ** level`` symbols, wherever it is shared.
@@ -19,12 +23,10 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
     step sorts the pairs of a suffix's rank and the rank as far on as it has been compared. A
     suffix leaves when it is unique or its reach is used up. Other columns are carried along.
     """
-    with workspace(symbols.sparkSession) as keep:
-        levels = [keep(_reranked(symbols, ["symbol"]))]
+    levels = [_reranked(symbols, ["symbol"])]
     while not levels[-1].where(F.col("reach") >= 2 ** len(levels)).isEmpty():
-        with workspace(symbols.sparkSession) as keep:
-            pairs = _paired(levels[-1], offset=2 ** (len(levels) - 1))
-            levels.append(keep(_reranked(pairs, ["head", "tail"])))
+        pairs = _paired(levels[-1], offset=2 ** (len(levels) - 1))
+        levels.append(_reranked(pairs, ["head", "tail"]))
     numbered = (ranks.withColumn("level", F.lit(level)) for level, ranks in enumerate(levels))
     return reduce(DataFrame.unionByName, numbered)
 
@@ -41,7 +43,9 @@ def _reranked(suffixes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Equal keys are counted before the sort and salted in the join, so none can crowd a task.
     """
-    suffixes = stage(suffixes)
-    shared = suffixes.groupBy(*keys).count().where("count > 1").orderBy(*keys)
-    ranks = stage(shared.select(*keys, F.monotonically_increasing_id().alias("rank")))
-    return lookup(suffixes, ranks, keys, "inner").drop(*keys)
+    spark = suffixes.sparkSession
+    with workspace(spark) as keep, default_setting(spark, *_HASH_SMALL_PARTITIONS):
+        suffixes = stage(suffixes)
+        shared = stage(suffixes.groupBy(*keys).count().where("count > 1").drop("count"))
+        ranks = stage(shared.orderBy(*keys).withColumn("rank", F.monotonically_increasing_id()))
+        return keep(lookup(suffixes, ranks, keys, "inner").drop(*keys))
