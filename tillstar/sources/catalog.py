@@ -1,6 +1,6 @@
 """Offer a table to every tool that reads Spark's catalog, without copying a row.
 
-The live folders become the partitions of an external table ``<name>_files``, and the view
+The live folders become the partitions of an external table ``<name>_<file format>``, and the view
 ``<name>`` shows their rows. New folders are added before the view is replaced and old ones are
 taken out after it, so readers see one whole state or the next.
 """
@@ -15,12 +15,12 @@ _PARTITIONS_PER_STATEMENT = 500
 
 def register(table: Table, name: str) -> None:
     """Create or update the view ``name`` of a partitioned table; only changes are recorded."""
-    spark, column, files = table.spark, table.partition_by, f"{name}_files"
+    spark, column, files = table.spark, table.partition_by, f"{name}_{table.file_format}"
     columns = [f"{field.name} {field.dataType.simpleString()}" for field in table.schema]
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {files}
             ({", ".join(columns)}, {partition_names.LONG_TEXT} string, write_id string)
-            USING parquet PARTITIONED BY (write_id, {column})
+            USING {table.file_format} PARTITIONED BY (write_id, {column})
             LOCATION {_quoted(f"{table.path}/data")}"""
     )
     live = {_partition(folder): folder for folder in table.live_folders()}

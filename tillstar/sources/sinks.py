@@ -13,6 +13,9 @@ from tillstar.sources.files import Folder
 from tillstar.sources.scratch import scratch_path
 from tillstar.sources.table import Table
 
+# Formats that are plain files with typed columns. Any other is left to its connector.
+FILE_FORMATS = ("parquet", "orc", "avro")
+
 
 def overwrite_folder(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet folder, written by all tasks in parallel, and read it back."""
@@ -44,26 +47,47 @@ class Warehouse:
     def publish(self, table: Table, name: str) -> None:
         """Bring the warehouse up to date with a partitioned table, moving as little as possible.
 
-        Spark's catalog is pointed at the Parquet files where they lie. Any other destination gets
-        only the new rows if the table has just grown since the last call, and else a new copy.
+        Spark's catalog is pointed at the Parquet files where they lie. For another file format or
+        other options, it is pointed at a copy that takes only new rows and changed partitions. A
+        connector gets only the new rows if the table has just grown, and else the whole table.
         """
+        destination = sha256(f"{self.format} {name}".encode()).hexdigest()
         if self == Warehouse():
             register(table, name)
-            return
+        elif self.format in FILE_FORMATS and not self.name_option:
+            register(self._copy_of(table, f"{table.path}/copies/{destination}"), name)
+        else:
+            self._send(table, name, destination)
+
+    def _copy_of(self, table: Table, path: str) -> Table:
+        layout = table.schema, table.partition_by, table.cluster_by
+        copy = Table(
+            table.spark, path, *layout, file_format=self.format, write_options=self.options
+        )
+        copy.follow(table)
+        return copy
+
+    def _send(self, table: Table, name: str, destination: str) -> None:
         layout = {
             self.partition_option: table.partition_by,
             self.cluster_option: ",".join(table.cluster_by),
         }
         options = {option: value for option, value in layout.items() if option and value}
         target = replace(self, options={**options, **self.options})
-        records = Folder(table.spark, f"{table.path}/published")
-        destination, version = sha256(f"{self.format} {name}".encode()).hexdigest(), table.version()
+
+        def save(rows: DataFrame, mode: str) -> None:
+            if self.name_option or self.partition_option:
+                target._save(rows, name, mode)
+            else:
+                target._save(table.clustered(rows), name, mode, table.partition_by)
+
+        records, version = Folder(table.spark, f"{table.path}/published"), table.version()
         published = records.greatest_number(destination)
         added = table.read_added(published) if published else None
         if added is None or not self._lacks_just(added, table, name):
-            target._save(table.read(), name, "overwrite")
+            save(table.read(), "overwrite")
         elif not added.isEmpty():
-            target._save(added, name, "append")
+            save(added, "append")
         if version > published:
             records.create_text(f"{destination}/{version:08d}", "")
 
@@ -74,12 +98,13 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def _save(self, rows: DataFrame, name: str, mode: str) -> None:
+    def _save(self, rows: DataFrame, name: str, mode: str, partition_by: str | None = None) -> None:
         writer = rows.write.format(self.format).options(**self.options).mode(mode)
         if self.name_option:
             writer.option(self.name_option, name).save()
         else:
-            writer.saveAsTable(name, **_placement(rows.sparkSession, name))
+            placement = _placement(rows.sparkSession, name)
+            writer.saveAsTable(name, partitionBy=partition_by, **placement)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         if not self.name_option:

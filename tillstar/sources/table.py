@@ -14,7 +14,7 @@ at a time.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -67,6 +67,7 @@ class Table:
 
     ``partition_by`` names the column that gets one folder per value. The files of a partition
     are sorted by ``cluster_by``, so that a filter on those columns skips most row groups.
+    ``file_format`` and its ``write_options`` are for readers that need other files than Parquet.
     """
 
     def __init__(
@@ -77,12 +78,15 @@ class Table:
         partition_by: str | None = None,
         cluster_by: Sequence[str] = (),
         max_rows_per_file: int = MAX_ROWS_PER_FILE,
+        file_format: str = "parquet",
+        write_options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self.cluster_by = list(cluster_by)
-        self.max_rows_per_file = max_rows_per_file
+        self.file_format = file_format
+        self.write_options = {"maxRecordsPerFile": max_rows_per_file, **(write_options or {})}
         self._root = Folder(spark, path)
         self.path = self._root.path
         self._known = self._version(0)
@@ -104,9 +108,22 @@ class Table:
         """The rows as they were before the table took a step."""
         return self._scan(self._last_without(step).folders)
 
+    def read_at(self, version: int, partitions: Iterable[PartitionValue]) -> DataFrame:
+        """The rows that some partitions had at a version."""
+        return self._scan(holding(self._version(version).folders, partitions))
+
+    def changed_partitions(self, earlier: int, later: int) -> set[PartitionValue]:
+        """The partitions whose files differ between two versions."""
+        changed = set(self._version(earlier).folders) ^ set(self._version(later).folders)
+        return {partition_names.value_of(partition_names.name_of(folder)) for folder in changed}
+
+    def version_before(self, step: Step) -> int:
+        """The last version that lacks a step."""
+        return self._last_without(step).version
+
     def took_in_a_row(self, earlier: Step, later: Step) -> bool:
         """Whether the table took two steps with no other write between them."""
-        return self._last_without(earlier).version + 1 == self._last_without(later).version
+        return self.version_before(earlier) + 1 == self.version_before(later)
 
     def read_added(self, version: int) -> DataFrame | None:
         """The rows appended after a version; None if rows were replaced or files have expired."""
@@ -144,6 +161,11 @@ class Table:
         names = partition_names.encode(values, self.partition_by).drop(LONG_TEXT)
         return {partition_names.value_of(row[0]) for row in names.distinct().collect()}
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together; Spark splits an oversized one over tasks."""
+        balanced = rows.hint("rebalance", self.partition_by)
+        return balanced.sortWithinPartitions(self.partition_by, *self.cluster_by)
+
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace all rows. The steps taken so far still count, as after a compaction."""
         self._commit(self._latest(), [], rows, step)
@@ -169,6 +191,15 @@ class Table:
         replaced = set(holding(latest.folders, partitions))
         self._commit(latest, [name for name in latest.folders if name not in replaced], rows, step)
 
+    def follow(self, source: "Table") -> None:
+        """Become a copy of a table by taking its new rows, or else its changed partitions."""
+        copied, step = self._latest().steps.get("source", 0), Step("source", source.version())
+        if (added := source.read_added(copied)) is not None:
+            self.append(added, step)
+        else:
+            changed = source.changed_partitions(copied, step.number)
+            self.replace_partitions(changed, source.read(changed), step)
+
     def superseded_folders(self) -> list[str]:
         """Folders that were once live, for a retention policy to expire; never a running write."""
         latest = self._latest()
@@ -201,7 +232,7 @@ class Table:
             return reader.parquet().limit(0)
         with lean_listing(self.spark):
             paths = [f"{root}/{name}" for name in folders]
-            return reader.option("basePath", f"{root}/data").parquet(*paths)
+            return reader.load(paths, self.file_format, basePath=f"{root}/data")
 
     def _latest(self) -> _Commit:
         version = self._known.version or self._root.greatest_number("commits", ".json")
@@ -235,20 +266,18 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write rows under a new folder and return the folders that hold their files."""
-        writer = self._lay_out(rows).write.option("maxRecordsPerFile", self.max_rows_per_file)
+        writer = self._lay_out(rows).write.format(self.file_format).options(**self.write_options)
         if not self.partition_by:
-            writer.parquet(f"{self._root.path}/{folder}")
+            writer.save(f"{self._root.path}/{folder}")
             return [folder]
         with every_core_writing(rows.sparkSession):
-            writer.partitionBy(self.partition_by).parquet(f"{self._root.path}/{folder}")
+            writer.partitionBy(self.partition_by).save(f"{self._root.path}/{folder}")
         return [f"{folder}/{name}" for name in self._root.names(folder) if "=" in name]
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; Spark splits an oversized one over tasks."""
         rows = rows.to(self.schema)
         if not self.partition_by:
             return rows
         if self.text_partitions:
             rows = partition_names.encode(rows, self.partition_by)
-        balanced = rows.hint("rebalance", self.partition_by)
-        return balanced.sortWithinPartitions(self.partition_by, *self.cluster_by)
+        return self.clustered(rows)
