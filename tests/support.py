@@ -18,9 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.operators import skew
+from tillstar.registry import all_jobs, expected_sql
 from tillstar.schema import STRING
 from tillstar.sources.files import Folder
-from tillstar.sources.inputs import INPUT_SCHEMAS
+from tillstar.sources.inputs import INPUT_SCHEMAS, STORED_TABLES
 
 # Values for the columns that a hand-built row leaves out and that are never null.
 _FILLERS = {"line_value": 0.0, "discount_amount": 0.0, "total_amount": 0.0}
@@ -142,6 +143,22 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def states_load_by_load(folder: str) -> Iterator[tuple[datetime, str, pa.Table, pa.Table]]:
+    """Each star table before and after each load, by running its single-load SQL once per load."""
+    with duck(folder) as database:
+        database.execute("CREATE TABLE feed AS FROM cleaned_feed")
+        times = database.sql("SELECT DISTINCT loaded_at FROM feed ORDER BY 1").fetchall()
+        for number, (at,) in enumerate(times):
+            load = f"FROM feed WHERE loaded_at = '{at}'"
+            database.execute(f"CREATE OR REPLACE VIEW cleaned_feed AS {load}")
+            for stored, name in STORED_TABLES.items():
+                before, state = database.sql(f"FROM {stored}").to_arrow_table(), f"{name}_{number}"
+                loaded = expected_sql(all_jobs()[f"load_{name}"])
+                database.execute(f"CREATE TABLE {state} AS {loaded}")
+                database.execute(f"CREATE OR REPLACE VIEW {stored} AS FROM {state}")
+                yield at, name, before, database.table(state).to_arrow_table()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows in a fixed order, with instants as zone-less UTC."""
     chosen = result.select(list(columns)) if columns else result

@@ -9,12 +9,12 @@ from tests.support import (
     assert_rows,
     data_dir,
     day,
-    duck,
     frame,
     moment,
     plan_of,
     rows_of,
     run_with_stops,
+    states_load_by_load,
     write_tables,
 )
 from tillstar.functions.dates import time_literal
@@ -22,27 +22,18 @@ from tillstar.plans.fact_loads import compact, compact_fact, load_fact_orders
 from tillstar.plans.incremental import catch_up, star_incremental_load
 from tillstar.plans.sales_job import sales_job_merge
 from tillstar.plans.star import Star, star_full_refresh, stored_star
-from tillstar.registry import all_jobs, expected_sql
+from tillstar.registry import all_jobs
 from tillstar.sources.inputs import STORED_TABLES, read_input
 from tillstar.sources.sinks import Warehouse, scratch_database
 
 
 def assert_loaded_one_by_one(star: Star, folder: str) -> None:
     """Compare tables and ledger with running each table's single-load SQL once per load."""
-    database = duck(folder)
-    database.execute("CREATE TABLE feed AS FROM cleaned_feed")
     ledger, tables = [], {}
-    for (at,) in database.sql("SELECT DISTINCT loaded_at FROM feed ORDER BY 1").fetchall():
-        load = f"FROM feed WHERE loaded_at = '{at}'"
-        database.execute(f"CREATE OR REPLACE VIEW cleaned_feed AS {load}")
-        for stored, name in STORED_TABLES.items():
-            state = f"state_{len(ledger)}"
-            database.execute(f"CREATE TABLE {state} AS {expected_sql(all_jobs()[f'load_{name}'])}")
-            database.execute(f"CREATE OR REPLACE VIEW {stored} AS FROM {state}")
-            rows = tables[name] = database.table(state).to_arrow_table()
-            still_open = rows["valid_to"].null_count if "valid_to" in rows.column_names else None
-            ledger.append((at, name, len(rows), still_open))
-    database.close()
+    for at, name, _, rows in states_load_by_load(folder):
+        still_open = rows["valid_to"].null_count if "valid_to" in rows.column_names else None
+        ledger.append((at, name, len(rows), still_open))
+        tables[name] = rows
     assert_rows(star.ledger.read(), ledger)
     for name, table in star.tables.items():
         assert_rows(table.read(), rows_of(tables[name]))

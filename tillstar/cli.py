@@ -13,6 +13,7 @@ from tillstar.plans.incremental import catch_up
 from tillstar.plans.mart import CLEANED_VIEW
 from tillstar.plans.sales_job import SalesJobConfig, run_sales_job
 from tillstar.plans.star import Star
+from tillstar.plans.warehouse import DEFAULT_DATABASE, PublishedStar
 from tillstar.quality.files import check_uploads
 from tillstar.registry import Job, all_jobs, summary
 from tillstar.schema import CLEANED_SCHEMA, FEED_SCHEMA, RAW_SCHEMA
@@ -56,13 +57,6 @@ def _sales(options: argparse.Namespace) -> None:
     """Run the batch job: CSV exports to raw table, cleaned data, monthly mart and star."""
     if options.merge and not options.loaded_at:
         raise SystemExit("--merge needs --loaded-at, by which a repeated run is recognised")
-    warehouse = Warehouse(
-        options.table_format,
-        dict(options.table_option),
-        options.name_option,
-        options.partition_option,
-        options.cluster_option,
-    )
     config = SalesJobConfig(
         input_path=options.input_path,
         raw_table=options.raw_table,
@@ -75,7 +69,7 @@ def _sales(options: argparse.Namespace) -> None:
         full_refresh=not options.merge,
         any_layout=options.any_layout,
         loaded_at=options.loaded_at or datetime.now(timezone.utc).replace(tzinfo=None),
-        warehouse=warehouse,
+        warehouse=_warehouse(options),
     )
     _deliver(run_sales_job(_session(options), config))
 
@@ -95,8 +89,13 @@ def _load_star(options: argparse.Namespace) -> None:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Register the star's live partitions in a database of Spark's catalog, for other tools."""
-    Star(_session(options), options.star).publish(Warehouse(), options.database)
+    """Offer the star to other tools in a database, and work a feed's new loads into both."""
+    spark = _session(options)
+    published = PublishedStar(spark, options.database, _warehouse(options), options.star)
+    published.publish()
+    if options.feed:
+        published.apply(spark.read.schema(FEED_SCHEMA).parquet(options.feed))
+        _deliver(published.changes.read().orderBy("loaded_at", ascending=False))
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -154,6 +153,16 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(f"tillstar {options.command}", dict(options.conf))
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(
+        options.table_format,
+        dict(options.table_option),
+        options.name_option,
+        options.partition_option,
+        options.cluster_option,
+    )
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -169,6 +178,7 @@ def _job_parameters(function: Job, texts: dict[str, str]) -> dict:
         date: date.fromisoformat,
         datetime | None: datetime.fromisoformat,
         Sequence[str]: lambda text: text.split("|"),
+        Warehouse: Warehouse,
     }
     optional = list(inspect.signature(function).parameters.values())[2:]
     types = {parameter.name: parameter.annotation for parameter in optional}
@@ -197,6 +207,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--conf", **assignments, help="Spark setting; may be repeated")
         return subparser.add_argument
 
+    def add_warehouse_options(add: Callable) -> None:
+        add("--table-format", default="parquet", help="data source of the tables")
+        add("--table-option", **assignments, help="option of that data source; may be repeated")
+        add("--name-option", help="option by which the data source takes a table's name")
+        add("--partition-option", help="option by which it takes the partition column")
+        add("--cluster-option", help="option by which it takes the clustering columns")
+
     add = command("sales", _sales)
     add("--input-path", required=True, help="a CSV export, or a folder of them")
     add("--raw-table", required=True, help="table for the uncleaned rows")
@@ -209,11 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--any-layout", action="store_true", help="also load files with other columns or order")
     add("--merge", action="store_true", help="merge into the star instead of rebuilding it")
     add("--loaded-at", type=datetime.fromisoformat, help="UTC time of the load; --merge needs it")
-    add("--table-format", default="parquet", help="data source of the tables")
-    add("--table-option", **assignments, help="option of that data source; may be repeated")
-    add("--name-option", help="option by which the data source takes a table's name")
-    add("--partition-option", help="option by which it takes the partition column")
-    add("--cluster-option", help="option by which it takes the clustering columns")
+    add_warehouse_options(add)
 
     add = command("check-files", _check_files)
     add("--input-path", required=True, help="a CSV export, or a folder of them")
@@ -226,7 +239,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("publish", _publish)
     add("--star", required=True, help="folder of the star")
-    add("--database", required=True, help="database for the five views")
+    add("--database", default=DEFAULT_DATABASE, help="database for the five tables")
+    add("--feed", help="Parquet path of loads to apply and publish one after the other")
+    add_warehouse_options(add)
 
     add = command("compact", _compact)
     add("--star", required=True, help="folder of the star")

@@ -29,7 +29,7 @@ def catch_up(star: Star, feed: DataFrame, loads_per_pass: int = 100) -> list[dat
 
     ``loads_per_pass`` does not change the outcome, only how often readers see a new state.
     """
-    pending = _pending_loads(feed, star.ledger.read())
+    pending = star.pending_loads(feed)
     tables = star.tables.values()
     begun = [time for time in pending if any(table.has(load_step(time)) for table in tables)]
     starts = range(len(begun), len(pending), loads_per_pass)
@@ -40,20 +40,6 @@ def catch_up(star: Star, feed: DataFrame, loads_per_pass: int = 100) -> list[dat
     return pending
 
 
-def _pending_loads(feed: DataFrame, ledger: DataFrame) -> list[datetime]:
-    delivered, applied = (
-        {row.loaded_at for row in rows.select("loaded_at").distinct().collect()}
-        for rows in (feed, ledger)
-    )
-    pending = sorted(delivered - applied)
-    if pending and applied and pending[0] < max(applied):
-        raise ValueError(
-            f"the load of {pending[0]} arrived after that of {max(applied)} was applied; "
-            "deliver its rows again under a newer loaded_at"
-        )
-    return pending
-
-
 def _lifetimes(star: Star, loads: DataFrame, first: Step) -> dict[str, DataFrame]:
     """Per table, the ``count`` of rows that came and went when. Older rows may lack a start."""
     zips = loads.selectExpr("zip", "loaded_at AS valid_from").unionByName(

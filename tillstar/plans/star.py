@@ -36,13 +36,18 @@ CUSTOMER_SCOPE = "customer_since"
 PRODUCT_SCOPE = "category"
 
 _LEDGER_SCHEMA = "loaded_at timestamp_ntz, table_name string, row_count bigint, open_rows bigint"
+_CHANGES_SCHEMA = (
+    "loaded_at timestamp_ntz, table_name string, partition_value string, "
+    "rows_added bigint, rows_removed bigint, row_count bigint"
+)
 
 
 class Star:
     """Four dimensions and a fact table below one folder.
 
     Dimensions are written side by side and the fact last, so a reader never meets a fact row
-    whose keys are still to come. The ``ledger`` lists the feed's loads that the star holds.
+    whose keys are still to come. The ``ledger`` lists the feed's loads that the star holds, and
+    ``changes`` those that were published one by one, with what they did to each partition.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -55,6 +60,7 @@ class Star:
         self.dates = self.tables["dim_date"]
         self.facts = self.tables["fact_orders"]
         self.ledger = Table(spark, f"{path}/applied_loads", _LEDGER_SCHEMA)
+        self.changes = Table(spark, f"{path}/published_changes", _CHANGES_SCHEMA)
 
     def rebuild(self, cleaned: DataFrame, at: Column, step: Step | None = None) -> None:
         """Build the star afresh from cleaned rows, with versions from ``at``.
@@ -69,8 +75,28 @@ class Star:
             lambda: self.dates.restart(date_rows(cleaned), step),
             then=lambda: self.facts.restart(fact_rows(cleaned), step),
         )
-        if not self.ledger.is_new():
-            self.ledger.restart(self.ledger.read().limit(0))
+        self.forget_loads()
+
+    def forget_loads(self) -> None:
+        """Empty the records of applied loads."""
+        for record in (self.ledger, self.changes):
+            if not record.is_new():
+                record.restart(record.read().limit(0))
+
+    def pending_loads(self, feed: DataFrame) -> list[datetime]:
+        """The times of a feed's new loads, oldest first. None may precede an applied one."""
+
+        def times(rows: DataFrame) -> set[datetime]:
+            return {row.loaded_at for row in rows.select("loaded_at").distinct().collect()}
+
+        applied = times(self.ledger.read()) | times(self.changes.read())
+        pending = sorted(times(feed) - applied)
+        if pending and applied and pending[0] < max(applied):
+            raise ValueError(
+                f"the load of {pending[0]} arrived after that of {max(applied)} was applied; "
+                "deliver its rows again under a newer loaded_at"
+            )
+        return pending
 
     def merge(self, loads: DataFrame, step: Step | None = None) -> None:
         """Take in cleaned rows, one ``loaded_at`` after the other, each table by its own rule.
@@ -120,8 +146,11 @@ class Star:
 
     def publish(self, warehouse: Warehouse, database: str) -> None:
         """Bring the five tables up to date in a warehouse's database, the fact last."""
-        for name, table in self.tables.items():
-            warehouse.publish(table, f"{database}.{name}")
+        *dimensions, facts = (
+            partial(warehouse.publish, table, f"{database}.{name}")
+            for name, table in self.tables.items()
+        )
+        self.write_in_order(*dimensions, then=facts)
 
     def sizes_per_load(self) -> DataFrame:
         """Each table's size after each load that was applied since the last rebuild."""

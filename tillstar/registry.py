@@ -2,7 +2,8 @@
 
 A job takes ``(spark, data_dir)`` and returns a DataFrame. One that writes folders takes their
 place as ``output_dir``, and one that writes catalog tables takes a ``database``. Without these
-it writes to a new place in the shared scratch folder, so a trial run can damage nothing.
+it writes to a new place in the shared scratch folder, so a trial run can damage nothing. Only
+``warehouse_publish_star`` has a lasting default, the database that dashboards read.
 """
 
 import importlib
