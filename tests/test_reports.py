@@ -9,7 +9,7 @@ from tests.support import assert_rows, day, frame, moment, rows_of
 from tillstar.models.discounts import fit_discount_response
 from tillstar.models.identity import identity_clusters
 from tillstar.plans.mart import build_mart
-from tillstar.quality import feed, rejects
+from tillstar.quality import bridge, feed, rejects
 from tillstar.reports import customers as by_customer
 from tillstar.reports import dashboard
 from tillstar.reports import products as by_product
@@ -344,3 +344,22 @@ def test_amounts_too_large_for_a_decimal_still_count(table):
     raw = table("raw_sales", "total", ("1e31",))
     assert rows_of(rejects.reject_totals(raw), "stated_revenue") == [(1e31,)]
     assert rows_of(rejects.total_gaps(raw), "overstated", "understated") == [(1e31, 0)]
+
+
+def test_the_bridge_moves_lines_to_the_latest_category_of_their_item(table):
+    lines = table(
+        "cleaned_feed",
+        "item_id order_date category total_amount",
+        (1, day(30, 6), "toys", 0.1),
+        (1, day(30, 6), "toys", 0.2),
+        (2, day(30, 6), "Toys", 5.0),
+        (None, day(1), "", 7.0),
+        (1, None, "Toys", -2.0),
+    )
+    assert rows_of(bridge.revenue_bridge(lines)) == [
+        (None, "Toys", -2.0, 0, 0.0, 0, 0.0, -2.0),
+        (JUNE, "Toys", 5.0, 0, 0.0, 2, 0.3, 5.3),
+        (JUNE, "toys", 0.3, 2, 0.3, 0, 0.0, 0.0),
+        (JULY, None, 0.0, 0, 0.0, 1, 7.0, 7.0),
+        (JULY, "", 7.0, 1, 7.0, 0, 0.0, 0.0),
+    ]
