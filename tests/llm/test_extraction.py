@@ -145,3 +145,24 @@ def test_the_sample_pages_give_their_article_elements(spark):
     pages = rows_of(read_table(spark, data_dir("sf0.01"), "pages"), "page_id", "url", "html")
     expected = [(at, url, article(page), len(article(page))) for at, url, page in pages]
     assert rows_of(page_texts(spark, data_dir("sf0.01"))) == expected
+
+
+@pytest.mark.parametrize(
+    "inner, blocks",
+    [
+        ("<p>One <svg/> two</p>", ["One two"]),
+        ("<p>One <svg><svg><path/></svg><text>icon</text></svg> two</p>", ["One two"]),
+        ("<p>One <button>Copy</button> two <noscript><img></noscript></p>", ["One two"]),
+        ("<p>One <noscript><div>Turn scripts on</div></noscript></p>", ["One"]),
+        ("<iframe src='/a/'/><script src='b' /><p>One</p>", ["One"]),
+        ("<p>One <span hidden>no <span>no</span></span> two <b class=ad>Buy</b></p>", ["One two"]),
+        ("<ins class='advert'>Buy</ins><span id='cookie-notice'>Agree</span>", []),
+        ("<p>One <span class='ad'>never closed<p>Two</p>", ["One", "Two"]),
+        ("<pre>x = 1 <span class='comment'># set x</span></pre>", ["x = 1 # set x"]),
+        ("<h2><a href='#two'>Part two</a></h2>", ["Part two"]),
+    ],
+)
+def test_inserts_neither_split_a_block_nor_swallow_the_text_after_them(inner, blocks):
+    first, last = prose(1, 30), prose(2, 30)
+    page = Page(f"<article><h1>Title</h1><p>{first}</p>{inner}<p>{last}</p></article>")
+    assert main_text(page, None).split("\n") == ["Title", first, *blocks, last]

@@ -6,6 +6,8 @@ supplied, so that pages of one template give like streams however sloppy they ar
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -33,6 +35,15 @@ FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe".split()
 )
 
+# What may stand within a sentence without being part of it: widgets, and inline elements that are
+# hidden or have one of these words in their names.
+WIDGET_TAGS = frozenset("button select noscript template svg".split())
+INLINE_TAGS = frozenset("a b em i ins label small span strong".split())
+INSERT_WORDS = frozenset(
+    "ad ads advert adverts advertisement consent cookie cookies notice promo sponsor "
+    "sponsored".split()
+)
+
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -47,15 +58,17 @@ _ENDED_BY = {
 MAX_DEPTH = 64
 
 _BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | BOX_TAGS
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?"
-    r"|(script|style|title|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|(script|style|title|textarea|iframe)(?=[\s/>])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))"
     r"""|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?)""",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 # A box that is "has-sidebar" or "no-ads" is neither.
 _NAMING_WORDS = re.compile(r"\b(?:has|no|with|without)[-_]\S+|([a-z]+)")
+_FRAGMENT = re.compile(r"""href\s*=\s*["']?#\w""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)|aria-hidden=["']?true|display\s*:\s*none""")
 
 
@@ -84,6 +97,14 @@ def _label(tag: str, attributes: str) -> str:
     return tag + FURNITURE_MARK * furniture
 
 
+@lru_cache(1024)
+def _is_insert(attributes: str) -> bool:
+    """Whether an inline element is hidden, an advert or a notice."""
+    attributes = attributes.lower()
+    words = _NAMING_WORDS.findall(" ".join(_NAMES.findall(attributes)))
+    return not INSERT_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
+
+
 class Page:
     """A page's ``root`` element and the ``blocks`` of text that its leaves point to."""
 
@@ -94,8 +115,8 @@ class Page:
         self._open_tags: Counter[str] = Counter()
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         pieces, linked, in_link = [parts[0]], 0, False
-        for slash, tag, attributes, text in zip(*(parts[field::5] for field in range(2, 6))):
-            tag = tag and tag.lower()
+        tags = zip(*(parts[field::5] for field in range(2, 6)))
+        for slash, tag, attributes, text in self._without_inserts(tags):
             if tag in _BLOCK_TAGS or tag in ("br", "hr"):
                 if pieces:
                     self._add_block(pieces, linked)
@@ -106,12 +127,42 @@ class Page:
                 elif tag in _BLOCK_TAGS:
                     self._open(tag, attributes)
             elif tag == "a":
-                in_link = "href" in attributes.lower()
+                anchors_heading = self._tags[-1] in _HEADINGS and _FRAGMENT.search(attributes)
+                in_link = "href" in attributes.lower() and not anchors_heading
             if text:
                 pieces.append(text)
                 linked += in_link * len(text.strip())
         self._add_block(pieces, linked)
 
+    def _without_inserts(self, tags: Iterator[tuple]) -> Iterator[tuple]:
+        """Tags, in lower case and each with the text after it, less what interrupts a sentence.
+
+        An insert that is never closed ends with its block.
+        """
+        insert, depth = None, 0
+        for slash, tag, attributes, text in tags:
+            tag = tag and tag.lower()
+            if tag in WIDGET_TAGS and attributes.endswith("/"):
+                tag = None
+            if depth and (tag not in _BLOCK_TAGS or tag in WIDGET_TAGS):
+                if tag == insert:
+                    depth += -1 if slash else 1
+                if not depth:
+                    yield None, None, None, text
+            elif not slash and self._interrupts(tag, attributes):
+                insert, depth = tag, 1
+            else:
+                if depth and insert in WIDGET_TAGS and not slash:
+                    # A widget that holds blocks is furniture between blocks.
+                    yield "", insert, "", ""
+                depth = 0
+                yield slash, tag, attributes, text
+
+    def _interrupts(self, tag: str | None, attributes: str | None) -> bool:
+        if tag in WIDGET_TAGS:
+            return self._tags[-1] in PROSE_TAGS
+        return tag in INLINE_TAGS and bool(attributes) and _is_insert(attributes)
+
     def _add_block(self, pieces: list[str], linked: int) -> None:
         if text := " ".join("".join(map(_decoded, pieces)).split()):
             label = LINK if linked > 0.7 * len(text) else TEXT
