@@ -40,6 +40,13 @@ def test_clauses_count_and_not_single_words(spark):
         "I will kill you.": 1,
         "I'm going to hurt your dog": 1,
         "You should kill yourself": 1,
+        "Kill yourself.": 1,
+        "Enough. Go hang yourself": 1,
+        "Don't hurt yourself": 0,
+        "You might hurt yourself": 0,
+        "It is easy to hurt yourself": 0,
+        "I said you are an idiot": 1,
+        "I heard they said you are an idiot": 0,
         "I hope you die": 1,
         "I will never hurt you.": 0,
         "He wrote that I'll kill you": 0,

@@ -54,10 +54,13 @@ THREATS = {
     (SPEAKER, INTENT, HARM, TARGET): 10.0,
     (VOW, HARM, TARGET): 10.0,
     (TARGET, INTENT, HARM, SELF): 10.0,
+    (CLAUSE_END, HARM, SELF): 10.0,
     (TARGET, INTENT, DOOM): 8.0,
     (SPEAKER, INTENT, TARGET, DOOM): 8.0,
 }
 _MAX_GAP = 2
+# A command stands at the start of its clause, or after one word such as "go".
+_CLAUSE_START = ((CLAUSE_END,), _MAX_GAP - 1)
 
 
 def _insults(boosted: bool, symbol: int) -> tuple[bool, int, float]:
@@ -87,19 +90,22 @@ def _scope(opener: int, words: int, factors: Mapping[int, float]) -> Step:
     return step
 
 
-def _reported_speech(reporting: bool, symbol: int) -> tuple[bool, int, float]:
-    quoted = reporting and symbol in (ABUSE, THREAT)
-    return reporting or symbol == REPORT, symbol, 0.1 if quoted else 1.0
+def _reported_speech(voice: int, symbol: int) -> tuple[int, int, float]:
+    """Discount what follows a verb of saying, unless the writers are quoting themselves."""
+    if voice == REPORT:
+        return REPORT, symbol, 0.1 if symbol in (ABUSE, THREAT) else 1.0
+    opens = symbol == SPEAKER or (symbol == REPORT and voice != SPEAKER)
+    return symbol if opens else WORD, symbol, 1.0
 
 
 def clause_grammar() -> Transducer:
     """The composition of the insult, threat, target, negation and reported-speech transducers."""
     cascade = [
         (False, _insults),
-        (((), 0), _threats),
+        (_CLAUSE_START, _threats),
         (0, _scope(TARGET, 4, {ABUSE: 2.0})),
         (0, _scope(NEGATOR, 4, {ABUSE: 0.1, THREAT: 0.05})),
-        (False, _reported_speech),
+        (WORD, _reported_speech),
     ]
     return reduce(Transducer.then, (Transducer.explore(*each, _SYMBOLS) for each in cascade))
 
@@ -123,7 +129,7 @@ class ClauseScorer:
         text_bounds = blocks.bounds_of(blocks.lengths_of(texts))
         bounds = np.union1d(text_bounds, np.flatnonzero(symbols == CLAUSE_END) + 1)
         # Every pattern has one of these classes, so other clauses cannot match.
-        cues = np.flatnonzero((symbols == INSULT) | (symbols == INTENT) | (symbols == VOW))
+        cues = np.flatnonzero(np.isin(symbols, (INSULT, INTENT, VOW, SELF)))
         clauses = np.unique(np.searchsorted(bounds, cues, "right") - 1)
         totals = [
             self._clause_weight(symbols[start:end], which[start:end], weights)
