@@ -109,3 +109,13 @@ def test_missing_and_unknown_parameters_are_refused(arguments):
     with pytest.raises(SystemExit) as stop:
         main(arguments)
     assert stop.value.code
+
+
+def test_a_feed_is_published_load_by_load_in_another_format(spark, tmp_path):
+    frame(spark, "cleaned_feed", {}, {}).write.parquet(f"{tmp_path}/feed")
+    database = scratch_database(spark)
+    places = [f"--star={tmp_path}/star", f"--feed={tmp_path}/feed"]
+    main(["publish", *places, f"--database={database}", "--table-format=orc"])
+    assert spark.table(f"{database}.fact_orders_orc").count() == 2
+    main(["load-star", *places])
+    assert Star(spark, f"{tmp_path}/star").facts.read().count() == 2

@@ -195,3 +195,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(session, "anything")
+
+
+def test_a_connector_in_the_catalog_gets_a_partitioned_table(spark, table, rows):
+    name = f"{scratch_database(spark)}.parts"
+    for row in [(1, "a"), (2, "b")]:
+        table.append(rows(row))
+        Warehouse("json").publish(table, name)
+    assert rows_of(spark.table(name)) == [(1, "a"), (2, "b")]
+    assert [each.name for each in spark.catalog.listColumns(name) if each.isPartition] == ["part"]
