@@ -166,3 +166,54 @@ def test_inserts_neither_split_a_block_nor_swallow_the_text_after_them(inner, bl
     first, last = prose(1, 30), prose(2, 30)
     page = Page(f"<article><h1>Title</h1><p>{first}</p>{inner}<p>{last}</p></article>")
     assert main_text(page, None).split("\n") == ["Title", first, *blocks, last]
+
+
+def sectioned(count: int, credited=(3,), around: str = "{}") -> tuple[str, str]:
+    """A page with so many sections, some with a photo credit of its own, and its article."""
+    title, intro, credit = prose(count, 6), prose(count + 1, 30), f"Photo: {prose(count, 1)}"
+    sections, lines = "", [title, intro]
+    for number in range(count):
+        heading, text = prose(f"h{count} {number}", 4), prose(f"p{count} {number}", 30)
+        box = f"<div>{credit}</div>" * (number in credited)
+        sections += f"<section><h2>{heading}</h2><p>{text}</p>{box}</section>"
+        lines += [heading, text] + [credit] * (number in credited)
+    body = around.format(sections)
+    return f"<article><h1>{title}</h1><p>{intro}</p>{body}</article>", "\n".join(lines)
+
+
+@pytest.mark.parametrize("url", ["", "http://site{}.example", "http://shared.example"])
+def test_an_article_keeps_its_sections_however_many_they_are(spark, url):
+    pages = [sectioned(count) for count in (5, 46, 47, 48, 60, 2000)]
+    rows = [(at, url.format(at), page) for at, (page, _) in enumerate(pages)]
+    found = rows_of(extract_main_text(pages_of(spark, rows)), "page_id", "text")
+    assert [text == pages[at][1] for at, text in found] == [True] * len(pages)
+
+
+@pytest.mark.parametrize("count", [46, 47, 48, 49, 200])
+@pytest.mark.parametrize("around", ["{}", "<div>{}</div>"])
+def test_length_alone_does_not_turn_sections_into_records(count, around):
+    page, article = sectioned(count, range(count), around)
+    wrapper = extraction._page_wrapper(page)
+    settle(wrapper)
+    for known in (None, wrapper):
+        assert main_text(Page(page), known).split("\n") == article.split("\n")
+
+
+@pytest.mark.parametrize("count", [20, 60])
+def test_long_quotations_side_by_side_stay_whole(count):
+    posts = (f"<div><p>{prose(at, 20)}</p><div>Day {at}</div></div>" for at in range(count))
+    quotation = f"<blockquote><p>{prose(count, 30)}</p>{''.join(posts)}</blockquote>"
+    page = Page(f"<article><h1>Title</h1>{quotation * 2}</article>")
+    assert main_text(page, None).split("\n") == page.blocks
+
+
+def test_a_long_series_of_unmarked_comments_is_left_out(spark):
+    rows, expected = [], []
+    for count in (50, 60, 200):
+        title, text = prose(count, 6), prose(count + 1, 300)
+        remarks = (prose(f"{count} {number}", 20) for number in range(count))
+        comments = "".join(f"<div><div>{each[:5]} wrote</div><p>{each}</div>" for each in remarks)
+        rows.append((count, "http://a.example", f"<div><h1>{title}</h1><p>{text}{comments}</div>"))
+        expected.append((count, f"{title}\n{text}"))
+    found = rows_of(extract_main_text(pages_of(spark, rows)), "page_id", "text")
+    assert sorted(found) == expected

@@ -27,7 +27,8 @@ class _Part(NamedTuple):
     """A node of a page, measured by what the site's wrapper knows of it.
 
     A ``record`` is one of a repeated series of boxes with a byline, such as comments or teasers,
-    or a box that holds little else.
+    or a box that holds little else. A part is ``rare`` if most boxes like the one around it lack
+    it. A rare byline, such as the photo credit in one section of many, makes no record.
     """
 
     tag: str
@@ -40,35 +41,41 @@ class _Part(NamedTuple):
     repeated: bool = False
     byline: bool = False
     record: bool = False
+    rare: bool = False
 
 
 def main_text(page: Page, wrapper: Node | None) -> str:
     """The blocks of a page's article, one on each line. Slots that the wrapper lacks are novel."""
-    whole = _measured(wrapper_of(page.root), wrapper, repeated=False)
+    whole = _measured(wrapper_of(page.root, whole=True), wrapper, repeated=False, rare=False)
     article = _article(_without_furniture(whole, whole.worth))
     least_rate = TEMPLATE_SHARE * article.worth / (article.size or 1)
     return "\n".join(page.blocks[number] for number in sorted(_blocks(article, least_rate)))
 
 
-def _measured(node: Node, twin: Node | None, repeated: bool) -> _Part:
+def _measured(node: Node, twin: Node | None, repeated: bool, rare: bool) -> _Part:
     tag = tag_of(node.label)
     if node.slot:
         usual, novelty = (twin.usual_chars(), twin.slot) if twin else (node.usual_chars(), 1.0)
         # Between its own length and the usual one, so that a very short article is still found.
         size = math.sqrt(node.chars * usual * node.seen)
         worth = size * max(novelty, 0.01) * (tag == TEXT)
-        return _Part(tag, size, worth, node.slot, [], byline=usual <= BYLINE_CHARS or not worth)
+        byline = usual <= BYLINE_CHARS or not worth
+        return _Part(tag, size, worth, node.slot, [], byline=byline, rare=rare)
     twins = {at: twin.groups[its] for its, at in align(twin.groups, node.groups)} if twin else {}
     parts = []
     for at, group in enumerate(node.groups):
         known = twins.get(at)
         for label, member in group.members.items():
-            repeats = (known or group).repeated
-            parts.append(_measured(member, known and known.members.get(label), repeats))
-    return _box(tag, parts, repeated, furniture=node.label.endswith(FURNITURE_MARK))
+            match = known and known.members.get(label)
+            repeats = (known if match else group).is_series(label)
+            seldom = 2 * (match or member).seen < (twin or node).seen
+            parts.append(_measured(member, match, repeats, seldom))
+    return _box(tag, parts, repeated, rare, furniture=node.label.endswith(FURNITURE_MARK))
 
 
-def _box(tag: str, parts: list[_Part], repeated: bool, furniture: bool = False) -> _Part:
+def _box(
+    tag: str, parts: list[_Part], repeated: bool, rare: bool, furniture: bool = False
+) -> _Part:
     size = worth = in_records = bylines = 0
     landmarks = frozenset()
     for part in parts:
@@ -80,9 +87,10 @@ def _box(tag: str, parts: list[_Part], repeated: bool, furniture: bool = False)
         byline, record = not worth, False
     else:
         byline = bylines == len(parts)
-        record = (repeated and 0 < bylines < len(parts)) or in_records > 0.8 * worth
+        signed = repeated and any(part.byline and not part.rare for part in parts)
+        record = (signed and not byline) or in_records > 0.8 * worth
     record = record and not landmarks - {"article"}
-    return _Part(tag, size, worth, [], parts, landmarks, furniture, repeated, byline, record)
+    return _Part(tag, size, worth, [], parts, landmarks, furniture, repeated, byline, record, rare)
 
 
 def _without_furniture(box: _Part, page_worth: float) -> _Part:
@@ -102,7 +110,7 @@ def _without_furniture(box: _Part, page_worth: float) -> _Part:
             kept.append(_without_furniture(part, page_worth))
             before += kept[-1].worth * (not part.record and part.tag != "h1")
         headed = headed or bool(part.landmarks)
-    return _box(box.tag, kept, box.repeated)
+    return _box(box.tag, kept, box.repeated, box.rare)
 
 
 def _article(box: _Part) -> _Part:

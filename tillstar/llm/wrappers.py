@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from tillstar.llm.markup import RUNNING_TEXT, Element, tag_of
 
-# A sequence of more groups than this is generalised to one repeated group.
+# In a site's wrapper, a sequence of more groups than this is folded into one repeated group.
 MAX_GROUPS = 48
 # How alike, from 1 to 2, a stretch must be to its neighbour to count as a repetition of it.
 MIN_REPEAT_LIKENESS = 1.7
@@ -54,7 +54,8 @@ class Node:
     """An element with the groups between its tags, or a text slot; ``seen`` times, with ``chars``.
 
     The ``slot`` of a single page lists the numbers of its blocks. It holds ``Values`` while a
-    wrapper is inferred, and their novelty once that is settled.
+    wrapper is inferred, and their novelty once that is settled. A node stands for a number of
+    ``siblings`` in each box, or for 0 if their number varies. A ``whole`` one is never folded.
     """
 
     label: str
@@ -63,6 +64,8 @@ class Node:
     slot: list[int] | Values | float | None = None
     seen: int = 1
     optional: bool = False
+    siblings: int = 1
+    whole: bool = False
 
     def usual_chars(self) -> float:
         return self.chars / self.seen
@@ -85,19 +88,28 @@ class Group:
 
     members: dict[str, Node]
     repeated: bool = False
+    folded: bool = False
+
+    def is_series(self, label: str) -> bool:
+        """Whether a member was found to repeat. Being folded for length does not show that."""
+        return not self.members[label].siblings if self.folded else self.repeated
 
     def __str__(self) -> str:
         inner = " ".join(map(str, self.members.values()))
         return f"({inner})+" if self.repeated else inner
 
 
-def wrapper_of(element: Element) -> Node:
-    """The wrapper of one page, without the elements that hold no text."""
+def wrapper_of(element: Element, whole: bool = False) -> Node:
+    """The wrapper of one page, without the elements that hold no text.
+
+    A ``whole`` one keeps its boxes apart however many they are, so that each can be judged alone.
+    """
     if element.block is not None:
         return Node(element.label, [], element.chars, [element.block])
     groups: list[Group] = []
     chars = 0
-    for node in map(wrapper_of, element.children):
+    for child in element.children:
+        node = wrapper_of(child, whole)
         if not node.chars:
             continue
         chars += node.chars
@@ -106,7 +118,7 @@ def wrapper_of(element: Element) -> Node:
             groups[-1].repeated = True
         else:
             groups.append(Group({node.label: node}))
-    return Node(element.label, _bounded(groups), chars)
+    return Node(element.label, groups if whole else _bounded(groups), chars, whole=whole)
 
 
 def generalise(wrapper: Node, other: Node) -> None:
@@ -114,37 +126,51 @@ def generalise(wrapper: Node, other: Node) -> None:
     wrapper.optional |= other.optional
     wrapper.seen += other.seen
     wrapper.chars += other.chars
+    if wrapper.siblings != other.siblings:
+        wrapper.siblings = 0
     ours, theirs = wrapper.groups, other.groups
     if wrapper.slot is not None:
         wrapper.slot += other.slot
     elif _agree(ours, theirs):
         for group, same in zip(ours, theirs):
             _unite(group, same)
+    elif wrapper.whole and len(ours) + len(theirs) > MAX_GROUPS:
+        ours.extend(theirs)
     else:
         wrapper.groups = _bounded(_resolve_mismatches(list(_zip_aligned(ours, theirs))))
 
 
 def _agree(ours: list[Group], theirs: list[Group]) -> bool:
     """Whether the labels alone pair the groups off."""
+    if len(ours) != len(theirs):
+        return False
     labels = [tuple(group.members) for group in ours]
     return labels == [tuple(group.members) for group in theirs] and len(set(labels)) == len(labels)
 
 
 def align(ours: list[Group], theirs: list[Group]) -> list[tuple[int, int]]:
-    """The pairs of indexes of the most alike matching. A repeated group may match several."""
+    """The pairs of indexes of the most alike matching. A repeated group may match several.
+
+    Matchings share their tails, so against a bounded wrapper the work is linear in a page's length.
+    """
     if _agree(ours, theirs):
         return [(at, at) for at in range(len(ours))]
-    best = [[(0.0, ())] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
+    best = [(0.0, ())] * (len(theirs) + 1)
     for i in reversed(range(len(ours))):
+        below = best.copy()
         for j in reversed(range(len(theirs))):
-            options = [best[i + 1][j], best[i][j + 1]]
+            options = [below[j], best[j + 1]]
             if gain := _likeness(ours[i], theirs[j]):
-                onward = [best[i + 1][j + 1]]
+                onward = [below[j + 1]]
                 onward += options[:1] * theirs[j].repeated + options[1:] * ours[i].repeated
                 score, pairs = max(onward, key=lambda option: option[0])
-                options.insert(0, (score + gain, ((i, j), *pairs)))
-            best[i][j] = max(options, key=lambda option: option[0])
-    return list(best[0][0][1])
+                options.insert(0, (score + gain, ((i, j), pairs)))
+            best[j] = max(options, key=lambda option: option[0])
+    matching, pairs = [], best[0][1]
+    while pairs:
+        pair, pairs = pairs
+        matching.append(pair)
+    return matching
 
 
 def _likeness(one: Group, other: Group) -> float:
@@ -208,6 +234,7 @@ def _unite(group: Group, other: Group) -> Group:
     """Generalise a group by another. If their labels differ at all, every member is optional."""
     differ = list(group.members) != list(other.members)
     group.repeated |= other.repeated
+    group.folded |= other.folded
     for label, node in other.members.items():
         if group.members.setdefault(label, node) is not node:
             generalise(group.members[label], node)
@@ -219,13 +246,22 @@ def _unite(group: Group, other: Group) -> Group:
 
 def _as_one(groups: list[Group]) -> Group:
     """One repeated group for a sequence of several."""
+    members = groups[0].members
     for group in groups[1:]:
+        shared = members.keys() & group.members.keys()
+        counts = {at: (members[at].siblings, group.members[at].siblings) for at in shared}
         _unite(groups[0], group).repeated = True
+        for label, pair in counts.items():
+            members[label].siblings = sum(pair) if all(pair) else 0
     return groups[0]
 
 
 def _bounded(groups: list[Group]) -> list[Group]:
-    return groups if len(groups) <= MAX_GROUPS else [_as_one(groups)]
+    if len(groups) <= MAX_GROUPS:
+        return groups
+    group = _as_one(groups)
+    group.folded = True
+    return [group]
 
 
 def prune(wrapper: Node, max_nodes: int) -> None:
@@ -247,19 +283,22 @@ def settle(wrapper: Node) -> None:
 
 def to_plain(node: Node) -> list:
     """A wrapper as nested lists, which JSON can hold."""
-    groups = [[group.repeated, *map(to_plain, group.members.values())] for group in node.groups]
+    groups = [
+        [group.repeated, group.folded, *map(to_plain, group.members.values())]
+        for group in node.groups
+    ]
     slot = node.slot
     if isinstance(slot, Values):
         slot = [_least(slot.texts), _least(slot.articles)]
-    return [node.label, groups, node.chars, slot, node.seen, node.optional]
+    return [node.label, groups, node.chars, slot, node.seen, node.optional, node.siblings]
 
 
 def from_plain(plain: list) -> Node:
     """The inverse of ``to_plain``."""
     node = Node(*plain)
     node.groups = [
-        Group({member.label: member for member in map(from_plain, members)}, repeated)
-        for repeated, *members in node.groups
+        Group({member.label: member for member in map(from_plain, members)}, repeated, folded)
+        for repeated, folded, *members in node.groups
     ]
     if isinstance(node.slot, list):
         node.slot = Values(*map(set, node.slot))
