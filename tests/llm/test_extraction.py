@@ -217,3 +217,15 @@ def test_a_long_series_of_unmarked_comments_is_left_out(spark):
         expected.append((count, f"{title}\n{text}"))
     found = rows_of(extract_main_text(pages_of(spark, rows)), "page_id", "text")
     assert sorted(found) == expected
+
+
+@pytest.mark.parametrize("depth", [5, 60, 62, 63, 64, 70, 5000])
+@pytest.mark.parametrize("opening", ["<div>", "<div><section>", "<form>", "<div class='sidebar'>"])
+def test_furniture_is_left_out_at_any_depth(depth, opening):
+    first, last = prose(1, 60), prose(2, 60)
+    page = Page(
+        f"{opening * depth}<nav>Menu</nav><article><header><h1>Title</h1>Today</header>"
+        f"<p>{first}</p><div hidden><div><p>Hidden</div></div><form>Mail</form><p>{last}</p>"
+        "</article><div class='comments'><div><p>A remark</div></div><footer>Imprint</footer>"
+    )
+    assert main_text(page, None).split("\n") == ["Title", first, last]

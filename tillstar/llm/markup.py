@@ -54,7 +54,7 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Elements nested deeper than this give their text to the enclosing one, as in browsers.
+# Deeper than this, no element nests within another of its kind, which keeps the tree shallow.
 MAX_DEPTH = 64
 
 _BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | BOX_TAGS
@@ -105,13 +105,32 @@ def _is_insert(attributes: str) -> bool:
     return not INSERT_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
 
 
+def _kind(element: Element) -> tuple[str, bool]:
+    return tag_of(element.label), element.label.endswith(FURNITURE_MARK)
+
+
+def _nest_deep(path: tuple[Element, ...], element: Element) -> tuple[Element, ...]:
+    """Open an element on a path that starts at the depth limit, and return the path to its text.
+
+    Within one of its kind, furniture is put beside that one and so keeps its mark. Any other
+    element then gives its content to the enclosing one.
+    """
+    kinds, kind = list(map(_kind, path[1:])), _kind(element)
+    if kind in kinds:
+        if not element.label.endswith(FURNITURE_MARK):
+            return path
+        path = path[: kinds.index(kind) + 1]
+    path[-1].children.append(element)
+    return (*path, element)
+
+
 class Page:
     """A page's ``root`` element and the ``blocks`` of text that its leaves point to."""
 
     def __init__(self, html: str) -> None:
         self.root = Element("page", [])
         self.blocks: list[str] = []
-        self._tags, self._elements = ["page"], [self.root]
+        self._tags, self._paths = ["page"], [(self.root,)]
         self._open_tags: Counter[str] = Counter()
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         pieces, linked, in_link = [parts[0]], 0, False
@@ -166,17 +185,18 @@ class Page:
     def _add_block(self, pieces: list[str], linked: int) -> None:
         if text := " ".join("".join(map(_decoded, pieces)).split()):
             label = LINK if linked > 0.7 * len(text) else TEXT
-            self._elements[-1].children.append(Element(label, [], len(self.blocks), len(text)))
+            self._paths[-1][-1].children.append(Element(label, [], len(self.blocks), len(text)))
             self.blocks.append(text)
 
     def _open(self, tag: str, attributes: str) -> None:
         while self._tags[-1] == "p" or self._tags[-1] in _ENDED_BY.get(tag, ()):
             self._close(self._tags[-1])
-        element = self._elements[-1]
+        path, element = self._paths[-1], Element(_label(tag, attributes), [])
         if len(self._tags) < MAX_DEPTH:
-            element = Element(_label(tag, attributes), [])
-            self._elements[-1].children.append(element)
-        self._elements.append(element)
+            path[-1].children.append(element)
+            self._paths.append((element,))
+        else:
+            self._paths.append(_nest_deep(path, element))
         self._tags.append(tag)
         self._open_tags[tag] += 1
 
@@ -185,7 +205,7 @@ class Page:
         closed = None
         while self._open_tags[tag] and closed != tag:
             closed = self._tags.pop()
-            self._elements.pop()
+            self._paths.pop()
             self._open_tags[closed] -= 1
 
 
