@@ -229,3 +229,16 @@ def test_furniture_is_left_out_at_any_depth(depth, opening):
         "</article><div class='comments'><div><p>A remark</div></div><footer>Imprint</footer>"
     )
     assert main_text(page, None).split("\n") == ["Title", first, last]
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_host_of_many_layouts_forgets_none_of_its_template(spark, partitions):
+    rows, articles = [], []
+    for number in range(1800):
+        layout, text = prose(f"layout {number % 600}", 12), prose(number, 20)
+        name = layout.encode("ascii", "ignore").decode().replace(" ", "")
+        page = f'<div class="{name}"><p>{text}</p><div>{layout}</div></div>'
+        rows.append((number, "http://a.example", page))
+        articles.append(text)
+    found = extract_main_text(pages_of(spark, rows).repartition(partitions))
+    assert sum(text == articles[at] for at, text in rows_of(found, "page_id", "text")) == 1800

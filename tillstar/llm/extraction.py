@@ -1,7 +1,7 @@
 """Main text of web pages, by wrappers that are inferred from all pages of each host.
 
 Each task folds its own pages into one wrapper per host. These are merged in two steps, the first
-one salted, so a host with much of the crawl costs no task more than a few small wrappers.
+one salted, so a host with much of the crawl costs no task more than a few wrappers.
 """
 
 import json
@@ -32,7 +32,7 @@ from tillstar.llm.wrappers import (
 from tillstar.operators.skew import lookup, spread_width
 from tillstar.sources.scratch import stage
 
-# A wrapper forgets its rarest parts beyond this size. Their text then counts as novel.
+# Beyond this size a finished wrapper forgets the parts seen only once. All that recur stay.
 MAX_WRAPPER_NODES = 2000
 
 _FOLDED_BYTES = 8 << 20
@@ -103,7 +103,6 @@ def _page_wrapper(html: str) -> Node:
 def _stored(by_host: Iterable[tuple[str, Node]]) -> pa.RecordBatch:
     hosts, stored = [], []
     for host, wrapper in by_host:
-        prune(wrapper, MAX_WRAPPER_NODES)
         hosts.append(host)
         stored.append(json.dumps(to_plain(wrapper), separators=(",", ":")))
     return pa.record_batch({"host": hosts, "wrapper": stored})
@@ -127,7 +126,7 @@ def _fold_wrappers(batches: Iterator[pa.RecordBatch], final: bool) -> Iterator[p
         wrapper = next(others)
         for other in others:
             generalise(wrapper, other)
-            prune(wrapper, MAX_WRAPPER_NODES)
         if final:
+            prune(wrapper, MAX_WRAPPER_NODES)
             settle(wrapper)
         yield _stored([(host, wrapper)])

@@ -265,14 +265,18 @@ def _bounded(groups: list[Group]) -> list[Group]:
 
 
 def prune(wrapper: Node, max_nodes: int) -> None:
-    """Forget the parts that were seen least often, until the wrapper is small enough."""
-    least = 1
-    while sum(1 for _ in wrapper.nodes()) > max_nodes:
-        least *= 2
-        for node in wrapper.nodes():
-            for group in node.groups:
-                group.members = {at: n for at, n in group.members.items() if n.seen >= least}
-            node.groups = [group for group in node.groups if group.members]
+    """If a wrapper of all pages is larger than this, forget the parts that were seen only once.
+
+    Their text is novel with or without them. One that has the label of a recurring part beside it
+    stays, or it could be taken for that part.
+    """
+    if sum(1 for _ in wrapper.nodes()) <= max_nodes:
+        return
+    for node in wrapper.nodes():
+        recurring = {at for group in node.groups for at, n in group.members.items() if n.seen > 1}
+        for group in node.groups:
+            group.members = {at: n for at, n in group.members.items() if at in recurring}
+        node.groups = [group for group in node.groups if group.members]
 
 
 def settle(wrapper: Node) -> None:
