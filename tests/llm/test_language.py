@@ -58,6 +58,24 @@ def test_more_labelled_text_does_not_win_and_the_sample_is_bounded(spark):
         fit_languages(rows, max_languages=1)
 
 
+def test_copies_neither_shrink_a_sample_nor_hide_a_language(spark):
+    def copies(lang: str, text):
+        return spark.range(20_000).select(F.lit(lang).alias("lang"), F.lit(text).alias("text"))
+
+    varied = [(lang, prose(seed, 30)) for lang in ("copied", "numbered") for seed in range(100)]
+    rows = (
+        literal(spark, varied, "lang string, text string")
+        .union(copies("copied", prose(1, 30)))
+        .union(copies("numbered", F.concat(F.lit(prose(2, 30)), F.col("id").cast("string"))))
+        .union(copies("rare", "καλημέρα σας, καλή όρεξη"))
+    )
+    languages = fit_languages(rows, sample_bytes=5000)
+    sizes = {each.name: each.sample_bytes for each in languages}
+    assert sizes == {"copied": 5000, "numbered": 5000, "rare": 43}
+    predicted = predict_language(numbered(spark, ["ΚΑΛΉ μέρα!"]), languages)
+    assert by_id(predicted, "lang_pred") == ["rare"]
+
+
 def test_odd_rows_ties_and_no_rows(spark):
     rows = labelled(spark, ("b", "a"), ("a", "a"), ("a", "a"), (None, "x"), ("c", None), ("d", "1"))
     languages = fit_languages(rows)

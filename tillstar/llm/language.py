@@ -10,20 +10,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstar.llm import blocks
 from tillstar.llm.corpus import limit_arrow_batches, unwrapped, whole_text, workspace, wrapped
 from tillstar.llm.suffix_automaton import build_automaton, count_phrases
-from tillstar.operators.skew import lookup, spread_width
+from tillstar.operators.skew import spread_width
 from tillstar.sources.scratch import stage
 
 UNDETERMINED = "und"
 SAMPLE_BYTES = 200_000
 MAX_LANGUAGES = 200
 
-_PASSAGES = r"(?s).{1,200}"
+_PASSAGE_CHARS = 200
+_PASSAGES = rf"(?s).{{1,{_PASSAGE_CHARS}}}"
 _BITS_PER_LENGTH = 8
 _BLOCK_BYTES = 4 << 20
 
@@ -47,8 +48,9 @@ def fit_languages(
 ) -> list[Language]:
     """Learn every language of rows with ``text`` and ``lang``; rows lacking either are skipped.
 
-    A language is learned from at most ``sample_bytes`` of distinct passages, drawn by hash from
-    all its documents. Its automaton takes about ten times that much memory in every task, so
+    A language is learned from ``sample_bytes`` of distinct passages, drawn by hash from all its
+    documents, or from all it has if that is less. Where copies leave a draw short, it is repeated
+    at a higher rate. An automaton takes about ten times its sample's memory in every task, so
     more than ``max_languages`` labels are refused.
     """
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where(
@@ -61,22 +63,40 @@ def fit_languages(
         learned = {"size": [len(sample)], "automaton": [build_automaton(sample).tobytes()]}
         return pa.table({"lang": passages["lang"][:1], **learned})
 
-    with workspace(labelled.sparkSession):
-        totals = stage(texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("total")))
-        if totals.count() > max_languages:
-            raise ValueError(f"the labels name more than {max_languages} languages")
-        # Twice the sample is drawn, so that enough is left when copies are taken out.
+    def draw(rates: dict[str, float]) -> dict[str, Row]:
+        by_name = F.create_map(*(F.lit(part) for entry in rates.items() for part in entry))
         passages = (
-            lookup(texts, totals, ["lang"], "inner")
-            .select("lang", "total", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGES), 0)))
+            texts.withColumn("rate", F.try_element_at(by_name, F.col("lang")))
+            .where(F.col("rate").isNotNull())
+            .select("lang", "rate", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGES), 0)))
             .withColumn("lot", F.shiftrightunsigned(F.xxhash64("col"), 1))
-            .where(F.col("lot") / 2.0**63 < 2 * sample_bytes / F.col("total"))
-            .select("lang", "lot", _letters(F.col("col")).alias("letters"))
-            .distinct()
+            .where(F.col("lot") / 2.0**63 <= F.col("rate"))
+            .groupBy("lang", _letters(F.col("col")).alias("letters"))
+            .agg(F.min("lot").alias("lot"))
         )
         by_language = passages.repartition(spread_width(passages), "lang").groupBy("lang")
         rows = by_language.applyInArrow(learn, "lang string, size long, automaton binary").collect()
-    return [Language(*row[:2], np.frombuffer(row.automaton, np.uint32)) for row in sorted(rows)]
+        return {row.lang: row for row in rows}
+
+    with workspace(labelled.sparkSession):
+        totals = stage(texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("total")))
+        if totals.count() > max_languages:
+            raise ValueError(f"the labels name more than {max_languages} languages")
+        # Each draw aims at twice the sample, so that one is enough unless most passages are copies.
+        rates = {lang: 2 * sample_bytes / total for lang, total in totals.collect()}
+        learned: dict[str, Row] = {}
+        while rates:
+            learned |= draw(rates)
+            sizes = {lang: learned[lang].size if lang in learned else 0 for lang in rates}
+            # A draw of next to nothing counts as one passage, lest the next one be far too large.
+            least = min(_PASSAGE_CHARS, sample_bytes)
+            rates = {
+                lang: rate * 2 * sample_bytes / max(sizes[lang], least)
+                for lang, rate in rates.items()
+                if rate < 1 and sizes[lang] < sample_bytes
+            }
+    rows = sorted(learned.values())
+    return [Language(*row[:2], np.frombuffer(row.automaton, np.uint32)) for row in rows]
 
 
 def predict_language(docs: DataFrame, languages: list[Language]) -> DataFrame:
