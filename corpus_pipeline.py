@@ -10,9 +10,11 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.bpe import Vocabulary
 from tillstar.llm.corpus import whole_text, workspace
 from tillstar.llm.jaccard_join import drop_near_duplicates
-from tillstar.llm.queries import read_table, sequence_layout, toxicity_model
+from tillstar.llm.packing import cut_pieces, place_pieces
+from tillstar.llm.queries import END_OF_DOCUMENT, read_table, toxicity_model
 from tillstar.llm.repeats import find_repeats, kept_text
 from tillstar.llm.secrets import find_secrets, redacted
 from tillstar.llm.toxicity import score_toxicity
@@ -57,9 +59,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and give each piece its place in a sequence of 2048 tokens.
 
-    Every row is a document, and a null or empty one is the end id alone.
+    Every row is a document, and a null or empty one is the end id alone. Each piece keeps its token
+    ``ids``, so ``assemble_sequences`` needs nothing but the result to give one row per sequence.
     """
-    return sequence_layout(docs)
+    return place_pieces(cut_pieces(docs, Vocabulary.load(), END_OF_DOCUMENT))
 
 
 def _rewritten(docs: DataFrame, spans: str, text: Column) -> DataFrame:
@@ -93,7 +96,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new Parquet folder for the place of every piece")
+    parser.add_argument("output", help="new Parquet folder for every piece's token ids and place")
     options = parser.parse_args()
     run(build_session("tillstar corpus"), options.corpus).write.parquet(options.output)
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.rows import ODD_ROWS, documents, prose, with_clashes
 from tests.support import literal, rows_of
+from tillstar.llm.packing import assemble_sequences
+from tillstar.llm.queries import END_OF_DOCUMENT
 
 
 def write_folder(spark, folder, rows) -> str:
@@ -53,5 +55,19 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_i
     }
 
 
+def test_sequences_of_the_cleaned_texts_come_from_the_result_alone(spark, tmp_path, library_ids):
+    long = prose(20, 2000)
+    folder = write_folder(spark, tmp_path, [(1, long), (2, "my password=abcd1234efgh here")])
+    pieces = corpus_pipeline.run(spark, folder)
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces, pad_id=0).collect()}
+    found = {1: [], 2: []}
+    for piece in pieces.orderBy("start").collect():
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
+    assert found == {
+        1: [*library_ids(long), END_OF_DOCUMENT],
+        2: [*library_ids("my password=<SECRET> here"), END_OF_DOCUMENT],
+    }
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).isEmpty()
