@@ -3,7 +3,9 @@
 import random
 import re
 from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
 from hashlib import sha256
+from multiprocessing import get_context
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tests.support import data_dir, literal, rows_of
 from tillstar.llm.prefix_doubling import rank_suffixes
 from tillstar.llm.queries import read_table, repeated_passages
 from tillstar.llm.repeats import find_repeats, kept_bytes, kept_text
+from tillstar.session import build_session
 
 
 def repeats_by_hand(texts: list[str], length: int) -> list[list[tuple]]:
@@ -42,6 +45,33 @@ def test_doubling_ranks_exactly_the_shared_prefixes_in_sorted_order(spark):
         assert len({rank for of, rank, _ in ranked if of == level}) == len(dict(shared))
 
 
+def ranks_in_little_memory(folder: str, suffixes: int) -> list[tuple]:
+    """Rank texts that each occur twice, in a new session whose only task gets about 70 MB."""
+    settings = {
+        "spark.master": "local[1]",
+        "spark.driver.memory": "1g",
+        "spark.memory.fraction": "0.1",
+        "spark.checkpoint.dir": folder,
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with build_session("little memory", settings) as spark:
+        symbols = spark.range(suffixes).selectExpr(
+            "xxhash64(id div 10) AS text_no",
+            "int(id % 10) AS position",
+            f"xxhash64(id % {suffixes // 2}) AS symbol",
+            "int(least(2, 10 - id % 10)) AS reach",
+        )
+        levels = rank_suffixes(symbols).groupBy("level")
+        return rows_of(levels.agg(F.count("*"), F.count_distinct("rank")))
+
+
+def test_doubling_ranks_more_suffixes_than_a_task_can_hold(tmp_path):
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        counts = process.submit(ranks_in_little_memory, str(tmp_path), 1_000_000).result()
+    assert counts == [(0, 1_000_000, 500_000), (1, 900_000, 450_000)]
+
+
 def test_passages_around_the_threshold_are_found_to_the_byte(spark):
     chance, source = random.Random(1), prose(1, 3000)
 

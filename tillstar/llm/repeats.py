@@ -30,6 +30,7 @@ from tillstar.llm.corpus import (
 from tillstar.llm.phrases import Parse, Runs
 from tillstar.llm.prefix_doubling import rank_suffixes
 from tillstar.operators.skew import find_hot_keys, is_hot, lookup
+from tillstar.session import small_tasks
 from tillstar.sources.scratch import stage
 
 MIN_LENGTH = 200
@@ -50,7 +51,7 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """
     if min_length < 3:
         raise ValueError("min_length must be at least 3")
-    with workspace(docs.sparkSession) as keep:
+    with workspace(docs.sparkSession) as keep, small_tasks(docs.sparkSession):
         texts = distinct_texts(docs.where(F.octet_length(whole_text()) >= min_length))
         texts = texts.withColumn("text", F.col("text").cast("binary"))
         ranks = rank_suffixes(_phrases(texts, min_length))
