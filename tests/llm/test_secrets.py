@@ -14,9 +14,9 @@ from tillstar.llm.queries import read_table, secret_spans
 from tillstar.llm.secrets import BASE_RULES, RULES, Rule, find_secrets, redacted
 
 
-def scan_by_hand(text: str, rules=RULES) -> list[tuple]:
+def scan_by_hand(text: str, rules=RULES, whole: bool = False) -> list[tuple]:
     spans = sorted(
-        (match.start(rule.group), order, rule.kind, match.end(rule.group))
+        (match.start(0 if whole else rule.group), order, rule.kind, match.end(rule.group))
         for order, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -99,7 +99,23 @@ def test_odd_rows_and_no_rows(spark, any_size):
 def test_the_digest_lists_the_base_spans_of_the_sample(spark):
     folder = data_dir("sf0.01")
     texts = by_id(read_table(spark, folder, "documents"), "text")
-    listed = [",".join("%s:%d:%d" % span for span in scan_by_hand(t, BASE_RULES)) for t in texts]
+    scans = [scan_by_hand(text, BASE_RULES, whole=True) for text in texts]
+    listed = [",".join("%s:%d:%d" % span for span in spans) for spans in scans]
     assert any(listed)
     digests = [sha256(spans.encode()).hexdigest() for spans in listed]
     assert by_id(secret_spans(spark, folder), "base_sha256") == digests
+
+
+def test_a_listed_assignment_starts_at_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    expected = {
+        "😀 Token = '12345678'": (1, 0, 0, "assign:2:19"),
+        "password=1234567": (0, 0, 0, ""),
+        "token=x secret=12345678": (1, 0, 0, "assign:8:23"),
+        f"apikey=AKIA{'0' * 32}": (1, 1, 1, "assign:0:43,access:7:43,hex:11:43"),
+        None: (0, 0, 0, ""),
+    }
+    numbered(spark, expected).write.parquet(f"{tmp_path}/documents.parquet")
+    found = F.struct("n_assign", "n_access", "n_hex", "spans", "base_sha256")
+    assert by_id(secret_spans(spark, str(tmp_path)), found) == [
+        (*row, sha256(row[-1].encode()).hexdigest()) for row in expected.values()
+    ]

@@ -29,7 +29,10 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest for the base rules, and the spans of all."""
+    """Each document's secrets: counts and a digest for the base rules, and the spans of all.
+
+    A base rule's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def listed(spans: Column) -> Column:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -38,8 +41,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
-    kinds = [rule.kind for rule in secrets.BASE_RULES]
-    return secrets.find_secrets(read_table(spark, data_dir, "documents")).select(
+    base = [rule._replace(whole_match=True) for rule in secrets.BASE_RULES]
+    kinds = [rule.kind for rule in base]
+    docs = read_table(spark, data_dir, "documents")
+    return secrets.find_secrets(docs, [*base, *secrets.FORMAT_RULES]).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -21,13 +21,15 @@ class Rule(NamedTuple):
     """A kind of secret. The secret is ``group`` of the pattern, and must end the match.
 
     Matches are taken leftmost and without overlap. Those whose secret is shorter than
-    ``min_length`` are then dropped.
+    ``min_length`` are then dropped. A span covers the secret, or with ``whole_match`` also what
+    leads up to it, such as the name that it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assigned passwords and keys, cloud access key ids, and long runs of hex digits.
@@ -93,22 +95,25 @@ def find_secrets(
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """A rule's spans. A match ends where the matches and gaps up to it add up to."""
     pattern = F.lit(rule.pattern)
+    matches, secrets = (F.regexp_extract_all(text, pattern, group) for group in (0, rule.group))
     strides = F.zip_with(
-        F.split(text, pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
     )
     spans = F.zip_with(
-        F.regexp_extract_all(text, pattern, rule.group),
+        matches if rule.whole_match else secrets,
         _running(strides, lambda left, right: left + right),
-        lambda secret, end: F.struct(
-            (end - F.length(secret)).alias("start"),
+        lambda covered, end: F.struct(
+            (end - F.length(covered)).alias("start"),
             F.lit(order).alias("order"),
             F.lit(rule.kind).alias("kind"),
             end.alias("end"),
         ),
     )
-    return F.filter(spans, lambda span: span.end - span.start >= rule.min_length)
+    return F.array_compact(
+        F.zip_with(
+            spans, secrets, lambda span, secret: F.when(F.length(secret) >= rule.min_length, span)
+        )
+    )
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
