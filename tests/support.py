@@ -13,13 +13,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.operators import skew
 from tillstar.registry import all_jobs, expected_sql
 from tillstar.schema import STRING
+from tillstar.session import default_setting
 from tillstar.sources.files import Folder
 from tillstar.sources.inputs import INPUT_SCHEMAS, STORED_TABLES
 
@@ -96,6 +97,25 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plans of all that is written to files within the block."""
+    plans = []
+
+    def recording(write: Callable) -> Callable:
+        def record(writer: DataFrameWriter, *arguments, **options) -> None:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "save"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        with default_setting(SparkSession.active(), "spark.sql.maxMetadataStringLength", "1000"):
+            yield plans
+
+
 def day(number: int, month: int = 7) -> date:
     return date(2020, month, number)
 

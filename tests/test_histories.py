@@ -5,7 +5,7 @@ from datetime import date, datetime, time, timedelta
 
 import pytest
 
-from tests.support import assert_rows, literal, moment, rows_of
+from tests.support import assert_rows, literal, moment, rows_of, written_plans
 from tillstar.functions.dates import time_literal
 from tillstar.operators.overlaps import without_overlaps
 from tillstar.operators.scd2 import load_changes, snapshot_changes
@@ -73,6 +73,18 @@ def test_many_loads_in_one_pass_equal_one_merge_per_load(spark, tmp_path, any_si
     assert_rows(table.read(), expected)
 
 
+def test_a_single_load_is_staged_once(spark, any_size):
+    chance = random.Random(3)
+    history, batch = random_history(chance), [random_state(chance, key) for key in range(0, 25, 2)]
+    states = [(*state, moment(10)) for state in batch]
+    delivered = literal(spark, states, f"{STATE}, valid_from timestamp_ntz")
+    with written_plans() as plans:
+        changes = load_changes(delivered, "id", "kind")
+    assert sum("name#" in plan for plan in plans) == 1
+    merged = changes.merged_into(literal(spark, history, HISTORY))
+    assert_rows(merged, merge_by_hand(history, batch, moment(10), "kind"))
+
+
 def test_a_merge_into_a_table_rewrites_only_the_partitions_that_change(spark, tmp_path):
     history = [(key, "a", kind, moment(1), None) for key, kind in enumerate("xyz")]
     table = Table(spark, str(tmp_path), HISTORY, "kind")

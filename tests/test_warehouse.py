@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -15,8 +15,11 @@ from tests.support import (
     run_with_stops,
     states_load_by_load,
     write_tables,
+    written_plans,
 )
-from tillstar.plans.warehouse import warehouse_apply_changes, warehouse_publish_star
+from tillstar.operators import skew
+from tillstar.plans.star import load_step
+from tillstar.plans.warehouse import PublishedStar, warehouse_apply_changes, warehouse_publish_star
 from tillstar.sources.inputs import STORED_TABLES, read_input
 from tillstar.sources.sinks import Warehouse, scratch_database
 from tillstar.sources.star_tables import STAR_LAYOUTS
@@ -83,6 +86,63 @@ def test_a_load_writes_only_what_it_changes(spark, tmp_path, warehouse):
     assert july.count() == 4
 
 
+def test_a_backlog_does_not_read_the_feed_or_count_the_facts_for_each_load(spark, tmp_path):
+    feed = LOAD + [LINE | {"loaded_at": moment(3), "sku": "newer"}]
+    with written_plans() as plans:
+        warehouse_apply_changes(spark, write_tables(tmp_path, cleaned_feed=feed, **STORED))
+
+    def scans(path: str) -> int:
+        return len(re.findall(rf"FileScan .*Location: .*{path}", "\n".join(plans)))
+
+    assert scans("/cleaned_feed.parquet") == 1
+    assert scans("/fact_orders/data/") == 1
+    # For each load: to decide, to rewrite, and before and after to account for it.
+    assert scans("/dim_products/data/") == 2 * 4
+
+
+def test_odd_rows_are_accounted_for_exactly_with_one_search_for_hot_keys(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    def version(item: int | None, sku: str, **values) -> dict:
+        return {"item_id": item, "sku": sku, "category": "Toys", "valid_from": moment(1)} | values
+
+    first, second = moment(2), moment(2) + timedelta(microseconds=1)
+    products = [
+        *[version(1, "twice")] * 2,
+        version(2, "begins with the load", valid_from=first),
+        version(3, "ended with the load", valid_to=second),
+        version(4, "has no start", valid_from=None, category=""),
+        version(None, "has no key"),
+    ]
+    months = [None, "", "x" * 300]
+    feed = [LINE | {"item_id": n, "month": month} for n, month in enumerate(months)] * 2 + [
+        LINE | {"loaded_at": second, "item_id": item, "category": category, "month": month}
+        for item, category, month in zip([1, 4, None], [None, "", "Toys"], months)
+    ]
+    orders = [{"month": month} for month in months[1:]]
+    folder = write_tables(
+        tmp_path, cleaned_feed=feed, stored_products=products, stored_orders=orders
+    )
+    searched, find = [], skew.find_hot_keys
+    monkeypatch.setattr(skew, "find_hot_keys", lambda *args: searched.append(args) or find(*args))
+    database = scratch_database(spark)
+    changes = warehouse_apply_changes(spark, folder, database)
+    assert len({id(rows) for rows, keys in searched if keys == ["item_id"]}) == 1
+
+    expected = []
+    for name, table in PublishedStar(spark, database).star.tables.items():
+        states = [table.read_before(load_step(at)) for at in (first, second)] + [table.read()]
+        states = [Counter(rows.collect()) for rows in states]
+        for at, old, new in zip((first, second), states, states[1:]):
+            added, removed, kept = (
+                Counter(row[table.partition_by] for row in rows.elements())
+                for rows in (new - old, old - new, new)
+            )
+            expected += [(at, name, v, added[v], removed[v], kept[v]) for v in added | removed]
+    assert (second, "fact_orders", months[2], 1, 0, 4) in expected
+    assert_rows(changes, expected)
+
+
 def test_loads_that_publishing_discards_are_taken_again(spark, tmp_path):
     database, folder = scratch_database(spark), write_tables(tmp_path, cleaned_feed=LOAD, **STORED)
     warehouse_apply_changes(spark, folder, database)

warehouse_apply_changes: stop repeating reads for every load

Symptom: Applying six loads scanned the whole feed 37 times, so the cost grew with the number of loads times the feed's length.
Evidence: Parquet skips no rows by a zone-less time, so all six scans of a load read every feed row; each load also recounted the stored facts, probed the dimensions for hot keys, staged its states twice and regrouped every unchanged version.
Fix: Stage the new loads once, a folder each, and reuse work within the run: one running count of facts, one probe per dimension, a single load's states as its versions, one scan to close versions whose ends can be broadcast, and only a count of the versions that a load left alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1809 -> 1191 s, shuffle 5.20 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.31 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 4818 -> 3426 s, shuffle 33.19 -> 16.41 GB, spill 0.00 -> 0.00 GB, read 28.19 -> 19.01 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 1663 -> 1320 s, shuffle 5.13 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.33 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -2,7 +2,7 @@
 
 A version is in force from ``valid_from`` until just before ``valid_to``, and open while that
 is null. Attributes are compared exactly, with nulls equal. A key may have several open versions;
-each is compared alone. Closed versions pass through without being joined.
+each is compared alone. Closed versions are never shuffled for a join.
 
 What a key's absence means depends on the delivery. A full snapshot retires every key that it
 lacks, and a partial load none. A delivery with a ``scope`` lies between the two: it is complete
@@ -12,11 +12,11 @@ for the values that it holds in that column, and retires the absent keys that ha
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.dedupe import packed
-from tillstar.operators.skew import lookup, measured
+from tillstar.operators.skew import Probe, fits_broadcast, lookup, measured
 from tillstar.schema import VALIDITY
 from tillstar.sources.scratch import stage
 from tillstar.sources.table import Step, Table
@@ -46,30 +46,47 @@ class Changes:
         decided = self._decisions(history)
         return self._closed(history, decided).unionByName(self._added(decided))
 
-    def write_to(self, table: Table, step: Step | None = None) -> None:
-        """Merge into a table, rewriting only the partitions in which a version ends or begins."""
+    def write_to(self, table: Table, step: Step | None = None, probe: Probe | None = None) -> None:
+        """Merge into a table, rewriting only the partitions in which a version ends or begins.
+
+        A ``probe`` of the keys of its open versions saves searching it for hot keys again.
+        """
         if table.is_new():
             table.append(self.versions, step)
             return
-        decided = self._decisions(table.read(), table.partition_by)
+        decided = self._decisions(table.read(), table.partition_by, probe=probe)
         added = self._added(decided)
         touched = table.partitions_of(decided.where("_ended_at IS NOT NULL"), added)
         stored = self._closed(table.read(touched), decided)
         table.replace_partitions(touched, stored.unionByName(added), step)
 
-    def _decisions(self, history: DataFrame, *columns: str) -> DataFrame:
+    def _decisions(
+        self, history: DataFrame, *columns: str, probe: Probe | None = None
+    ) -> DataFrame:
         """The open versions that end or that a delivery continues, staged for several readers."""
-        decided = self._decide(history).where("_continues OR valid_to IS NOT NULL")
+        decided = self._decide(history, probe).where("_continues OR valid_to IS NOT NULL")
         kept = [self.key, "valid_from", *columns, "_continues", "valid_to AS _ended_at"]
         return stage(decided.selectExpr(*kept))
 
     def _closed(self, stored: DataFrame, decided: DataFrame) -> DataFrame:
-        """Stored versions with their new ends. Those that were closed before are not joined."""
-        version = [self.key, "valid_from"]
-        ended = decided.where("_ended_at IS NOT NULL").select(*version, "_ended_at")
-        was_open = stored.where("valid_to IS NULL").join(ended, version, "left")
-        was_open = was_open.withColumn("valid_to", F.col("_ended_at")).select(stored.columns)
-        return stored.where("valid_to IS NOT NULL").union(was_open)
+        """Stored versions with their new ends.
+
+        They are read once if the ends can be broadcast. Otherwise a second scan takes those
+        that were closed before past the join's shuffle.
+        """
+        ended = decided.where("_ended_at IS NOT NULL").selectExpr(
+            f"{self.key} AS _key", "valid_from AS _began_at", "_ended_at"
+        )
+        ends = F.expr(f"valid_to IS NULL AND {self.key} = _key AND valid_from = _began_at")
+
+        def close(versions: DataFrame) -> DataFrame:
+            met = versions.join(ended, ends, "left")
+            valid_to = F.coalesce("valid_to", "_ended_at")
+            return met.withColumn("valid_to", valid_to).select(stored.columns)
+
+        if fits_broadcast(ended):
+            return close(stored)
+        return stored.where("valid_to IS NOT NULL").union(close(stored.where("valid_to IS NULL")))
 
     def _added(self, decided: DataFrame) -> DataFrame:
         """The new versions, less each key's first one if a stored version continues as it."""
@@ -77,14 +94,14 @@ class Changes:
         is_stored = F.expr(f"_first AND {self.key} = _continued")
         return self.versions.join(continued, is_stored, "anti").drop("_first")
 
-    def _decide(self, history: DataFrame) -> DataFrame:
+    def _decide(self, history: DataFrame, probe: Probe | None) -> DataFrame:
         """The open versions, each with its new ``valid_to``."""
         state = _state(history, self.key)
         incoming = self.versions.where("_first").select(
             self.key, state.alias("_state"), packed(VALIDITY).alias("_change")
         )
         still_open = history.where("valid_to IS NULL")
-        met = lookup(self.retire(still_open), incoming, [self.key], keys_from=still_open)
+        met = lookup(self.retire(still_open), incoming, [self.key], keys_from=probe or still_open)
         decided_at = F.least("_retired_at", "_change.valid_from")
         continues = (decided_at == F.col("_change.valid_from")) & (state == F.col("_state"))
         valid_to = F.when(continues, F.col("_change.valid_to")).otherwise(decided_at)
@@ -109,8 +126,14 @@ def load_changes(states: DataFrame, key: str, scope: str | None = None) -> Chang
     """
     columns, state = states.columns, _state(states, key)
     if scope:
-        states = stage(states)
+        loads = Observation()
+        single = "min(valid_from) = max(valid_from) AND every(valid_from IS NOT NULL) AS single"
+        states = stage(states.observe(loads, F.expr(single)))
         retire = _retire_within(states, scope)
+        if loads.get["single"]:
+            # Each key has one state, so the staged states already are its versions.
+            opened = {"valid_to": open_end(), "_first": F.lit(True)}
+            return Changes(key, states.withColumns(opened), retire)
         next_load = f"lead(valid_from) OVER (PARTITION BY {scope} ORDER BY valid_from) _retired_at"
         covered = states.select(scope, "valid_from").distinct().selectExpr("*", next_load)
         states = lookup(states, measured(covered), [scope, "valid_from"])

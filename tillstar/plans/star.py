@@ -1,6 +1,6 @@
 """The star schema: its five tables, their layouts, and the rule by which each takes a load."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial, reduce
@@ -14,6 +14,7 @@ from tillstar.functions.dates import time_literal
 from tillstar.operators.dedupe import last_per_key
 from tillstar.operators.merge import upsert
 from tillstar.operators.scd2 import load_changes, open_end
+from tillstar.operators.skew import Probe
 from tillstar.plans.dimensions import (
     customer_rows,
     date_lifetimes,
@@ -98,17 +99,31 @@ class Star:
             )
         return pending
 
-    def merge(self, loads: DataFrame, step: Step | None = None) -> None:
+    def version_probes(self) -> dict[Table, Probe]:
+        """Probes for keys with many open versions. No load makes one, so merges can share them."""
+        keys = {self.customers: "customer_id", self.products: "item_id"}
+        return {
+            table: Probe(table.read().where("valid_to IS NULL"), [key])
+            for table, key in keys.items()
+        }
+
+    def merge(
+        self,
+        loads: DataFrame,
+        step: Step | None = None,
+        probes: Mapping[Table, Probe] | None = None,
+    ) -> None:
         """Take in cleaned rows, one ``loaded_at`` after the other, each table by its own rule.
 
-        With a ``step``, tables that already have it are left alone.
+        With a ``step``, tables that already have it are left alone. Give a series of merges the
+        same ``version_probes``, and the dimensions are searched for hot keys only once.
         """
-        loads = with_signup_month(loads)
+        loads, probes = with_signup_month(loads), probes or {}
 
         def version(table: Table, columns: Sequence[str], scope: str) -> None:
             if not table.has(step):
                 changes = load_changes(states_per_load(loads, columns), columns[0], scope)
-                changes.write_to(table, step)
+                changes.write_to(table, step, probes.get(table))
 
         def relocate() -> None:
             places = states_per_load(loads, schema.LOCATION_COLUMNS)

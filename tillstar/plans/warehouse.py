@@ -5,15 +5,18 @@ of the three is safe to repeat, so a run that stops anywhere is finished by the
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import time_literal
+from tillstar.operators.dedupe import packed
 from tillstar.plans.star import load_step, output_star, stored_star
 from tillstar.registry import writing_job
 from tillstar.sources.inputs import STORED_TABLES, read_input
+from tillstar.sources.scratch import stage, stage_in_folders, staging_area
 from tillstar.sources.sinks import Warehouse, scratch_database
 from tillstar.sources.table import Step, Table
 
@@ -63,12 +66,21 @@ class PublishedStar:
 
     def apply(self, feed: DataFrame) -> None:
         """Merge and publish the feed's new loads one at a time, oldest first."""
-        for time in self.star.pending_loads(feed):
-            load, step = feed.where(F.col("loaded_at") == time_literal(time)), load_step(time)
-            self.star.merge(load, step)
-            self.publish()
-            changes = self._changes_by(load, step).withColumn("loaded_at", time_literal(time))
-            self.changes.append(changes.hint("rebalance"), step)
+        times = self.star.pending_loads(feed)
+        if not times:
+            return
+        with staging_area(self.star.spark):
+            # Spark skips no Parquet rows by a zone-less time, so each load gets its own folder.
+            pending = feed.where(F.col("loaded_at") >= time_literal(times[0]))
+            loads = stage_in_folders(pending, "loaded_at")
+            appended = stage(_appended(self.star.facts, loads, load_step(times[0])))
+            probes = self.star.version_probes()
+            for time in times:
+                is_due, step = F.col("loaded_at") == time_literal(time), load_step(time)
+                self.star.merge(loads.where(is_due), step, probes)
+                self.publish()
+                changes = self._changes_by(time, appended.where(is_due))
+                self.changes.append(changes.hint("rebalance"), step)
 
     def partition_totals(self) -> DataFrame:
         """Rows, distinct keys and revenue of every partition, as the warehouse's readers see it."""
@@ -84,20 +96,36 @@ class PublishedStar:
 
         return reduce(DataFrame.union, (totals(*entry) for entry in self.star.tables.items()))
 
-    def _changes_by(self, load: DataFrame, step: Step) -> DataFrame:
-        """What a merged load changed. Only the partitions that it wrote are read."""
+    def _changes_by(self, time: datetime, appended: DataFrame) -> DataFrame:
+        """What a merged load changed, given the counts of the facts that it ``appended``.
 
-        def changes(name: str, table: Table) -> DataFrame:
-            before = table.version_before(step)
+        Of the dimensions, only the partitions that it wrote are read.
+        """
+        at = time_literal(time)
+
+        def compared(table: Table) -> DataFrame:
+            before = table.version_before(load_step(time))
             written = table.changed_partitions(before, before + 1)
-            after = table.read_at(before + 1, written)
-            if table is self.star.facts:
-                counts = _appended(load, after, _partition_value(table))
-            else:
-                counts = row_changes(table.read_at(before, written), after, _partition_value(table))
-            return counts.withColumn("table_name", F.lit(name))
+            sides = [table.read_at(version, written) for version in (before, before + 1)]
+            if "valid_to" in table.schema.names:
+                sides = [rows.select(table.partition_by, _if_dated(rows, at)) for rows in sides]
+            return row_changes(*sides, _partition_value(table))
+
+        def changes(name: str, table: Table) -> DataFrame:
+            counts = appended if table is self.star.facts else compared(table)
+            return counts.withColumns({"table_name": F.lit(name), "loaded_at": at})
+
+        tables = self.star.tables.items()
+        return reduce(DataFrame.unionByName, (changes(*entry) for entry in tables))
 
-        return reduce(DataFrame.union, (changes(*entry) for entry in self.star.tables.items()))
+
+def _if_dated(versions: DataFrame, at: Column) -> Column:
+    """The whole row of a version that begins or ends at a load's time, and null for any other.
+
+    The load can only take those others away, so their number tells as much as their contents.
+    """
+    dated = (F.col("valid_from") == at) | (F.col("valid_to") == at)
+    return F.when(dated, packed(versions.columns)).alias("version")
 
 
 def _partition_value(table: Table) -> Column:
@@ -123,18 +151,22 @@ def row_changes(before: DataFrame, after: DataFrame, partition: Column) -> DataF
     )
 
 
-def _appended(added: DataFrame, after: DataFrame, partition: Column) -> DataFrame:
-    """The ``row_changes`` of an append. The stored rows are only counted, from file footers."""
-    sides = added.select(partition, F.lit(True).alias("_added"))
-    return (
-        sides.union(after.select(partition, F.lit(False)))
-        .groupBy(sides.columns[0])
-        .agg(
-            F.expr("count_if(_added) AS rows_added"),
-            F.expr("0L AS rows_removed"),
-            F.expr("count_if(NOT _added) AS row_count"),
-        )
-    )
+def _appended(table: Table, loads: DataFrame, first: Step) -> DataFrame:
+    """Per ``loaded_at``, the ``row_changes`` of appending the loads from step ``first`` on.
+
+    The stored rows of their partitions are counted once, from file footers.
+    """
+    added = stage(loads.groupBy("loaded_at", table.partition_by).count())
+    stored = table.read_at(table.version_before(first), table.partitions_of(added))
+    counts = added.unionByName(stored.groupBy(table.partition_by).count(), allowMissingColumns=True)
+    so_far = Window.partitionBy(table.partition_by).orderBy(F.asc_nulls_first("loaded_at"))
+    return counts.select(
+        "loaded_at",
+        _partition_value(table),
+        F.col("count").alias("rows_added"),
+        F.expr("0L AS rows_removed"),
+        F.sum("count").over(so_far).alias("row_count"),
+    ).where("loaded_at IS NOT NULL")
 
 
 @writing_job

@@ -47,6 +47,11 @@ def every_core_writing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a task fills a few partition folders side by side instead of sorting."""
+    return default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "8")
+
+
 @contextmanager
 def small_tasks(spark: SparkSession) -> Iterator[None]:
     """Within this block, give a task an eighth of Spark's usual share of files and shuffles.

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.session import small_tasks, unsorted_writes
 from tillstar.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_in_folders(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``stage``, with a folder per time or number in a column: a filter reads only its own."""
+    spark = rows.sparkSession
+    path = staging_path(spark, "stage")
+    with small_tasks(spark), unsorted_writes(spark):
+        rows.write.partitionBy(column).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     """Like ``stage``, for rows just grouped by a key: later joins on it do not shuffle them.
 
