@@ -1,7 +1,9 @@
 """Streams over several batches, killed after their table writes and started again."""
 
 import os
+import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -14,7 +16,9 @@ from tests.support import (
     plan_of,
     rows_of,
     run_with_stops,
+    written_plans,
 )
+from tillstar.operators import skew
 from tillstar.plans.cleaning import clean_sales_filter_first
 from tillstar.plans.dimensions import fact_rows, location_rows, product_rows
 from tillstar.plans.star import Star
@@ -98,6 +102,45 @@ def test_the_first_valid_delivery_of_a_line_wins(spark, root):
     assert rows_of(cleaner.quarantine.read(), "reject_reason") == [("null_required",)]
 
 
+def test_a_backlog_is_shuffled_and_sorted_once(spark, root):
+    raw = frame(spark, "raw_sales", *({"order_id": str(n)} for n in range(500)))
+    with written_plans() as plans:
+        Cleaner(spark, root).apply(raw, Step("stream", 0))
+    of_the_rows = plans[-1].partition("BroadcastExchange")[0]
+    assert re.findall(r"\b(Sort|Exchange) ", of_the_rows) == ["Sort", "Exchange"]
+
+
+def test_a_stopped_backlog_of_odd_and_hot_keys_gives_each_line_once_in_sorted_files(
+    spark, tmp_path, any_size, monkeypatch
+):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_TASK", 10)
+    ids = ["12", "12.0", " 12", "-5", "9e18", *(str(n * 30_000) for n in range(100))]
+    lines = [(text, "7") for text in ids] + [("3", f"item {n}") for n in range(60)]
+    rows = [
+        {"order_id": order, "item_id": item, "status": status, "year": year}
+        for order, item in lines + lines[:1] * 50
+        for status, year in (("", "1"), (None, "2"))
+    ]
+    raw = frame(spark, "raw_sales", *rows, {"order_id": None}, {"item_id": ""})
+    cleaner = Cleaner(spark, str(tmp_path))
+    assert run_with_stops(lambda: cleaner.apply(raw, Step("stream", 0)))
+    cleaned = cleaner.cleaned.read().select("raw_order_id", "raw_item_id", "order_id", "year")
+    assert_rows(cleaned, [(order, item, int(float(order)), 2) for order, item in lines])
+    assert cleaner.quarantine.read().count() == 2
+    files = list(tmp_path.rglob("order_range=*/*.parquet"))
+    assert len(files) < len({path.parent for path in files}) + skew.spread_width(raw)
+    for path in files:
+        stored = pq.ParquetFile(path).read()["order_id"].to_pylist()
+        assert stored == sorted(stored)
+
+
+@pytest.mark.parametrize("rows", [[], [{"order_id": None}]])
+def test_a_backlog_may_hold_no_valid_row(spark, root, rows):
+    cleaner = Cleaner(spark, root)
+    cleaner.apply(frame(spark, "raw_sales", *rows), Step("stream", 0))
+    assert (cleaner.cleaned.read().count(), cleaner.quarantine.read().count()) == (0, len(rows))
+
+
 def test_streamed_cleaning_keeps_the_lines_of_batch_cleaning(spark, awkward_dir):
     streamed = stream_clean_sales(spark, awkward_dir).drop("raw_order_id", "raw_item_id")
     batch = duck(awkward_dir).sql(expected_sql(clean_sales_filter_first)).to_arrow_table()

stream_clean_sales: shuffle a backlog once instead of twice

Symptom: Cleaning 42 MB of raw order lines wrote and read 494 MB of shuffle.
Evidence: Whole rows were shuffled by order line to remove repeats (259 MB) and again by order range to lay out the cleaned table (235 MB).
Fix: A stream's first batch is dealt once, by order range and order, to even tasks that both remove repeats and write sorted files; the scan for invalid rows also draws the sample that sizes the ranges and finds huge orders, and later batches keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 815 -> 897 s, shuffle 5.16 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.15 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 487 -> 69 MB; at 6 GB of input CPU 3388 -> 3281 s, shuffle 31.27 -> 11.99 GB, spill 10.41 -> 0.00 GB, read 6.39 -> 6.56 GB, longest task 54 -> 50 s, peak JVM execution memory of a task 1913 -> 210 MB; with hot keys, at 1 GB of input CPU 866 -> 751 s, shuffle 5.17 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.15 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 487 -> 69 MB.

@@ -17,6 +17,9 @@ PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 10
 MIN_SPREAD = 8
 
+# Spark does not merge small tasks that were dealt by number, so none is made for fewer rows.
+MIN_ROWS_PER_TASK = 50_000
+
 
 def spread_width(rows: DataFrame) -> int:
     """The number of tasks that a shuffle spreads its rows over."""
@@ -78,6 +81,39 @@ def is_hot(keys: Sequence[str], hot: Iterable[int]) -> Column:
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
 
 
+def is_sampled() -> Column:
+    """True for a probe's share of the rows. As a filter, it can share a scan with other work."""
+    return F.rand(0) < PROBE_FRACTION
+
+
+def is_crowded(sample: DataFrame, key: str) -> Column:
+    """True for rows whose key, going by a sample, fills a quarter of a task or more; never null."""
+    hits = sample.groupBy(F.xxhash64(key).alias("hash")).count()
+    quarter = hits.agg(F.sum("count") / (4 * spread_width(sample))).scalar()
+    hot = hits.where(F.col("count") >= F.greatest(quarter, F.lit(MIN_PROBE_HITS))).collect()
+    return is_hot([key], [row.hash for row in hot]) if hot else F.lit(False)
+
+
+def deal_by_group(rows: DataFrame, sample: DataFrame, group: str, spread: Column) -> DataFrame:
+    """Shuffle rows evenly over tasks, numbered in ``_task``, with each group in as few as it needs.
+
+    A group takes consecutive tasks by its share of the ``sample`` that ``is_sampled`` drew, and
+    the hash ``spread`` picks among them. The number of groups must be bounded at any size of the
+    data, since their shares are broadcast.
+    """
+    hits = max(sample.count(), 1)
+    tasks = min(max(int(hits / PROBE_FRACTION) // MIN_ROWS_PER_TASK, 1), spread_width(rows))
+    spans = sample.groupBy(group).agg(F.count("*").alias("_hits"))
+    spans = spans.selectExpr("*", f"sum(_hits) OVER (ORDER BY {group}) - _hits AS _start")
+    # A group that the sample missed is small, and goes to any one task.
+    place = F.coalesce(F.col("_start") + F.pmod(spread, "_hits"), F.pmod(F.xxhash64(group), hits))
+    return (
+        rows.join(F.broadcast(spans), group, "left")
+        .select((place * tasks / hits).cast("int").alias("_task"), *rows.columns)
+        .repartitionById(tasks, "_task")
+    )
+
+
 def _salt_count(keys: Sequence[str], hot: Mapping[int, float]) -> Column:
     """Into how many pieces a row's key is cut, so that each fills at most a quarter of a task.
 

@@ -7,7 +7,7 @@ caller that needs few of them can leave the rest out of that shuffle.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -125,12 +125,18 @@ def clean(
     return normalise_text(add_free_products(counted.where(sound)))
 
 
-def clean_valid_first(raw: DataFrame, keep_raw: Sequence[str] = ()) -> DataFrame:
+def clean_valid_first(
+    raw: DataFrame,
+    keep_raw: Sequence[str] = (),
+    dedupe: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Clean with validation before deduplication, so a broken twin never displaces a valid row.
 
-    Columns in ``keep_raw`` are also kept untouched, as ``raw_<column>``.
+    Columns in ``keep_raw`` are also kept untouched, as ``raw_<column>``. A caller that needs
+    its own partitioning gives a ``dedupe`` that keeps the least of each line's valid rows.
     """
-    survivors = least_per_key(raw.where(defect().isNull()), LINE_KEY)
+    valid = raw.where(defect().isNull())
+    survivors = dedupe(valid) if dedupe else least_per_key(valid, LINE_KEY)
     survivors = survivors.selectExpr("*", *(f"{column} AS raw_{column}" for column in keep_raw))
     return normalise_text(add_free_products(convert(survivors)))
 

@@ -281,3 +281,10 @@ class Table:
         if self.text_partitions:
             rows = partition_names.encode(rows, self.partition_by)
         return self.clustered(rows)
+
+
+class UnshuffledTable(Table):
+    """A table for a writer that has already dealt each partition's rows to few, even tasks."""
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.partition_by, *self.cluster_by)

@@ -1,11 +1,16 @@
 """Streams into the raw and the cleaned table."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from tillstar.functions.parsing import parse_bigint
+from tillstar.operators.dedupe import least_per_key
 from tillstar.operators.merge import not_stored, within_range
+from tillstar.operators.skew import deal_by_group, is_crowded, is_sampled
 from tillstar.plans.cleaning import clean_valid_first, defect
 from tillstar.registry import job
 from tillstar.schema import BIGINT, CLEANED_SCHEMA, LINE_KEY, RAW_SCHEMA, STRING
@@ -13,7 +18,7 @@ from tillstar.sources.exports import open_exports, watch_lines
 from tillstar.sources.inputs import read_input, watch_input
 from tillstar.sources.replay import replay_exports
 from tillstar.sources.scratch import output_folder, stage
-from tillstar.sources.table import Step, Table
+from tillstar.sources.table import Step, Table, UnshuffledTable
 from tillstar.streaming.runner import StreamRun, drain
 
 RAW_KEY = [f"raw_{column}" for column in LINE_KEY]
@@ -23,10 +28,30 @@ def _with_texts(schema: StructType, *names: str) -> StructType:
     return StructType([*schema, *(StructField(name, STRING) for name in names)])
 
 
-def _order_range() -> Column:
-    """The first id of an order's range: a million ids, or the 2048th part of a power of two."""
-    width = "greatest(int(log2(abs(double(order_id)))) - 11, 20)"
-    return F.expr(f"shiftleft(shiftright(order_id, {width}), {width})")
+def _order_range(order_id: str = "order_id") -> Column:
+    """The first id of an order's range: a million ids, or the 2048th part of a power of two.
+
+    All 64-bit ids together make fewer than 140,000 ranges.
+    """
+    width = f"greatest(int(log2(abs(double({order_id})))) - 11, 20)"
+    return F.expr(f"shiftleft(shiftright({order_id}, {width}), {width})")
+
+
+def _with_range(raw: DataFrame) -> DataFrame:
+    numbered = raw.select(parse_bigint("order_id").alias("_order_id"), "*")
+    return numbered.select(_order_range("_order_id").alias("order_range"), "*")
+
+
+def _least_in_table_order(valid: DataFrame, sample: DataFrame) -> DataFrame:
+    """Each line's least row, by a shuffle that also leaves the rows as the cleaned table has them.
+
+    An order goes to one task. A huge one first loses its repeats and is then spread by line.
+    """
+    huge = is_crowded(sample, "order_id")
+    rows = valid.where(~huge).union(least_per_key(valid.where(huge), LINE_KEY))
+    spread = F.xxhash64("order_id", F.when(huge, F.col("item_id")))
+    dealt = deal_by_group(_with_range(rows), _with_range(sample), "order_range", spread)
+    return least_per_key(dealt, ["order_range", "_order_id", "_task", *LINE_KEY])
 
 
 class ExportIngest:
@@ -56,7 +81,8 @@ class Cleaner:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = _with_texts(CLEANED_SCHEMA, *RAW_KEY).add("order_range", BIGINT)
-        self.cleaned = Table(spark, f"{path}/cleaned_sales", columns, "order_range", ["order_id"])
+        layout = f"{path}/cleaned_sales", columns, "order_range", ["order_id"]
+        self.cleaned, self._unshuffled = Table(spark, *layout), UnshuffledTable(spark, *layout)
         self.quarantine = Table(
             spark, f"{path}/quarantine", _with_texts(RAW_SCHEMA, "reject_reason")
         )
@@ -65,17 +91,34 @@ class Cleaner:
         return run.start(raw, self.apply)
 
     def apply(self, raw: DataFrame, step: Step) -> None:
-        invalid = raw.withColumn("reject_reason", defect()).dropna(subset="reject_reason")
-        self.quarantine.append(invalid, step)
+        if self.cleaned.is_new():
+            self._fill(raw, step)
+            return
+        self._set_aside(raw, step)
         if self.cleaned.has(step):
             return
         valid = clean_valid_first(raw, keep_raw=LINE_KEY).withColumn("order_range", _order_range())
-        if not self.cleaned.is_new():
-            valid = stage(valid)
-            stored = self.cleaned.read(self.cleaned.partitions_of(valid))
-            valid = not_stored(valid, within_range(stored, valid, "order_id"), RAW_KEY)
+        valid = stage(valid)
+        stored = self.cleaned.read(self.cleaned.partitions_of(valid))
+        valid = not_stored(valid, within_range(stored, valid, "order_id"), RAW_KEY)
         self.cleaned.append(valid, step)
 
+    def _set_aside(self, raw: DataFrame, step: Step) -> None:
+        invalid = raw.withColumn("reject_reason", defect()).dropna(subset="reject_reason")
+        self.quarantine.append(invalid, step)
+
+    def _fill(self, raw: DataFrame, step: Step) -> None:
+        """Take the first batch, which holds the backlog and meets no stored keys, in one shuffle.
+
+        The scan for invalid rows also draws the sample by which the valid ones are dealt out.
+        """
+        picked = stage(raw.where(defect().isNotNull() | is_sampled()))
+        self._set_aside(picked, step)
+        sample = stage(picked.where(defect().isNull()).select("order_id"))
+        valid = clean_valid_first(raw, LINE_KEY, partial(_least_in_table_order, sample=sample))
+        # Both columns hold the same ids, but only of this one does Spark know that it is sorted.
+        self._unshuffled.append(valid.withColumn("order_id", F.col("_order_id")), step)
+
 
 @job
 def stream_csv_ingest(
