@@ -1,11 +1,13 @@
 """The cleaning rules and the mart, on rows that are made up for the tests."""
 
+import re
 from datetime import date, datetime
 
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, rows_of, write_tables
 from tillstar.plans.cleaning import (
     CleaningCounts,
     clean,
+    clean_sales_filter_first,
     clean_valid_first,
     convert_and_flag,
     leading_columns,
@@ -14,6 +16,7 @@ from tillstar.plans.cleaning import (
 from tillstar.plans.mart import build_mart, mart_groups, mart_table, monthly_mart, refresh_months
 from tillstar.quality.profile import with_inferred_types
 from tillstar.quality.rejects import rejected_rows, stage_counts
+from tillstar.registry import expected_sql
 from tillstar.schema import CLEANED_SCHEMA
 from tillstar.sources.inputs import read_input
 from tillstar.sources.sinks import scratch_database
@@ -79,6 +82,33 @@ def test_a_broken_twin_displaces_a_valid_row_unless_validation_comes_first(spark
     assert rows_of(clean_valid_first(raw), "unit_price") == [(10.0,)]
 
 
+def shuffle_keys(rows) -> list[list[str]]:
+    shuffles = re.findall(r"hashpartitioning\((.*?)\)", plan_of(rows))
+    return [re.findall(r"(\w+)#", keys) for keys in shuffles]
+
+
+def test_the_lines_of_an_order_are_shuffled_together_and_once(spark, tmp_path):
+    cleaned = clean_sales_filter_first(spark, write_tables(tmp_path, raw_sales=ONE_OF_EACH_FATE))
+    assert shuffle_keys(cleaned) == [["order_id"]]
+    assert re.search(r"Exchange\nInput .*user_name#\d+, item_id#", plan_of(cleaned))
+    assert rows_of(cleaned, "order_id") == [(1,), (6,)]
+
+
+def test_a_huge_order_is_shuffled_by_line_and_odd_rows_keep_their_survivor(
+    spark, tmp_path, as_if_large
+):
+    keys = [(order, "7") for order in ("12", "12.0", " 12", "", None)] + [("12", None), ("12", "")]
+    keys += [("3", str(item % 20)) for item in range(60)]
+    twins = [{"sku": "", "zip": None}, {"sku": None, "zip": "2"}, {"sku": None, "price": None}]
+    rows = [{"order_id": order, "item_id": item} | twin for order, item in keys for twin in twins]
+    folder = write_tables(tmp_path, raw_sales=rows)
+    cleaned = clean_sales_filter_first(spark, folder)
+    assert shuffle_keys(cleaned) == [["order_id"], ["order_id", "item_id"]]
+    assert "row_number(), 1, Partial" in plan_of(cleaned)
+    assert rows_of(cleaned, "zip") == [("2",)] * 23
+    assert_matches_sql(cleaned, expected_sql(clean_sales_filter_first), folder)
+
+
 def test_unreadable_cells_are_named_but_blank_ones_are_not(spark):
     raw = frame(spark, "raw_sales", {"price": "9,99", "age": "two", "year": " ", "cust_id": None})
     assert rows_of(convert_and_flag(raw), "failed_columns") == [("age,unit_price",)]
